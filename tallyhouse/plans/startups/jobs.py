@@ -18,9 +18,9 @@ from tallyhouse.workspace import materialize, pin_summary
 log = logging.getLogger(__name__)
 
 
-def load_export(spark: SparkSession, folder: str) -> DataFrame:
+def load_export(spark: SparkSession, folder: str, keep_empty_text: bool = False) -> DataFrame:
     """The lines of an export that is delivered as ZIP archives of semicolon CSV."""
-    return read_zipped_csv(spark, folder, SCHEMAS["startups"])
+    return read_zipped_csv(spark, folder, SCHEMAS["startups"], keep_empty_text=keep_empty_text)
 
 
 def load_returns(spark: SparkSession, path: str) -> DataFrame:
@@ -58,7 +58,9 @@ def run_study(
     spark: SparkSession, input_dir: str, output_dir: str, returns_path: str | None = None
 ) -> DataFrame:
     """Clean the export, set outliers and thin years aside, and write the study table and reports."""
-    lines = materialize(cleaning.parse(load_export(spark, input_dir)), "lines")
+    # Cleaning drops a line without a name but keeps one whose name is empty.
+    export = load_export(spark, input_dir, keep_empty_text=True)
+    lines = materialize(cleaning.parse(export), "lines")
     companies = write_clean(lines, output_dir)
     flagged = markets.flag_outliers(companies)
     study = publish_all(

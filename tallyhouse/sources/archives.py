@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import csv
-import io
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -26,13 +25,19 @@ _BLOCK_BYTES = 16 * 2**20
 
 
 def read_zipped_csv(
-    spark: SparkSession, folder: str, schema: str, *, separator: str = ";"
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    *,
+    separator: str = ";",
+    keep_empty_text: bool = False,
 ) -> DataFrame:
     """Read the CSV files in all ``*.zip`` archives of ``folder``, by their trimmed header names.
 
-    Empty cells are null and all other text stays as it is. Archives are unpacked side by side on
-    the executors and streamed in blocks; Spark holds one compressed archive at a time per task,
-    of at most 2 GB. An archive that can't be read fails the job with its name.
+    Empty cells are null, except for quoted ones under ``keep_empty_text``, and all other text stays
+    as it is. Archives are unpacked side by side on the executors and parsed in blocks, so only
+    their compressed bytes, at most 2 GB each, are held in memory. An archive that can't be read
+    fails the job with its name.
     """
     sizes = files.file_sizes(spark, f"{folder}/*.zip")
     if not sizes:
@@ -43,50 +48,54 @@ def read_zipped_csv(
             raise ValueError(f"cannot read archive {path}: the file is empty")
 
     declared = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(declared)
+    reader = _ArchiveReader(to_arrow_schema(declared), separator, keep_empty_text)
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+    return nans_to_nulls(archives.select("path", "content").mapInArrow(reader.unpack, declared))
+
+
+class _ArchiveReader:
+    """Turns rows of archive paths and bytes into Arrow batches of their lines, inside a task."""
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, schema: pa.Schema, separator: str, keep_empty_text: bool) -> None:
+        self._schema, self._separator, self._keep_empty_text = schema, separator, keep_empty_text
+
+    def unpack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"]):
                 try:
-                    yield from _read_archive(content.as_buffer(), arrow_schema, separator)
+                    yield from self._read_archive(content.as_buffer())
                 except Exception as error:
                     raise ValueError(f"cannot read archive {path}: {error}") from error
 
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
-    return nans_to_nulls(archives.select("path", "content").mapInArrow(unpack, declared))
-
-
-def _read_archive(content: pa.Buffer, schema: pa.Schema, separator: str) -> Iterator[pa.RecordBatch]:
-    with zipfile.ZipFile(pa.BufferReader(content)) as archive:
-        members = [
-            name
-            for name in archive.namelist()
-            if name.lower().endswith(".csv") and not name.startswith("__MACOSX/")
-        ]
-        if not members:
-            raise ValueError("it holds no CSV file")
-        for name in members:
-            with archive.open(name) as member:
-                yield from _read_member(member, schema, separator)
-
-
-def _read_member(
-    member: io.BufferedIOBase, schema: pa.Schema, separator: str
-) -> Iterator[pa.RecordBatch]:
-    (header,) = csv.reader([member.readline().decode("utf-8-sig")], delimiter=separator)
-    names = [name.strip() for name in header]
-    if missing := [name for name in schema.names if name not in names]:
-        raise ValueError(f"the header lacks {', '.join(missing)}")
-    if member.peek(1):
+    def _read_archive(self, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
+        with zipfile.ZipFile(pa.BufferReader(content)) as archive:
+            members = [
+                name
+                for name in archive.namelist()
+                if name.lower().endswith(".csv") and not name.startswith("__MACOSX/")
+            ]
+            if not members:
+                raise ValueError("it holds no CSV file")
+            for name in members:
+                with archive.open(name) as member:
+                    yield from self._read_member(member)
+
+    def _read_member(self, member: zipfile.ZipExtFile) -> Iterator[pa.RecordBatch]:
+        (header,) = csv.reader([member.readline().decode("utf-8-sig")], delimiter=self._separator)
+        names = [name.strip() for name in header]
+        if missing := [name for name in self._schema.names if name not in names]:
+            raise ValueError(f"the header lacks {', '.join(missing)}")
+        if not member.peek(1):
+            return
         yield from arrow_csv.open_csv(
             member,
             arrow_csv.ReadOptions(column_names=names, block_size=_BLOCK_BYTES, use_threads=False),
-            arrow_csv.ParseOptions(delimiter=separator, newlines_in_values=True),
+            arrow_csv.ParseOptions(delimiter=self._separator, newlines_in_values=True),
             arrow_csv.ConvertOptions(
-                column_types=schema,
-                include_columns=schema.names,
+                column_types=self._schema,
+                include_columns=self._schema.names,
                 null_values=[""],
                 strings_can_be_null=True,
+                quoted_strings_can_be_null=not self._keep_empty_text,
             ),
         )
