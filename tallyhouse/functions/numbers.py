@@ -25,11 +25,10 @@ def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
 
 def parse_amount(text: ColumnOrName) -> Column:
     """A finite number written with any grouping commas and padding; anything else is null."""
-    digits = F.regexp_extract(
-        F.replace(text, F.lit(","), F.lit("")), rf"\A *({DECIMAL_NUMBER}) *\z", 1
-    )
-    amount = digits.try_cast("double")
-    return F.when(F.abs(amount) < float("inf"), amount)
+    digits = F.replace(text, F.lit(","), F.lit(""))
+    amount = F.when(digits.rlike(rf"\A *{DECIMAL_NUMBER} *\z"), digits).cast("double")
+    # An exponent can overflow to infinity. Zero times that is NaN, and the text is parsed only once.
+    return F.nanvl(amount + amount * 0, F.lit(None))
 
 
 def label_bins(value: ColumnOrName, upper_edges: Mapping[str, float], above: str) -> Column:

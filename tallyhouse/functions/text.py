@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column
 
-_INSIGNIFICANT = r"[ [^\p{L}\p{N}\p{IsWhite_Space}_|]]+"
+# The cheap ASCII test comes first, so the Unicode classes are consulted for few characters.
+_INSIGNIFICANT = r"(?!\w)[ [^|\p{L}\p{N}\p{IsWhite_Space}]]"
 _DOTTED_VERSION = r"\A[0-9]++(?:\.[0-9]++)*+\z"
 
 

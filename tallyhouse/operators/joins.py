@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare a lookup that was aggregated by the join key for a join with skewed facts.
 
-    The lookup forgets its partitioning, so the join either broadcasts it, if its measured size
-    allows, or shuffles it afresh and can then split the hot keys of the facts.
+    Passing the rows through a generator costs no shuffle but makes Spark forget their partitioning.
+    The join then either broadcasts the lookup, if its measured size allows, or shuffles it afresh
+    and can split the hot keys of the facts.
     """
-    return lookup.hint("rebalance")
+    return lookup.selectExpr("inline(array(struct(*)))")
 
 
 def join_groups(

@@ -48,28 +48,26 @@ def missing_values(tables: Tables, weight: str | None = None) -> DataFrame:
 def numeric_ranges(tables: Tables) -> DataFrame:
     """Per numeric column: count, mean, sample standard deviation, extremes and exact quartiles."""
     numbers = {
-        name: nans_to_nulls(
-            df.selectExpr(*[f"double({column}) AS {column}" for column in map(quoted, df.columns)])
-        )
+        name: df.selectExpr(*[f"double({column}) AS {column}" for column in map(quoted, df.columns)])
         for name, df in _columns_of_type(tables, NumericType).items()
     }
-
-    def moments(_: str, value: str) -> dict[str, str]:
-        return {
-            "value_count": f"count({value})",
-            "mean": f"avg({value})",
-            "std": f"stddev_samp({value})",
-            "min_value": f"min({value})",
-            "max_value": f"max({value})",
-        }
-
-    ranges = union_labelled(
-        {name: summarize_columns(df, df.columns, moments) for name, df in numbers.items()},
-        "table_name",
+    cells = nans_to_nulls(_cells(numbers))
+    moments = cells.groupBy(*_COLUMN_KEY).agg(
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )
-    quartiles = exact_quantiles(_cells(numbers), _COLUMN_KEY, "value", QUARTILES)
-    return ranges.join(quartiles.drop("value_count"), _COLUMN_KEY, "left").select(
-        *_COLUMN_KEY, "value_count", "mean", "std", "min_value", *QUARTILES, "max_value"
+    every_column = constant_rows(
+        cells.sparkSession,
+        table_name=[name for name, df in numbers.items() for _ in df.columns],
+        column_name=[column for df in numbers.values() for column in df.columns],
+    )
+    return (
+        every_column.join(moments, _COLUMN_KEY, "left")
+        .join(exact_quantiles(cells, _COLUMN_KEY, "value", QUARTILES), _COLUMN_KEY, "left")
+        .fillna(0, ["value_count"])
+        .select(*_COLUMN_KEY, "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
     )
 
 
@@ -81,15 +79,15 @@ def category_values(tables: Tables, max_distinct: int = 15) -> DataFrame:
     values fill only as many of its registers, which keeps the estimate far below the margin.
     """
     texts = _columns_of_type(tables, StringType)
-    candidates = (
-        _cells(texts)
-        .groupBy(*_COLUMN_KEY)
-        .agg(F.approx_count_distinct("value", 0.1).alias("estimate"))
-        .where(F.col("estimate") <= 4 * max_distinct)
-        .collect()
-    )
+    sketched = {
+        name: summarize_columns(
+            df, df.columns, lambda _, value: {"estimate": f"approx_count_distinct({value}, 0.1)"}
+        )
+        for name, df in texts.items()
+    }
+    estimates = union_labelled(sketched, "table_name")
     columns: dict[str, list[str]] = {}
-    for candidate in candidates:
+    for candidate in estimates.where(F.col("estimate") <= 4 * max_distinct).collect():
         columns.setdefault(candidate.table_name, []).append(quoted(candidate.column_name))
     narrowed = {name: texts[name].select(*columns[name]) for name in columns}
     cells = _cells(narrowed) if narrowed else _cells(texts).where(F.lit(False))

@@ -19,14 +19,14 @@ def latest_version_adoption(usage: DataFrame, platforms: Platforms = PLATFORMS)
     mobile = usage.where(on_platform(*platforms.mobile)).select(
         "puid", platform(), "app_version", F.col("msk_business_dt_str").alias("day")
     )
+    valid_version = "IF(key IS NOT NULL, struct(key, app_version), NULL)"
     # One row for each of the two platforms, hence safe to broadcast.
     latest = (
         mobile.select("platform", "app_version")
         .distinct()
         .withColumn("key", version_key("app_version"))
-        .where("key IS NOT NULL")
         .groupBy("platform")
-        .agg(F.expr("max(struct(key, app_version)).app_version AS latest_version"))
+        .agg(F.expr(f"max({valid_version}).app_version AS latest_version"))
     )
     dated_version = "IF(day IS NOT NULL AND key IS NOT NULL, struct(day, key, app_version), NULL)"
     used = [F.max(F.when(F.col("platform") == name, name)) for name in platforms.mobile]

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.outliers import estimate_fences
 from tallyhouse.plans.books import apps, jobs, tags, usage
 from tallyhouse.plans.books.labels import platform
-from tallyhouse.sources.tables import load_table
+from tallyhouse.sources.tables import load_table, load_tables
 
 
-def _log_and_catalogue(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load_table(spark, data_dir, "audition"), load_table(spark, data_dir, "book_content")
+def _log_and_catalogue(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return load_tables(spark, data_dir, "audition", "book_content")
 
 
 def book_usage_enriched(spark: SparkSession, data_dir: str) -> DataFrame:

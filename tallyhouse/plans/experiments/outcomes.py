@@ -24,25 +24,30 @@ from tallyhouse.plans.experiments.records import (
 )
 
 
-def _enrolled_users(records: DataFrame, experiments: Column) -> DataFrame:
-    """One row per experiment and user: ``in_a``, ``in_b``, ``signed_up`` and ``bought``."""
-    arms = (
-        records.where(of_kind(PARTICIPANT) & experiments)
-        .groupBy("ab_test", "user_id")
-        .agg(
-            F.expr(f"bool_or(test_group = '{CONTROL}' AND user_id IS NOT NULL) AS in_a"),
-            F.expr(f"bool_or(test_group = '{TREATMENT}' AND user_id IS NOT NULL) AS in_b"),
-        )
-    )
-    milestones = (
-        records.where(of_kind(NEW_USER, PURCHASE))
+def _arms(enrolled: Column) -> list[Column]:
+    """Aggregates over a user's records: whether the ``enrolled`` ones put them in each arm."""
+    assigned = enrolled & of_kind(PARTICIPANT) & F.col("user_id").isNotNull()
+    return [
+        F.bool_or(assigned & (F.col("test_group") == arm)).alias(name)
+        for name, arm in {"in_a": CONTROL, "in_b": TREATMENT}.items()
+    ]
+
+
+def _milestones() -> list[Column]:
+    """Aggregates over a user's records: whether they signed up and whether they bought."""
+    return [
+        F.bool_or(of_kind(kind)).alias(name)
+        for name, kind in {"signed_up": NEW_USER, "bought": PURCHASE}.items()
+    ]
+
+
+def _users(records: DataFrame, experiment: str) -> DataFrame:
+    """Every user's arms in one experiment and their milestones, from one scan and no join."""
+    return (
+        records.where(of_kind(PARTICIPANT, NEW_USER, PURCHASE))
         .groupBy("user_id")
-        .agg(
-            F.bool_or(of_kind(NEW_USER)).alias("signed_up"),
-            F.bool_or(of_kind(PURCHASE)).alias("bought"),
-        )
+        .agg(*_arms(F.col("ab_test") == experiment), *_milestones())
     )
-    return arms.join(milestones, "user_id", "left")
 
 
 def _trials_and_successes() -> list[Column]:
@@ -55,7 +60,7 @@ def _trials_and_successes() -> list[Column]:
 
 def conversion(records: DataFrame, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Each arm's conversion, and the gap between the arms in percentage points."""
-    counts = _enrolled_users(records, F.col("ab_test") == experiment).agg(
+    counts = _users(records, experiment).agg(
         *_trials_and_successes(), F.bool_or("in_a").alias("has_a"), F.bool_or("in_b").alias("has_b")
     )
     # Over a common denominator there is one division, so an exact half is rounded as one.
@@ -73,7 +78,7 @@ def evaluate(
     records: DataFrame, experiment: str = DEFAULT_EXPERIMENT, alpha: float = 0.05
 ) -> DataFrame:
     """One row: the users in both arms, the counts of each arm, and the test of their difference."""
-    counts = _enrolled_users(records, F.col("ab_test") == experiment).agg(
+    counts = _users(records, experiment).agg(
         F.expr("count_if(in_a AND in_b) AS overlap_users"), *_trials_and_successes()
     )
     return two_proportion_test(counts, alpha)
@@ -81,7 +86,10 @@ def evaluate(
 
 def evaluate_all(records: DataFrame, alpha: float = 0.05) -> DataFrame:
     """The conversion test of every experiment, each on its own at level ``alpha``."""
-    users = _enrolled_users(records, F.col("ab_test").isNotNull())
+    enrolled = of_kind(PARTICIPANT) & F.col("ab_test").isNotNull()
+    arms = records.where(enrolled).groupBy("ab_test", "user_id").agg(*_arms(enrolled))
+    milestones = records.where(of_kind(NEW_USER, PURCHASE)).groupBy("user_id").agg(*_milestones())
+    users = arms.join(milestones, "user_id", "left")
     return two_proportion_test(users.groupBy("ab_test").agg(*_trials_and_successes()), alpha)
 
 

@@ -24,6 +24,8 @@ REQUIRED = ("funding_total_usd", "name", "first_funding_at", "last_funding_at")
 # Lines that agree in all of these describe the same company.
 IDENTITY = ("name", "homepage_url", "market", "country_code", "founded_at")
 
+_USABLE = " AND ".join(f"{name} IS NOT NULL" for name in REQUIRED)
+
 
 def parse(export: DataFrame) -> DataFrame:
     """Read the export's amounts, dates and periods, null where unreadable, and normalise texts."""
@@ -42,32 +44,36 @@ def distinct_companies(lines: DataFrame) -> DataFrame:
 
     Names may still repeat. Reports that ignore names can start here and skip :func:`clean`.
     """
-    mid = F.coalesce(
-        F.col("mid_funding_at").cast("timestamp_ntz"), midpoint("first_funding_at", "last_funding_at")
-    )
-    usable = lines.dropna(subset=list(REQUIRED))
-    return keep_first(usable, IDENTITY, "line_no").withColumn("mid_funding_at", mid)
+    # Unusable lines rank last and go afterwards. Spark would push an earlier filter below the
+    # parsing and so parse every line twice.
+    ranked = lines.withColumn("_usable", F.expr(_USABLE))
+    first = keep_first(ranked, IDENTITY, F.desc("_usable"), "line_no").where("_usable")
+    halfway = midpoint("first_funding_at", "last_funding_at")
+    mid = F.coalesce(F.col("mid_funding_at").cast("timestamp_ntz"), halfway)
+    return first.drop("_usable").withColumn("mid_funding_at", mid)
+
+
+def number_namesakes(companies: DataFrame) -> DataFrame:
+    """Tell :func:`distinct_companies` of one name apart by a suffix, in export order."""
+    return number_repeats(companies, "name", "line_no")
 
 
 def clean(lines: DataFrame) -> DataFrame:
-    """The :func:`distinct_companies` of parsed lines, with namesakes numbered in export order."""
-    return number_repeats(distinct_companies(lines), "name", "line_no")
+    """One row per company of the parsed lines, with namesakes numbered."""
+    return number_namesakes(distinct_companies(lines))
 
 
-def repeated_names(lines: DataFrame) -> DataFrame:
-    """The companies that share their name with another, before :func:`clean` numbers them."""
-    companies = lines.dropna(subset=list(REQUIRED)).groupBy(*IDENTITY).agg(
-        F.min("line_no").alias("line_no")
-    )
+def repeated_names(companies: DataFrame) -> DataFrame:
+    """The :func:`distinct_companies` that share their name with another."""
     return rows_with_repeated_key(companies.select("line_no", *IDENTITY), "name", "name_count")
 
 
 def cleaning_loss(lines: DataFrame) -> DataFrame:
     """One row: how many parsed lines :func:`clean` removes, and for which reasons."""
-    fate = F.expr(
-        f"""CASE WHEN funding_total_usd IS NULL THEN 'no_amount'
-                 WHEN {" OR ".join(f"{name} IS NULL" for name in REQUIRED)} THEN 'incomplete'
-                 ELSE 'usable' END"""
+    fate = (
+        F.when(F.expr(_USABLE), "usable")
+        .when(F.isnull("funding_total_usd"), "no_amount")
+        .otherwise("incomplete")
     )
     usable = F.col("fate") == "usable"
     # Only usable lines keep their identity, so the others collapse before the shuffle.

@@ -22,18 +22,23 @@ def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.distinct_companies(startup_typed(spark, data_dir))
 
 
-def _flagged(companies: DataFrame, *columns: str) -> DataFrame:
-    stored = materialize(companies.select("market", "funding_total_usd", *columns), "companies")
-    return markets.flag_outliers(stored)
+def _stored_companies(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Some columns of the companies, parsed once for a report that reads them several times."""
+    return materialize(_companies(spark, data_dir).select(*columns), "companies")
 
 
-def _study(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    companies = cleaning.clean(startup_typed(spark, data_dir))
-    return markets.study_table(
-        _flagged(companies, "name", "funding_rounds", "mid_funding_at", *columns)
+def _named_and_flagged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    needed = ("line_no", "name", "market", "funding_total_usd", *columns)
+    return cleaning.number_namesakes(
+        markets.flag_outliers(_stored_companies(spark, data_dir, *needed))
     )
 
 
+def _study(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    flagged = _named_and_flagged(spark, data_dir, "funding_rounds", "mid_funding_at", *columns)
+    return markets.study_table(materialize(flagged.drop("line_no", "market"), "flagged"))
+
+
 def startup_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per funded company, with imputed mid dates and numbered namesakes."""
     return jobs.write_clean(startup_typed(spark, data_dir), scratch_path(spark, "startups"))
@@ -46,12 +51,14 @@ def startup_cleaning_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def startup_repeated_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different companies that share a normalised name."""
-    return cleaning.repeated_names(startup_typed(spark, data_dir))
+    return cleaning.repeated_names(_stored_companies(spark, data_dir, "line_no", *cleaning.IDENTITY))
 
 
 def startup_date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies whose last funding precedes their first funding or their founding."""
-    return cleaning.date_anomalies(cleaning.clean(startup_typed(spark, data_dir)))
+    dates = ("founded_at", "first_funding_at", "last_funding_at")
+    companies = _stored_companies(spark, data_dir, "line_no", "name", *dates)
+    return cleaning.date_anomalies(cleaning.number_namesakes(companies))
 
 
 def startup_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +73,7 @@ def startup_funding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def startup_funding_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical range of a company's total funding, and the level above which it is unusual."""
-    return funding.funding_fences(_companies(spark, data_dir))
+    return funding.funding_fences(_stored_companies(spark, data_dir, "funding_total_usd"))
 
 
 def startup_market_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +83,13 @@ def startup_market_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def startup_market_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies whose total funding is unusually high for their market segment."""
-    companies = cleaning.clean(startup_typed(spark, data_dir))
-    return markets.outliers(_flagged(companies, "line_no", "name"))
+    return markets.outliers(_named_and_flagged(spark, data_dir))
 
 
 def startup_top_outlier_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten segments with the highest share of unusually funded companies."""
-    return markets.top_outlier_segments(_flagged(_companies(spark, data_dir)))
+    companies = _stored_companies(spark, data_dir, "market", "funding_total_usd")
+    return markets.top_outlier_segments(markets.flag_outliers(companies))
 
 
 def startup_funding_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import distinct_keys, flag_orphans
 from tallyhouse.plans.store.model import achievements
 from tallyhouse.sources.layouts import within_period
+from tallyhouse.sources.tables import load_tables
 from tallyhouse.sources.versioned import VersionedTable
 
 # The calendar years that the table has partitions for.
@@ -84,3 +85,13 @@ class PartitionedHistory:
     def between(self, start: datetime, end: datetime) -> DataFrame:
         """Accepted rows from ``start`` to ``end`` inclusive; only those years' files are opened."""
         return within_period(self.accepted(), "date_acquired", "acquired_year", start, end)
+
+
+def load_history(
+    spark: SparkSession, data_dir: str, path: str, strict: bool = False
+) -> PartitionedHistory:
+    """Validate the raw history against the raw players and games, and store it at ``path``."""
+    stored = PartitionedHistory(spark, path)
+    tables = load_tables(spark, data_dir, "achievement_history", "players", "games")
+    stored.load(validate(*tables), strict=strict)
+    return stored

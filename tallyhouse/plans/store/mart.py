@@ -13,7 +13,7 @@ from tallyhouse.functions.dates import wall_clock
 from tallyhouse.operators.joins import splittable
 from tallyhouse.plans.store.history import PartitionedHistory
 from tallyhouse.plans.store.model import achievements
-from tallyhouse.sources.tables import load_table
+from tallyhouse.sources.tables import load_tables
 from tallyhouse.sources.versioned import publish
 
 MART_SCHEMA = """
@@ -45,7 +45,7 @@ class MartInputs:
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> MartInputs:
         names = ("players", "games", "game_purchases", "game_reviews")
-        return cls(*(load_table(spark, data_dir, name) for name in names))
+        return cls(*load_tables(spark, data_dir, *names))
 
 
 DEFAULT_SCOPE = MartScope()

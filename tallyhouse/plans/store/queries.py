@@ -4,26 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.store import audits, history, mart, reports, reviews
-from tallyhouse.plans.store.model import achievements
-from tallyhouse.sources import layouts
-from tallyhouse.sources.tables import load_table
+from tallyhouse.plans.store import audits, exports, history, mart, reports, reviews
+from tallyhouse.sources.layouts import look_up
+from tallyhouse.sources.tables import load_table, load_tables
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.workspace import scratch_path
 
 
-def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [load_table(spark, data_dir, name) for name in names]
-
-
-def _scratch_table(spark: SparkSession, name: str) -> VersionedTable:
-    return VersionedTable(spark, scratch_path(spark, name))
-
-
 def _loaded_history(spark: SparkSession, data_dir: str) -> history.PartitionedHistory:
-    stored = history.PartitionedHistory(spark, scratch_path(spark, "history_partitioned"))
-    stored.load(history.validate(*_tables(spark, data_dir, "achievement_history", "players", "games")))
-    return stored
+    return history.load_history(spark, data_dir, scratch_path(spark, "history_partitioned"))
 
 
 def store_primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,23 +27,22 @@ def store_foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_average_awards(spark: SparkSession, data_dir: str, title: str | None = None) -> DataFrame:
     """Mean awards per review for each game title, or for one."""
-    return reports.average_awards(*_tables(spark, data_dir, "game_reviews", "games"), title)
+    return reports.average_awards(*load_tables(spark, data_dir, "game_reviews", "games"), title)
 
 
 def player_library(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's purchased games with title and genres."""
-    return reports.library(*_tables(spark, data_dir, "players", "game_purchases", "games"))
+    return reports.library(*load_tables(spark, data_dir, "players", "game_purchases", "games"))
 
 
 def player_library_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every purchase with player and game details, exported by country and developers."""
-    rows = reports.library_in_full(*_tables(spark, data_dir, "players", "game_purchases", "games"))
-    return layouts.publish_sorted(rows, _scratch_table(spark, "library"), "country", "developers")
+    return exports.write_library(spark, data_dir, scratch_path(spark, "library"))
 
 
 def owned_versus_played(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases reconciled with earned achievements, per player and game."""
-    tables = _tables(spark, data_dir, "game_purchases", "achievement_history", "games")
+    tables = load_tables(spark, data_dir, "game_purchases", "achievement_history", "games")
     return reports.owned_versus_played(*tables)
 
 
@@ -62,15 +50,13 @@ def achievements_by_game_lookup(
     spark: SparkSession, data_dir: str, game_id: int = 12345
 ) -> DataFrame:
     """One game's achievements, fetched from a table of all of them that is hashed by game."""
-    table = _scratch_table(spark, "achievements")
-    layouts.publish_hashed(achievements(load_table(spark, data_dir, "games")), table, "game_id")
-    return layouts.look_up(table, game_id)
+    table = exports.write_achievements_by_game(spark, data_dir, scratch_path(spark, "achievements"))
+    return look_up(table, game_id)
 
 
 def history_sorted_by_player(spark: SparkSession, data_dir: str) -> DataFrame:
     """The achievement history as stored in player order."""
-    earned = load_table(spark, data_dir, "achievement_history")
-    return layouts.publish_sorted(earned, _scratch_table(spark, "history_sorted"), "player_id")
+    return exports.write_history_by_player(spark, data_dir, scratch_path(spark, "history_sorted"))
 
 
 def history_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +77,6 @@ def player_activity_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_counters_widen(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the reviews after its counters are widened to 64 bits."""
-    table = _scratch_table(spark, "reviews")
+    table = VersionedTable(spark, scratch_path(spark, "reviews"))
     table.publish(load_table(spark, data_dir, "game_reviews"))
     return reviews.widen_counters(table)

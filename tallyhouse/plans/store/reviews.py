@@ -35,6 +35,9 @@ class Update:
     values: Mapping[str, Column]
 
 
+Correction = Delete | Insert | Update
+
+
 @dataclass(frozen=True)
 class Corrected:
     """The table after the corrections, and the inserts that were turned down with the reason."""
@@ -51,9 +54,7 @@ class Merged:
     deleted: int
 
 
-def correct(
-    table: VersionedTable, games: DataFrame, corrections: Sequence[Delete | Insert | Update]
-) -> Corrected:
+def correct(table: VersionedTable, games: DataFrame, corrections: Sequence[Correction]) -> Corrected:
     """Apply corrections in order and store the outcome in a single rewrite.
 
     An inserted row is refused when its id is missing or taken, or when its game is unknown.

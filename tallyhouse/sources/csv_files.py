@@ -7,6 +7,8 @@ cells. Quoted cells may hold line breaks, which makes a file the unit of paralle
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -15,8 +17,7 @@ from tallyhouse.functions.columns import quoted, sql_string
 from tallyhouse.functions.dates import ISO_DATE
 from tallyhouse.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER
 from tallyhouse.operators.cleaning import clean_column_names, nans_to_nulls
-from tallyhouse.operators.reshape import summarize_columns
-from tallyhouse.workspace import pin_summary
+from tallyhouse.operators.reshape import constant_rows, summarize_columns
 
 # Spark's casts would also take a bare year or trailing junk for a date.
 _TIME_OF_DAY = r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
@@ -26,6 +27,23 @@ _MOMENT = sql_string(rf"\A{ISO_DATE}{_TIME_OF_DAY}\z")
 # between their separators are null, and "" stays an empty string.
 _NO_TEXT = chr(0xFFFF)
 
+_WHOLE = sql_string(rf"\A{WHOLE_NUMBER}\z")
+_DECIMAL = sql_string(rf"\A{DECIMAL_NUMBER}\z")
+
+
+class _Kind(NamedTuple):
+    name: str
+    stored_as: str
+
+
+# What a cell can be, from narrow to wide. A column is as wide as its widest cell.
+_KINDS = (
+    _Kind("integer", "bigint"),
+    _Kind("integer", "string"),
+    _Kind("decimal", "double"),
+    _Kind("text", "string"),
+)
+
 
 def _reader(spark: SparkSession, separator: str, multiline: bool) -> DataFrameReader:
     return spark.read.options(sep=separator, escape='"', multiLine=multiline, encoding="UTF-8")
@@ -90,7 +108,7 @@ def convert_strictly(cells: DataFrame, schema: str) -> DataFrame:
         cell = quoted(field.name)
         complaint = sql_string(f"{field.name} is not a {field.dataType.simpleString()}: ")
         failure = f"raise_error(concat({complaint}, {cell}))"
-        return f"coalesce({_converted(field)}, IF({cell} IS NULL, NULL, {failure})) AS {cell}"
+        return f"coalesce({_converted(field)}, IF({cell} != '', {failure}, NULL)) AS {cell}"
 
     return nans_to_nulls(cells.selectExpr(*map(strict, StructType.fromDDL(schema))))
 
@@ -103,30 +121,28 @@ def infer_types(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
     beyond 64 bits are stored as text, so that no digit is lost.
     """
 
-    def measures(_: str, value: str) -> dict[str, str]:
-        cell = f"nullif({value}, '')"
-
-        def all_match(pattern: str) -> str:
-            return f"bool_and({cell} RLIKE " + sql_string(rf"\A{pattern}\z") + ")"
-
+    def measures(_: str, cell: str) -> dict[str, str]:
         return {
-            "inferred_type": f"""
-                CASE WHEN {all_match(WHOLE_NUMBER)} THEN 'integer'
-                     WHEN {all_match(DECIMAL_NUMBER)} THEN 'decimal' ELSE 'text' END""",
+            "widest": f"""max(
+                CASE WHEN {cell} IS NULL OR {cell} = '' THEN NULL
+                     WHEN {cell} RLIKE {_WHOLE} THEN IF(try_cast({cell} AS bigint) IS NULL, 1, 0)
+                     WHEN {cell} RLIKE {_DECIMAL} THEN 2 ELSE 3 END)""",
             "row_count": "count(*)",
-            "filled_count": f"count({cell})",
-            "too_wide": f"bool_or(octet_length({cell}) > 18 AND try_cast({cell} AS bigint) IS NULL)",
+            "filled_count": f"count_if({cell} != '')",
         }
 
-    report = pin_summary(summarize_columns(cells, cells.columns, measures))
-    stored_as = F.expr(
-        """CASE WHEN inferred_type = 'integer' AND NOT too_wide THEN 'bigint'
-                WHEN inferred_type = 'decimal' THEN 'double' ELSE 'string' END"""
-    )
+    columns = summarize_columns(cells, cells.columns, measures).fillna(len(_KINDS) - 1).collect()
     typed = cells.selectExpr(
         *[
-            f"CAST(nullif({quoted(name)}, '') AS {kind}) AS {quoted(name)}"
-            for name, kind in report.select("column_name", stored_as).collect()
+            f"CAST(nullif({quoted(name)}, '') AS {_KINDS[widest].stored_as}) AS {quoted(name)}"
+            for name, widest, *_ in columns
         ]
     )
-    return typed, report.drop("too_wide")
+    report = constant_rows(
+        cells.sparkSession,
+        column_name=[column.column_name for column in columns],
+        inferred_type=[_KINDS[column.widest].name for column in columns],
+        row_count=[column.row_count for column in columns],
+        filled_count=[column.filled_count for column in columns],
+    )
+    return typed, report

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-import time
 import uuid
+from time import monotonic, sleep
 
 from pyspark.sql import SparkSession
 
@@ -66,10 +66,10 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 def wait_for(spark: SparkSession, path: str, poll_seconds: float, timeout_seconds: float) -> None:
     """Return once ``path`` exists; raise ``TimeoutError`` if it doesn't appear in time."""
-    deadline = time.monotonic() + timeout_seconds
+    deadline = monotonic() + timeout_seconds
     while not exists(spark, path):
-        remaining = deadline - time.monotonic()
+        remaining = deadline - monotonic()
         if remaining <= 0:
             raise TimeoutError(f"{path} did not appear within {timeout_seconds:g} s")
         log.info("waiting for %s", path)
-        time.sleep(min(poll_seconds, remaining))
+        sleep(min(poll_seconds, remaining))

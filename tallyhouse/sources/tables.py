@@ -84,3 +84,7 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the raw table ``name`` from ``<data_dir>/<name>.parquet``."""
     return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+
+
+def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    return [load_table(spark, data_dir, name) for name in names]
