@@ -40,14 +40,26 @@ def small_dir(data_root: Path) -> str:
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def plain_dir(data_root: Path) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def rough_dir(plain_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("rough")
+    datasets.write_rough(Path(plain_dir), folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(plain_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    datasets.write_empty(Path(plain_dir), folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session", params=["plain", "rough", "empty"])
-def data_dir(
-    request: pytest.FixtureRequest, data_root: Path, tmp_path_factory: pytest.TempPathFactory
-) -> str:
+def data_dir(request: pytest.FixtureRequest) -> str:
     """The sample tables as they are, roughened with odd rows, and without any rows."""
-    source = data_root / "sf0.01"
-    if request.param == "plain":
-        return str(source)
-    target = tmp_path_factory.mktemp(request.param)
-    {"rough": datasets.write_rough, "empty": datasets.write_empty}[request.param](source, target)
-    return str(target)
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -5,16 +5,21 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow.csv import WriteOptions, write_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.sources.tables import SCHEMAS, table_path
 
+# Keeps small test data in several partitions, as large data would be.
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence[object]]) -> DataFrame:
     """A small DataFrame from tuples."""
@@ -51,6 +56,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def export_csv(sql: str, data_dir: str, path: Path, separator: str = ",") -> None:
+    """Write the result of a statement as one CSV file with a header."""
+    path.parent.mkdir(exist_ok=True)
+    write_csv(run_sql(sql, data_dir), path, WriteOptions(delimiter=separator))
+
+
 def _sort_key(row: Sequence[object]) -> tuple:
     exact = [repr(cell) for cell in row if not isinstance(cell, float)]
     return exact, [float(f"{cell:.8g}") for cell in row if isinstance(cell, float)]
@@ -103,3 +114,10 @@ def executed_plan(df: DataFrame) -> str:
     df.collect()
     plan = df._jdf.queryExecution().executedPlan().toString()
     return plan.split("== Initial Plan ==")[0]
+
+
+def rows_scanned(df: DataFrame) -> int:
+    """Run a query without shuffles and return how many rows its file scan had to read."""
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
