@@ -22,6 +22,7 @@ from tallyhouse.plans.startups import jobs as startup_jobs
 from tallyhouse.plans.store import audits, exports, history, mart, reviews
 from tallyhouse.plans.taxi import jobs as taxi_jobs
 from tallyhouse.session import start_session
+from tallyhouse.sources.csv_files import Dialect
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.tables import SCHEMAS, load_table, read_parquet
 from tallyhouse.sources.versioned import VersionedTable, publish
@@ -61,6 +62,10 @@ def _command(*options: Option) -> Callable[[Job], Job]:
 _DATA = _required("--data", "folder of the raw Parquet tables")
 _OUTPUT = _required("--output", "folder to write to")
 _REVIEWS = _required("--table", "folder of the stored reviews table")
+_CSV = (
+    _option("--separator", "character between cells", default=","),
+    _option("--single-line", "no cell holds a line break: split large files", action="store_true"),
+)
 _STREAM = (
     _required("--input", "folder in which Parquet files arrive"),
     _OUTPUT,
@@ -69,8 +74,27 @@ _STREAM = (
 )
 
 
+def _dialect(options: Options) -> Dialect:
+    return Dialect(options.separator, multiline=not options.single_line)
+
+
+def _arrivals(options: Options) -> Arrivals:
+    return Arrivals(options.input, options.files_per_batch, options.poll_seconds)
+
+
+def _named_path(argument: str) -> tuple[str, str]:
+    name, _, path = argument.partition("=")
+    if not name or not path:
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH, not {argument!r}")
+    return name, path
+
+
+def _named_paths(description: str) -> Option:
+    return _option("paths", description, nargs="+", metavar="NAME=PATH", type=_named_path)
+
+
 @_command(
-    _option("name", "one of the names that `list` prints", choices=catalog.reports(), metavar="NAME"),
+    _option("name", "a name that `list` prints", choices=catalog.reports(), metavar="NAME"),
     _DATA,
     _option("--output", "folder to store the whole result in"),
 )
@@ -108,18 +132,19 @@ def load_taxi_summary(spark: SparkSession, options: Options) -> DataFrame:
     _OUTPUT,
     _option("--experiment", "name of the experiment", default=DEFAULT_EXPERIMENT),
     _option("--alpha", "significance level", type=float, default=0.05),
+    *_CSV,
 )
 def evaluate_experiment(spark: SparkSession, options: Options) -> DataFrame:
     """Check the split of an A/B test, measure conversion and test the difference."""
     return experiment_jobs.evaluate_experiment(
-        spark, options.input, options.output, options.experiment, options.alpha
+        spark, options.input, options.output, options.experiment, options.alpha, _dialect(options)
     )
 
 
-@_command(_required("--input", "folder with info.csv and persons.csv"), _OUTPUT)
+@_command(_required("--input", "folder with info.csv and persons.csv"), _OUTPUT, *_CSV)
 def study_accidents(spark: SparkSession, options: Options) -> DataFrame:
     """Run the road-accident study."""
-    return accident_jobs.run_study(spark, options.input, options.output)
+    return accident_jobs.run_study(spark, options.input, options.output, _dialect(options))
 
 
 @_command(
@@ -132,27 +157,37 @@ def study_startups(spark: SparkSession, options: Options) -> DataFrame:
     return startup_jobs.run_study(spark, options.input, options.output, options.returns)
 
 
-@_command(_required("--input", "headerless CSV file or folder"), _OUTPUT)
+@_command(_required("--input", "headerless CSV file or folder"), _OUTPUT, *_CSV)
 def load_usage(spark: SparkSession, options: Options) -> DataFrame:
     """Store the book service's usage export as a typed table."""
-    return book_jobs.load_usage_csv(spark, options.input, options.output).table
+    return book_jobs.load_usage_csv(spark, options.input, options.output, _dialect(options)).table
 
 
-@_command(_required("--input", "headerless CSV file or folder"), _OUTPUT)
+@_command(_required("--input", "headerless CSV file or folder"), _OUTPUT, *_CSV)
 def load_catalogue(spark: SparkSession, options: Options) -> DataFrame:
     """Store the book service's catalogue export as a typed table."""
-    return book_jobs.load_catalogue_csv(spark, options.input, options.output).table
+    loaded = book_jobs.load_catalogue_csv(spark, options.input, options.output, _dialect(options))
+    return loaded.table
 
 
 @_command(
-    _option("exports", "CSV files or folders with a header", nargs="+", metavar="NAME=PATH"),
+    _named_paths("CSV files or folders with a header"),
     _OUTPUT,
     _option("--prefix", "text to remove from the front of column names", default=""),
+    *_CSV,
 )
 def load_csv(spark: SparkSession, options: Options) -> DataFrame:
     """Store CSV exports of unknown schema and report the types found."""
-    paths = dict(export.split("=", 1) for export in options.exports)
-    return profile_jobs.load_unknown_exports(spark, paths, options.output, options.prefix)
+    return profile_jobs.load_unknown_exports(
+        spark, dict(options.paths), options.output, options.prefix, _dialect(options)
+    )
+
+
+@_command(_named_paths("Parquet files or folders"), _OUTPUT)
+def profile(spark: SparkSession, options: Options) -> DataFrame:
+    """Write the missing values, numeric ranges, categories and repeated rows of any tables."""
+    tables = {name: spark.read.parquet(path) for name, path in options.paths}
+    return profile_jobs.write_profiles(spark, tables, options.output)["missing_values"]
 
 
 @_command(_DATA, _OUTPUT)
@@ -246,10 +281,6 @@ def extract_dashboards(spark: SparkSession, options: Options) -> DataFrame:
     return dashboards.write_extracts(listings, payments, options.output)
 
 
-def _arrivals(options: Options) -> Arrivals:
-    return Arrivals(options.input, options.files_per_batch, options.poll_seconds)
-
-
 @_command(*_STREAM)
 def stream_taxi_summary(spark: SparkSession, options: Options) -> None:
     """Keep the payment summary current as trip files arrive."""

@@ -27,7 +27,7 @@ def parse_amount(text: ColumnOrName) -> Column:
     """A finite number written with any grouping commas and padding; anything else is null."""
     digits = F.replace(text, F.lit(","), F.lit(""))
     amount = F.when(digits.rlike(rf"\A *{DECIMAL_NUMBER} *\z"), digits).cast("double")
-    # An exponent can overflow to infinity. Zero times that is NaN, and the text is parsed only once.
+    # A large exponent overflows to infinity, which the multiplication by zero turns into NaN.
     return F.nanvl(amount + amount * 0, F.lit(None))
 
 

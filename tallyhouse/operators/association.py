@@ -7,13 +7,10 @@ ordinal and interval variables with Pearson characteristics" (2020).
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,16 +20,14 @@ from tallyhouse.operators.cleaning import count_copies, nans_to_nulls
 from tallyhouse.operators.reshape import constant_rows, summarize_columns
 from tallyhouse.workspace import materialize
 
-# Executors get the solver with the task, so they don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _PAIR = ["column_a", "column_b"]
 
 # phi-K lays its grid over this many standard deviations on each side.
 _GRID_REACH = 5.0
-_QUADRATURE_POINTS = 48
+_NODES, _WEIGHTS = np.polynomial.legendre.leggauss(48)
 _BISECTIONS = 30
-_ROUNDING_SLACK = 1e-12
+# Relative differences below this are rounding noise.
+_ROUNDING = 1e-14
 
 
 def pair_chi_square(
@@ -56,13 +51,17 @@ def pair_chi_square(
     levelled = combos.withColumns({name: level.cast("string") for name, level in levels.items()})
 
     pairs = list(combinations(columns, 2))
-    every_pair = constant_rows(df.sparkSession, **dict(zip(_PAIR, zip(*pairs))))
+    every_pair = constant_rows(df.sparkSession, **_pair_columns(pairs))
     statistics = _chi_square(_contingency_cells(levelled, pairs))
     return every_pair.join(statistics, _PAIR, "left").fillna(
         0, ["row_count", "levels_a", "levels_b"]
     )
 
 
+def _pair_columns(pairs: Collection[tuple[str, str]]) -> dict[str, list[str]]:
+    return {"column_a": [a for a, _ in pairs], "column_b": [b for _, b in pairs]}
+
+
 def _contingency_cells(levelled: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     cells = ", ".join(
         f"struct({sql_string(a)} AS column_a, {sql_string(b)} AS column_b,"
@@ -91,7 +90,7 @@ def _chi_square(cells: DataFrame) -> DataFrame:
         F.expr("bigint(round(sum(of_a))) AS levels_a"),
         F.expr("bigint(round(sum(of_b))) AS levels_b"),
         F.expr(
-            f"IF(sum(of_a * of_b) - 1 < {_ROUNDING_SLACK / 100}, 0D,"
+            f"IF(sum(of_a * of_b) - 1 < {_ROUNDING}, 0D,"
             " sum(observed) * (sum(of_a * of_b) - 1)) AS chi_square"
         ),
     )
@@ -100,21 +99,14 @@ def _chi_square(cells: DataFrame) -> DataFrame:
 def phi_k_matrix(
     df: DataFrame, categorical: Sequence[str], numeric: Sequence[str] = (), bins: int = 10
 ) -> DataFrame:
-    """The symmetric phi-K correlation matrix in long form: ``column_a, column_b, phi_k``."""
-
-    @F.pandas_udf("double")
-    def solve(chi: pd.Series, rows: pd.Series, across: pd.Series, down: pd.Series) -> pd.Series:
-        return pd.Series(map(phi_k, chi, rows, across, down), dtype="float64")
+    """The symmetric phi-K correlation matrix in long form: ``column_a, column_b, phi_k``.
 
-    solved = pair_chi_square(df, categorical, numeric, bins).withColumn(
-        "phi_k", solve("chi_square", "row_count", "levels_a", "levels_b")
-    )
-    mirrored = solved.selectExpr(
-        "stack(2, column_a, column_b, column_b, column_a) AS (column_a, column_b)", "phi_k"
-    )
-    columns = [*categorical, *numeric]
-    diagonal = constant_rows(df.sparkSession, column_a=columns, column_b=columns)
-    return mirrored.unionByName(diagonal.withColumn("phi_k", F.lit(1.0)))
+    Spark reduces the data to four numbers per pair of columns, and only those are fetched.
+    """
+    matrix = {(name, name): 1.0 for name in (*categorical, *numeric)}
+    for a, b, *sizes, chi_square in pair_chi_square(df, categorical, numeric, bins).collect():
+        matrix[a, b] = matrix[b, a] = phi_k(chi_square, *sizes)
+    return constant_rows(df.sparkSession, **_pair_columns(matrix), phi_k=list(matrix.values()))
 
 
 def phi_k(chi_square: float, row_count: int, levels_a: int, levels_b: int) -> float | None:
@@ -127,9 +119,9 @@ def phi_k(chi_square: float, row_count: int, levels_a: int, levels_b: int) -> fl
         return None
     noise = (levels_a - 1) * (levels_b - 1)
     greatest = row_count * (min(levels_a, levels_b) - 1)
-    if chi_square <= noise * (1 + _ROUNDING_SLACK):
+    if chi_square <= noise + row_count * _ROUNDING:
         return 0.0
-    if chi_square >= greatest * (1 - _ROUNDING_SLACK):
+    if chi_square >= greatest * (1 - _ROUNDING):
         return 1.0
     low, high = 0.0, math.pi / 2
     target = (chi_square - noise) / (greatest - noise) * _divergence(high, levels_a, levels_b)
@@ -149,12 +141,10 @@ def _divergence(angle: float, levels_a: int, levels_b: int) -> float:
     one-dimensional integral over the angle, which Gauss-Legendre quadrature evaluates.
     """
     x, y = (np.linspace(-_GRID_REACH, _GRID_REACH, n + 1) for n in (levels_a, levels_b))
-    squares, products = np.add.outer(x**2, y**2), np.outer(x, y)
-    nodes, weights = np.polynomial.legendre.leggauss(_QUADRATURE_POINTS)
-    excess = sum(
-        weight * np.exp((products * math.sin(theta) - squares / 2) / math.cos(theta) ** 2)
-        for theta, weight in zip((nodes + 1) * angle / 2, weights * angle / (4 * math.pi))
-    )
+    squares, products = np.add.outer(x**2, y**2)[..., None], np.outer(x, y)[..., None]
+    theta = (_NODES + 1) * angle / 2
+    integrand = np.exp((products * np.sin(theta) - squares / 2) / np.cos(theta) ** 2)
+    excess = integrand @ _WEIGHTS * angle / (4 * math.pi)
     cell_excess = np.diff(np.diff(excess, axis=0), axis=1)
     margins = (np.diff([math.erf(edge / math.sqrt(2)) / 2 for edge in edges]) for edges in (x, y))
     return float((cell_excess**2 / np.outer(*margins)).sum())

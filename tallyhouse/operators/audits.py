@@ -57,7 +57,9 @@ def key_violations(tables: Tables, keys: Sequence[PrimaryKey]) -> DataFrame:
 def key_summary(tables: Tables, keys: Sequence[PrimaryKey], violations: DataFrame) -> DataFrame:
     """One verdict per table, from its row count and its :func:`key_violations`."""
     sizes = union_all(
-        tables[key.table].agg(F.lit(key.table).alias("table_name"), F.count("*").alias("total_rows"))
+        tables[key.table].agg(
+            F.lit(key.table).alias("table_name"), F.count("*").alias("total_rows")
+        )
         for key in keys
     )
     has_null = F.col("has_null")

@@ -63,8 +63,8 @@ def with_lifetime_value(activity: DataFrame) -> DataFrame:
 
 def cohort_sizes(payments: DataFrame) -> DataFrame:
     """The number of users who paid for the first time in each month."""
-    first_paid = payments.groupBy("user_id").agg(month_start(F.min("paid_at")).alias("cohort_month"))
-    return first_paid.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
+    users = payments.groupBy("user_id").agg(month_start(F.min("paid_at")).alias("cohort_month"))
+    return users.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
 
 
 def average_check(payments: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import quoted
+
 
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare a lookup that was aggregated by the join key for a join with skewed facts.
@@ -28,7 +30,9 @@ def join_groups(
 ) -> DataFrame:
     """Join on group keys, where null is a group like any other; the keys appear once."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same_group = F.expr(
+        " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
+    )
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 

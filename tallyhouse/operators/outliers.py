@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import as_column, quoted, sql_double
+from tallyhouse.functions.columns import quoted, sql_double
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.quantiles import (
     QUARTILES,
@@ -46,15 +46,18 @@ def trim_percentiles(df: DataFrame, rules: Sequence[TrimRule]) -> DataFrame:
     """
     shares = {f"p{p}": p / 100 for rule in rules for p in rule.percentiles}
     limits = column_quantiles(df, [rule.column for rule in rules], shares, interpolate=False)
-    for rule in rules:
-        value, limit = as_column(rule.column), limits[rule.column]
-        passes = value.isNotNull()
+
+    def passes(rule: TrimRule) -> str:
+        value, limit = quoted(rule.column), limits[rule.column]
+        tests = [f"{value} IS NOT NULL"]
         if rule.below is not None:
-            passes &= value < limit[f"p{rule.below}"]
+            tests.append(f"{value} < {sql_double(limit[f'p{rule.below}'])}")
         if rule.above is not None:
-            passes &= value > limit[f"p{rule.above}"]
-        df = df.where(passes | value.isNull() if rule.keep_nulls else passes)
-    return df
+            tests.append(f"{value} > {sql_double(limit[f'p{rule.above}'])}")
+        within = " AND ".join(tests)
+        return f"({within} OR {value} IS NULL)" if rule.keep_nulls else within
+
+    return df.where(" AND ".join(map(passes, rules)))
 
 
 def estimate_trim_limits(df: DataFrame, rules: Sequence[TrimRule], rank_error: float) -> DataFrame:

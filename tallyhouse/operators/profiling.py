@@ -15,7 +15,12 @@ from tallyhouse.functions.columns import quoted, sql_string
 from tallyhouse.functions.numbers import percent
 from tallyhouse.operators.cleaning import count_copies, nans_to_nulls, nested_nans_to_nulls
 from tallyhouse.operators.quantiles import QUARTILES, exact_quantiles
-from tallyhouse.operators.reshape import stack_columns, summarize_columns, union_labelled
+from tallyhouse.operators.reshape import (
+    constant_rows,
+    stack_columns,
+    summarize_columns,
+    union_labelled,
+)
 
 Tables = Mapping[str, DataFrame]
 
@@ -47,11 +52,8 @@ def missing_values(tables: Tables, weight: str | None = None) -> DataFrame:
 
 def numeric_ranges(tables: Tables) -> DataFrame:
     """Per numeric column: count, mean, sample standard deviation, extremes and exact quartiles."""
-    numbers = {
-        name: df.selectExpr(*[f"double({column}) AS {column}" for column in map(quoted, df.columns)])
-        for name, df in _columns_of_type(tables, NumericType).items()
-    }
-    cells = nans_to_nulls(_cells(numbers))
+    numbers = _columns_of_type(tables, NumericType, "double")
+    cells = nans_to_nulls(_cells(numbers, "double"))
     moments = cells.groupBy(*_COLUMN_KEY).agg(
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
@@ -78,22 +80,21 @@ def category_values(tables: Tables, max_distinct: int = 15) -> DataFrame:
     ids, whose values would otherwise all be shuffled. It can't rule out a true category: a few
     values fill only as many of its registers, which keeps the estimate far below the margin.
     """
-    texts = _columns_of_type(tables, StringType)
+    texts = _columns_of_type(tables, StringType, "string")
     sketched = {
         name: summarize_columns(
             df, df.columns, lambda _, value: {"estimate": f"approx_count_distinct({value}, 0.1)"}
         )
         for name, df in texts.items()
+        if df.columns
     }
-    estimates = union_labelled(sketched, "table_name")
-    columns: dict[str, list[str]] = {}
-    for candidate in estimates.where(F.col("estimate") <= 4 * max_distinct).collect():
-        columns.setdefault(candidate.table_name, []).append(quoted(candidate.column_name))
-    narrowed = {name: texts[name].select(*columns[name]) for name in columns}
-    cells = _cells(narrowed) if narrowed else _cells(texts).where(F.lit(False))
+    if sketched:
+        estimates = union_labelled(sketched, "table_name")
+        for table, column, _ in estimates.where(F.col("estimate") > 4 * max_distinct).collect():
+            texts[table] = texts[table].drop(column)
     distinct = F.count("value").over(Window.partitionBy(*_COLUMN_KEY))
     return (
-        count_copies(cells, "row_count")
+        count_copies(_cells(texts, "string"), "row_count")
         .withColumn("_distinct", distinct)
         .where(F.col("_distinct") <= max_distinct)
         .drop("_distinct")
@@ -113,18 +114,22 @@ def duplicate_rows(tables: Tables) -> DataFrame:
     return union_labelled(counts, "table_name")
 
 
-def _columns_of_type(tables: Tables, kind: type[DataType]) -> dict[str, DataFrame]:
-    """The tables that have columns of ``kind``, cut down to those columns."""
-    found = {}
-    for name, df in tables.items():
+def _columns_of_type(tables: Tables, kind: type[DataType], cast_to: str) -> dict[str, DataFrame]:
+    """The tables cut down to their columns of ``kind``, all cast to one type."""
+
+    def narrowed(df: DataFrame) -> DataFrame:
         columns = [quoted(field.name) for field in df.schema if isinstance(field.dataType, kind)]
-        if columns:
-            found[name] = df.select(*columns)
-    if not found:
-        raise ValueError(f"none of the tables {list(tables)} has a {kind.typeName()} column")
-    return found
+        return df.selectExpr(*[f"CAST({column} AS {cast_to}) AS {column}" for column in columns])
+
+    return {name: narrowed(df) for name, df in tables.items()}
+
+
+def _cells(tables: Tables, value_type: str) -> DataFrame:
+    """One row per cell of every table; a table without columns has none."""
 
+    def stacked(df: DataFrame) -> DataFrame:
+        if df.columns:
+            return stack_columns(df, df.columns)
+        return df.selectExpr("'' AS column_name", f"{value_type}(NULL) AS value").where("false")
 
-def _cells(tables: Tables) -> DataFrame:
-    stacked = {name: stack_columns(df, df.columns) for name, df in tables.items()}
-    return union_labelled(stacked, "table_name")
+    return union_labelled({name: stacked(df) for name, df in tables.items()}, "table_name")

@@ -15,7 +15,7 @@ from tallyhouse.plans.accidents.preparation import (
     Accidents,
     with_accident_date,
 )
-from tallyhouse.sources.csv_files import convert_strictly, read_text_cells
+from tallyhouse.sources.csv_files import STANDARD, Dialect, convert_strictly, read_text_cells
 from tallyhouse.sources.versioned import publish, publish_all
 from tallyhouse.workspace import materialize
 
@@ -23,11 +23,11 @@ from tallyhouse.workspace import materialize
 HEADER_PREFIX = "properties."
 
 
-def load_exports(spark: SparkSession, input_dir: str) -> Accidents:
+def load_exports(spark: SparkSession, input_dir: str, dialect: Dialect = STANDARD) -> Accidents:
     """Read the reports from ``info.csv`` and the persons from ``persons.csv``."""
 
     def load(name: str, schema: str) -> DataFrame:
-        cells = read_text_cells(spark, f"{input_dir}/{name}.csv", prefix=HEADER_PREFIX)
+        cells = read_text_cells(spark, f"{input_dir}/{name}.csv", dialect, prefix=HEADER_PREFIX)
         return convert_strictly(cells, schema)
 
     return Accidents(load("info", REPORT_SCHEMA), load("persons", PERSON_SCHEMA))
@@ -53,9 +53,11 @@ def summarize(merged: DataFrame) -> DataFrame:
     )
 
 
-def run_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def run_study(
+    spark: SparkSession, input_dir: str, output_dir: str, dialect: Dialect = STANDARD
+) -> DataFrame:
     """Merge the exports once, write the prepared table and every report, and sum up the run."""
-    merged = materialize(load_exports(spark, input_dir).merged(), "merged")
+    merged = materialize(load_exports(spark, input_dir, dialect).merged(), "merged")
     dated = with_accident_date(merged)
     prepared = dated.drop("copies")
     written = publish_all(

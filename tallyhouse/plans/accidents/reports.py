@@ -33,8 +33,11 @@ def box_stats(prepared: DataFrame) -> DataFrame:
     return outliers.box_stats(prepared, HEAD_COUNTS).select(
         "column_name",
         "value_count",
-        *("q1", "median", "q3"),
-        *("lower_whisker", "upper_whisker"),
+        "q1",
+        "median",
+        "q3",
+        "lower_whisker",
+        "upper_whisker",
         (F.col("below_fence") + F.col("above_fence")).alias("outlier_count"),
     )
 

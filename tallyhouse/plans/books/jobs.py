@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.books import usage as reports
-from tallyhouse.sources.csv_files import read_positional_csv
+from tallyhouse.sources.csv_files import STANDARD, Dialect, read_positional_csv
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.workspace import pin_summary
@@ -31,14 +31,19 @@ class Loaded:
     malformed_rows: int
 
 
-def load_usage_csv(spark: SparkSession, input_path: str, output_path: str) -> Loaded:
+def load_usage_csv(
+    spark: SparkSession, input_path: str, output_path: str, dialect: Dialect = STANDARD
+) -> Loaded:
     """Store the headerless usage export as a typed table; a row without a record id fails it."""
-    return _store(read_positional_csv(spark, input_path, USAGE_CSV_SCHEMA), "audition_id", output_path)
+    usage = read_positional_csv(spark, input_path, USAGE_CSV_SCHEMA, dialect)
+    return _store(usage, "audition_id", output_path)
 
 
-def load_catalogue_csv(spark: SparkSession, input_path: str, output_path: str) -> Loaded:
+def load_catalogue_csv(
+    spark: SparkSession, input_path: str, output_path: str, dialect: Dialect = STANDARD
+) -> Loaded:
     """Store the headerless catalogue export as a typed table; a row without an id fails it."""
-    content = read_positional_csv(spark, input_path, SCHEMAS["book_content"])
+    content = read_positional_csv(spark, input_path, SCHEMAS["book_content"], dialect)
     return _store(content, reports.CONTENT_ID, output_path)
 
 
@@ -62,9 +67,11 @@ def _store(rows: DataFrame, required: str, output_path: str) -> Loaded:
     return loaded
 
 
-def weekend_minutes_from_csv(spark: SparkSession, input_path: str) -> DataFrame:
+def weekend_minutes_from_csv(
+    spark: SparkSession, input_path: str, dialect: Dialect = STANDARD
+) -> DataFrame:
     """Long-session minutes by weekend and adult flag, in one pass over the headerless export."""
-    usage = read_positional_csv(spark, input_path, USAGE_CSV_SCHEMA)
+    usage = read_positional_csv(spark, input_path, USAGE_CSV_SCHEMA, dialect)
     groups = pin_summary(reports.long_session_minutes(usage))
     # Two flags make six groups at most.
     log.info("loaded %d usage rows", sum(group.log_rows for group in groups.collect()))

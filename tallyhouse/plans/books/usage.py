@@ -45,7 +45,9 @@ def enrichment_row_counts(usage: DataFrame, content: DataFrame) -> DataFrame:
     ids = usage.selectExpr(CONTENT_ID, "1 AS used", "0 AS listed").unionByName(
         content.selectExpr(CONTENT_ID, "0 AS used", "1 AS listed")
     )
-    per_id = ids.groupBy(CONTENT_ID).agg(F.sum("used").alias("used"), F.sum("listed").alias("listed"))
+    per_id = ids.groupBy(CONTENT_ID).agg(
+        F.sum("used").alias("used"), F.sum("listed").alias("listed")
+    )
     rows_per_use = F.expr(f"IF({CONTENT_ID} IS NULL, 1, greatest(listed, 1))")
     return per_id.agg(
         total("used").alias("usage_rows"),
@@ -186,7 +188,10 @@ def user_segments(
     formats = (
         only_books(content)
         .groupBy(CONTENT_ID)
-        .agg(F.count_if(in_format(TEXT)).alias("texts"), F.count_if(in_format(AUDIO)).alias("audios"))
+        .agg(
+            F.count_if(in_format(TEXT)).alias("texts"),
+            F.count_if(in_format(AUDIO)).alias("audios"),
+        )
     )
     hours = F.expr("hours * (texts + audios)")
     users = (

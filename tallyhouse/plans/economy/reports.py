@@ -17,7 +17,9 @@ def _sales(purchases: DataFrame) -> DataFrame:
 
 def payer_share(players: DataFrame) -> DataFrame:
     """Players and the share of them who ever paid, overall and per character race."""
-    races = players.groupBy("race").agg(F.count("*").alias("players"), F.sum("payer").alias("payers"))
+    races = players.groupBy("race").agg(
+        F.count("*").alias("players"), F.sum("payer").alias("payers")
+    )
     everyone = races.agg(total("players").alias("players"), F.sum("payers").alias("payers"))
     scopes = union_labelled({"race": races.dropna(subset="race"), "all": everyone}, "scope")
     return scopes.withColumn("payer_share", F.round(ratio("payers", "players"), 3))

@@ -16,7 +16,7 @@ from tallyhouse.plans.experiments.records import (
     PURCHASE,
     SESSION,
 )
-from tallyhouse.sources.csv_files import convert_strictly, read_text_cells
+from tallyhouse.sources.csv_files import STANDARD, Dialect, convert_strictly, read_text_cells
 from tallyhouse.sources.versioned import publish_all
 from tallyhouse.workspace import materialize, run_together
 
@@ -29,11 +29,13 @@ EXPORT_SCHEMAS = {
 }
 
 
-def load_exports(spark: SparkSession, input_dir: str) -> dict[str, DataFrame]:
+def load_exports(
+    spark: SparkSession, input_dir: str, dialect: Dialect = STANDARD
+) -> dict[str, DataFrame]:
     """Parse each export once into a scratch table. An unreadable date or time fails the load."""
 
     def load(kind: str) -> DataFrame:
-        cells = read_text_cells(spark, f"{input_dir}/{kind}.csv")
+        cells = read_text_cells(spark, f"{input_dir}/{kind}.csv", dialect)
         return materialize(convert_strictly(cells, EXPORT_SCHEMAS[kind]), kind)
 
     return run_together(spark, {kind: partial(load, kind) for kind in EXPORT_SCHEMAS})
@@ -45,9 +47,10 @@ def evaluate_experiment(
     output_dir: str,
     experiment: str = DEFAULT_EXPERIMENT,
     alpha: float = 0.05,
+    dialect: Dialect = STANDARD,
 ) -> DataFrame:
     """Write the input profiles, split checks, conversion and curves, and return the verdict."""
-    exports = load_exports(spark, input_dir)
+    exports = load_exports(spark, input_dir, dialect)
     records = union_labelled(exports, "record_kind")
     written = publish_all(
         spark,

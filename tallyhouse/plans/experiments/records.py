@@ -30,8 +30,11 @@ def scoped_records(records: DataFrame, experiment: str = DEFAULT_EXPERIMENT) ->
     activity = records.where(of_kind(NEW_USER, SESSION, PURCHASE)).select(
         "user_id",
         "record_kind",
-        *("first_date", "device", "region"),
+        "first_date",
+        "device",
+        "region",
         F.col("session_start").cast("date").alias("session_date"),
-        *("event_dt", "revenue"),
+        "event_dt",
+        "revenue",
     )
     return participants(records, experiment).join(activity, "user_id")

@@ -68,7 +68,7 @@ WINDOW arm AS (PARTITION BY test_group),
 
 # DuckDB has no normal distribution either, so its density is integrated by Simpson's rule.
 _BELOW_Z = """0.5 + reach / 6000 / sqrt(2 * pi()) * list_sum(list_transform(range(2001), lambda i:
-    exp(-pow(reach * i / 2000, 2) / 2) * CASE WHEN i IN (0, 2000) THEN 1 ELSE 2 + 2 * (i & 1) END))"""
+    exp(-pow(reach * i / 2000, 2) / 2) * if(i IN (0, 2000), 1, 2 + 2 * (i & 1))))"""
 
 ARM_COUNTS = f"""
     count(DISTINCT user_id) FILTER (test_group = 'A' AND {_SIGNED_UP}) AS n_a,

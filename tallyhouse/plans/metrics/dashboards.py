@@ -47,11 +47,14 @@ def shop_sales(payments: DataFrame) -> DataFrame:
 
 def business_metrics(payments: DataFrame) -> DataFrame:
     """Per month and cohort, named ``yyyy-MM``: paying users, retention and lifetime value."""
-    activity = cohorts.with_lifetime_value(cohorts.with_retention(cohorts.cohort_activity(payments)))
-    return activity.select(
+    activity = cohorts.with_retention(cohorts.cohort_activity(payments))
+    return cohorts.with_lifetime_value(activity).select(
         F.add_months("cohort_month", F.col("age_months")).alias("month"),
         F.col("cohort_month").cast("string").substr(1, 7).alias("segment"),
-        *("active_users", "revenue", "retention_rate", "lifetime_value"),
+        "active_users",
+        "revenue",
+        "retention_rate",
+        "lifetime_value",
     )
 
 

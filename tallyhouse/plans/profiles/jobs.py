@@ -1,4 +1,4 @@
-"""Loading CSV exports whose schema nobody has written down."""
+"""Getting to know new data: loading exports of unknown schema, and profiling any table."""
 
 from __future__ import annotations
 
@@ -7,14 +7,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators import profiling
 from tallyhouse.operators.reshape import union_labelled
-from tallyhouse.sources.csv_files import infer_types, read_text_cells
-from tallyhouse.sources.versioned import publish
+from tallyhouse.sources.csv_files import STANDARD, Dialect, infer_types, read_text_cells
+from tallyhouse.sources.versioned import publish, publish_all
 from tallyhouse.workspace import run_together
 
 
 def load_unknown_exports(
-    spark: SparkSession, exports: Mapping[str, str], output_dir: str, prefix: str = ""
+    spark: SparkSession,
+    exports: Mapping[str, str],
+    output_dir: str,
+    prefix: str = "",
+    dialect: Dialect = STANDARD,
 ) -> DataFrame:
     """Store each export, given by name and path, with cleaned headers and the types of its cells.
 
@@ -22,9 +27,23 @@ def load_unknown_exports(
     """
 
     def load(name: str) -> DataFrame:
-        typed, report = infer_types(read_text_cells(spark, exports[name], prefix=prefix))
+        typed, report = infer_types(read_text_cells(spark, exports[name], dialect, prefix=prefix))
         publish(typed, f"{output_dir}/{name}")
         return report
 
     reports = run_together(spark, {name: partial(load, name) for name in exports})
     return union_labelled(reports, "export_name")
+
+
+def write_profiles(
+    spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str
+) -> dict[str, DataFrame]:
+    """Write all four profiles of the named tables, and return them as stored."""
+    profiles = (
+        profiling.missing_values,
+        profiling.numeric_ranges,
+        profiling.category_values,
+        profiling.duplicate_rows,
+    )
+    reports = {profile.__name__: partial(profile, tables) for profile in profiles}
+    return publish_all(spark, output_dir, reports)

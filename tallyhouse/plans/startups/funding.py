@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
@@ -45,8 +45,10 @@ def funding_groups(companies: DataFrame) -> DataFrame:
 
     return groups.select(
         "funding_group",
-        *("companies", share("companies").alias("company_share")),
-        *("funding_usd", share("funding_usd").alias("funding_share")),
+        "companies",
+        share("companies").alias("company_share"),
+        "funding_usd",
+        share("funding_usd").alias("funding_share"),
     )
 
 
@@ -55,7 +57,9 @@ def funding_fences(companies: DataFrame) -> DataFrame:
     return box_stats(companies, ["funding_total_usd"]).select(
         F.col("value_count").alias("companies"),
         *QUARTILES,
-        *("upper_fence", "above_fence", "negative_count"),
+        "upper_fence",
+        "above_fence",
+        "negative_count",
     )
 
 
@@ -90,7 +94,8 @@ def growing_markets(study: DataFrame, year: int = LAST_YEAR, since: int = 2008)
     )
 
     def raised_in(when: int) -> Column:
-        return F.expr(f"max(IF(mid_funding_year = {when}, funding_usd, NULL)) OVER (PARTITION BY segment)")
+        raised = F.when(F.col("mid_funding_year") == when, F.col("funding_usd"))
+        return F.max(raised).over(Window.partitionBy("segment"))
 
     return (
         yearly.withColumn("growing", raised_in(year) > raised_in(year - 1))
@@ -100,7 +105,7 @@ def growing_markets(study: DataFrame, year: int = LAST_YEAR, since: int = 2008)
 
 
 def raised_per_year(companies: DataFrame, year: Column, kinds: Sequence[str]) -> DataFrame:
-    """``funding_usd`` for every ``year`` that has companies and each ``funding_type`` of ``kinds``."""
+    """``funding_usd`` per ``year`` with companies and per ``funding_type`` among ``kinds``."""
     sums = companies.groupBy(year.alias("year")).agg(
         *[F.expr(f"coalesce(sum({kind}_usd), 0) AS `{kind}`") for kind in kinds]
     )

@@ -27,7 +27,9 @@ def load_returns(spark: SparkSession, path: str) -> DataFrame:
     """Returns in long form, from CSV with a ``year`` and a column of millions per funding type."""
     schema = "year int, " + ", ".join(f"`{kind}` double" for kind in FUNDING_TYPES)
     wide = convert_strictly(read_text_cells(spark, path), schema)
-    return stack_columns(wide, FUNDING_TYPES, ["year"], name="funding_type", value="returns_millions")
+    return stack_columns(
+        wide, FUNDING_TYPES, ["year"], name="funding_type", value="returns_millions"
+    )
 
 
 def write_clean(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -36,7 +38,8 @@ def write_clean(lines: DataFrame, output_dir: str) -> DataFrame:
     A numbered name can equal another company's real one, so the names that still repeat are logged.
     """
     companies = publish(cleaning.clean(lines), f"{output_dir}/startup_clean")
-    log.info("%d names still repeat", value_counts(companies, "name").where("row_count > 1").count())
+    repeated = value_counts(companies, "name").where("row_count > 1")
+    log.info("%d names still repeat", repeated.count())
     return companies
 
 
@@ -57,7 +60,7 @@ def compare_returns(study: DataFrame, returns: DataFrame, output_dir: str) -> Da
 def run_study(
     spark: SparkSession, input_dir: str, output_dir: str, returns_path: str | None = None
 ) -> DataFrame:
-    """Clean the export, set outliers and thin years aside, and write the study table and reports."""
+    """Clean the export, set outliers and thin years aside, and write the study and its reports."""
     # Cleaning drops a line without a name but keeps one whose name is empty.
     export = load_export(spark, input_dir, keep_empty_text=True)
     lines = materialize(cleaning.parse(export), "lines")

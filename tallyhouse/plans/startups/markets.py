@@ -18,8 +18,12 @@ MARKET_TIERS = Tiers({"niche": 35, "mid": 120}, top="mass")
 MIN_YEARLY_ROUNDS = 50
 
 STUDY_COLUMNS = (
-    *("line_no", "name", "segment"),
-    *("funding_total_usd", "funding_rounds", "mid_funding_year"),
+    "line_no",
+    "name",
+    "segment",
+    "funding_total_usd",
+    "funding_rounds",
+    "mid_funding_year",
     *FUNDING_COLUMNS,
 )
 

@@ -101,7 +101,8 @@ FROM (SELECT funding_total_usd AS x, quantile_cont(x, 0.25) OVER () AS a,
 
 MARKET_TIERS = f"""
 SELECT market, count(*) AS companies,
-       CASE WHEN companies > 120 THEN 'mass' WHEN companies > 35 THEN 'mid' ELSE 'niche' END AS tier,
+       CASE WHEN companies > 120 THEN 'mass' WHEN companies > 35 THEN 'mid'
+            ELSE 'niche' END AS tier,
        count(*) OVER (PARTITION BY tier) AS markets_in_tier,
        if(tier = 'mass', market, tier) AS segment
 FROM ({CLEAN_COMPANIES}) WHERE market <> 'unknown' GROUP BY market

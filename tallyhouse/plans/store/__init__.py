@@ -1 +1 @@
-"""Game store: key audits, player libraries, the achievement history, reviews and the activity mart."""
+"""Game store: key audits, player libraries, achievement history, reviews and the activity mart."""

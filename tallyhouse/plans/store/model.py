@@ -25,6 +25,8 @@ FOREIGN_KEYS = (
     ForeignKey("achievement_history", "achievement_id", "achievements"),
 )
 
+REVIEW_COUNTERS = ("helpful", "funny", "awards")
+
 
 def achievements(games: DataFrame) -> DataFrame:
     """The achievements table: one row per element of a game's list, nulls and repeats included."""

@@ -17,7 +17,9 @@ def average_awards(reviews: DataFrame, games: DataFrame, title: str | None = Non
     """Reviews and mean awards per review for each title, or for ``title`` alone."""
     wanted = F.col("title").isNotNull() if title is None else F.col("title") == title
     per_game = reviews.groupBy("game_id").agg(
-        F.count("*").alias("reviews"), F.count("awards").alias("rated"), F.sum("awards").alias("awards")
+        F.count("*").alias("reviews"),
+        F.count("awards").alias("rated"),
+        F.sum("awards").alias("awards"),
     )
     return (
         per_game.join(games.where(wanted), "game_id")
@@ -45,8 +47,14 @@ def library_in_full(players: DataFrame, purchases: DataFrame, games: DataFrame)
         .join(games.where(F.col("title") != PLACEHOLDER_TITLE), "game_id")
         .select(
             "transaction_id",
-            *("player_id", "country", "created"),
-            *("game_id", "title", "developers", "publishers", "genres"),
+            "player_id",
+            "country",
+            "created",
+            "game_id",
+            "title",
+            "developers",
+            "publishers",
+            "genres",
         )
     )
 

@@ -10,13 +10,13 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import changes
+from tallyhouse.plans.store.model import REVIEW_COUNTERS
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 KEY = "review_id"
-COUNTERS = ("helpful", "funny", "awards")
 
 
 @dataclass(frozen=True)
@@ -54,25 +54,25 @@ class Merged:
     deleted: int
 
 
-def correct(table: VersionedTable, games: DataFrame, corrections: Sequence[Correction]) -> Corrected:
+def correct(table: VersionedTable, games: DataFrame, steps: Sequence[Correction]) -> Corrected:
     """Apply corrections in order and store the outcome in a single rewrite.
 
     An inserted row is refused when its id is missing or taken, or when its game is unknown.
     """
     reviews = table.read()
     refused = reviews.withColumn("refusal", F.lit("")).where(F.lit(False))
-    for correction in corrections:
+    for correction in steps:
         match correction:
             case Delete(where):
                 reviews = changes.delete_where(reviews, where)
             case Update(where, values):
                 if {KEY, "game_id"} & set(values):
-                    raise ValueError("to change a review's id or game, delete it and insert it anew")
+                    raise ValueError("to change a review's keys, delete it and insert it anew")
                 reviews = changes.update_where(reviews, where, values)
             case Insert(rows):
-                screened = materialize(
-                    changes.screen_inserts(reviews, rows.to(reviews.schema), KEY, {"game_id": games})
-                )
+                new_rows = rows.to(reviews.schema)
+                screened = changes.screen_inserts(reviews, new_rows, KEY, {"game_id": games})
+                screened = materialize(screened, "inserts")
                 reviews = reviews.unionByName(screened.where("refusal IS NULL").drop("refusal"))
                 refused = refused.unionByName(screened.where("refusal IS NOT NULL"))
             case _:
@@ -95,7 +95,7 @@ def merge_batch(table: VersionedTable, batch: DataFrame) -> Merged:
     return result
 
 
-def widen_counters(table: VersionedTable, columns: Sequence[str] = COUNTERS) -> DataFrame:
+def widen_counters(table: VersionedTable, columns: Sequence[str] = REVIEW_COUNTERS) -> DataFrame:
     """Store the counters in 64 bits from now on. A table that has them so isn't rewritten."""
     current = table.read()
     widened = changes.widen_integers(current, columns)

@@ -77,7 +77,9 @@ FROM owned FULL JOIN played USING (player_id, game_id)
 WHERE player_id IS NOT NULL AND game_id IS NOT NULL
 """
 
-ONE_GAMES_ACHIEVEMENTS = f"SELECT game_id, achievement_id FROM {_ACHIEVEMENTS} WHERE game_id = 12345"
+ONE_GAMES_ACHIEVEMENTS = f"""
+SELECT game_id, achievement_id FROM {_ACHIEVEMENTS} WHERE game_id = 12345
+"""
 
 WHOLE_HISTORY = "SELECT * FROM achievement_history"
 

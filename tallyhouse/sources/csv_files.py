@@ -1,16 +1,15 @@
 """CSV exports: by position, by header, or with types found from the data.
 
 Cells are read as text and converted by expressions, so a bad cell never costs its row's other
-cells. Quoted cells may hold line breaks, which makes a file the unit of parallelism; pass
-``multiline=False`` to split very large files that have none.
+cells.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.columns import quoted, sql_string
@@ -45,8 +44,25 @@ _KINDS = (
 )
 
 
-def _reader(spark: SparkSession, separator: str, multiline: bool) -> DataFrameReader:
-    return spark.read.options(sep=separator, escape='"', multiLine=multiline, encoding="UTF-8")
+@dataclass(frozen=True)
+class Dialect:
+    """How a CSV file is written. It is UTF-8, with quotes doubled inside quoted cells.
+
+    With ``multiline``, quoted cells may hold line breaks, which makes a file the unit of
+    parallelism; turn it off to split very large files that have none. Unless ``line_end`` is given,
+    the first line break of each file is taken for it.
+    """
+
+    separator: str = ","
+    multiline: bool = True
+    line_end: str | None = None
+
+    def reader(self, spark: SparkSession) -> DataFrameReader:
+        reader = spark.read.options(sep=self.separator, escape='"', multiLine=self.multiline)
+        return reader.option("lineSep", self.line_end) if self.line_end else reader
+
+
+STANDARD = Dialect()
 
 
 def _converted(field: StructField) -> str:
@@ -59,12 +75,8 @@ def _converted(field: StructField) -> str:
     return f"try_cast({cell} AS {kind})"
 
 
-def _unreadable(field: StructField) -> str:
-    return f"({quoted(field.name)} IS NOT NULL AND {_converted(field)} IS NULL)"
-
-
 def read_positional_csv(
-    spark: SparkSession, path: str, schema: str, *, separator: str = ",", multiline: bool = True
+    spark: SparkSession, path: str, schema: str, dialect: Dialect = STANDARD
 ) -> DataFrame:
     """Read headerless CSV whose columns stand in the order of ``schema``.
 
@@ -74,28 +86,28 @@ def read_positional_csv(
     fields = StructType.fromDDL(schema).fields
     as_text = ", ".join(f"{quoted(field.name)} string" for field in fields)
     cells = (
-        _reader(spark, separator, multiline)
+        dialect.reader(spark)
         .options(mode="PERMISSIVE", columnNameOfCorruptRecord="_ragged")
         .csv(path, schema=f"{as_text}, _ragged string")
     )
-    faults = " OR ".join(["_ragged IS NOT NULL", *map(_unreadable, fields)])
     typed = [f"{_converted(field)} AS {quoted(field.name)}" for field in fields]
-    return nans_to_nulls(cells.selectExpr(*typed, f"{faults} AS malformed"))
+    # A row had an unreadable cell if the conversion leaves fewer of its cells filled.
+    filled = " + ".join(f"int({quoted(field.name)} IS NOT NULL)" for field in fields)
+    return nans_to_nulls(
+        cells.selectExpr(*typed, f"{filled} AS _filled", "_ragged")
+        .selectExpr("*", f"{filled} < _filled OR _ragged IS NOT NULL AS malformed")
+        .drop("_filled", "_ragged")
+    )
 
 
 def read_text_cells(
-    spark: SparkSession,
-    path: str,
-    *,
-    prefix: str = "",
-    separator: str = ",",
-    multiline: bool = True,
+    spark: SparkSession, path: str, dialect: Dialect = STANDARD, *, prefix: str = ""
 ) -> DataFrame:
     """Read CSV with a header as text columns, with padding and ``prefix`` cut from the names.
 
     A file with other headers than the first, or a row with too few or many cells, fails the read.
     """
-    reader = _reader(spark, separator, multiline).options(
+    reader = dialect.reader(spark).options(
         header=True, enforceSchema=False, mode="FAILFAST", nullValue=_NO_TEXT
     )
     return clean_column_names(reader.csv(path), prefix)

@@ -58,10 +58,17 @@ class VersionedTable:
         """The current snapshot; later ones don't change the returned frame."""
         return self._read(self.current_folder())
 
-    def read_all(self) -> DataFrame:
-        """All committed snapshots together, for a table whose snapshots are additions."""
-        current, *earlier = (f"{self.path}/{version.string}" for version in self._committed())
-        return self._read(current, *earlier)
+    def read_since(self, tag: str) -> DataFrame:
+        """The newest snapshot with ``tag`` and all later ones, or all snapshots if none has it.
+
+        This is for a table whose snapshots are additions rather than replacements.
+        """
+        folders = []
+        for version in self._committed():
+            folders.append(f"{self.path}/{version.string}")
+            if version["tag"] == tag:
+                break
+        return self._read(*folders) if folders else self.read()
 
     def exists(self) -> bool:
         return any(self._committed())

@@ -3,7 +3,8 @@
 A user counts once however often their records repeat, so the job has to remember what it has seen.
 Each batch adds its distinct facts (this user is in that arm, signed up, bought) to a ledger. An
 arm's count then goes up in the batch that brings the last fact it was waiting for, which is found
-by looking at the batch's own users only. Nothing in the ledger is ever rewritten.
+by looking at the batch's own users only. Now and then the ledger is folded into one snapshot
+that holds each fact once.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from tallyhouse.streaming.arrivals import Arrivals, add_batch
 CONVERSION = "ab_conversion"
 
 _ARM = ("ab_test", "test_group")
+_FOLDED = "folded"
+_BATCHES_PER_FOLD = 50
 
 
 def _facts(records: DataFrame) -> DataFrame:
@@ -54,6 +57,23 @@ def _newly_counted(facts: DataFrame, batch_id: int) -> DataFrame:
     return members.join(milestones, "user_id", "left").groupBy(*_ARM).agg(*counts)
 
 
+def _record(ledger: VersionedTable, batch: DataFrame, batch_id: int) -> DataFrame:
+    """Enter a batch in the ledger and return all that is known about its users.
+
+    A replayed batch may be entered twice, which changes no fact's first occurrence.
+    """
+    arrived = ledger.publish(_facts(batch).withColumn("batch", F.lit(batch_id).cast("long")))
+    known = ledger.read_since(_FOLDED)
+    if (batch_id + 1) % _BATCHES_PER_FOLD == 0:
+        firsts = known.groupBy("user_id", "record_kind", *_ARM).agg(F.min("batch").alias("batch"))
+        known = ledger.publish(firsts, tag=_FOLDED)
+    return known.join(arrived.select("user_id"), "user_id", "left_semi")
+
+
+def _with_conversion(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("conversion", ratio("buyers", "signups"))
+
+
 def track_conversion(spark: SparkSession, records: Arrivals, output_dir: str) -> StreamingQuery:
     """Keep the stored users, sign-ups, buyers and conversion of every arm current."""
     ledger = VersionedTable(spark, f"{output_dir}/ledger")
@@ -61,16 +81,9 @@ def track_conversion(spark: SparkSession, records: Arrivals, output_dir: str) ->
 
     def update_counts(batch: DataFrame, batch_id: int) -> None:
         def increments() -> DataFrame:
-            # A replayed batch may enter the ledger twice, which changes no first occurrence.
-            arrived = ledger.publish(_facts(batch).withColumn("batch", F.lit(batch_id).cast("long")))
-            touched = ledger.read_all().join(arrived.select("user_id"), "user_id", "left_semi")
-            return _newly_counted(touched, batch_id)
+            return _newly_counted(_record(ledger, batch, batch_id), batch_id)
 
         add_batch(table, batch_id, increments, _ARM, _with_conversion)
 
     writer = records.read(spark, "ab_records").writeStream.foreachBatch(update_counts)
     return records.start(writer, output_dir, CONVERSION)
-
-
-def _with_conversion(counts: DataFrame) -> DataFrame:
-    return counts.withColumn("conversion", ratio("buyers", "signups"))
