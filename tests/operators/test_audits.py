@@ -11,7 +11,9 @@ def test_null_keys_are_not_counted_as_repeats(spark):
     rows = [(1, "a"), (1, "a"), (1, "a"), (1, "b"), (2, None), (2, None)]
     tables, keys = {"t": frame(spark, "x int, y string", rows)}, [PrimaryKey("t", ("x", "y"))]
     violations = audits.key_violations(tables, keys)
-    assert_rows(violations, [("t", '{"x":1,"y":"a"}', False, 3), ("t", '{"x":2,"y":null}', True, 2)])
+    assert_rows(
+        violations, [("t", '{"x":1,"y":"a"}', False, 3), ("t", '{"x":2,"y":null}', True, 2)]
+    )
     assert_rows(audits.key_summary(tables, keys, violations), [("t", 6, 2, 1, 2, False)])
 
 
@@ -48,6 +50,7 @@ def test_null_does_not_count_toward_the_category_limit(spark):
 
 
 def test_duplicates_compare_lists_in_order_with_nan_as_null(spark):
-    lists = [None, [], [{"x": None}], [{"x": math.nan}], [None], [{"x": 1.0}, None], [None, {"x": 1.0}]]
+    one = {"x": 1.0}
+    lists = [None, [], [{"x": None}], [{"x": math.nan}], [None], [one, None], [None, one]]
     df = frame(spark, "items array<struct<x: double>>", [(items,) for items in [*lists, None]])
     assert_rows(profiling.duplicate_rows({"t": df}), [("t", 8, 6, 2)])

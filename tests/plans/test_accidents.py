@@ -57,7 +57,7 @@ def test_persons_are_pooled_by_id_and_copies_go_before_the_time_is_cut(spark):
 
 
 def test_a_million_copies_are_counted_and_not_paired(spark):
-    copies = spark.range(1_000_000).selectExpr("7L AS id", "array(struct('a' AS role)) participants")
+    copies = spark.range(10**6).selectExpr("7L AS id", "array(struct('a' AS role)) AS participants")
     assert_rows(Accidents.from_nested(copies).merged(), [(7, "a", 10**12)])
 
 

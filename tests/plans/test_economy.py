@@ -27,7 +27,10 @@ def test_funnel_steps_that_nobody_reaches_are_null(spark):
     players = raw_table(
         spark,
         "players",
-        [{"player_id": 1, "race": "idle", "payer": 1}, {"player_id": 2, "race": "free", "payer": 0}],
+        [
+            {"player_id": 1, "race": "idle", "payer": 1},
+            {"player_id": 2, "race": "free", "payer": 0},
+        ],
     )
     amounts = [(1, 0.0), (2, 5.0), (2, -2.0), (2, None)]
     purchases = raw_table(

@@ -72,7 +72,7 @@ def test_the_evaluation_writes_every_report(spark, small_dir, exports, tmp_path)
     assert written("missing_values").count() == 12
 
 
-def test_an_unreadable_time_fails_the_evaluation_before_anything_is_written(spark, exports, tmp_path):
+def test_an_unreadable_time_fails_the_job_before_anything_is_written(spark, exports, tmp_path):
     # A damaged line, made up for the test.
     with open(exports / "session.csv", "a") as sessions:
         sessions.write("someone,2025-06-31 10:00:00\n")

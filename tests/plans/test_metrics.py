@@ -57,10 +57,10 @@ def test_cohorts_run_without_gaps_to_the_last_month_of_anyone(spark):
             (3, datetime(2024, 2, 1), 1.0),
         ],
     )
-    activity = cohorts.with_lifetime_value(cohorts.with_retention(cohorts.cohort_activity(payments)))
+    activity = cohorts.with_retention(cohorts.cohort_activity(payments))
     november = date(2023, 11, 1)
     assert_rows(
-        activity,
+        cohorts.with_lifetime_value(activity),
         [
             (november, 0, 2, 2, 20.0, 1.0, 10.0),
             (november, 1, 2, 0, 0.0, 0.0, 10.0),

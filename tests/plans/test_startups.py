@@ -54,16 +54,21 @@ def test_cleaning_keeps_the_first_usable_line_and_reports_colliding_names(spark,
     )
     with caplog.at_level(logging.INFO, "tallyhouse"):
         companies = jobs.write_clean(cleaning.parse(export), str(tmp_path))
-    noon = datetime(2012, 1, 1, 12)
+    names = {2: "acme", 4: "acme_1", 5: "acme_1"}
     assert_rows(
         companies.select("line_no", "name", "market", "mid_funding_at"),
-        [(line, name, "unknown", noon) for line, name in [(2, "acme"), (4, "acme_1"), (5, "acme_1")]],
+        [(line, name, "unknown", datetime(2012, 1, 1, 12)) for line, name in names.items()],
     )
     assert "1 names still repeat" in caplog.text
 
 
 def test_the_study_drops_namesakes_of_outliers_before_judging_the_years(spark):
-    rows = [("a", 2010, 60, True), ("a", 2011, 1, False), ("b", 2011, 49, False), ("c", 2012, 50, False)]
+    rows = [
+        ("a", 2010, 60, True),
+        ("a", 2011, 1, False),
+        ("b", 2011, 49, False),
+        ("c", 2012, 50, False),
+    ]
     flagged = frame(
         spark,
         "name string, mid_funding_at timestamp_ntz, funding_rounds int, is_outlier boolean",

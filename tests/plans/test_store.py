@@ -55,7 +55,8 @@ def test_the_library_export_is_ordered_across_its_files(spark, small_dir, tmp_pa
     with settings(spark, NO_COALESCING):
         exports.write_library(spark, small_dir, str(tmp_path))
     parts = sorted(tmp_path.glob("*/*.parquet"))
-    keys = [key for part in parts for key in rows_of(pq.read_table(part, columns=["country", "developers"]))]
+    files = [pq.read_table(part, columns=["country", "developers"]) for part in parts]
+    keys = [key for rows in files for key in rows_of(rows)]
     assert len(parts) > 1
     assert keys == sorted(keys, key=lambda key: [(text is None, text) for text in key])
 
@@ -116,7 +117,8 @@ def test_the_mart_ends_at_midnight_and_needs_more_than_three_purchases(spark):
 @pytest.fixture
 def stored_reviews(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "reviews"))
-    table.publish(raw_table(spark, "game_reviews", [{"review_id": n} for n in (1, 2, 3)], helpful=0))
+    rows = [{"review_id": number, "helpful": 0} for number in (1, 2, 3)]
+    table.publish(raw_table(spark, "game_reviews", rows))
     return table
 
 

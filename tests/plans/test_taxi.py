@@ -35,7 +35,7 @@ def test_missing_or_unreadable_input_leaves_the_table_untouched(spark, database,
     jobs.load_payment_summary(spark, write_trips(spark, tmp_path / "good", "Card"), database)
     late = tmp_path / "late.parquet"
     with pytest.raises(TimeoutError):
-        jobs.load_payment_summary(spark, str(late), database, poll_seconds=0.01, timeout_seconds=0.05)
+        jobs.load_payment_summary(spark, str(late), database, timeout_seconds=0.05)
     # A broken upload, made up for the test.
     late.write_text("not parquet")
     with pytest.raises(Exception, match="late.parquet"):

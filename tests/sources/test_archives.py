@@ -27,7 +27,13 @@ def test_all_archives_and_members_are_read_by_header(spark, tmp_path):
     (tmp_path / "ignored.txt").write_text("not an archive")
     assert_rows(
         read_zipped_csv(spark, str(tmp_path), SCHEMA),
-        [(1, 'a;"b"\nc', 1.5), (2, " n/a ", None), (3, None, None), (4, None, None), (5, "NULL", -2.0)],
+        [
+            (1, 'a;"b"\nc', 1.5),
+            (2, " n/a ", None),
+            (3, None, None),
+            (4, None, None),
+            (5, "NULL", -2.0),
+        ],
     )
     kept = read_zipped_csv(spark, str(tmp_path), SCHEMA, keep_empty_text=True)
     assert_rows(kept.where("id IN (3, 4)").select("id", "name"), [(3, None), (4, "")])

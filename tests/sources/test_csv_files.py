@@ -43,10 +43,17 @@ def test_an_unreadable_cell_costs_only_itself(spark, write):
 @pytest.mark.parametrize("multiline", [True, False])
 def test_either_line_ending_is_read(spark, write, line_end, multiline):
     path = write(f"1,a{line_end}2,b{line_end}")
-    rows = csv_files.read_positional_csv(spark, path, "id int, note string", multiline=multiline)
+    dialect = csv_files.Dialect(multiline=multiline)
+    rows = csv_files.read_positional_csv(spark, path, "id int, note string", dialect)
     assert_rows(rows, [(1, "a", False), (2, "b", False)])
 
 
+def test_a_declared_line_end_keeps_carriage_returns_inside_cells(spark, write):
+    path, dialect = write('1;"a\r\nb"\n2;c\n'), csv_files.Dialect(";", line_end="\n")
+    rows = csv_files.read_positional_csv(spark, path, "id int, note string", dialect)
+    assert_rows(rows, [(1, "a\r\nb", False), (2, "c", False)])
+
+
 def test_lists_are_read_from_bracketed_text(spark, write):
     path = write("1,\"['a', 'b, c']\"\n2,[]\n3,\n4,oops\n")
     assert_rows(

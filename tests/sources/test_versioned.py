@@ -19,7 +19,13 @@ def test_a_table_can_be_replaced_by_a_query_over_itself(spark, table):
     assert_rows(table.read(), [(1,), (2,)])
     assert table.current_tag() == "trimmed"
     assert first.count() == 3
-    assert table.read_all().count() == 5
+
+
+def test_additions_are_read_back_to_the_last_tagged_snapshot(spark, table):
+    for number, tag in enumerate([None, "base", None]):
+        table.publish(spark.range(number, number + 1), tag=tag)
+    assert_rows(table.read_since("base"), [(1,), (2,)])
+    assert_rows(table.read_since("never"), [(0,), (1,), (2,)])
 
 
 def test_a_write_that_fails_midway_leaves_the_old_content(spark, table):

@@ -52,8 +52,8 @@ class Deliveries:
 
     def check(self, run: Callable[[], None], read: Callable, statement: str) -> None:
         """Deliver in three steps, the second with a replay, and compare after each."""
-        third = self.rows.num_rows // 3
-        parts = [self.rows.slice(0, third), self.rows.slice(third, third), self.rows.slice(2 * third)]
+        third = self.rows.num_rows // 3 + 1
+        parts = [self.rows.slice(index * third, third) for index in range(3)]
         for step, files in enumerate([parts[:1], parts[1:2], [parts[2], parts[0]]]):
             for rows in files:
                 self.deliver(rows)
@@ -89,7 +89,8 @@ def test_daily_usage(spark, rough_dir, tmp_path):
 
 
 @pytest.mark.parametrize("order", [None, "record_kind"], ids=["shuffled", "purchases first"])
-def test_conversion(spark, rough_dir, tmp_path, order):
+def test_conversion(spark, rough_dir, tmp_path, monkeypatch, order):
+    monkeypatch.setattr(experiments, "_BATCHES_PER_FOLD", 3)
     job = Deliveries(rough_dir, "ab_records", tmp_path, order)
     job.check(
         lambda: wait_until_done(experiments.track_conversion(spark, job.arrivals, job.output)),
@@ -98,7 +99,7 @@ def test_conversion(spark, rough_dir, tmp_path, order):
     )
 
 
-def test_conversion_survives_a_stop_between_ledger_and_counts(spark, small_dir, tmp_path, monkeypatch):
+def test_conversion_survives_a_stop_after_the_ledger(spark, small_dir, tmp_path, monkeypatch):
     job = Deliveries(small_dir, "ab_records", tmp_path)
     job.deliver(job.rows)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -132,7 +133,8 @@ def test_mart(spark, rough_dir, tmp_path):
 
 def test_a_polling_job_keeps_running_and_picks_up_new_files(spark, small_dir, tmp_path):
     job = Deliveries(small_dir, "taxi_trips", tmp_path)
-    stream = taxi.refresh_payment_summary(spark, Arrivals(str(job.inbox), poll_seconds=1), job.output)
+    polled = Arrivals(str(job.inbox), poll_seconds=1)
+    stream = taxi.refresh_payment_summary(spark, polled, job.output)
     try:
         pq.write_table(job.rows, job.inbox / "_uploading")
         (job.inbox / "_uploading").rename(job.inbox / "trips.parquet")

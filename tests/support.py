@@ -110,10 +110,9 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 def executed_plan(df: DataFrame) -> str:
-    """Run ``df`` and return the physical plan that adaptive execution ended with."""
+    """Run ``df`` and return its physical plan, with the changes that adaptive execution made."""
     df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    return plan.split("== Initial Plan ==")[0]
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def rows_scanned(df: DataFrame) -> int:
