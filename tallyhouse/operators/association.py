@@ -11,9 +11,10 @@ from collections.abc import Collection, Sequence
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.aggregates import total_within
 from tallyhouse.functions.columns import as_column, quoted, sql_string
 from tallyhouse.functions.numbers import equal_width_bin
 from tallyhouse.operators.cleaning import count_copies, nans_to_nulls
@@ -27,7 +28,7 @@ _GRID_REACH = 5.0
 _NODES, _WEIGHTS = np.polynomial.legendre.leggauss(48)
 _BISECTIONS = 30
 # Relative differences below this are rounding noise.
-_ROUNDING = 1e-14
+_ROUNDING = 1e-12
 
 
 def pair_chi_square(
@@ -77,22 +78,23 @@ def _contingency_cells(levelled: DataFrame, pairs: Sequence[tuple[str, str]]) ->
 
 
 def _chi_square(cells: DataFrame) -> DataFrame:
-    """Chi-square from the occupied cells alone, as N·(Σ observed² / (row sum · column sum) − 1).
+    """Chi-square as Σ observed · (observed − expected) / expected.
 
-    That sum accounts for the empty cells too, so the full grid is never built.
+    That equals the usual sum but is zero for empty cells, so the full grid is never built.
     """
-    for side in ("a", "b"):
-        margin = F.sum("observed").over(Window.partitionBy(*_PAIR, side))
-        cells = cells.withColumn(f"of_{side}", F.col("observed") / margin)
+    margins = cells.withColumns(
+        {
+            "overall": total_within("observed", *_PAIR).cast("double"),
+            "in_a": total_within("observed", *_PAIR, "a").cast("double"),
+            "in_b": total_within("observed", *_PAIR, "b").cast("double"),
+        }
+    )
     # The cells of one level share out its margin, so the shares add up to the number of levels.
-    return cells.groupBy(*_PAIR).agg(
+    return margins.groupBy(*_PAIR).agg(
         F.expr("sum(observed) AS row_count"),
-        F.expr("bigint(round(sum(of_a))) AS levels_a"),
-        F.expr("bigint(round(sum(of_b))) AS levels_b"),
-        F.expr(
-            f"IF(sum(of_a * of_b) - 1 < {_ROUNDING}, 0D,"
-            " sum(observed) * (sum(of_a * of_b) - 1)) AS chi_square"
-        ),
+        F.expr("bigint(round(sum(observed / in_a))) AS levels_a"),
+        F.expr("bigint(round(sum(observed / in_b))) AS levels_b"),
+        F.expr("sum(observed * (observed * overall - in_a * in_b) / (in_a * in_b)) AS chi_square"),
     )
 
 
@@ -119,7 +121,7 @@ def phi_k(chi_square: float, row_count: int, levels_a: int, levels_b: int) -> fl
         return None
     noise = (levels_a - 1) * (levels_b - 1)
     greatest = row_count * (min(levels_a, levels_b) - 1)
-    if chi_square <= noise + row_count * _ROUNDING:
+    if chi_square <= noise * (1 + _ROUNDING):
         return 0.0
     if chi_square >= greatest * (1 - _ROUNDING):
         return 1.0

@@ -64,15 +64,7 @@ def exact_quantiles(
     Without, it is the smallest value that has at least that share of the values at or below it.
     Nulls and NaN are ignored, and a group without values has no row.
     """
-    values = df.select(*by, as_column(value).cast("double").alias("_value")).where(
-        "_value IS NOT NULL AND NOT isnan(_value)"
-    )
-    search = pin_summary(_start_search(values, by, list(shares.values()), interpolate))
-    bits = COARSE_BITS
-    if not search.where(f"_answer IS NULL AND _size > {SMALL_BUCKET_ROWS}").isEmpty():
-        search, bits = pin_summary(_narrow(search, values, by, bits, FINE_BITS)), FINE_BITS
-    if not search.where("_answer IS NULL").isEmpty():
-        search = _narrow(search, values, by, bits, ALL_BITS)
+    search = _search(df, by, value, list(shares.values()), interpolate)
     return search.groupBy(*by, "value_count").agg(
         *[
             F.expr(f"max(_answer) FILTER (WHERE _quantile = {index})").alias(name)
@@ -86,13 +78,15 @@ def column_quantiles(
 ) -> dict[str, dict[str, float | None]]:
     """Exact quantiles of whole columns as plain numbers, by column and name of the share.
 
-    One row per column is fetched. A column without values has ``None`` throughout.
+    One row per column and share is fetched. A column without values has ``None`` throughout.
     """
-    table = exact_quantiles(
-        stack_columns(df, columns), ["column_name"], "value", shares, interpolate=interpolate
+    search = _search(
+        stack_columns(df, columns), ["column_name"], "value", list(shares.values()), interpolate
     )
-    found = {row.column_name: {name: row[name] for name in shares} for row in table.collect()}
-    return {column: found.get(column, dict.fromkeys(shares)) for column in columns}
+    names, found = list(shares), {column: dict.fromkeys(shares) for column in columns}
+    for column, index, answer in search.select("column_name", "_quantile", "_answer").collect():
+        found[column][names[index]] = answer
+    return found
 
 
 def sketch_quantiles_sql(value: str, shares: Iterable[float], rank_error: float) -> str:
@@ -105,6 +99,21 @@ def sketch_quantiles_sql(value: str, shares: Iterable[float], rank_error: float)
     return f"percentile_approx(double({value}), array({wanted}), {math.ceil(2 / rank_error)})"
 
 
+def _search(
+    df: DataFrame, by: Sequence[str], value: ColumnOrName, shares: list[float], interpolate: bool
+) -> DataFrame:
+    """Narrow the search until every group and quantile has its ``_answer``."""
+    values = df.select(*by, as_column(value).cast("double").alias("_value")).where(
+        "_value IS NOT NULL AND NOT isnan(_value)"
+    )
+    search, bits = pin_summary(_start_search(values, by, shares, interpolate)), COARSE_BITS
+    if not search.where(f"_answer IS NULL AND _size > {SMALL_BUCKET_ROWS}").isEmpty():
+        search, bits = pin_summary(_narrow(search, values, by, bits, FINE_BITS)), FINE_BITS
+    if not search.where("_answer IS NULL").isEmpty():
+        search = _narrow(search, values, by, bits, ALL_BITS)
+    return search
+
+
 def _bucket_of(bits: int) -> Column:
     return F.col("_value") if bits == ALL_BITS else round_to_bits("_value", bits)
 

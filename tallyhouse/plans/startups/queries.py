@@ -8,13 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.startups import cleaning, funding, jobs, markets
+from tallyhouse.plans.startups import cleaning, funding, jobs, markets, stages
 from tallyhouse.sources.tables import FUNDING_COLUMNS, load_table
 from tallyhouse.workspace import materialize, scratch_path
 
-OUTLIERS_NEED = ("line_no", "name", "market", "funding_total_usd")
-STUDY_NEEDS = (*OUTLIERS_NEED, "funding_rounds", "mid_funding_at")
-
 
 def startup_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's lines with parsed amounts and dates and normalised texts."""
@@ -25,17 +22,8 @@ def _companies(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.distinct_companies(startup_typed(spark, data_dir))
 
 
-def stored_companies(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """Some columns of the companies, parsed once for a report that reads them several times."""
-    return materialize(_companies(spark, data_dir).select(*columns), "companies")
-
-
-def study_of(companies: DataFrame, *columns: str) -> DataFrame:
-    """The year and ``columns`` of the study table, from stored companies with ``STUDY_NEEDS``."""
-    flagged = cleaning.number_namesakes(markets.flag_outliers(companies)).select(
-        "name", "is_outlier", "funding_rounds", "mid_funding_at", *columns
-    )
-    return markets.study_table(materialize(flagged, "flagged")).drop("name", "mid_funding_at")
+def _stored(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return stages.stored_companies(startup_typed(spark, data_dir), *columns)
 
 
 def startup_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +38,14 @@ def startup_cleaning_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def startup_repeated_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Different companies that share a normalised name."""
-    companies = stored_companies(spark, data_dir, "line_no", *cleaning.IDENTITY)
+    companies = _stored(spark, data_dir, "line_no", *cleaning.IDENTITY)
     return cleaning.repeated_names(companies)
 
 
 def startup_date_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies whose last funding precedes their first funding or their founding."""
     dates = ("founded_at", "first_funding_at", "last_funding_at")
-    companies = stored_companies(spark, data_dir, "line_no", "name", *dates)
+    companies = _stored(spark, data_dir, "line_no", "name", *dates)
     return cleaning.date_anomalies(cleaning.number_namesakes(companies))
 
 
@@ -73,7 +61,7 @@ def startup_funding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def startup_funding_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical range of a company's total funding, and the level above which it is unusual."""
-    return funding.funding_fences(stored_companies(spark, data_dir, "funding_total_usd"))
+    return funding.funding_fences(_stored(spark, data_dir, "funding_total_usd"))
 
 
 def startup_market_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,29 +71,29 @@ def startup_market_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def startup_market_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies whose total funding is unusually high for their market segment."""
-    flagged = markets.flag_outliers(stored_companies(spark, data_dir, *OUTLIERS_NEED))
-    return markets.outliers(cleaning.number_namesakes(flagged))
+    companies = _stored(spark, data_dir, *stages.OUTLIER_INPUTS)
+    return markets.outliers(stages.named_and_flagged(companies))
 
 
 def startup_top_outlier_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten segments with the highest share of unusually funded companies."""
-    companies = stored_companies(spark, data_dir, "market", "funding_total_usd")
+    companies = _stored(spark, data_dir, "market", "funding_total_usd")
     return markets.top_outlier_segments(markets.flag_outliers(companies))
 
 
 def startup_funding_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of funding by money raised and by companies using them."""
-    companies = stored_companies(spark, data_dir, *STUDY_NEEDS, *FUNDING_COLUMNS)
-    return funding.funding_types(study_of(companies, *FUNDING_COLUMNS))
+    companies = _stored(spark, data_dir, *stages.STUDY_INPUTS, *FUNDING_COLUMNS)
+    return funding.funding_types(stages.study(companies, *FUNDING_COLUMNS))
 
 
 def startup_yearly_round_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical size and the number of funding rounds by year."""
-    study = study_of(stored_companies(spark, data_dir, *STUDY_NEEDS), "funding_total_usd")
+    study = stages.study(_stored(spark, data_dir, *stages.STUDY_INPUTS), "funding_total_usd")
     return funding.yearly_round_size(materialize(study, "study"))
 
 
 def startup_growing_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly funding since 2008 of the mass markets that raised more in 2014 than in 2013."""
-    companies = stored_companies(spark, data_dir, *STUDY_NEEDS)
-    return funding.growing_markets(study_of(companies, "segment", "funding_total_usd"))
+    companies = _stored(spark, data_dir, *stages.STUDY_INPUTS)
+    return funding.growing_markets(stages.study(companies, "segment", "funding_total_usd"))

@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Text is decompressed and parsed in blocks of this size, which also limits one line's length.
 _BLOCK_BYTES = 16 * 2**20
+# An archive can't be split. Above this size its rows are spread out, so that later work is.
+_LARGE_ARCHIVE_BYTES = 64 * 2**20
 
 
 def read_zipped_csv(
@@ -50,7 +52,8 @@ def read_zipped_csv(
     declared = StructType.fromDDL(schema)
     reader = _ArchiveReader(to_arrow_schema(declared), separator, keep_empty_text)
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
-    return nans_to_nulls(archives.select("path", "content").mapInArrow(reader.unpack, declared))
+    rows = nans_to_nulls(archives.select("path", "content").mapInArrow(reader.unpack, declared))
+    return rows.hint("rebalance") if max(sizes.values()) > _LARGE_ARCHIVE_BYTES else rows
 
 
 class _ArchiveReader:

@@ -20,19 +20,19 @@ def _bucket(key: Column, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
+def _sorted(df: DataFrame, *order: Column | str) -> DataFrame:
+    return slice_in_order(df, *order).sortWithinPartitions(*order)
+
+
 def publish_hashed(df: DataFrame, table: VersionedTable, key: str, buckets: int = 16) -> None:
     """Store ``df`` for :func:`look_up`: one folder per hash of ``key``, sorted by it inside.
 
-    A lookup opens one folder and skips its other keys by their row-group statistics. The rebalance
-    gives a bucket with a hot key several tasks and files.
+    A lookup opens one folder. Its files hold consecutive ranges of keys, so their statistics rule
+    out all but those with the key.
     """
     bucket = f"{key}_bucket_of_{buckets}"
-    arranged = (
-        df.withColumn(bucket, _bucket(F.col(key), buckets))
-        .hint("rebalance", bucket)
-        .sortWithinPartitions(bucket, key)
-    )
-    table.publish(arranged, partition_by=[bucket])
+    hashed = df.withColumn(bucket, _bucket(F.col(key), buckets))
+    table.publish(_sorted(hashed, bucket, key), partition_by=[bucket])
 
 
 def look_up(table: VersionedTable, value: object) -> DataFrame:
@@ -52,8 +52,7 @@ def publish_sorted(df: DataFrame, table: VersionedTable, *columns: str) -> DataF
     A filter on the first column skips the other files by their statistics. A hot value runs on
     over neighbouring files instead of filling one.
     """
-    order = [F.asc_nulls_last(column) for column in columns]
-    return table.publish(slice_in_order(df, *order).sortWithinPartitions(*order))
+    return table.publish(_sorted(df, *map(F.asc_nulls_last, columns)))
 
 
 def within_period(

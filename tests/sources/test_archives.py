@@ -3,9 +3,10 @@ from __future__ import annotations
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.sources.archives import read_zipped_csv
-from tests.support import assert_rows
+from tests.support import NO_COALESCING, assert_rows, settings
 
 SCHEMA = "id long, name string, x double"
 
@@ -57,6 +58,14 @@ def test_an_unreadable_archive_is_named(spark, tmp_path, damage):
         read_zipped_csv(spark, str(tmp_path), SCHEMA).collect()
 
 
+def test_the_rows_of_a_large_archive_are_spread_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.archives._LARGE_ARCHIVE_BYTES", 100)
+    write_zip(tmp_path / "a.zip", rows_csv="id;name;x\n" + "1;a;2\n" * 800)
+    with settings(spark, NO_COALESCING):
+        rows = read_zipped_csv(spark, str(tmp_path), SCHEMA)
+        assert_rows(rows.groupBy(F.spark_partition_id()).count().select("count"), [(100,)] * 8)
+
+
 def test_a_folder_without_archives_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_zipped_csv(spark, str(tmp_path), SCHEMA)

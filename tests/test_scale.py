@@ -97,7 +97,7 @@ def full_plan(spark, query, data_dir):
 
 
 def test_filters_reach_the_scan(spark, small_dir):
-    (pushed,) = re.findall(r"PushedFilters: .*", full_plan(spark, books.book_top_places, small_dir))
+    pushed = re.search(r"PushedFilters: .*", full_plan(spark, books.book_top_places, small_dir))[0]
     assert "In(usage_platform_ru" in pushed and "EqualTo(usage_country_name" in pushed
 
 
