@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.aggregates import total_within
 from tallyhouse.functions.columns import as_column, quoted, sql_string
 from tallyhouse.functions.numbers import equal_width_bin
-from tallyhouse.operators.cleaning import count_copies, nans_to_nulls
+from tallyhouse.operators.cleaning import nans_to_nulls
 from tallyhouse.operators.reshape import constant_rows, summarize_columns
 from tallyhouse.workspace import materialize
 
@@ -32,15 +32,21 @@ _ROUNDING = 1e-12
 
 
 def pair_chi_square(
-    df: DataFrame, categorical: Sequence[str], numeric: Sequence[str] = (), bins: int = 10
+    df: DataFrame,
+    categorical: Sequence[str],
+    numeric: Sequence[str] = (),
+    bins: int = 10,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per pair of columns: the rows where both are set, their levels, and chi-square.
 
     Numeric columns are cut into ``bins`` of equal width. The facts are read once, into the counts
     of their distinct value combinations, and all contingency tables come from those counts.
+    ``weight`` names a column that says how many equal rows each row stands for.
     """
     columns = sorted([*categorical, *numeric])
-    combos = count_copies(nans_to_nulls(df.select(*map(quoted, columns))), "_rows")
+    rows = F.sum(weight) if weight else F.count("*")
+    combos = nans_to_nulls(df).groupBy(*map(quoted, columns)).agg(rows.alias("_rows"))
     levels = {name: as_column(name) for name in categorical}
     if numeric:
         combos = materialize(combos, "combinations")
@@ -99,14 +105,19 @@ def _chi_square(cells: DataFrame) -> DataFrame:
 
 
 def phi_k_matrix(
-    df: DataFrame, categorical: Sequence[str], numeric: Sequence[str] = (), bins: int = 10
+    df: DataFrame,
+    categorical: Sequence[str],
+    numeric: Sequence[str] = (),
+    bins: int = 10,
+    weight: str | None = None,
 ) -> DataFrame:
     """The symmetric phi-K correlation matrix in long form: ``column_a, column_b, phi_k``.
 
     Spark reduces the data to four numbers per pair of columns, and only those are fetched.
     """
     matrix = {(name, name): 1.0 for name in (*categorical, *numeric)}
-    for a, b, *sizes, chi_square in pair_chi_square(df, categorical, numeric, bins).collect():
+    pairs = pair_chi_square(df, categorical, numeric, bins, weight)
+    for a, b, *sizes, chi_square in pairs.collect():
         matrix[a, b] = matrix[b, a] = phi_k(chi_square, *sizes)
     return constant_rows(df.sparkSession, **_pair_columns(matrix), phi_k=list(matrix.values()))
 

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def splittable(lookup: DataFrame) -> DataFrame:
     """Prepare a lookup that was aggregated by the join key for a join with skewed facts.
@@ -25,6 +27,14 @@ def splittable(lookup: DataFrame) -> DataFrame:
     return lookup.selectExpr("inline(array(struct(*)))")
 
 
+def shuffled_if_large(lookup: DataFrame) -> DataFrame:
+    """Count a lookup that comes from exploded lists, and forbid its broadcast if it is large.
+
+    Spark estimates such rows by the size of their parents' files, however long the lists are.
+    """
+    return lookup.hint("merge") if lookup.count() > MAX_BROADCAST_ROWS else lookup
+
+
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

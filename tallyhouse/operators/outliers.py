@@ -78,26 +78,30 @@ def estimate_trim_limits(df: DataFrame, rules: Sequence[TrimRule], rank_error: f
     )
 
 
-def box_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def box_stats(df: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per column, the figures of a box plot: exact quartiles, fences, whiskers and counts.
 
-    A whisker reaches the furthest value within its fence and never ends inside the box.
+    A whisker reaches the furthest value within its fence and never ends inside the box. ``weight``
+    names a column that says how many equal rows each row stands for.
     """
-    quartiles = column_quantiles(df, columns, QUARTILES)
+    quartiles = column_quantiles(df, columns, QUARTILES, weight=weight)
+
+    def rows_where(condition: str) -> str:
+        return f"coalesce(sum(IF({condition}, {quoted(weight) if weight else 1}, 0)), 0)"
 
     def measures(name: str, value: str) -> dict[str, str]:
         box = {label: sql_double(number) for label, number in quartiles[name].items()}
         low, high = _LOWER_FENCE.format(**box), _UPPER_FENCE.format(**box)
         return {
-            "value_count": f"count({value})",
+            "value_count": rows_where(f"{value} IS NOT NULL"),
             **box,
             "lower_fence": low,
             "upper_fence": high,
             "lower_whisker": f"least(min(IF({value} >= {low}, {value}, NULL)), {box['q1']})",
             "upper_whisker": f"greatest(max(IF({value} <= {high}, {value}, NULL)), {box['q3']})",
-            "below_fence": f"count_if({value} < {low})",
-            "above_fence": f"count_if({value} > {high})",
-            "negative_count": f"count_if({value} < 0)",
+            "below_fence": rows_where(f"{value} < {low}"),
+            "above_fence": rows_where(f"{value} > {high}"),
+            "negative_count": rows_where(f"{value} < 0"),
         }
 
     return summarize_columns(df, columns, measures)

@@ -36,8 +36,8 @@ COARSE_BITS, FINE_BITS, ALL_BITS = 13, 33, 53
 SMALL_BUCKET_ROWS = 2**20
 
 # A search has one row per group and quantile: the bucket that holds the wanted rank, the rank
-# within that bucket from 0, and the weight that interpolation gives to the following value.
-_TARGET = ("value_count", "_quantile", "_weight")
+# within that bucket from 0, and the fraction of the way from there to the following value.
+_TARGET = ("value_count", "_quantile", "_fraction")
 _BUCKET = ("_bucket", "_size", "_low", "_high", "_next")
 
 _VALUE_AT = """
@@ -46,8 +46,8 @@ _VALUE_AT = """
          WHEN {rank} = _size - 1 THEN _high END"""
 _LOWER, _UPPER = _VALUE_AT.format(rank="_rank"), _VALUE_AT.format(rank="_rank + 1")
 _ANSWER = f"""
-    CASE WHEN _weight = 0 OR {_LOWER} = {_UPPER} THEN {_LOWER}
-         ELSE {_LOWER} + ({_UPPER} - {_LOWER}) * _weight END AS _answer"""
+    CASE WHEN _fraction = 0 OR {_LOWER} = {_UPPER} THEN {_LOWER}
+         ELSE {_LOWER} + ({_UPPER} - {_LOWER}) * _fraction END AS _answer"""
 
 
 def exact_quantiles(
@@ -57,14 +57,16 @@ def exact_quantiles(
     shares: Mapping[str, float],
     *,
     interpolate: bool = True,
+    weight: str | None = None,
 ) -> DataFrame:
     """Per group, ``value_count`` and one column for each named share of ``shares``.
 
     With ``interpolate``, share p lies at zero-based position p(n-1) between the sorted values.
     Without, it is the smallest value that has at least that share of the values at or below it.
-    Nulls and NaN are ignored, and a group without values has no row.
+    Nulls and NaN are ignored, and a group without values has no row. ``weight`` names a column that
+    says how many equal rows, one or more, each row stands for.
     """
-    search = _search(df, by, value, list(shares.values()), interpolate)
+    search = _search(_values(df, by, value, weight), by, list(shares.values()), interpolate)
     return search.groupBy(*by, "value_count").agg(
         *[
             F.expr(f"max(_answer) FILTER (WHERE _quantile = {index})").alias(name)
@@ -74,15 +76,19 @@ def exact_quantiles(
 
 
 def column_quantiles(
-    df: DataFrame, columns: Sequence[str], shares: Mapping[str, float], *, interpolate: bool = True
+    df: DataFrame,
+    columns: Sequence[str],
+    shares: Mapping[str, float],
+    *,
+    interpolate: bool = True,
+    weight: str | None = None,
 ) -> dict[str, dict[str, float | None]]:
     """Exact quantiles of whole columns as plain numbers, by column and name of the share.
 
     One row per column and share is fetched. A column without values has ``None`` throughout.
     """
-    search = _search(
-        stack_columns(df, columns), ["column_name"], "value", list(shares.values()), interpolate
-    )
+    cells, by = stack_columns(df, columns, [weight] if weight else []), ["column_name"]
+    search = _search(_values(cells, by, "value", weight), by, list(shares.values()), interpolate)
     names, found = list(shares), {column: dict.fromkeys(shares) for column in columns}
     for column, index, answer in search.select("column_name", "_quantile", "_answer").collect():
         found[column][names[index]] = answer
@@ -99,13 +105,16 @@ def sketch_quantiles_sql(value: str, shares: Iterable[float], rank_error: float)
     return f"percentile_approx(double({value}), array({wanted}), {math.ceil(2 / rank_error)})"
 
 
+def _values(df: DataFrame, by: Sequence[str], value: ColumnOrName, weight: str | None) -> DataFrame:
+    rows = as_column(weight) if weight else F.lit(1)
+    values = df.select(*by, as_column(value).cast("double").alias("_value"), rows.alias("_rows"))
+    return values.where("_value IS NOT NULL AND NOT isnan(_value)")
+
+
 def _search(
-    df: DataFrame, by: Sequence[str], value: ColumnOrName, shares: list[float], interpolate: bool
+    values: DataFrame, by: Sequence[str], shares: Sequence[float], interpolate: bool
 ) -> DataFrame:
     """Narrow the search until every group and quantile has its ``_answer``."""
-    values = df.select(*by, as_column(value).cast("double").alias("_value")).where(
-        "_value IS NOT NULL AND NOT isnan(_value)"
-    )
     search, bits = pin_summary(_start_search(values, by, shares, interpolate)), COARSE_BITS
     if not search.where(f"_answer IS NULL AND _size > {SMALL_BUCKET_ROWS}").isEmpty():
         search, bits = pin_summary(_narrow(search, values, by, bits, FINE_BITS)), FINE_BITS
@@ -121,7 +130,7 @@ def _bucket_of(bits: int) -> Column:
 def _histogram(values: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
     """Each bucket's extent, the number of values ``_before`` it, and the ``_next`` value above."""
     buckets = values.groupBy(*keys, _bucket_of(bits).alias("_bucket")).agg(
-        F.count("*").alias("_size"), F.min("_value").alias("_low"), F.max("_value").alias("_high")
+        F.expr("sum(_rows) AS _size"), F.expr("min(_value) AS _low"), F.expr("max(_value) AS _high")
     )
     ascending = Window.partitionBy(*keys).orderBy("_low")
     through = F.sum("_size").over(ascending.rowsBetween(Window.unboundedPreceding, 0))
@@ -131,16 +140,16 @@ def _histogram(values: DataFrame, keys: Sequence[str], bits: int) -> DataFrame:
 
 
 def _target_sql(index: int, share: float, interpolate: bool) -> str:
-    """The rank and weight of a share, in whole-number arithmetic so that 7% of 100 is 7."""
+    """The rank and fraction of a share, in whole-number arithmetic so that 7% of 100 is 7."""
     if not 0 <= share <= 1:
         raise ValueError(f"a quantile's share must lie between 0 and 1, not {share}")
     part, whole = Fraction(share).limit_denominator(1_000_000).as_integer_ratio()
     if interpolate:
         scaled = f"({part} * (value_count - 1))"
-        rank, weight = f"{scaled} div {whole}", f"pmod({scaled}, {whole}) / {whole}"
+        rank, fraction = f"{scaled} div {whole}", f"pmod({scaled}, {whole}) / {whole}"
     else:
-        rank, weight = f"greatest({part} * value_count - 1, 0) div {whole}", "0D"
-    return f"struct({index} AS _quantile, {rank} AS _rank, {weight} AS _weight)"
+        rank, fraction = f"greatest({part} * value_count - 1, 0) div {whole}", "0D"
+    return f"struct({index} AS _quantile, {rank} AS _rank, {fraction} AS _fraction)"
 
 
 def _start_search(

@@ -38,11 +38,7 @@ class Accidents:
         A report without persons stays, with null person columns. Each side is counted before the
         join: n copies of a report would otherwise meet n copies of its persons in n² rows.
         """
-        pairs = count_copies(self.reports, "_reports").join(
-            count_copies(self.persons, "_persons"), "id", "left"
-        )
-        copies = F.col("_reports") * F.coalesce("_persons", F.lit(1))
-        return pairs.withColumn("copies", copies).drop("_reports", "_persons")
+        return _pair_up(count_copies(self.reports), count_copies(self.persons))
 
     def prepared(self) -> DataFrame:
         """The study's base table: one row per distinct pair of a report and a person."""
@@ -53,11 +49,33 @@ class Accidents:
 
         That is all a count of distinct accidents needs, and the other columns stay unread.
         """
-        reports, persons = (
-            side.select("id", *[name for name in columns if name in side.columns]).distinct()
-            for side in (self.reports, self.persons)
-        )
-        return reports.join(persons, "id", "left")
+        reports, persons = (_narrow(side, columns) for side in (self.reports, self.persons))
+        return _with_persons(reports.distinct(), persons.distinct())
+
+    def tally(self, columns: Sequence[str]) -> DataFrame:
+        """The distinct values of ``columns`` in :meth:`prepared`, with their ``copies`` there.
+
+        Each side is reduced to these columns before the join, so an id with many different
+        reports and persons isn't expanded into all their pairs.
+        """
+        sides = (_narrow(side.distinct(), columns) for side in (self.reports, self.persons))
+        pairs = _pair_up(*map(count_copies, sides))
+        return pairs.groupBy(*columns).agg(F.sum("copies").alias("copies"))
+
+
+def _narrow(side: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return side.select("id", *[name for name in columns if name in side.columns])
+
+
+def _with_persons(reports: DataFrame, persons: DataFrame) -> DataFrame:
+    # Persons outnumber reports, but exploded from compressed lists they look small to the planner.
+    return reports.join(persons.hint("merge"), "id", "left")
+
+
+def _pair_up(reports: DataFrame, persons: DataFrame) -> DataFrame:
+    """Join two counted sides; a pair has the product of their ``copies``."""
+    pairs = _with_persons(reports.withColumnRenamed("copies", "_reports"), persons)
+    return pairs.withColumn("copies", F.expr("_reports * coalesce(copies, 1)")).drop("_reports")
 
 
 def with_accident_date(pairs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.accidents import jobs, reports
 from tallyhouse.plans.accidents.preparation import Accidents
 from tallyhouse.sources.tables import load_table
-from tallyhouse.workspace import materialize, scratch_path
+from tallyhouse.workspace import pin_summary, scratch_path
 
 
 def _accidents(spark: SparkSession, data_dir: str) -> Accidents:
@@ -21,18 +21,20 @@ def accident_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accident_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the people involved and the people injured."""
-    head_counts = accident_prepare(spark, data_dir).select(*reports.HEAD_COUNTS)
-    return reports.box_stats(materialize(head_counts, "head_counts"))
+    head_counts = pin_summary(_accidents(spark, data_dir).tally(reports.HEAD_COUNTS))
+    return reports.box_stats(head_counts, weight="copies")
 
 
 def accident_pair_chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dependence of every pair of eight accident columns, by chi-square."""
-    return reports.pair_chi_square(accident_prepare(spark, data_dir))
+    tally = _accidents(spark, data_dir).tally([*reports.CATEGORICAL, *reports.NUMERIC])
+    return reports.pair_chi_square(tally, weight="copies")
 
 
 def accident_phi_k_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The phi-K correlation matrix of eight accident columns."""
-    return reports.phi_k_matrix(accident_prepare(spark, data_dir))
+    tally = _accidents(spark, data_dir).tally([*reports.CATEGORICAL, *reports.NUMERIC])
+    return reports.phi_k_matrix(tally, weight="copies")
 
 
 def accident_weather_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:

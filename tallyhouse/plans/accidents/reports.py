@@ -1,4 +1,7 @@
-"""Reports on prepared accidents. These have a row per person, so larger accidents weigh more."""
+"""Reports on prepared accidents. These have a row per person, so larger accidents weigh more.
+
+Where a report takes a ``weight``, it can also run on a tally of the prepared rows.
+"""
 
 from __future__ import annotations
 
@@ -28,9 +31,9 @@ def _distinct_accidents(rows: DataFrame, *by: str) -> DataFrame:
     return rows.dropna(subset=list(by)).groupBy(*by).agg(F.count_distinct("id").alias("accidents"))
 
 
-def box_stats(prepared: DataFrame) -> DataFrame:
+def box_stats(prepared: DataFrame, weight: str | None = None) -> DataFrame:
     """Quartiles, whiskers and outliers of the people involved and the people injured."""
-    return outliers.box_stats(prepared, HEAD_COUNTS).select(
+    return outliers.box_stats(prepared, HEAD_COUNTS, weight).select(
         "column_name",
         "value_count",
         "q1",
@@ -42,14 +45,14 @@ def box_stats(prepared: DataFrame) -> DataFrame:
     )
 
 
-def pair_chi_square(prepared: DataFrame) -> DataFrame:
+def pair_chi_square(prepared: DataFrame, weight: str | None = None) -> DataFrame:
     """Chi-square for each pair of the study's eight columns."""
-    return association.pair_chi_square(prepared, CATEGORICAL, NUMERIC)
+    return association.pair_chi_square(prepared, CATEGORICAL, NUMERIC, weight=weight)
 
 
-def phi_k_matrix(prepared: DataFrame) -> DataFrame:
+def phi_k_matrix(prepared: DataFrame, weight: str | None = None) -> DataFrame:
     """The phi-K correlation of each pair of the study's eight columns."""
-    return association.phi_k_matrix(prepared, CATEGORICAL, NUMERIC)
+    return association.phi_k_matrix(prepared, CATEGORICAL, NUMERIC, weight=weight)
 
 
 def weather_crosstab(accidents: DataFrame) -> Crosstab:

@@ -5,27 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.audits import key_summary, key_violations, orphan_rows, orphan_summary
-from tallyhouse.plans.store.model import FOREIGN_KEYS, PRIMARY_KEYS, achievements
+from tallyhouse.plans.store.model import (
+    FOREIGN_KEYS,
+    PRIMARY_KEYS,
+    achievement_lookup,
+    achievements,
+)
 from tallyhouse.sources.tables import load_table
 from tallyhouse.sources.versioned import publish
 
 _RAW_TABLES = ("players", "games", "game_purchases", "game_reviews", "achievement_history")
 
 
-def store_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    tables = {name: load_table(spark, data_dir, name) for name in _RAW_TABLES}
-    return {**tables, "achievements": achievements(tables["games"])}
+def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: load_table(spark, data_dir, name) for name in _RAW_TABLES}
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write null and repeated key values to ``key_violations`` and return a verdict per table."""
-    tables = store_tables(spark, data_dir)
+    tables = _raw_tables(spark, data_dir)
+    tables["achievements"] = achievements(tables["games"])
     violations = publish(key_violations(tables, PRIMARY_KEYS), f"{output_dir}/key_violations")
     return key_summary(tables, PRIMARY_KEYS, violations)
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write the rows without a parent to ``orphan_rows`` and return a verdict per foreign key."""
-    tables = store_tables(spark, data_dir)
+    tables = _raw_tables(spark, data_dir)
+    tables["achievements"] = achievement_lookup(tables["games"])
     orphans = publish(orphan_rows(tables, FOREIGN_KEYS), f"{output_dir}/orphan_rows")
     return orphan_summary(tables, FOREIGN_KEYS, orphans)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import distinct_keys, flag_orphans
-from tallyhouse.plans.store.model import achievements
+from tallyhouse.plans.store.model import achievement_lookup
 from tallyhouse.sources.layouts import within_period
 from tallyhouse.sources.tables import load_tables
 from tallyhouse.sources.versioned import VersionedTable
@@ -38,7 +38,7 @@ def validate(
     """Add the ``broken_rules`` of every row, an empty list for a valid one. Null keys are valid."""
     checked = flag_orphans(history, players.select("player_id"), "unknown_player")
     checked = flag_orphans(
-        checked, distinct_keys(achievements(games), "achievement_id"), "unknown_achievement"
+        checked, distinct_keys(achievement_lookup(games), "achievement_id"), "unknown_achievement"
     ).withColumn("date_out_of_range", acquired_year(first_year, last_year).isNull())
     rules = ("date_out_of_range", "unknown_player", "unknown_achievement")
     broken = ", ".join(f"array_repeat('{rule}', int({rule}))" for rule in rules)

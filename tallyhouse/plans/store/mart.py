@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.functions.dates import wall_clock
 from tallyhouse.operators.joins import splittable
 from tallyhouse.plans.store.history import PartitionedHistory
-from tallyhouse.plans.store.model import REVIEW_COUNTERS, achievements
+from tallyhouse.plans.store.model import REVIEW_COUNTERS, achievement_lookup
 from tallyhouse.sources.tables import load_tables
 from tallyhouse.sources.versioned import publish
 
@@ -76,7 +76,7 @@ def mart_rows(
     counters = {f"{name}_reviews_count": F.coalesce(name, F.lit(0)) for name in REVIEW_COUNTERS}
     # No two joins in a row share their keys, so each can have its hot keys split.
     return (
-        earned.join(achievements(inputs.games), "achievement_id")
+        earned.join(achievement_lookup(inputs.games), "achievement_id")
         .join(purchases, ["player_id", "game_id"])
         .join(titles, "game_id")
         .join(inputs.reviews, ["player_id", "game_id"], "left")

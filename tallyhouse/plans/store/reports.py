@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.operators.reshape import union_labelled
-from tallyhouse.plans.store.model import achievements
+from tallyhouse.plans.store.model import achievement_lookup
 
 # What a faulty import wrote in place of a missing title.
 PLACEHOLDER_TITLE = "NULL"
@@ -65,7 +65,7 @@ def owned_versus_played(purchases: DataFrame, history: DataFrame, games: DataFra
     The two sides are stacked and counted, which gives a full outer join in a single shuffle.
     """
     pair = ["player_id", "game_id"]
-    played = history.join(achievements(games).distinct(), "achievement_id")
+    played = history.join(achievement_lookup(games).distinct(), "achievement_id")
     status = (
         F.when(F.col("achievement_rows") == 0, "owned_only")
         .when(F.col("purchase_rows") == 0, "played_only")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.cleaning import count_copies
 from tallyhouse.plans.books.usage import CONTENT_ID
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.arrivals import Arrivals, add_batch
@@ -22,11 +23,12 @@ def daily_usage(usage: DataFrame, content: DataFrame) -> DataFrame:
         .groupBy(CONTENT_ID, F.col("msk_business_dt_str").alias("usage_date"))
         .agg(F.count("*").alias("uses"), F.sum("hours").alias("hours"))
     )
+    types = count_copies(content.select(CONTENT_ID, "main_content_type"))
     return (
-        per_title.join(content, CONTENT_ID, "left")
-        .withColumn("content_type", F.coalesce("main_content_type", F.lit("unknown")))
-        .groupBy(*_KEYS)
-        .agg(F.sum("uses").alias("uses"), F.sum("hours").alias("hours"))
+        per_title.join(types, CONTENT_ID, "left")
+        .fillna({"main_content_type": "unknown", "copies": 1})
+        .groupBy("usage_date", F.col("main_content_type").alias("content_type"))
+        .agg(F.expr("sum(uses * copies) AS uses"), F.expr("sum(hours * copies) AS hours"))
     )
 
 

@@ -81,6 +81,15 @@ def test_the_two_definitions_of_the_median(spark):
     assert column_quantiles(df, ["x"], {"median": 0.5}, interpolate=False) == {"x": {"median": 2}}
 
 
+def test_weighted_rows_count_as_that_many_rows(spark):
+    chance = np.random.default_rng(5)
+    values, weights = 1000 + chance.random(300) / 100, chance.integers(1, 50, 300)
+    df = frame(spark, "x double, n long", zip(values.tolist(), weights.tolist()))
+    expanded = np.repeat(values, weights)
+    expected = {name: by_sorting(expanded, share, True) for name, share in SHARES.items()}
+    assert column_quantiles(df, ["x"], SHARES, weight="n") == {"x": expected}
+
+
 def test_a_share_outside_the_unit_interval_is_refused(spark):
     with pytest.raises(ValueError, match="between 0 and 1"):
         column_quantiles(spark.range(3), ["id"], {"p": 99})

@@ -61,6 +61,13 @@ def test_a_million_copies_are_counted_and_not_paired(spark):
     assert_rows(Accidents.from_nested(copies).merged(), [(7, "a", 10**12)])
 
 
+def test_a_tally_does_not_pair_all_reports_of_an_id_with_all_its_persons(spark):
+    crowd = spark.range(10**5).selectExpr(
+        "7L AS id", "id AS datetime", "'dark' AS light", "array(struct(id AS role)) AS participants"
+    )
+    assert_rows(Accidents.from_nested(crowd).tally(["light"]), [("dark", 10**10)])
+
+
 def test_the_study_writes_every_report(spark, small_dir, tmp_path):
     info = """SELECT id, COLUMNS(* EXCLUDE (id, participants)) AS 'properties.\\0' FROM accidents"""
     persons = "SELECT id, unnest(participants, recursive := true) FROM accidents"

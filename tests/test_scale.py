@@ -91,6 +91,14 @@ def test_joins_with_facts_split_a_hot_key(spark, hot_joins):
     assert [name for name, plan in plans.items() if "skew=true" not in plan] == []
 
 
+@pytest.mark.parametrize(("listed", "broadcast"), [(10, True), (600_000, False)])
+def test_exploded_lists_are_broadcast_only_while_they_are_short(spark, listed, broadcast):
+    games = table(spark, "games", 1, game_id="id", achievement_ids=f"sequence(id, {listed})")
+    earned = table(spark, "achievement_history", 10, player_id="id", achievement_id="id")
+    pairs = reports.owned_versus_played(table(spark, "game_purchases", 1), earned, games)
+    assert ("BroadcastHashJoin" in executed_plan(pairs)) == broadcast
+
+
 def full_plan(spark, query, data_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         return executed_plan(query(spark, data_dir))
