@@ -24,7 +24,8 @@ from tallyhouse.plans.taxi import jobs as taxi_jobs
 from tallyhouse.session import start_session
 from tallyhouse.sources.csv_files import Dialect
 from tallyhouse.sources.jdbc import Database
-from tallyhouse.sources.tables import SCHEMAS, load_table, read_parquet
+from tallyhouse.sources.layouts import look_up
+from tallyhouse.sources.tables import SCHEMAS, create_table, load_table, read_parquet
 from tallyhouse.sources.versioned import VersionedTable, publish
 from tallyhouse.streaming import books as book_streams
 from tallyhouse.streaming import experiments as experiment_streams
@@ -62,6 +63,11 @@ def _command(*options: Option) -> Callable[[Job], Job]:
 _DATA = _required("--data", "folder of the raw Parquet tables")
 _OUTPUT = _required("--output", "folder to write to")
 _REVIEWS = _required("--table", "folder of the stored reviews table")
+_DATABASE = (
+    _required("--url", "JDBC URL of the database"),
+    _option("--user", f"database user; the password is read from ${PASSWORD_VARIABLE}"),
+    _option("--connections", "most open at once", type=int, default=Database.max_connections),
+)
 _CSV = (
     _option("--separator", "character between cells", default=","),
     _option("--single-line", "no cell holds a line break: split large files", action="store_true"),
@@ -74,6 +80,12 @@ _STREAM = (
 )
 
 
+def _database(options: Options) -> Database:
+    login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    given = {name: value for name, value in login.items() if value}
+    return Database(options.url, given, options.connections)
+
+
 def _dialect(options: Options) -> Dialect:
     return Dialect(options.separator, multiline=not options.single_line)
 
@@ -104,10 +116,23 @@ def report(spark: SparkSession, options: Options) -> DataFrame:
     return publish(result, options.output) if options.output else result
 
 
+@_command(
+    _option("name", "the raw table to create", choices=SCHEMAS, metavar="NAME"),
+    _DATA,
+    *_DATABASE,
+    _required("--table", "table or view with the raw table's columns"),
+    _required("--key", "integer column whose ranges are read side by side"),
+)
+def import_table(spark: SparkSession, options: Options) -> DataFrame:
+    """Copy a table from a database into the folder of raw tables."""
+    rows = _database(options).read_in_parallel(spark, options.table, options.key)
+    create_table(rows, options.data, options.name)
+    return load_table(spark, options.data, options.name)
+
+
 @_command(
     _required("--input", "Parquet file or folder of the trips"),
-    _required("--url", "JDBC URL of the database"),
-    _option("--user", f"database user; the password is read from ${PASSWORD_VARIABLE}"),
+    *_DATABASE,
     _option("--table", "table to replace", default=taxi_jobs.SUMMARY_TABLE),
     _option("--create-options", "text to append to CREATE TABLE"),
     _option("--poll-seconds", "pause between looks", type=float, default=taxi_jobs.POLL_SECONDS),
@@ -115,11 +140,10 @@ def report(spark: SparkSession, options: Options) -> DataFrame:
 )
 def load_taxi_summary(spark: SparkSession, options: Options) -> DataFrame:
     """Wait for the trips and replace the payment summary in a database."""
-    login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     return taxi_jobs.load_payment_summary(
         spark,
         options.input,
-        Database(options.url, {name: value for name, value in login.items() if value}),
+        _database(options),
         table=options.table,
         create_options=options.create_options,
         poll_seconds=options.poll_seconds,
@@ -233,6 +257,15 @@ def hash_achievements(spark: SparkSession, options: Options) -> DataFrame:
     return exports.write_achievements_by_game(spark, options.data, options.output).read()
 
 
+@_command(
+    _required("--table", "folder that hash-achievements wrote"),
+    _option("--game", "id of the game", type=int, required=True),
+)
+def look_up_achievements(spark: SparkSession, options: Options) -> DataFrame:
+    """Fetch one game's achievements without reading the others."""
+    return look_up(VersionedTable(spark, options.table), options.game)
+
+
 @_command(_required("--input", "Parquet file or folder of reviews"), _REVIEWS)
 def load_reviews(spark: SparkSession, options: Options) -> DataFrame:
     """Create or replace the stored reviews table."""

@@ -35,6 +35,22 @@ TRIM_RULES = (
 )
 
 
+def assemble(
+    flats: DataFrame, advertisements: DataFrame, cities: DataFrame, settlement_types: DataFrame
+) -> DataFrame:
+    """Listings from an agency's four tables, which join on ``id``, ``city_id`` and ``type_id``.
+
+    Every flat stays, because the trimming limits are taken over all of them.
+    """
+    types = settlement_types.select("type_id", F.col("type").alias("settlement_type"))
+    return (
+        flats.join(advertisements, "id", "left")
+        .join(cities.select("city_id", "city"), "city_id", "left")
+        .join(types, "type_id", "left")
+        .drop("type_id")
+    )
+
+
 def trim_outliers(listings: DataFrame) -> DataFrame:
     """Remove flats whose size is extreme enough to be a typing error or to distort the means."""
     return trim_percentiles(listings, TRIM_RULES)

@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.audits import key_summary, key_violations, orphan_rows, orphan_summary
 from tallyhouse.plans.store.model import (
     FOREIGN_KEYS,
+    OPTIONAL_FOREIGN_KEYS,
     PRIMARY_KEYS,
     achievement_lookup,
     achievements,
 )
-from tallyhouse.sources.tables import load_table
+from tallyhouse.sources import files
+from tallyhouse.sources.tables import load_table, table_path
 from tallyhouse.sources.versioned import publish
 
 _RAW_TABLES = ("players", "games", "game_purchases", "game_reviews", "achievement_history")
@@ -33,5 +35,10 @@ def audit_foreign_keys(spark: SparkSession, data_dir: str, output_dir: str) -> D
     """Write the rows without a parent to ``orphan_rows`` and return a verdict per foreign key."""
     tables = _raw_tables(spark, data_dir)
     tables["achievements"] = achievement_lookup(tables["games"])
-    orphans = publish(orphan_rows(tables, FOREIGN_KEYS), f"{output_dir}/orphan_rows")
-    return orphan_summary(tables, FOREIGN_KEYS, orphans)
+    keys = list(FOREIGN_KEYS)
+    for key in OPTIONAL_FOREIGN_KEYS:
+        if files.exists(spark, path := table_path(data_dir, key.child)):
+            tables[key.child] = spark.read.parquet(path)
+            keys.append(key)
+    orphans = publish(orphan_rows(tables, keys), f"{output_dir}/orphan_rows")
+    return orphan_summary(tables, keys, orphans)

@@ -26,6 +26,12 @@ FOREIGN_KEYS = (
     ForeignKey("achievement_history", "achievement_id", "achievements"),
 )
 
+# Keys of tables that only some stores export.
+OPTIONAL_FOREIGN_KEYS = (
+    ForeignKey("friends", "player_id", "players"),
+    ForeignKey("private_accounts", "player_id", "players"),
+)
+
 REVIEW_COUNTERS = ("helpful", "funny", "awards")
 
 

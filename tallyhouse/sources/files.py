@@ -64,10 +64,16 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def _has_arrived(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with data that no Spark job is still writing."""
+    names = child_names(spark, path)
+    return "_temporary" not in names and any(not name.startswith(("_", ".")) for name in names)
+
+
 def wait_for(spark: SparkSession, path: str, poll_seconds: float, timeout_seconds: float) -> None:
-    """Return once ``path`` exists; raise ``TimeoutError`` if it doesn't appear in time."""
+    """Return once the data at ``path`` has arrived; raise ``TimeoutError`` if it is too late."""
     deadline = monotonic() + timeout_seconds
-    while not exists(spark, path):
+    while not _has_arrived(spark, path):
         remaining = deadline - monotonic()
         if remaining <= 0:
             raise TimeoutError(f"{path} did not appear within {timeout_seconds:g} s")

@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 URL_SETTING = "spark.tallyhouse.jdbc.url"
 
 _WRITE_ATTEMPTS = 3
+# Without a fetch size, some databases send a whole result at once.
+_FETCH_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,28 @@ class Database:
     max_connections: int = 4
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        return spark.read.jdbc(self.url, table, properties=dict(self.properties))
+        """Read a small table over a single connection."""
+        return spark.read.jdbc(self.url, table, properties=self._read_options())
+
+    def read_in_parallel(self, spark: SparkSession, table: str, key: str) -> DataFrame:
+        """Read a large table over ``max_connections``, each with one range of an integer column.
+
+        ``table`` and ``key`` are written as the database expects them, with any quotes.
+        """
+        extremes = f"(SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table}) extremes"
+        lowest, highest = (int(value or 0) for value in self.read(spark, extremes).first())
+        return spark.read.jdbc(
+            self.url,
+            table,
+            column=key,
+            lowerBound=lowest,
+            upperBound=highest,
+            numPartitions=self.max_connections,
+            properties=self._read_options(),
+        )
+
+    def _read_options(self) -> dict[str, str]:
+        return {"preferTimestampNTZ": "true", "fetchsize": str(_FETCH_ROWS), **self.properties}
 
     def replace_table(
         self, summary: DataFrame, table: str, create_options: str | None = None

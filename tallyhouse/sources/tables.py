@@ -1,8 +1,9 @@
-"""Declared schemas of the raw tables, and their Parquet reader."""
+"""Declared schemas of the raw tables, and their Parquet reader and writer."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.cleaning import nans_to_nulls
 
@@ -88,3 +89,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, data_dir, name) for name in names]
+
+
+def create_table(df: DataFrame, data_dir: str, name: str) -> None:
+    """Store the declared columns of ``df`` as the raw table ``name``, which must not exist yet."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    if missing := set(declared.names) - {column.lower() for column in df.columns}:
+        raise ValueError(f"{name} needs the columns {', '.join(sorted(missing))}")
+    df.to(declared).write.parquet(table_path(data_dir, name))

@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
+from tallyhouse.cli import main
 from tallyhouse.operators.association import phi_k
-from tallyhouse.plans.accidents import jobs, queries, sql
+from tallyhouse.plans.accidents import queries, sql
 from tallyhouse.plans.accidents.preparation import Accidents
 from tallyhouse.sources.versioned import read_published
 from tests.support import assert_matches_sql, assert_rows, export_csv, raw_table, rows_of, run_sql
@@ -73,7 +74,7 @@ def test_the_study_writes_every_report(spark, small_dir, tmp_path):
     persons = "SELECT id, unnest(participants, recursive := true) FROM accidents"
     export_csv(info, small_dir, tmp_path / "in" / "info.csv")
     export_csv(persons, small_dir, tmp_path / "in" / "persons.csv")
-    summary = jobs.run_study(spark, str(tmp_path / "in"), str(tmp_path / "out")).first()
+    main(["study-accidents", f"--input={tmp_path / 'in'}", f"--output={tmp_path / 'out'}"])
 
     def written(name):
         return read_published(spark, str(tmp_path / "out" / name))
@@ -82,7 +83,7 @@ def test_the_study_writes_every_report(spark, small_dir, tmp_path):
         assert_matches_sql(written(query.__name__), STATEMENTS[query], small_dir)
     assert written("accident_phi_k_matrix").count() == 64
 
-    merged = run_sql(sql.MERGED_ACCIDENTS, small_dir)
+    merged, summary = run_sql(sql.MERGED_ACCIDENTS, small_dir), written("accident_study").first()
     assert summary.merged_rows == merged.num_rows
     assert summary.prepared_rows == written("accident_prepare").count()
     assert_rows(

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from tallyhouse.cli import main
 from tallyhouse.plans.experiments import jobs, outcomes, queries, sql
 from tallyhouse.sources.versioned import read_published
 from tests.support import assert_matches_sql, assert_rows, export_csv, raw_table, rows_of, run_sql
@@ -58,7 +59,7 @@ def exports(small_dir, tmp_path):
 
 
 def test_the_evaluation_writes_every_report(spark, small_dir, exports, tmp_path):
-    verdict = jobs.evaluate_experiment(spark, str(exports), str(tmp_path / "out"))
+    main(["evaluate-experiment", f"--input={exports}", f"--output={tmp_path / 'out'}"])
 
     def written(name):
         return read_published(spark, str(tmp_path / "out" / name))
@@ -67,7 +68,7 @@ def test_the_evaluation_writes_every_report(spark, small_dir, exports, tmp_path)
         assert_matches_sql(written(query.__name__), STATEMENTS[query], small_dir)
     tested = f"FROM ({sql.ALL_EXPERIMENTS_TESTED}) WHERE ab_test = 'payment_funnel'"
     ((_, *expected),) = rows_of(run_sql(tested, small_dir))
-    assert_rows(verdict, [(written("ab_arm_overlap").count(), *expected)])
+    assert_rows(written("ab_test_evaluation"), [(written("ab_arm_overlap").count(), *expected)])
     assert written("duplicate_rows").count() == 4
     assert written("missing_values").count() == 12
 

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tallyhouse.plans.listings import queries, reports, sql
-from tests.support import assert_matches_sql, assert_rows, raw_table, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, frame, raw_table, rows_of, run_sql
 
 STATEMENTS = {
     queries.listing_trim_outliers: sql.TRIMMED_LISTINGS,
@@ -34,6 +34,19 @@ def test_estimated_limits_are_observed_values_within_the_rank_error(spark, data_
             assert (values <= limit).mean() >= percentile / 100 - 0.001
 
 
+def test_assembled_listings_keep_flats_that_lack_their_other_rows(spark):
+    listings = reports.assemble(
+        frame(spark, "id long, city_id string, type_id string", [(1, "c", "t"), (2, None, "x")]),
+        frame(spark, "id long, last_price double", [(1, 5e6), (3, 1e6)]),
+        frame(spark, "city_id string, city string", [("c", "Town")]),
+        frame(spark, "type_id string, type string", [("t", reports.TOWN)]),
+    )
+    assert_rows(
+        listings.select("id", "city", "settlement_type", "last_price"),
+        [(1, "Town", reports.TOWN, 5e6), (2, None, None, None)],
+    )
+
+
 def test_time_on_the_market_classes_include_their_upper_edge(spark):
     days = [30.0, 30.5, 90.0, 91.0, 180.0, 181.0, None]
     listings = raw_table(

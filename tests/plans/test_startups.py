@@ -6,6 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
+from tallyhouse.cli import main
 from tallyhouse.plans.startups import cleaning, funding, jobs, markets, queries, sql
 from tallyhouse.sources.tables import FUNDING_TYPES
 from tallyhouse.sources.versioned import read_published
@@ -128,12 +129,13 @@ def test_the_study_writes_every_report(spark, plain_dir, tmp_path):
     returns = tmp_path / "returns.csv"
     returns.write_text(f"year,{','.join(FUNDING_TYPES)}\n2013{',1.5' * 13}\n2014{',2' * 13}\n")
 
-    study = jobs.run_study(spark, str(archives), str(tmp_path / "out"), str(returns))
+    output = tmp_path / "out"
+    main(["study-startups", f"--input={archives}", f"--output={output}", f"--returns={returns}"])
 
     def written(name):
-        return read_published(spark, str(tmp_path / "out" / name))
+        return read_published(spark, str(output / name))
 
-    assert_matches_sql(study, sql.STUDY_TABLE, tables)
+    assert_matches_sql(written("startup_funding_study"), sql.STUDY_TABLE, tables)
     for query, statement in STUDY_STATEMENTS.items():
         assert_matches_sql(written(query.__name__), statement, tables)
     assert_rows(written("startup_return_totals"), [(kind, 3.5) for kind in FUNDING_TYPES])

@@ -51,6 +51,15 @@ def test_the_audit_writes_as_many_orphans_as_it_counts(spark, small_dir, tmp_pat
     assert written.count() == sum(verdict.orphan_rows for verdict in verdicts) > 0
 
 
+def test_an_optional_table_is_audited_when_it_is_there(spark, small_dir, tmp_path):
+    for table in Path(small_dir).iterdir():
+        (tmp_path / table.name).symlink_to(table)
+    spark.range(2).toDF("player_id").write.parquet(str(tmp_path / "friends.parquet"))
+    verdicts = audits.audit_foreign_keys(spark, str(tmp_path), str(tmp_path / "out"))
+    assert verdicts.count() == 6
+    assert ("friends", "player_id", 2, 0, 2, 2, False) in rows_of(verdicts)
+
+
 def test_the_library_export_is_ordered_across_its_files(spark, small_dir, tmp_path):
     with settings(spark, NO_COALESCING):
         exports.write_library(spark, small_dir, str(tmp_path))

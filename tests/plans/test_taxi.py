@@ -43,6 +43,13 @@ def test_missing_or_unreadable_input_leaves_the_table_untouched(spark, database,
     assert_rows(database.read(spark, jobs.SUMMARY_TABLE), [("Card", 2, 3.0, None, 3.0)])
 
 
+def test_a_folder_that_is_still_being_written_has_not_arrived(spark, tmp_path):
+    for half_written in ("", "_temporary", "part-0"):
+        (tmp_path / half_written).mkdir(exist_ok=True)
+        with pytest.raises(TimeoutError):
+            files.wait_for(spark, str(tmp_path), poll_seconds=1, timeout_seconds=0)
+
+
 def test_the_job_looks_again_until_the_input_comes(spark, database, tmp_path, monkeypatch):
     pauses = []
 

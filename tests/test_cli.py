@@ -10,9 +10,9 @@ from tallyhouse.plans.economy.sql import PAYER_SHARE
 from tallyhouse.plans.store import sql as store_sql
 from tallyhouse.plans.taxi.sql import PAYMENT_SUMMARY
 from tallyhouse.sources.jdbc import embedded_database
-from tallyhouse.sources.tables import table_path
+from tallyhouse.sources.tables import load_table, table_path
 from tallyhouse.sources.versioned import read_published
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, rows_of
 
 
 def run(*arguments):
@@ -92,3 +92,54 @@ def test_the_catalogue_is_loaded_in_the_given_dialect(spark, tmp_path):
     run("load-catalogue", "--input", export, "--output", output, "--separator=;", "--single-line")
     stored = read_published(spark, str(output))
     assert_rows(stored, [("c1", "Book", "Title", 1.5, ["a", "b"], "Author", False)])
+
+
+def test_a_table_is_imported_from_a_database_in_ranges(spark, small_dir, tmp_path):
+    history = load_table(spark, small_dir, "achievement_history")
+    database = embedded_database(spark)
+    database.replace_table(history, "earned")
+    assert database.read_in_parallel(spark, "earned", '"player_id"').rdd.getNumPartitions() == 4
+    source = ("--url", database.url, "--table", "earned", "--key", '"player_id"')
+    run("import-table", "achievement_history", "--data", tmp_path, *source)
+    assert_rows(load_table(spark, str(tmp_path), "achievement_history"), rows_of(history))
+    with pytest.raises(ValueError, match="needs the columns country"):
+        run("import-table", "players", "--data", tmp_path, *source)
+
+
+def test_a_game_is_looked_up_in_the_hashed_achievements(spark, small_dir, tmp_path, capsys):
+    games = load_table(spark, small_dir, "games")
+    game = games.where("size(achievement_ids) BETWEEN 1 AND 20").first()
+    run("hash-achievements", "--data", small_dir, "--output", tmp_path)
+    capsys.readouterr()
+    run("look-up-achievements", "--table", tmp_path, "--game", game.game_id)
+    assert capsys.readouterr().out.count(f"{game.game_id}|") == len(game.achievement_ids)
+
+
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("audit-primary-keys", "key_violations"),
+        ("audit-foreign-keys", "orphan_rows"),
+        ("extract-dashboards", "shop_sales"),
+    ],
+)
+def test_a_job_on_the_raw_tables_writes_its_table(spark, small_dir, tmp_path, command, written):
+    run(command, "--data", small_dir, "--output", tmp_path)
+    assert read_published(spark, str(tmp_path / written)).count() > 0
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "needs_data", "written"),
+    [
+        ("stream-daily-usage", "audition", True, "book_daily_usage"),
+        ("stream-conversion", "ab_records", False, "ab_conversion"),
+        ("stream-history", "achievement_history", False, "history_partitioned"),
+        ("stream-mart", "achievement_history", True, "player_activity_mart"),
+    ],
+)
+def test_a_stream_writes_its_table(spark, small_dir, tmp_path, command, table, needs_data, written):
+    (tmp_path / "in").mkdir()
+    shutil.copy(table_path(small_dir, table), tmp_path / "in")
+    data = ("--data", small_dir) if needs_data else ()
+    run(command, "--input", tmp_path / "in", "--output", tmp_path, *data)
+    assert any((tmp_path / written).rglob("*.parquet"))
