@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from tallyhouse.functions.aggregates import total_if
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.cleaning import count_copies
-from tallyhouse.operators.joins import distinct_keys
+from tallyhouse.operators.joins import missing_keys
 from tallyhouse.operators.reshape import constant_rows, stack_columns, union_all
+from tallyhouse.workspace import run_together
 
 Tables = Mapping[str, DataFrame]
 
@@ -83,18 +85,16 @@ def orphan_rows(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
 
     def orphans(key: ForeignKey) -> DataFrame:
         child = tables[key.child]
-        return (
-            child.where(F.col(key.column).isNotNull())
-            .join(distinct_keys(tables[key.parent], key.column), key.column, "left_anti")
-            .select(
-                F.lit(key.child).alias("child_table"),
-                F.lit(key.column).alias("child_column"),
-                F.col(key.column).cast("string").alias("key_value"),
-                F.struct(*child.columns).alias(key.child),
-            )
+        missing = missing_keys(child, tables[key.parent], key.column)
+        return child.join(missing, key.column, "left_semi").select(
+            F.lit(key.child).alias("child_table"),
+            F.lit(key.column).alias("child_column"),
+            F.col(key.column).cast("string").alias("key_value"),
+            F.struct(*child.columns).alias(key.child),
         )
 
-    return union_all(map(orphans, keys))
+    spark = tables[keys[0].child].sparkSession
+    return union_all(run_together(spark, {key: partial(orphans, key) for key in keys}).values())
 
 
 def orphan_summary(tables: Tables, keys: Sequence[ForeignKey], orphans: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyhouse.operators.cleaning import keep_first
-from tallyhouse.operators.joins import distinct_keys, flag_orphans, splittable
+from tallyhouse.operators.joins import flag_orphans, splittable
 
 PUT, DELETE = "put", "delete"
 
@@ -39,7 +39,7 @@ def screen_inserts(
     """
     taken = table.join(new_rows.select(key), key, "left_semi").select(key)
     repeated = new_rows.groupBy(key).count().where("count > 1").select(key)
-    screened = new_rows
+    screened = flag_orphans(new_rows, parents)
     for flag, keys in {"_taken": taken.distinct(), "_repeated": repeated}.items():
         screened = screened.join(splittable(keys.withColumn(flag, F.lit(True))), key, "left")
     refusal = (
@@ -47,9 +47,8 @@ def screen_inserts(
         .when(F.col("_taken"), f"existing {key}")
         .when(F.col("_repeated"), f"repeated {key}")
     )
-    for column, parent in parents.items():
-        screened = flag_orphans(screened, distinct_keys(parent, column), f"_unknown_{column}")
-        refusal = refusal.when(F.col(f"_unknown_{column}"), f"unknown {column}")
+    for column in parents:
+        refusal = refusal.when(F.col(f"unknown_{column}"), f"unknown {column}")
     return screened.select(*new_rows.columns, refusal.alias("refusal"))
 
 

@@ -7,12 +7,14 @@ by it and gets no new shuffle, which silently turns the splitting off.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
+from tallyhouse.workspace import materialize, run_together
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -46,17 +48,27 @@ def join_groups(
     return left.join(right.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def distinct_keys(parent: DataFrame, key: str) -> DataFrame:
-    """The non-null values of ``key``, once each, ready to be joined with skewed facts."""
-    return splittable(parent.select(key).where(F.col(key).isNotNull()).distinct())
+def missing_keys(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """The non-null values of ``key`` that occur in ``child`` but not in ``parent``, stored.
 
+    Only distinct keys are shuffled. Missing ones are usually few, and being stored they have a true
+    size, so Spark can broadcast them and find the orphans without shuffling the child's rows.
+    """
+    keys = child.select(key, F.lit(False).alias("_known")).union(parent.select(key, F.lit(True)))
+    missing = (
+        keys.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.bool_or("_known").alias("_known"))
+        .where("NOT _known")
+    )
+    return materialize(missing.select(key), "missing_keys")
 
-def flag_orphans(child: DataFrame, parent_keys: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: whether a row's key is set but absent from ``parent_keys``.
 
-    ``parent_keys`` has one column, named like the child's, and no repeats.
-    """
-    (key,) = parent_keys.columns
-    joined = child.join(parent_keys.withColumn("_known", F.lit(True)), key, "left")
-    orphan = F.col(key).isNotNull() & F.col("_known").isNull()
-    return joined.select(*child.columns, orphan.alias(flag))
+def flag_orphans(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """For each key column of ``parents``, add ``unknown_<key>``: whether its parent is missing."""
+    searches = {key: partial(missing_keys, child, parent, key) for key, parent in parents.items()}
+    flagged = child
+    for key, missing in run_together(child.sparkSession, searches).items():
+        flagged = flagged.join(missing.withColumn(f"unknown_{key}", F.lit(True)), key, "left")
+    flags = [f"unknown_{key}" for key in parents]
+    return flagged.select(*child.columns, *flags).fillna(False, flags)

@@ -9,7 +9,6 @@ from tallyhouse.plans.store.model import (
     FOREIGN_KEYS,
     OPTIONAL_FOREIGN_KEYS,
     PRIMARY_KEYS,
-    achievement_lookup,
     achievements,
 )
 from tallyhouse.sources import files
@@ -19,22 +18,21 @@ from tallyhouse.sources.versioned import publish
 _RAW_TABLES = ("players", "games", "game_purchases", "game_reviews", "achievement_history")
 
 
-def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: load_table(spark, data_dir, name) for name in _RAW_TABLES}
+def _store_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    tables = {name: load_table(spark, data_dir, name) for name in _RAW_TABLES}
+    return {**tables, "achievements": achievements(tables["games"])}
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write null and repeated key values to ``key_violations`` and return a verdict per table."""
-    tables = _raw_tables(spark, data_dir)
-    tables["achievements"] = achievements(tables["games"])
+    tables = _store_tables(spark, data_dir)
     violations = publish(key_violations(tables, PRIMARY_KEYS), f"{output_dir}/key_violations")
     return key_summary(tables, PRIMARY_KEYS, violations)
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Write the rows without a parent to ``orphan_rows`` and return a verdict per foreign key."""
-    tables = _raw_tables(spark, data_dir)
-    tables["achievements"] = achievement_lookup(tables["games"])
+    tables = _store_tables(spark, data_dir)
     keys = list(FOREIGN_KEYS)
     for key in OPTIONAL_FOREIGN_KEYS:
         if files.exists(spark, path := table_path(data_dir, key.child)):

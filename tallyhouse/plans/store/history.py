@@ -8,8 +8,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import distinct_keys, flag_orphans
-from tallyhouse.plans.store.model import achievement_lookup
+from tallyhouse.operators.joins import flag_orphans
+from tallyhouse.plans.store.model import achievements
 from tallyhouse.sources.layouts import within_period
 from tallyhouse.sources.tables import load_tables
 from tallyhouse.sources.versioned import VersionedTable
@@ -36,12 +36,15 @@ def validate(
     last_year: int = LAST_YEAR,
 ) -> DataFrame:
     """Add the ``broken_rules`` of every row, an empty list for a valid one. Null keys are valid."""
-    checked = flag_orphans(history, players.select("player_id"), "unknown_player")
-    checked = flag_orphans(
-        checked, distinct_keys(achievement_lookup(games), "achievement_id"), "unknown_achievement"
-    ).withColumn("date_out_of_range", acquired_year(first_year, last_year).isNull())
-    rules = ("date_out_of_range", "unknown_player", "unknown_achievement")
-    broken = ", ".join(f"array_repeat('{rule}', int({rule}))" for rule in rules)
+    parents = {"player_id": players, "achievement_id": achievements(games)}
+    year = acquired_year(first_year, last_year)
+    checked = flag_orphans(history, parents).withColumn("year", year)
+    rules = {
+        "date_out_of_range": "year IS NULL",
+        "unknown_player": "unknown_player_id",
+        "unknown_achievement": "unknown_achievement_id",
+    }
+    broken = ", ".join(f"IF({test}, array('{rule}'), array())" for rule, test in rules.items())
     return checked.selectExpr(*history.columns, f"concat({broken}) AS broken_rules")
 
 

@@ -17,6 +17,7 @@ from tallyhouse.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_PINNED_ROWS = 20_000
 
+Name = TypeVar("Name")
 Result = TypeVar("Result")
 
 _run_folders: dict[tuple[str, str], str] = {}
@@ -74,8 +75,8 @@ def pin_summary(summary: DataFrame) -> DataFrame:
 
 
 def run_together(
-    spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
-) -> dict[str, Result]:
+    spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]
+) -> dict[Name, Result]:
     """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = {

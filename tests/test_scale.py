@@ -15,7 +15,7 @@ from tallyhouse.plans.books import usage
 from tallyhouse.plans.experiments import records
 from tallyhouse.plans.startups import queries as startups
 from tallyhouse.plans.store import history, mart, reports
-from tallyhouse.sources.tables import SCHEMAS
+from tallyhouse.sources.tables import SCHEMAS, load_tables
 from tests.support import NO_COALESCING, executed_plan, settings
 
 # Nothing is small enough to broadcast, and a partition counts as skewed by its share alone.
@@ -67,14 +67,16 @@ def hot_joins(spark):
         ab_test="'x'",
         revenue="id",
     )
-    store = {"purchases": hit, "games": games}
+    # The hot key is an orphan here: without orphans, no fact row would be joined at all.
+    lacking = games.where("game_id > 0")
+    store = {"purchases": hit, "games": lacking}
     return {
         "enrichment": lambda: usage.enrich(log, content),
         "join coverage": lambda: usage.join_coverage(log, content),
         "user segments": lambda: usage.user_segments(log, content),
         "library": lambda: reports.library(players, hit, games),
         "owned versus played": lambda: reports.owned_versus_played(hit, earned, games),
-        "history validation": lambda: history.validate(earned, players, games),
+        "history validation": lambda: history.validate(earned, players, lacking),
         "qualifying purchases": lambda: mart.qualifying_purchases(inputs),
         "mart": lambda: mart.mart_rows(
             earned, players.selectExpr("player_id", "player_id AS game_id", "country"), inputs
@@ -99,6 +101,11 @@ def test_exploded_lists_are_broadcast_only_while_they_are_short(spark, listed, b
     assert ("BroadcastHashJoin" in executed_plan(pairs)) == broadcast
 
 
+def test_validation_shuffles_no_history_rows_while_orphans_are_few(spark, small_dir):
+    tables = load_tables(spark, small_dir, "achievement_history", "players", "games")
+    assert "hashpartitioning" not in executed_plan(history.validate(*tables))
+
+
 def full_plan(spark, query, data_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         return executed_plan(query(spark, data_dir))
