@@ -14,7 +14,7 @@ from tallyhouse.functions.aggregates import total_if
 from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.dates import month_start
 from tallyhouse.operators.cleaning import count_copies
-from tallyhouse.operators.joins import missing_keys
+from tallyhouse.operators.joins import join_facts, missing_keys
 from tallyhouse.operators.reshape import constant_rows, stack_columns, union_all
 from tallyhouse.workspace import run_together
 
@@ -86,7 +86,7 @@ def orphan_rows(tables: Tables, keys: Sequence[ForeignKey]) -> DataFrame:
     def orphans(key: ForeignKey) -> DataFrame:
         child = tables[key.child]
         missing = missing_keys(child, tables[key.parent], key.column)
-        return child.join(missing, key.column, "left_semi").select(
+        return join_facts(child, missing, key.column, "left_semi").select(
             F.lit(key.child).alias("child_table"),
             F.lit(key.column).alias("child_column"),
             F.col(key.column).cast("string").alias("key_value"),

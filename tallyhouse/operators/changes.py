@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tallyhouse.operators.cleaning import keep_first
-from tallyhouse.operators.joins import flag_orphans, splittable
+from tallyhouse.operators.joins import flag_orphans, join_facts
 
 PUT, DELETE = "put", "delete"
 
@@ -41,7 +41,8 @@ def screen_inserts(
     repeated = new_rows.groupBy(key).count().where("count > 1").select(key)
     screened = flag_orphans(new_rows, parents)
     for flag, keys in {"_taken": taken.distinct(), "_repeated": repeated}.items():
-        screened = screened.join(splittable(keys.withColumn(flag, F.lit(True))), key, "left")
+        flagged = keys.withColumn(flag, F.lit(True))
+        screened = join_facts(screened, flagged, key, "left", sample_of=new_rows)
     refusal = (
         F.when(F.col(key).isNull(), f"missing {key}")
         .when(F.col("_taken"), f"existing {key}")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructType
 
 from tallyhouse.functions.columns import as_column, quoted
-from tallyhouse.operators.joins import splittable
+from tallyhouse.operators.joins import join_facts
 from tallyhouse.operators.ordering import count_earlier
 
 _FLOATING = (DoubleType, FloatType)
@@ -85,4 +85,4 @@ def number_repeats(df: DataFrame, name: str, position: str) -> DataFrame:
 def rows_with_repeated_key(df: DataFrame, key: str, name: str = "key_count") -> DataFrame:
     """Every row whose non-null ``key`` occurs more than once, with how often it does."""
     repeated = count_copies(df.select(key), name).where(F.col(name) > 1)
-    return df.join(splittable(repeated), key).select(*df.columns, name)
+    return join_facts(df, repeated, key).select(*df.columns, name)

@@ -1,40 +1,66 @@
-"""Joins that stay balanced when one key holds much of the data.
-
-Adaptive execution splits a hot key over many tasks, but only when both inputs of the join come
-straight from a shuffle. An input that was just aggregated by the join key is already partitioned
-by it and gets no new shuffle, which silently turns the splitting off.
-"""
+"""Joins that stay balanced when one key holds much of the data."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
 from tallyhouse.workspace import materialize, run_together
 
 MAX_BROADCAST_ROWS = 500_000
+# A key is hot when it has this share of a sample of the facts, so there are at most a hundred.
+HOT_SHARE = 0.01
+_SAMPLE_FRACTION = 0.02
+
+
+def join_facts(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    *,
+    sample_of: DataFrame | None = None,
+    exploded: bool = False,
+) -> DataFrame:
+    """An inner, left or semi join that spreads the hot keys of ``facts`` over many tasks.
 
+    If a side passes Spark's size check for broadcasts, this is a plain join. Otherwise the hot keys
+    of a sample are salted. The sample affects only where rows are joined, never the result. Where
+    ``facts`` is costly to compute, ``sample_of`` names a plainer table with the same keys.
 
-def splittable(lookup: DataFrame) -> DataFrame:
-    """Prepare a lookup that was aggregated by the join key for a join with skewed facts.
-
-    Passing the rows through a generator costs no shuffle but makes Spark forget their partitioning.
-    The join then either broadcasts the lookup, if its measured size allows, or shuffles it afresh
-    and can split the hot keys of the facts.
-    """
-    return lookup.selectExpr("inline(array(struct(*)))")
-
-
-def shuffled_if_large(lookup: DataFrame) -> DataFrame:
-    """Count a lookup that comes from exploded lists, and forbid its broadcast if it is large.
-
-    Spark estimates such rows by the size of their parents' files, however long the lists are.
+    Spark sizes a lookup that was ``exploded`` from lists by its parents' files, however long the
+    lists are, so such a lookup is also counted before it may be broadcast.
     """
-    return lookup.hint("merge") if lookup.count() > MAX_BROADCAST_ROWS else lookup
+    if how not in ("inner", "left", "left_semi"):
+        raise ValueError(f"copies of lookup rows would change the result of a {how} join")
+    small_lookup = _is_small(lookup)
+    if small_lookup and exploded and lookup.count() > MAX_BROADCAST_ROWS:
+        small_lookup, lookup = False, lookup.hint("merge")
+    if small_lookup or facts.isStreaming or _is_small(facts):
+        return facts.join(lookup, key, how)
+    salts = _salts_per_key(facts if sample_of is None else sample_of, key)
+    # Unlike a random number, a row's input partition is the same when a lost task runs again.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def _is_small(df: DataFrame) -> bool:
+    """Whether the planner's size estimate is within the session's limit for broadcasts."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def _salts_per_key(facts: DataFrame, key: str) -> Column:
+    """As many salts as there are tasks for hot and null keys, and a single one for all others."""
+    sample = facts.select(key).dropna().sample(_SAMPLE_FRACTION, seed=0)
+    (frequent,) = sample.freqItems([key], HOT_SHARE).first()
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.when(F.col(key).isin(frequent) | F.col(key).isNull(), tasks).otherwise(1)
 
 
 def join_groups(
@@ -69,6 +95,7 @@ def flag_orphans(child: DataFrame, parents: Mapping[str, DataFrame]) -> DataFram
     searches = {key: partial(missing_keys, child, parent, key) for key, parent in parents.items()}
     flagged = child
     for key, missing in run_together(child.sparkSession, searches).items():
-        flagged = flagged.join(missing.withColumn(f"unknown_{key}", F.lit(True)), key, "left")
+        unknown = missing.withColumn(f"unknown_{key}", F.lit(True))
+        flagged = join_facts(flagged, unknown, key, "left", sample_of=child)
     flags = [f"unknown_{key}" for key in parents]
     return flagged.select(*child.columns, *flags).fillna(False, flags)

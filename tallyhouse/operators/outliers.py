@@ -17,7 +17,7 @@ from tallyhouse.operators.quantiles import (
     sketch_quantiles_sql,
 )
 from tallyhouse.operators.reshape import summarize_columns
-from tallyhouse.workspace import pin_summary
+from tallyhouse.workspace import as_lookup, pin_summary
 
 # A value is an outlier when it lies more than 1.5 interquartile ranges beyond a quartile.
 _LOWER_FENCE = "({q1} - 1.5D * ({q3} - {q1}))"
@@ -116,7 +116,7 @@ def attach_upper_fence(df: DataFrame, by: Sequence[str], value: str) -> DataFram
     quartiles = exact_quantiles(df, by, value, {"q1": 0.25, "q3": 0.75})
     fences = pin_summary(_with_upper_fence(quartiles).select(*by, "upper_fence"))
     above = F.coalesce(F.col(value) > F.col("upper_fence"), F.lit(False))
-    return join_groups(df, fences, by, "left").withColumn("is_outlier", above)
+    return join_groups(df, as_lookup(fences), by, "left").withColumn("is_outlier", above)
 
 
 def estimate_fences(df: DataFrame, by: Sequence[str], value: str, rank_error: float) -> DataFrame:
@@ -132,7 +132,7 @@ def estimate_fences(df: DataFrame, by: Sequence[str], value: str, rank_error: fl
     )
     fences = pin_summary(_with_upper_fence(quartiles))
     counted = (
-        join_groups(values, fences, by)
+        join_groups(values, as_lookup(fences), by)
         .groupBy(*fences.columns)
         .agg(
             F.count("*").alias("value_count"),

@@ -25,7 +25,7 @@ from tallyhouse.functions.columns import ColumnOrName, as_column, sql_double
 from tallyhouse.functions.numbers import round_to_bits
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.operators.reshape import stack_columns
-from tallyhouse.workspace import pin_summary
+from tallyhouse.workspace import as_lookup, pin_summary
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -166,7 +166,7 @@ def _narrow(
     search: DataFrame, values: DataFrame, by: Sequence[str], bits: int, finer_bits: int
 ) -> DataFrame:
     """Cut the bucket of every unanswered search finer and locate its rank again."""
-    unanswered = search.where("_answer IS NULL").withColumnRenamed("_next", "_beyond")
+    unanswered = as_lookup(search).where("_answer IS NULL").withColumnRenamed("_next", "_beyond")
     inside = join_groups(
         values.withColumn("_bucket", _bucket_of(bits)), unanswered, [*by, "_bucket"]
     ).where("_value BETWEEN _low AND _high")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.aggregates import total, total_if
 from tallyhouse.functions.dates import is_weekend
 from tallyhouse.functions.numbers import ratio
-from tallyhouse.operators.joins import splittable
+from tallyhouse.operators.joins import join_facts
 from tallyhouse.operators.ordering import top_k
 from tallyhouse.plans.books.labels import (
     AUDIO,
@@ -36,8 +36,8 @@ CONTENT_ID = "main_content_id"
 
 def enrich(usage: DataFrame, content: DataFrame) -> DataFrame:
     """Every usage row with its catalogue details, which are null for unknown content."""
-    unused = ["main_author_name", "app_version", "usage_geo_id"]
-    return usage.join(content, CONTENT_ID, "left").drop(*unused)
+    details = content.drop("main_author_name")
+    return join_facts(usage.drop("app_version", "usage_geo_id"), details, CONTENT_ID, "left")
 
 
 def enrichment_row_counts(usage: DataFrame, content: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def join_coverage(usage: DataFrame, content: DataFrame) -> DataFrame:
     """
     listings = content.groupBy(CONTENT_ID).agg(F.count("*").alias("listed"))
     per_user = (
-        usage.join(splittable(listings), CONTENT_ID, "left")
+        join_facts(usage, listings, CONTENT_ID, "left")
         .groupBy("puid")
         .agg(
             F.count("*").alias("logged"),
@@ -73,7 +73,7 @@ def join_coverage(usage: DataFrame, content: DataFrame) -> DataFrame:
         )
     )
     types_in_use = (
-        content.join(splittable(usage.select(CONTENT_ID).distinct()), CONTENT_ID, "left_semi")
+        join_facts(content, usage.select(CONTENT_ID).distinct(), CONTENT_ID, "left_semi")
         .agg(F.sort_array(F.collect_set("main_content_type")))
         .scalar()
     )
@@ -132,7 +132,7 @@ def _book_totals(
         .groupBy(CONTENT_ID, *split_by)
         .agg(F.sum("hours").alias("hours"), F.count("*").alias("uses"))
     )
-    return only_books(content).join(splittable(per_title), CONTENT_ID)
+    return join_facts(only_books(content), per_title, CONTENT_ID)
 
 
 def _hours_per_use(condition: Column) -> Column:
@@ -194,10 +194,9 @@ def user_segments(
         )
     )
     hours = F.expr("hours * (texts + audios)")
+    mobile = _used_on(usage, platforms.mobile).where(F.col("puid").isNotNull())
     users = (
-        _used_on(usage, platforms.mobile)
-        .where(F.col("puid").isNotNull())
-        .join(splittable(formats), CONTENT_ID)
+        join_facts(mobile, formats, CONTENT_ID)
         .groupBy("puid")
         .agg(
             (F.sum(F.expr("hours * audios")) / F.sum(hours)).alias("audio_share"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
+from tallyhouse.operators.joins import join_facts
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.operators.proportions import two_proportion_test
 from tallyhouse.plans.experiments.records import (
@@ -95,14 +96,9 @@ def evaluate_all(records: DataFrame, alpha: float = 0.05) -> DataFrame:
 
 def cumulative_curves(records: DataFrame, experiment: str = DEFAULT_EXPERIMENT) -> DataFrame:
     """Each arm's purchases in time order, with the count and revenue so far and their shares."""
-    purchases = (
-        records.where(of_kind(PURCHASE))
-        .select("user_id", "event_dt", "revenue")
-        .join(assignments(records, experiment), "user_id")
-        .drop("user_id")
-    )
+    purchases = records.where(of_kind(PURCHASE)).select("user_id", "event_dt", "revenue")
     curves = running_totals(
-        purchases,
+        join_facts(purchases, assignments(records, experiment), "user_id").drop("user_id"),
         by=["test_group"],
         order=[F.asc_nulls_last("event_dt"), F.asc_nulls_last("revenue")],
         sums={"purchases": F.lit(1), "earned": F.col("revenue")},

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import join_facts
+
 PARTICIPANT, NEW_USER, SESSION, PURCHASE = "participant", "new_user", "session", "purchase"
 CONTROL, TREATMENT = "A", "B"
 DEFAULT_EXPERIMENT = "payment_funnel"
@@ -37,4 +39,5 @@ def scoped_records(records: DataFrame, experiment: str = DEFAULT_EXPERIMENT) ->
         "event_dt",
         "revenue",
     )
-    return participants(records, experiment).join(activity, "user_id")
+    scoped = join_facts(activity, participants(records, experiment), "user_id")
+    return scoped.select("user_id", "test_group", *activity.columns[1:])

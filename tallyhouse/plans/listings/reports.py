@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.aggregates import total_within
 from tallyhouse.functions.dates import month_after_days
 from tallyhouse.functions.numbers import label_bins, percent, ratio
+from tallyhouse.operators.joins import join_facts
 from tallyhouse.operators.ordering import top_k
 from tallyhouse.operators.outliers import TrimRule, trim_percentiles
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.reshape import stack_columns
-from tallyhouse.workspace import pin_summary
+from tallyhouse.workspace import as_lookup, pin_summary
 
 # How the listings name the regional capital and the settlement type "town".
 CAPITAL = "Санкт-Петербург"
@@ -43,12 +44,9 @@ def assemble(
     Every flat stays, because the trimming limits are taken over all of them.
     """
     types = settlement_types.select("type_id", F.col("type").alias("settlement_type"))
-    return (
-        flats.join(advertisements, "id", "left")
-        .join(cities.select("city_id", "city"), "city_id", "left")
-        .join(types, "type_id", "left")
-        .drop("type_id")
-    )
+    placed = join_facts(flats, cities.select("city_id", "city"), "city_id", "left")
+    typed = join_facts(placed, types, "type_id", "left", sample_of=flats).drop("type_id")
+    return typed.join(advertisements, "id", "left")
 
 
 def trim_outliers(listings: DataFrame) -> DataFrame:
@@ -148,7 +146,7 @@ def top_towns(listings: DataFrame, k: int = 15, capital: str = CAPITAL) -> DataF
     )
     leaders = pin_summary(top_k(towns, k, F.desc("total_count"), F.asc("city")))
     medians = exact_quantiles(
-        provincial.join(leaders, "city", "left_semi"),
+        provincial.join(as_lookup(leaders), "city", "left_semi"),
         ["city"],
         "days_exposition",
         {"median_days": 0.5},

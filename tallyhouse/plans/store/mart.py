@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import wall_clock
-from tallyhouse.operators.joins import splittable
+from tallyhouse.operators.joins import join_facts
 from tallyhouse.plans.store.history import PartitionedHistory
-from tallyhouse.plans.store.model import REVIEW_COUNTERS, achievement_lookup
+from tallyhouse.plans.store.model import REVIEW_COUNTERS, achievements
 from tallyhouse.sources.tables import load_tables
 from tallyhouse.sources.versioned import publish
 
@@ -51,20 +51,19 @@ class MartInputs:
 DEFAULT_SCOPE = MartScope()
 
 
-def qualifying_purchases(inputs: MartInputs, scope: MartScope = DEFAULT_SCOPE) -> DataFrame:
-    """The purchases of known players who bought often enough, with the player's country."""
-    purchases = inputs.purchases.select("player_id", "game_id").where("game_id IS NOT NULL")
+def frequent_buyers(inputs: MartInputs, scope: MartScope = DEFAULT_SCOPE) -> DataFrame:
+    """The known players who bought games often enough, with their country."""
+    purchases = inputs.purchases.where("game_id IS NOT NULL")
     frequent = purchases.groupBy("player_id").count().where(F.col("count") > scope.purchases_above)
-    buyers = inputs.players.join(frequent, "player_id", "left_semi").select(
+    return inputs.players.join(frequent, "player_id", "left_semi").select(
         "player_id", F.coalesce("country", F.lit(NO_COUNTRY)).alias("country")
     )
-    return purchases.join(splittable(buyers), "player_id")
 
 
 def mart_rows(
-    history: DataFrame, purchases: DataFrame, inputs: MartInputs, scope: MartScope = DEFAULT_SCOPE
+    history: DataFrame, buyers: DataFrame, inputs: MartInputs, scope: MartScope = DEFAULT_SCOPE
 ) -> DataFrame:
-    """The mart rows of some history, which may be a stream, and :func:`qualifying_purchases`.
+    """The mart rows of some history, which may be a stream, and :func:`frequent_buyers`.
 
     The joins start from what was earned. Starting from purchases would first pair every purchase
     with all achievements of its game. Repeated purchases and reviews each give a row.
@@ -72,14 +71,16 @@ def mart_rows(
     earned = history.where(
         F.col("date_acquired").between(wall_clock(scope.start), wall_clock(scope.end))
     )
-    titles = inputs.games.select("game_id", F.col("title").alias("game_title"))
+    pair = ["player_id", "game_id"]
     counters = {f"{name}_reviews_count": F.coalesce(name, F.lit(0)) for name in REVIEW_COUNTERS}
-    # No two joins in a row share their keys, so each can have its hot keys split.
+    listed = achievements(inputs.games, "title")
+    in_games = join_facts(earned, listed, "achievement_id", exploded=True)
+    # Adaptive execution splits a hot pair only if the next join doesn't reuse its partitioning.
+    owned = in_games.join(inputs.purchases.select(pair), pair)
     return (
-        earned.join(achievement_lookup(inputs.games), "achievement_id")
-        .join(purchases, ["player_id", "game_id"])
-        .join(titles, "game_id")
-        .join(inputs.reviews, ["player_id", "game_id"], "left")
+        join_facts(owned, buyers, "player_id", sample_of=earned)
+        .join(inputs.reviews, pair, "left")
+        .withColumnRenamed("title", "game_title")
         .withColumns(counters)
         .to(StructType.fromDDL(MART_SCHEMA))
     )
@@ -90,4 +91,4 @@ def build_mart(
 ) -> DataFrame:
     """Replace the mart at ``path``, reading only the history of its years, and return it."""
     earned = history.between(scope.start, scope.end)
-    return publish(mart_rows(earned, qualifying_purchases(inputs, scope), inputs, scope), path)
+    return publish(mart_rows(earned, frequent_buyers(inputs, scope), inputs, scope), path)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.audits import ForeignKey, PrimaryKey
-from tallyhouse.operators.joins import shuffled_if_large
 
 # The last two aren't declared keys: the audit shows whether they could be.
 PRIMARY_KEYS = (
@@ -35,11 +34,6 @@ OPTIONAL_FOREIGN_KEYS = (
 REVIEW_COUNTERS = ("helpful", "funny", "awards")
 
 
-def achievements(games: DataFrame) -> DataFrame:
-    """The achievements table: one row per element of a game's list, nulls and repeats included."""
-    return games.select("game_id", F.explode("achievement_ids").alias("achievement_id"))
-
-
-def achievement_lookup(games: DataFrame) -> DataFrame:
-    """The :func:`achievements` as the lookup side of a join."""
-    return shuffled_if_large(achievements(games))
+def achievements(games: DataFrame, *details: str) -> DataFrame:
+    """One row per element of a game's list, nulls and repeats included, with game ``details``."""
+    return games.select("game_id", *details, F.explode("achievement_ids").alias("achievement_id"))

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
+from tallyhouse.operators.joins import join_facts
 from tallyhouse.operators.reshape import union_labelled
-from tallyhouse.plans.store.model import achievement_lookup
+from tallyhouse.plans.store.model import achievements
 
 # What a faulty import wrote in place of a missing title.
 PLACEHOLDER_TITLE = "NULL"
@@ -31,32 +32,26 @@ def average_awards(reviews: DataFrame, games: DataFrame, title: str | None = Non
     )
 
 
+def _with_player_and_game(purchases: DataFrame, players: DataFrame, games: DataFrame) -> DataFrame:
+    with_player = join_facts(purchases, players, "player_id")
+    return join_facts(with_player, games, "game_id", sample_of=purchases)
+
+
 def library(players: DataFrame, purchases: DataFrame, games: DataFrame) -> DataFrame:
     """Buyer, title and genres of every purchase whose player and game are known."""
-    return (
-        purchases.join(players, "player_id", "left_semi")
-        .join(games, "game_id")
-        .select("player_id", F.col("title").alias("game_title"), "genres")
-    )
+    titles = games.select("game_id", F.col("title").alias("game_title"), "genres")
+    owned = _with_player_and_game(purchases, players.select("player_id"), titles)
+    return owned.select("player_id", "game_title", "genres")
 
 
 def library_in_full(players: DataFrame, purchases: DataFrame, games: DataFrame) -> DataFrame:
     """Every purchase of a titled game by a player with a creation date, with their details."""
-    return (
-        purchases.join(players.where(F.col("created").isNotNull()), "player_id")
-        .join(games.where(F.col("title") != PLACEHOLDER_TITLE), "game_id")
-        .select(
-            "transaction_id",
-            "player_id",
-            "country",
-            "created",
-            "game_id",
-            "title",
-            "developers",
-            "publishers",
-            "genres",
-        )
+    accounts = players.where(F.col("created").isNotNull()).select("player_id", "country", "created")
+    titled = games.where(F.col("title") != PLACEHOLDER_TITLE).select(
+        "game_id", "title", "developers", "publishers", "genres"
     )
+    owned = _with_player_and_game(purchases, accounts, titled)
+    return owned.select("transaction_id", *accounts.columns, *titled.columns)
 
 
 def owned_versus_played(purchases: DataFrame, history: DataFrame, games: DataFrame) -> DataFrame:
@@ -65,7 +60,7 @@ def owned_versus_played(purchases: DataFrame, history: DataFrame, games: DataFra
     The two sides are stacked and counted, which gives a full outer join in a single shuffle.
     """
     pair = ["player_id", "game_id"]
-    played = history.join(achievement_lookup(games).distinct(), "achievement_id")
+    played = join_facts(history, achievements(games).distinct(), "achievement_id", exploded=True)
     status = (
         F.when(F.col("achievement_rows") == 0, "owned_only")
         .when(F.col("purchase_rows") == 0, "played_only")

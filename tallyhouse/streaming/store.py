@@ -58,8 +58,8 @@ def extend_mart(
 
     Who qualifies is worked out once per start, so a batch doesn't count all purchases again.
     """
-    purchases = materialize(mart.qualifying_purchases(inputs, scope), "qualifying_purchases")
-    rows = mart.mart_rows(history.read(spark, "achievement_history"), purchases, inputs, scope)
+    buyers = materialize(mart.frequent_buyers(inputs, scope), "frequent_buyers")
+    rows = mart.mart_rows(history.read(spark, "achievement_history"), buyers, inputs, scope)
     return history.append(rows, output_dir, MART)
 
 

@@ -11,6 +11,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.sources import files
 
@@ -74,6 +75,11 @@ def pin_summary(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(head, summary.schema)
 
 
+def as_lookup(pinned: DataFrame) -> DataFrame:
+    """Mark a result of :func:`pin_summary` for broadcast if it proved to be within the limit."""
+    return F.broadcast(pinned) if pinned.isLocal() else pinned
+
+
 def run_together(
     spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]
 ) -> dict[Name, Result]:

@@ -119,7 +119,7 @@ def test_the_mart_ends_at_midnight_and_needs_more_than_three_purchases(spark):
         ],
         achievement_id="a",
     )
-    rows = mart.mart_rows(earned, mart.qualifying_purchases(inputs), inputs)
+    rows = mart.mart_rows(earned, mart.frequent_buyers(inputs), inputs)
     assert_rows(rows, [(1, "Not specified", 10, "T", "a", midnight, None, None, 0, 0, 0)] * 2)
 
 

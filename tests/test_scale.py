@@ -77,20 +77,38 @@ def hot_joins(spark):
         "library": lambda: reports.library(players, hit, games),
         "owned versus played": lambda: reports.owned_versus_played(hit, earned, games),
         "history validation": lambda: history.validate(earned, players, lacking),
-        "qualifying purchases": lambda: mart.qualifying_purchases(inputs),
-        "mart": lambda: mart.mart_rows(
-            earned, players.selectExpr("player_id", "player_id AS game_id", "country"), inputs
-        ),
+        "mart": lambda: mart.mart_rows(earned, mart.frequent_buyers(inputs), inputs),
         "orphans": lambda: orphan_rows(store, [ForeignKey("purchases", "game_id", "games")]),
         "repeated keys": lambda: rows_with_repeated_key(hit, "game_id"),
         "experiment scope": lambda: records.scoped_records(robot, "x"),
     }
 
 
-def test_joins_with_facts_split_a_hot_key(spark, hot_joins):
+def test_joins_with_facts_salt_their_hot_key(spark, hot_joins):
     with settings(spark, AS_IF_LARGE):
         plans = {name: executed_plan(build()) for name, build in hot_joins.items()}
-    assert [name for name, plan in plans.items() if "skew=true" not in plan] == []
+    hot_key_is_salted = re.compile(r"SPARK_PARTITION_ID\(\) % CASE WHEN .*[(, ]0[,) ].* AS _salt")
+    assert [name for name, plan in plans.items() if not hot_key_is_salted.search(plan)] == []
+
+
+def test_the_mart_splits_a_hot_pair_of_player_and_game(spark):
+    def store_table(name, rows, key):
+        return table(
+            spark,
+            name,
+            rows,
+            **dict.fromkeys(["player_id", "game_id", "achievement_id"], key),
+            achievement_ids="array(id)",
+            date_acquired="'2024-05-01'",
+        )
+
+    names = ("players", "games", "game_purchases", "game_reviews")
+    inputs = mart.MartInputs(*(store_table(name, 200, "id") for name in names))
+    buyers = inputs.players.select("player_id", "country")
+    with settings(spark, AS_IF_LARGE):
+        earned = store_table("achievement_history", 40_000, HOT)
+        plan = executed_plan(mart.mart_rows(earned, buyers, inputs))
+    assert len(re.findall(r"skew=true\) \[player_id#\w+, game_id", plan)) == 2
 
 
 @pytest.mark.parametrize(("listed", "broadcast"), [(10, True), (600_000, False)])
