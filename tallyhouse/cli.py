@@ -16,7 +16,7 @@ from tallyhouse.plans.accidents import jobs as accident_jobs
 from tallyhouse.plans.books import jobs as book_jobs
 from tallyhouse.plans.experiments import jobs as experiment_jobs
 from tallyhouse.plans.experiments.records import DEFAULT_EXPERIMENT
-from tallyhouse.plans.metrics import dashboards, facts
+from tallyhouse.plans.metrics import audience, dashboards, facts
 from tallyhouse.plans.profiles import jobs as profile_jobs
 from tallyhouse.plans.startups import jobs as startup_jobs
 from tallyhouse.plans.store import audits, exports, history, mart, reviews
@@ -314,6 +314,23 @@ def extract_dashboards(spark: SparkSession, options: Options) -> DataFrame:
     return dashboards.write_extracts(listings, payments, options.output)
 
 
+@_command(_DATA, _OUTPUT)
+def sketch_users(spark: SparkSession, options: Options) -> DataFrame:
+    """Store a small summary of the book service's users for each day."""
+    usage = load_table(spark, options.data, "audition")
+    return audience.write_daily_sketches(usage, options.output).drop("users_sketch")
+
+
+@_command(
+    _required("--sketches", "folder that sketch-users wrote"),
+    _option("--period", "calendar period to count by", choices=audience.PERIODS, default="month"),
+)
+def estimate_users(spark: SparkSession, options: Options) -> DataFrame:
+    """Estimate the active users of each period from the daily summaries."""
+    users = audience.estimate_active_users(spark, options.sketches, options.period)
+    return users.orderBy(F.desc(options.period))
+
+
 @_command(*_STREAM)
 def stream_taxi_summary(spark: SparkSession, options: Options) -> None:
     """Keep the payment summary current as trip files arrive."""
@@ -349,6 +366,7 @@ def stream_mart(spark: SparkSession, options: Options) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tallyhouse", description="Analytics jobs on Apache Spark.")
+    parser.add_argument("--rows", type=int, default=20, help="most result rows to print")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the reports.").set_defaults(job=None)
     for job, options in _COMMANDS.items():
@@ -371,4 +389,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     result = options.job(SparkSession.getActiveSession() or start_session(), options)
     if result is not None:
-        result.show()
+        result.show(options.rows, truncate=40)

@@ -46,6 +46,17 @@ def shop_sales(payments: DataFrame) -> DataFrame:
 
 
 def business_metrics(payments: DataFrame) -> DataFrame:
+    """The whole business per month: paying users, revenue, average check and revenue per payer."""
+    months = payments.groupBy(month_start("paid_at").alias("month")).agg(
+        F.lit("all").alias("segment"),
+        F.count_distinct("user_id").alias("paying_users"),
+        F.sum("amount").alias("revenue"),
+        F.avg("amount").alias("average_check"),
+    )
+    return months.withColumn("revenue_per_payer", F.col("revenue") / F.col("paying_users"))
+
+
+def cohort_metrics(payments: DataFrame) -> DataFrame:
     """Per month and cohort, named ``yyyy-MM``: paying users, retention and lifetime value."""
     activity = cohorts.with_retention(cohorts.cohort_activity(payments))
     return cohorts.with_lifetime_value(activity).select(
@@ -70,6 +81,7 @@ def write_extracts(listings: DataFrame, payments: DataFrame, output_dir: str) ->
             "property_market": lambda: property_market(listings),
             "shop_sales": lambda: shop_sales(payments),
             "business_metrics": lambda: business_metrics(payments),
+            "cohort_metrics": lambda: cohort_metrics(payments),
         },
     )
     keys = ["month", "segment"]

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.functions.dates import month_start
 from tallyhouse.operators import cohorts
-from tallyhouse.plans.metrics import dashboards, facts
+from tallyhouse.plans.metrics import audience, dashboards, facts
 from tallyhouse.sources.tables import load_table
-from tallyhouse.sources.versioned import publish
 from tallyhouse.workspace import scratch_path
 
 
@@ -49,13 +47,13 @@ def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly active users, estimated from stored daily sketches."""
-    daily = cohorts.daily_user_sketches(_visits(spark, data_dir))
-    stored = publish(daily, scratch_path(spark, "daily_user_sketches"))
-    return cohorts.active_users_from_sketches(stored, month_start("day").alias("month"))
+    path = scratch_path(spark, "daily_user_sketches")
+    audience.write_daily_sketches(load_table(spark, data_dir, "audition"), path)
+    return audience.estimate_active_users(spark, path)
 
 
 def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly figures of the property-market, shop-sales and business-metric dashboards."""
+    """The monthly figures of the property-market, shop-sales, business and cohort dashboards."""
     listings = load_table(spark, data_dir, "flat_listings")
     output_dir = scratch_path(spark, "dashboards")
     return dashboards.write_extracts(listings, _payments(spark, data_dir), output_dir)

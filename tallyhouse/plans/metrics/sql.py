@@ -56,6 +56,12 @@ FROM {_PAYMENTS} GROUP BY month, segment
 """
 
 _BUSINESS_METRICS = f"""
+SELECT month, 'all' AS segment, count(DISTINCT player_id) AS paying_users, sum(amount) AS revenue,
+       avg(amount) AS average_check, revenue / paying_users AS revenue_per_payer
+FROM {_PAYMENTS} GROUP BY month
+"""
+
+_COHORT_METRICS = f"""
 SELECT (cohort_month + to_months(age_months))::DATE AS month,
        strftime(cohort_month, '%Y-%m') AS segment,
        active_users, revenue, retention_rate, lifetime_value
@@ -71,5 +77,6 @@ DASHBOARD_FIGURES = " UNION ALL ".join(
         "property_market": _PROPERTY_MARKET,
         "shop_sales": _SHOP_SALES,
         "business_metrics": _BUSINESS_METRICS,
+        "cohort_metrics": _COHORT_METRICS,
     }.items()
 )

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 import shutil
 
 import pytest
@@ -115,6 +116,14 @@ def test_a_game_is_looked_up_in_the_hashed_achievements(spark, small_dir, tmp_pa
     assert capsys.readouterr().out.count(f"{game.game_id}|") == len(game.achievement_ids)
 
 
+def test_stored_sketches_answer_another_period(spark, small_dir, tmp_path, capsys):
+    run("sketch-users", "--data", small_dir, "--output", tmp_path)
+    capsys.readouterr()
+    run("--rows", 2, "estimate-users", "--sketches", tmp_path, "--period", "quarter")
+    quarters = re.findall(r"\d{4}-\d\d-\d\d", capsys.readouterr().out)
+    assert quarters == ["2024-10-01", "2024-07-01"]
+
+
 @pytest.mark.parametrize(
     ("command", "written"),
     [
