@@ -75,8 +75,9 @@ def mart_rows(
     counters = {f"{name}_reviews_count": F.coalesce(name, F.lit(0)) for name in REVIEW_COUNTERS}
     listed = achievements(inputs.games, "title")
     in_games = join_facts(earned, listed, "achievement_id", exploded=True)
-    # Adaptive execution splits a hot pair only if the next join doesn't reuse its partitioning.
     owned = in_games.join(inputs.purchases.select(pair), pair)
+    # The buyers come between the two joins by pair, because adaptive execution splits a hot pair
+    # only where the next join doesn't reuse the partitioning.
     return (
         join_facts(owned, buyers, "player_id", sample_of=earned)
         .join(inputs.reviews, pair, "left")

@@ -21,16 +21,22 @@ KEY = "review_id"
 
 @dataclass(frozen=True)
 class Delete:
+    """Remove the reviews that meet a condition."""
+
     where: Column
 
 
 @dataclass(frozen=True)
 class Insert:
+    """Add reviews, as far as their keys allow."""
+
     rows: DataFrame
 
 
 @dataclass(frozen=True)
 class Update:
+    """Set columns of the reviews that meet a condition."""
+
     where: Column
     values: Mapping[str, Column]
 
@@ -48,6 +54,8 @@ class Corrected:
 
 @dataclass(frozen=True)
 class Merged:
+    """The table after a batch, and how many rows the batch changed in each way."""
+
     reviews: DataFrame
     inserted: int
     updated: int

@@ -70,9 +70,6 @@ class VersionedTable:
                 break
         return self._read(*folders) if folders else self.read()
 
-    def exists(self) -> bool:
-        return any(self._committed())
-
     def current_folder(self) -> str:
         """The plain Parquet folder of the current snapshot, which any tool can read."""
         for version in self._committed():

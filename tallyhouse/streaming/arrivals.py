@@ -61,13 +61,16 @@ def add_batch(
     """Upsert a batch into a table of totals: new keys are inserted and known ones increased.
 
     The snapshot carries the batch's number, so a batch that Spark replays after a stop isn't added
-    again. ``finish`` may derive further columns from the new totals.
+    again, and a table that has lost its stream's progress is refused rather than counted twice.
+    ``finish`` may derive further columns from the new totals.
     """
-    tag = f"batch{batch_id}"
-    if table.current_tag() == tag:
+    tag, stored = f"batch{batch_id}", table.current_tag()
+    if stored == tag:
         return
+    if stored != (f"batch{batch_id - 1}" if batch_id else None):
+        raise RuntimeError(f"{table.path} is at {stored}, so it can't take {tag} of this stream")
     totals = increments()
-    if table.exists():
+    if stored:
         sums = [F.sum(name).alias(name) for name in totals.columns if name not in keys]
         totals = totals.union(table.read().select(totals.columns)).groupBy(*keys).agg(*sums)
     table.publish(finish(totals), tag=tag)

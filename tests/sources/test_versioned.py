@@ -13,7 +13,6 @@ def table(spark, tmp_path):
 
 
 def test_a_table_can_be_replaced_by_a_query_over_itself(spark, table):
-    assert not table.exists()
     first = table.publish(spark.range(3))
     table.publish(table.read().where("id > 0"), tag="trimmed")
     assert_rows(table.read(), [(1,), (2,)])

@@ -15,8 +15,8 @@ from tallyhouse.plans.taxi import sql as taxi_sql
 from tallyhouse.sources.tables import SCHEMAS, load_table, table_path
 from tallyhouse.sources.versioned import VersionedTable, read_published
 from tallyhouse.streaming import books, experiments, sql, store, taxi
-from tallyhouse.streaming.arrivals import Arrivals, wait_until_done
-from tests.support import assert_matches_sql
+from tallyhouse.streaming.arrivals import Arrivals, add_batch, wait_until_done
+from tests.support import assert_matches_sql, assert_rows
 
 
 class Deliveries:
@@ -110,6 +110,20 @@ def test_conversion_survives_a_stop_after_the_ledger(spark, small_dir, tmp_path,
     assert_matches_sql(stored, sql.CONVERSION_OF_EVERY_ARM, small_dir)
 
 
+def test_totals_that_are_out_of_step_with_their_stream_are_refused(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+
+    def add(batch_id):
+        add_batch(table, batch_id, lambda: spark.range(1).selectExpr("id", "1L AS n"), ["id"])
+
+    for batch_id in (0, 1, 1):
+        add(batch_id)
+    for batch_id in (0, 3):
+        with pytest.raises(RuntimeError, match="is at batch1"):
+            add(batch_id)
+    assert_rows(table.read(), [(0, 2)])
+
+
 def test_history(spark, rough_dir, tmp_path):
     job = Deliveries(rough_dir, "achievement_history", tmp_path, order="date_acquired")
     job.check(
