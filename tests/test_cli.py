@@ -152,3 +152,24 @@ def test_a_stream_writes_its_table(spark, small_dir, tmp_path, command, table, n
     data = ("--data", small_dir) if needs_data else ()
     run(command, "--input", tmp_path / "in", "--output", tmp_path, *data)
     assert any((tmp_path / written).rglob("*.parquet"))
+
+
+def test_csv_exports_are_loaded_with_and_without_a_schema(spark, tmp_path):
+    (tmp_path / "usage.csv").write_text("7,1,u,iOS,2024-01-07,1.0,true,1.5,1,false,c,Town,Land\n")
+    run("load-usage", "--input", tmp_path / "usage.csv", "--output", tmp_path / "usage")
+    usage = read_published(spark, str(tmp_path / "usage"))
+    assert_rows(usage.select("audition_id", "hours", "malformed"), [(1, 1.5, False)])
+
+    (tmp_path / "new.csv").write_text("id,geo.size\n1,2.5\n")
+    run("load-csv", f"new={tmp_path / 'new.csv'}", "--output", tmp_path, "--prefix", "geo.")
+    assert_rows(read_published(spark, str(tmp_path / "new")).select("id", "size"), [(1, 2.5)])
+
+
+def test_a_change_log_is_merged_into_the_stored_reviews(spark, small_dir, tmp_path):
+    table, log = ("--table", tmp_path / "reviews"), str(tmp_path / "log")
+    run("load-reviews", "--input", table_path(small_dir, "game_reviews"), *table)
+    awarded = load_table(spark, small_dir, "game_reviews").where("awards > 0")
+    awarded.selectExpr("*", "1 AS sequence", "'delete' AS operation").write.parquet(log)
+    run("merge-reviews", *table, "--changes", log)
+    expected = "FROM game_reviews WHERE (awards > 0) IS NOT TRUE"
+    assert_matches_sql(read_published(spark, str(tmp_path / "reviews")), expected, small_dir)
