@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
+_temporary_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that system names it."""
@@ -61,7 +63,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     system, location = _locate(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
     system.mkdirs(location)
     system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+    folder = system.makeQualified(location).toString()
+    _temporary_folders.add(folder)
+    return folder
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder inside one that :func:`make_temporary_folder` made in this process."""
+    if folder.rpartition("/")[0] not in _temporary_folders:
+        raise ValueError(f"{folder} was not made by this run")
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
 
 
 def _has_arrived(spark: SparkSession, path: str) -> bool:

@@ -5,24 +5,30 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+import zipfile
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_PINNED_ROWS = 20_000
 
 Name = TypeVar("Name")
 Result = TypeVar("Result")
+Store = Callable[[DataFrame, str], DataFrame]
 
 _run_folders: dict[tuple[str, str], str] = {}
-_run_folders_lock = threading.Lock()
+_shipped_to: set[str] = set()
+_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,7 +51,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
     That subfolder is made here on first use and goes away when the application ends.
     """
-    with _run_folders_lock:
+    with _lock:
         parent = shared_folder(spark)
         run = (spark.sparkContext.applicationId, parent)
         if run not in _run_folders:
@@ -53,15 +59,51 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _write_and_reread(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     """Compute ``df`` once into a scratch Parquet table and continue from there.
 
     Unlike a cache this cuts the lineage, and its readers get column pruning and a true size.
     """
-    spark = df.sparkSession
-    path = scratch_path(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _write_and_reread(df, scratch_path(df.sparkSession, label))
+
+
+@contextmanager
+def working_tables(spark: SparkSession, job: str) -> Iterator[Store]:
+    """A function like :func:`materialize` for tables that are needed only inside the block.
+
+    They go to a new folder, which is removed at the end of the block. Shuffle files are released
+    as soon as their table is written, so a job of many steps needs disk for only one at a time.
+    """
+    folder = scratch_path(spark, job)
+    cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield lambda df, label: _write_and_reread(df, f"{folder}/{label}-{uuid.uuid4().hex[:12]}")
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
+        files.remove_own_folder(spark, folder)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application.
+
+    A package that runs from an archive came through ``--py-files`` and is there already.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _lock:
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        archive = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), "tallyhouse-code.zip")
+        with zipfile.ZipFile(archive, "w") as bundle:
+            for module in package.rglob("*.py"):
+                bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        context.addPyFile(str(archive))
+        _shipped_to.add(context.applicationId)
 
 
 def pin_summary(summary: DataFrame) -> DataFrame:
