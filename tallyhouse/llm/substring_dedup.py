@@ -33,6 +33,7 @@ ANCHOR_SHARES = (0.32, 0.8, 0.96, 1.0)
 
 _CUT_BATCH_BYTES = 1 << 17
 _WORD_BYTES = 8
+_FRAGMENT = "start int, length int, anchor long, digest binary, periodic boolean"
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -43,8 +44,11 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _anchors(data: np.ndarray, window: int, anchor_bytes: int) -> np.ndarray:
-    """The anchor of the window at every position; windows past the end are filled with zeros."""
+def _anchors(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of the window at every position, and the windows that begin with their anchor.
+
+    Windows that reach past the end are filled with zeros.
+    """
     padded = np.concatenate([data, np.zeros(window, np.uint8)])
     words = np.ndarray(len(padded) - _WORD_BYTES + 1, "<u8", padded, strides=(1,))
     hashes, covered = batches.scramble(words.copy()), _WORD_BYTES
@@ -53,13 +57,14 @@ def _anchors(data: np.ndarray, window: int, anchor_bytes: int) -> np.ndarray:
         stride = min(covered, (anchor_bytes - covered) // (parts - 1))
         hashes = batches.hash_windows(hashes, parts, stride)
         covered += stride * (parts - 1)
-    return _sliding_minimum(hashes, window - anchor_bytes + 1)[: len(data)]
+    anchors = _sliding_minimum(hashes, window - anchor_bytes + 1)[: len(data)]
+    return anchors, np.flatnonzero(anchors == hashes[: len(data)])
 
 
 def _cut(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> batches.Columns:
-    """The fragments of each text: owner, start, length, anchor and digest."""
+    """The fragments of each text: owner, start, length, anchor, digest, and whether periodic."""
     data, offsets = batches.raw_bytes(batch["text"])
-    anchors = _anchors(data, window, anchor_bytes)
+    anchors, leading = _anchors(data, window, anchor_bytes)
     edges = np.union1d(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, offsets)
     rows = np.searchsorted(offsets, edges[:-1], "right") - 1
     stops = np.minimum(edges[1:], offsets[rows + 1] - window + 1)
@@ -70,8 +75,10 @@ def _cut(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> batches.Colum
     rows, ends = rows.repeat(pieces), np.minimum(stops.repeat(pieces), starts + window) + window - 1
     view = memoryview(data)
     digests = [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-    anchors = batches.scramble(anchors[starts]).view(np.int64)
-    return [batch["owner"].take(rows), starts - offsets[rows], ends - starts, anchors, digests]
+    # A fragment can repeat within itself only if it goes on after an occurrence of its anchor.
+    periodic = np.searchsorted(leading, starts) < np.searchsorted(leading, ends - window)
+    owners, anchors = batch["owner"].take(rows), batches.scramble(anchors[starts]).view(np.int64)
+    return [owners, starts - offsets[rows], ends - starts, anchors, digests, periodic]
 
 
 def _search_shard(shard: pa.RecordBatch, window: int) -> batches.Columns:
@@ -115,9 +122,10 @@ def _repeated_ranges(
     anchor_bytes = max(round(window * anchor_shares[0]), _WORD_BYTES)
     cut = partial(_cut, window=window, anchor_bytes=anchor_bytes)
     owner_type = dict(texts.dtypes)["owner"]
-    schema = f"owner {owner_type}, start int, length int, anchor long, digest binary"
+    schema = f"owner {owner_type}, {_FRAGMENT}"
     cuts = store(batches.map_batches(texts, cut, schema, _CUT_BATCH_BYTES), "cuts")
-    recurring = cuts.groupBy("anchor").count().where(F.col("count") > 1)
+    recurs = ((F.count("*") > 1) | F.max("periodic")).alias("recurs")
+    recurring = cuts.groupBy("anchor").agg(recurs).where("recurs")
     shared = store(cuts.join(recurring, "anchor", "left_semi"), "shared")
 
     variants = shared.groupBy("anchor", "digest").agg(

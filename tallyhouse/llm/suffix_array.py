@@ -122,5 +122,5 @@ def permuted_common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarr
             active, at, apart = active[equal], at[equal] + step, apart[equal]
             match_ends[active] = at
     ends = np.zeros(len(symbols), np.int32)
-    ends[starts] = match_ends
+    ends[starts], ends[-1] = match_ends, len(symbols) - 1
     return np.maximum.accumulate(ends) - np.arange(len(symbols), dtype=np.int32)
