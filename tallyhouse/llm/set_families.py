@@ -96,6 +96,9 @@ def link_families(left: Family, right: Family, percent: int) -> np.ndarray:
     """
     overlaps = left.overlaps(right)
     linked = (100 + percent) * overlaps >= percent * (left.sizes[:, None] + right.sizes[None, :])
+    within = left.set_ids[0] == right.set_ids[0]
+    if within:
+        np.fill_diagonal(linked, True)
     left_roots, right_roots = left.set_ids.copy(), right.set_ids.copy()
     unseen_left, unseen_right = linked.any(axis=1), linked.any(axis=0)
     while unseen_left.any():
@@ -111,7 +114,7 @@ def link_families(left: Family, right: Family, percent: int) -> np.ndarray:
         left_roots[rows], right_roots[columns] = root, root
 
     found = np.array([left.set_ids, left_roots, linked @ right.copies])
-    if left.set_ids[0] == right.set_ids[0]:
+    if within:
         found[2] -= left.copies
     else:
         found = np.hstack([found, [right.set_ids, right_roots, left.copies @ linked]])
