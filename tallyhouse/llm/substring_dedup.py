@@ -144,8 +144,10 @@ def _repeated_ranges(
         "digest binary, low int, high int",
     )
     if n_crowded:
-        crowd = fragments.where(crowded).select(F.col("digest").alias("owner"), "text")
-        ranges = ranges.union(_repeated_ranges(crowd, window, anchor_shares[1:], store))
+        crowd = fragments.where(crowded).withColumnRenamed("digest", "owner")
+        copied = crowd.where(F.col("copies") > 1).select("owner", F.lit(0), "length")
+        finer = _repeated_ranges(crowd.select("owner", "text"), window, anchor_shares[1:], store)
+        ranges = ranges.union(copied).union(finer)
     start = F.col("start")
     return shared.join(ranges, "digest").select(
         "owner", (start + F.col("low")).alias("low"), (start + F.col("high")).alias("high")
