@@ -119,7 +119,6 @@ class Scanner:
 
     def blocks(self, text: str) -> Iterator[tuple[int, int]]:
         """The sentence around each cue, as far as twice the longest template to either side."""
-        previous = None
         for cue in _CUE.finditer(text):
             start, end = max(cue.start() - self._reach, 0), min(cue.end() + self._reach, len(text))
             for gap in _SENTENCE_END.finditer(text, start, end):
@@ -128,12 +127,18 @@ class Scanner:
                 elif gap.start() >= cue.end():
                     end = gap.start()
                     break
-            if (start, end) != previous:
-                yield (previous := (start, end))
+            yield start, end
 
     def findings(self, text: str) -> list[tuple]:
-        blocks = ((start, end, self.identify(text[start:end])) for start, end in self.blocks(text))
-        return [(start, end, *verdict) for start, end, verdict in blocks if verdict]
+        """Span and verdict of each notice. Overlapping blocks with one outcome are one notice."""
+        found, last_end, last_outcome = [], 0, None
+        for start, end in self.blocks(text):
+            if verdict := self.identify(text[start:end]):
+                outcome = verdict.license, verdict.confirmed
+                if start >= last_end or outcome != last_outcome:
+                    found.append((start, end, *verdict))
+                last_end, last_outcome = end, outcome
+        return found
 
 
 @lru_cache(maxsize=1)
