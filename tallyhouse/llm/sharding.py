@@ -67,7 +67,8 @@ def balance(sizes: np.ndarray, shards: int, previous: np.ndarray | None = None)
         if not len(movable):
             can_give[heavy] = False
             continue
-        slot = movable[np.abs(2 * sizes[movable] - gap).argmin()]
+        wanted = min(gap / 2, loads[heavy] - loads[can_give].mean())
+        slot = movable[np.abs(sizes[movable] - wanted).argmin()]
         owners[slot] = light
         loads[heavy] -= sizes[slot]
         loads[light] += sizes[slot]
