@@ -14,19 +14,29 @@ from pyspark.sql import functions as F
 from tallyhouse import catalog
 from tallyhouse.plans.accidents import jobs as accident_jobs
 from tallyhouse.plans.books import jobs as book_jobs
+from tallyhouse.plans.books import study as book_study
+from tallyhouse.plans.books.labels import PLATFORMS, Platforms
+from tallyhouse.plans.economy import jobs as economy_jobs
 from tallyhouse.plans.experiments import jobs as experiment_jobs
 from tallyhouse.plans.experiments.records import DEFAULT_EXPERIMENT
+from tallyhouse.plans.listings import jobs as listing_jobs
+from tallyhouse.plans.listings.reports import CAPITAL, TOWN
 from tallyhouse.plans.metrics import audience, dashboards, facts
 from tallyhouse.plans.profiles import jobs as profile_jobs
+from tallyhouse.plans.profiles.studies import review_study_inputs
 from tallyhouse.plans.startups import jobs as startup_jobs
 from tallyhouse.plans.store import audits, exports, history, mart, reviews
+from tallyhouse.plans.store.database import build_database
+from tallyhouse.plans.store.model import OPTIONAL_FOREIGN_KEYS
 from tallyhouse.plans.taxi import jobs as taxi_jobs
 from tallyhouse.session import start_session
 from tallyhouse.sources.csv_files import Dialect
+from tallyhouse.sources.files import COMPLETION_MARKER
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.layouts import look_up
+from tallyhouse.sources.ranged import RangedTable
 from tallyhouse.sources.tables import SCHEMAS, create_table, load_table, read_parquet
-from tallyhouse.sources.versioned import VersionedTable, publish
+from tallyhouse.sources.versioned import VersionedTable, export_plain, publish
 from tallyhouse.streaming import books as book_streams
 from tallyhouse.streaming import experiments as experiment_streams
 from tallyhouse.streaming import store as store_streams
@@ -70,7 +80,18 @@ _DATABASE = (
 )
 _CSV = (
     _option("--separator", "character between cells", default=","),
-    _option("--single-line", "no cell holds a line break: split large files", action="store_true"),
+    _option("--single-line", "no cell holds a line break: skip the check", action="store_true"),
+)
+_PLATFORMS = (
+    _option("--ios", "the log's name of the iOS app", default=PLATFORMS.ios),
+    _option("--android", "the log's name of the Android app", default=PLATFORMS.android),
+    _option("--web", "the log's name of the web reader", default=PLATFORMS.web),
+)
+_TITLE = _option("--title", "give the awards of this game title alone")
+_CORRECTIONS = (
+    _option("--delete-where", "SQL condition of the reviews to delete"),
+    _option("--insert", "Parquet file or folder of the reviews to insert"),
+    _option("--update", "an assignment, in SQL", nargs=3, metavar=("COLUMN", "VALUE", "WHERE")),
 )
 _STREAM = (
     _required("--input", "folder in which Parquet files arrive"),
@@ -94,6 +115,22 @@ def _arrivals(options: Options) -> Arrivals:
     return Arrivals(options.input, options.files_per_batch, options.poll_seconds)
 
 
+def _platforms(options: Options) -> Platforms:
+    return Platforms(options.ios, options.android, options.web)
+
+
+def _corrections(spark: SparkSession, options: Options) -> list[reviews.Correction]:
+    corrections: list[reviews.Correction] = []
+    if options.delete_where:
+        corrections.append(reviews.Delete(F.expr(options.delete_where)))
+    if options.insert:
+        corrections.append(reviews.Insert(spark.read.parquet(options.insert)))
+    if options.update:
+        column, value, condition = options.update
+        corrections.append(reviews.Update(F.expr(condition), {column: F.expr(value)}))
+    return corrections
+
+
 def _named_path(argument: str) -> tuple[str, str]:
     name, _, path = argument.partition("=")
     if not name or not path:
@@ -109,13 +146,28 @@ def _named_paths(description: str) -> Option:
     _option("name", "a name that `list` prints", choices=catalog.reports(), metavar="NAME"),
     _DATA,
     _option("--output", "folder to store the whole result in"),
+    *_PLATFORMS,
+    _TITLE,
 )
 def report(spark: SparkSession, options: Options) -> DataFrame:
     """Run one report on the raw tables."""
-    result = catalog.reports()[options.name](spark, options.data)
+    function, parameters = catalog.reports()[options.name], {}
+    if _platforms(options) != PLATFORMS:
+        parameters["platforms"] = _platforms(options)
+    if options.title is not None:
+        parameters["title"] = options.title
+    if unknown := parameters.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{options.name} takes no {' or '.join(sorted(unknown))}")
+    result = function(spark, options.data, **parameters)
     return publish(result, options.output) if options.output else result
 
 
+@_command(_required("--table", "folder of a stored result"), _required("--output", "a new folder"))
+def export(spark: SparkSession, options: Options) -> DataFrame:
+    """Copy a stored result to a plain Parquet folder that any tool can read."""
+    return export_plain(spark, options.table, options.output)
+
+
 @_command(
     _option("name", "the raw table to create", choices=SCHEMAS, metavar="NAME"),
     _DATA,
@@ -137,6 +189,7 @@ def import_table(spark: SparkSession, options: Options) -> DataFrame:
     _option("--create-options", "text to append to CREATE TABLE"),
     _option("--poll-seconds", "pause between looks", type=float, default=taxi_jobs.POLL_SECONDS),
     _option("--timeout-seconds", "longest wait", type=float, default=taxi_jobs.TIMEOUT_SECONDS),
+    _option("--marker", "file that completes a folder; empty for none", default=COMPLETION_MARKER),
 )
 def load_taxi_summary(spark: SparkSession, options: Options) -> DataFrame:
     """Wait for the trips and replace the payment summary in a database."""
@@ -148,6 +201,7 @@ def load_taxi_summary(spark: SparkSession, options: Options) -> DataFrame:
         create_options=options.create_options,
         poll_seconds=options.poll_seconds,
         timeout_seconds=options.timeout_seconds,
+        marker=options.marker,
     )
 
 
@@ -181,6 +235,58 @@ def study_startups(spark: SparkSession, options: Options) -> DataFrame:
     return startup_jobs.run_study(spark, options.input, options.output, options.returns)
 
 
+@_command(
+    _required("--input", "folder with flats, advertisements, cities and types as Parquet"),
+    _OUTPUT,
+    _option("--capital", "name of the regional capital", default=CAPITAL),
+    _option("--town", "settlement type that means a town", default=TOWN),
+)
+def study_listings(spark: SparkSession, options: Options) -> DataFrame:
+    """Run the property-market study."""
+    labels = options.capital, options.town
+    return listing_jobs.run_study(spark, options.input, options.output, *labels)
+
+
+@_command(
+    _DATA,
+    _OUTPUT,
+    *_PLATFORMS,
+    _option("--country", "the home country", default=book_study.StudyScope.country),
+    _option("--tag", "tag of the topic to check", default=book_study.StudyScope.tag),
+    _option("--keyword", "title word that calls for it", default=book_study.StudyScope.keyword),
+    _option(
+        "--excusing-tags",
+        "tags of books that need not carry it",
+        nargs="*",
+        default=book_study.StudyScope.excusing_tags,
+    ),
+)
+def study_books(spark: SparkSession, options: Options) -> DataFrame:
+    """Run all reports of the book service."""
+    topic = options.tag, tuple(options.excusing_tags), options.keyword
+    scope = book_study.StudyScope(_platforms(options), options.country, *topic)
+    return book_study.run_study(spark, options.data, options.output, scope)
+
+
+@_command(_required("--input", "folder with users, races, purchases and items as Parquet"), _OUTPUT)
+def study_economy(spark: SparkSession, options: Options) -> DataFrame:
+    """Run the game-economy study."""
+    return economy_jobs.run_study(spark, options.input, options.output)
+
+
+@_command(_DATA, _OUTPUT)
+def review_inputs(spark: SparkSession, options: Options) -> DataFrame:
+    """Profile the inputs of the experiment, accident and startup studies."""
+    return review_study_inputs(spark, options.data, options.output)
+
+
+@_command(_DATA, _OUTPUT, _TITLE, *_CORRECTIONS)
+def build_store(spark: SparkSession, options: Options) -> DataFrame:
+    """Load the game store's tables with their keys enforced, and build the mart from them."""
+    corrections = _corrections(spark, options)
+    return build_database(spark, options.data, options.output, corrections, options.title)
+
+
 @_command(_required("--input", "headerless CSV file or folder"), _OUTPUT, *_CSV)
 def load_usage(spark: SparkSession, options: Options) -> DataFrame:
     """Store the book service's usage export as a typed table."""
@@ -220,10 +326,20 @@ def audit_primary_keys(spark: SparkSession, options: Options) -> DataFrame:
     return audits.audit_primary_keys(spark, options.data, options.output)
 
 
-@_command(_DATA, _OUTPUT)
+@_command(
+    _DATA,
+    _OUTPUT,
+    _option(
+        "--also",
+        "further tables to check",
+        nargs="*",
+        choices=[key.child for key in OPTIONAL_FOREIGN_KEYS],
+        default=(),
+    ),
+)
 def audit_foreign_keys(spark: SparkSession, options: Options) -> DataFrame:
     """Check the store's foreign keys and write the rows without a parent."""
-    return audits.audit_foreign_keys(spark, options.data, options.output)
+    return audits.audit_foreign_keys(spark, options.data, options.output, options.also)
 
 
 @_command(_DATA, _OUTPUT, _option("--strict", "fail if any row is invalid", action="store_true"))
@@ -251,10 +367,11 @@ def sort_history(spark: SparkSession, options: Options) -> DataFrame:
     return exports.write_history_by_player(spark, options.data, options.output)
 
 
-@_command(_DATA, _OUTPUT)
+@_command(_DATA, _OUTPUT, _option("--buckets", "number of folders; by size if left out", type=int))
 def hash_achievements(spark: SparkSession, options: Options) -> DataFrame:
     """Store all achievements for lookups by game."""
-    return exports.write_achievements_by_game(spark, options.data, options.output).read()
+    table = exports.write_achievements_by_game(spark, options.data, options.output, options.buckets)
+    return table.read()
 
 
 @_command(
@@ -269,41 +386,28 @@ def look_up_achievements(spark: SparkSession, options: Options) -> DataFrame:
 @_command(_required("--input", "Parquet file or folder of reviews"), _REVIEWS)
 def load_reviews(spark: SparkSession, options: Options) -> DataFrame:
     """Create or replace the stored reviews table."""
-    return publish(read_parquet(spark, options.input, SCHEMAS["game_reviews"]), options.table)
+    rows = read_parquet(spark, options.input, SCHEMAS["game_reviews"])
+    return RangedTable(spark, options.table).create(rows, reviews.KEY)
 
 
-@_command(
-    _REVIEWS,
-    _DATA,
-    _option("--delete-where", "SQL condition of the rows to delete"),
-    _option("--insert", "Parquet file or folder of the rows to insert"),
-    _option("--update", "an assignment, in SQL", nargs=3, metavar=("COLUMN", "VALUE", "WHERE")),
-)
+@_command(_REVIEWS, _DATA, *_CORRECTIONS)
 def correct_reviews(spark: SparkSession, options: Options) -> DataFrame:
     """Delete, insert and update reviews, in this order, and show the refused inserts."""
-    corrections: list[reviews.Correction] = []
-    if options.delete_where:
-        corrections.append(reviews.Delete(F.expr(options.delete_where)))
-    if options.insert:
-        corrections.append(reviews.Insert(spark.read.parquet(options.insert)))
-    if options.update:
-        column, value, condition = options.update
-        corrections.append(reviews.Update(F.expr(condition), {column: F.expr(value)}))
-    games = load_table(spark, options.data, "games")
-    return reviews.correct(VersionedTable(spark, options.table), games, corrections).refused
+    table, games = RangedTable(spark, options.table), load_table(spark, options.data, "games")
+    return reviews.correct(table, games, _corrections(spark, options)).refused
 
 
 @_command(_REVIEWS, _required("--changes", "Parquet with review columns, sequence and operation"))
 def merge_reviews(spark: SparkSession, options: Options) -> DataFrame:
     """Merge a log of puts and deletes into the stored reviews."""
     changes = spark.read.parquet(options.changes)
-    return reviews.merge_batch(VersionedTable(spark, options.table), changes).reviews
+    return reviews.merge_batch(RangedTable(spark, options.table), changes).reviews
 
 
 @_command(_REVIEWS)
 def widen_reviews(spark: SparkSession, options: Options) -> DataFrame:
     """Widen the counters of the stored reviews to 64 bits."""
-    return reviews.widen_counters(VersionedTable(spark, options.table))
+    return reviews.widen_counters(RangedTable(spark, options.table))
 
 
 @_command(_DATA, _OUTPUT)
@@ -357,11 +461,14 @@ def stream_history(spark: SparkSession, options: Options) -> None:
     wait_until_done(*store_streams.append_history(spark, _arrivals(options), options.output))
 
 
-@_command(*_STREAM, _DATA)
+@_command(*_STREAM, _DATA, _option("--refresh", "read the data folder anew", action="store_true"))
 def stream_mart(spark: SparkSession, options: Options) -> None:
     """Extend the player activity mart as achievement history arrives."""
     inputs = mart.MartInputs.load(spark, options.data)
-    wait_until_done(store_streams.extend_mart(spark, _arrivals(options), inputs, options.output))
+    stream = store_streams.extend_mart(
+        spark, _arrivals(options), inputs, options.output, refresh=options.refresh
+    )
+    wait_until_done(stream)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import total_within
 from tallyhouse.functions.numbers import label_bins, percent
-from tallyhouse.workspace import as_lookup, pin_summary
+from tallyhouse.operators.joins import join_summary
+from tallyhouse.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,8 @@ def attach_segment(
     """
     stays = F.col(column).isNull() | F.col(column).isin(list(exempt))
     larger = frequency_tiers(df.where(~stays), column, tiers).where(F.col("tier") != tiers.bottom)
-    labelled = df.join(as_lookup(pin_summary(larger.select(column, "segment"))), column, "left")
+    segments = materialize(larger.select(column, "segment"), "segments")
+    labelled = join_summary(df, segments, [column], "left")
     segment = F.when(stays, F.col(column)).otherwise(F.coalesce("segment", F.lit(tiers.bottom)))
     return labelled.select(*df.columns, segment.alias("segment"))
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import IntegralType
 
 from tallyhouse.operators.cleaning import keep_first
 from tallyhouse.operators.joins import flag_orphans, join_facts
+from tallyhouse.workspace import materialize
 
 PUT, DELETE = "put", "delete"
 
@@ -59,7 +60,8 @@ def merge_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     A change has the table's columns, a ``sequence`` number and an ``operation``: ``put`` replaces
     or inserts the whole row and ``delete`` removes it. Only a key's highest sequence applies. The
     outcome is ``kept``, ``inserted``, ``updated`` or ``deleted``; deleted rows are still listed,
-    so that the caller can count them before leaving them out.
+    so that the caller can count them before leaving them out. The table meets only the stored keys
+    of the log, so its rows aren't shuffled while those are few enough to broadcast.
     """
     values = [column for column in table.columns if column != key]
     well_formed = F.col("operation").isin(PUT, DELETE) & F.col(key).isNotNull()
@@ -70,23 +72,18 @@ def merge_changes(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
         key, "sequence", operation.alias("operation"), F.struct(*values).alias("_new")
     )
     # Ordering by the content as well makes a tie in sequence come out the same on every run.
-    latest = keep_first(log, [key], F.desc("sequence"), "operation", "_new")
-    both = table.select(key, F.struct(*values).alias("_old")).join(latest, key, "full")
-
-    existed, is_put = F.col("_old").isNotNull(), F.col("operation") == PUT
-    outcome = (
-        F.when(F.col("operation").isNull(), "kept")
-        .when(is_put & existed, "updated")
-        .when(is_put, "inserted")
-        .when(existed, "deleted")
+    latest = materialize(keep_first(log, [key], F.desc("sequence"), "operation", "_new"), "changes")
+    old_rows = (
+        table.join(materialize(latest.drop("sequence", "_new"), "changed_keys"), key, "left")
+        .where(~F.col("operation").eqNullSafe(PUT))
+        .withColumn("outcome", F.when(F.col("operation").isNull(), "kept").otherwise("deleted"))
     )
-    row = F.when(is_put, F.col("_new")).otherwise(F.col("_old"))
-    return (
-        both.select(key, row.alias("_row"), outcome.alias("outcome"))
-        .where(F.col("outcome").isNotNull())
-        .select(key, "_row.*", "outcome")
-        .select(*table.columns, "outcome")
+    new_rows = (
+        latest.where(F.col("operation") == PUT)
+        .join(table.select(key, F.lit("updated").alias("outcome")), key, "left")
+        .select(key, "_new.*", F.coalesce("outcome", F.lit("inserted")).alias("outcome"))
     )
+    return old_rows.select(*table.columns, "outcome").unionByName(new_rows)
 
 
 def widen_integers(table: DataFrame, columns: Sequence[str]) -> DataFrame:

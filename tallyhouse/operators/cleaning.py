@@ -73,12 +73,18 @@ def keep_first(df: DataFrame, keys: Sequence[str], *order: Column | str) -> Data
 
 
 def number_repeats(df: DataFrame, name: str, position: str) -> DataFrame:
-    """Tell equal names apart as ``a``, ``a_1``, ``a_2`` in the order of the line ``position``."""
+    """Tell equal names apart as ``a``, ``a_1``, ``a_2`` in the order of the line ``position``.
+
+    Only names and positions are ranked, and only the suffixes are joined back. ``df`` is read for
+    both, so it should be stored.
+    """
+    ranked = count_earlier(df.select(position, name), [name], position, "_earlier")
+    suffixes = ranked.where("_earlier > 0").select(position, "_earlier")
     numbered = F.concat(name, F.lit("_"), F.col("_earlier").cast("string"))
     return (
-        count_earlier(df, [name], position, "_earlier")
-        .withColumn(name, F.when(F.col("_earlier") > 0, numbered).otherwise(F.col(name)))
-        .drop("_earlier")
+        df.join(suffixes, position, "left")
+        .withColumn(name, F.coalesce(numbered, name))
+        .select(*map(quoted, df.columns))
     )
 
 

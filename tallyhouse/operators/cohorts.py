@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, months_apart
-from tallyhouse.workspace import pin_summary
+from tallyhouse.workspace import materialize
 
 # A sketch of 2^14 registers takes at most 16 kB and has a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -25,7 +25,7 @@ def cohort_activity(payments: DataFrame) -> DataFrame:
     user_months = payments.groupBy("user_id", month_start("paid_at").alias("month")).agg(
         F.sum("amount").alias("revenue")
     )
-    cells = pin_summary(
+    cells = materialize(
         user_months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
         .groupBy("cohort_month", "month")
         .agg(F.count("*").alias("active_users"), F.sum("revenue").alias("revenue"))

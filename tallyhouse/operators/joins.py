@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -9,12 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted
-from tallyhouse.workspace import materialize, run_together
+from tallyhouse.workspace import (
+    Store,
+    estimated_bytes,
+    materialize,
+    run_together,
+    shuffle_partitions,
+)
 
 MAX_BROADCAST_ROWS = 500_000
-# A key is hot when it has this share of a sample of the facts, so there are at most a hundred.
-HOT_SHARE = 0.01
+# A join may turn a row into this many before the rows of its key are spread over more tasks.
+MAX_FAN_OUT = 256
 _SAMPLE_FRACTION = 0.02
+_COPIES_PER_TASK = 2**16
 
 
 def join_facts(
@@ -40,27 +48,131 @@ def join_facts(
     small_lookup = _is_small(lookup)
     if small_lookup and exploded and lookup.count() > MAX_BROADCAST_ROWS:
         small_lookup, lookup = False, lookup.hint("merge")
-    if small_lookup or facts.isStreaming or _is_small(facts):
+    if small_lookup or _is_small(facts):
         return facts.join(lookup, key, how)
-    salts = _salts_per_key(facts if sample_of is None else sample_of, key)
-    # Unlike a random number, a row's input partition is the same when a lost task runs again.
-    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salts = _salts_per_key(facts if sample_of is None else sample_of, F.col(key))
+    salted, copied = _with_salt(facts, lookup, salts)
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join of rows with a stored summary of their groups, null being a group.
+
+    A summary that passes Spark's size check is broadcast. Otherwise the hot groups are salted.
+    """
+    if _is_small(summary):
+        return join_groups(rows, F.broadcast(summary), keys, how)
+    salted, copied = _with_salt(rows, summary, _salts_per_key(rows, F.xxhash64(*keys)))
+    return join_groups(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def _is_small(df: DataFrame) -> bool:
     """Whether the planner's size estimate is within the session's limit for broadcasts."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(df) <= limit
 
 
-def _salts_per_key(facts: DataFrame, key: str) -> Column:
-    """As many salts as there are tasks for hot and null keys, and a single one for all others."""
-    sample = facts.select(key).dropna().sample(_SAMPLE_FRACTION, seed=0)
-    (frequent,) = sample.freqItems([key], HOT_SHARE).first()
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.when(F.col(key).isin(frequent) | F.col(key).isNull(), tasks).otherwise(1)
+def _with_salt(facts: DataFrame, lookup: DataFrame, salts: Column) -> tuple[DataFrame, DataFrame]:
+    # Unlike a random number, a row's input partition is the same when a lost task runs again.
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    return salted, lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+
+def _salts_per_key(facts: DataFrame, key: Column) -> Column:
+    """Salts in proportion to its rows for each key with half a task's even share or more.
+
+    There are at most twice as many such keys as tasks. Null gets one salt per task.
+    """
+    tasks = shuffle_partitions(facts.sparkSession)
+    sample = facts.select(key.alias("key")).sample(_SAMPLE_FRACTION, seed=0)
+    # The rollup's grand total is the largest count, and so comes first.
+    largest = sample.rollup("key").count().orderBy(F.desc("count")).take(2 * tasks + 1)
+    keys_by_salts = defaultdict(list)
+    for value, count in largest:
+        halves = 2 * tasks * count // largest[0]["count"]
+        if halves and value is not None:
+            keys_by_salts[2 << halves.bit_length()].append(value)
+    salts = F.when(key.isNull(), tasks)
+    for number, values in keys_by_salts.items():
+        salts = salts.when(key.isin(values), number)
+    return salts.otherwise(1)
+
+
+def _repeated(df: DataFrame, copies: Column) -> DataFrame:
+    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy")
+
+
+def join_many_to_many(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    weight: str | None = None,
+    store: Store = materialize,
+) -> DataFrame:
+    """An inner or left join whose whole product is spread over the tasks, whichever side is hot.
+
+    Adaptive execution goes by the bytes that enter a join, so it misses a key with few rows and
+    very many pairs. Here the keys that have many rows on the right are counted out exactly and
+    joined tile by tile. ``weight`` names a column that says how many equal rows each right row
+    stands for; it isn't returned. ``right`` is read several times, so it should be stored.
+    """
+    keys = list(keys)
+    right = right.withColumn("_weight", F.col(weight) if weight else F.lit(1)).drop(weight or "")
+    counts = right.groupBy(*keys).agg(F.count("*").alias("_right"), F.sum("_weight").alias("_out"))
+    heavy = store(counts.where(F.col("_out") > MAX_FAN_OUT).drop("_out"), "heavy_keys")
+
+    def plain(rows: DataFrame, partners: DataFrame) -> DataFrame:
+        pairs = rows.join(partners, keys, how)
+        return _repeated(pairs, F.coalesce("_weight", F.lit(1))).drop("_weight")
+
+    if heavy.isEmpty():
+        return plain(left, right)
+    light = plain(left.join(heavy, keys, "left_anti"), right.join(heavy, keys, "left_anti"))
+    return light.unionByName(_join_in_tiles(left, right, keys, heavy, store))
+
+
+def _join_in_tiles(
+    left: DataFrame, right: DataFrame, keys: list[str], heavy: DataFrame, store: Store
+) -> DataFrame:
+    """Cut the product of each ``heavy`` key into a grid, with copies carried as counts."""
+    tasks = shuffle_partitions(left.sparkSession)
+    distinct = left.join(heavy, keys, "left_semi").groupBy(*map(quoted, left.columns))
+    distinct = store(distinct.agg(F.count("*").alias("_copies")), "heavy_rows")
+    n_left, n_right = F.col("_left"), F.col("_right")
+    side = F.greatest(F.sqrt(n_left / (4 * tasks) * n_right), F.lit(MAX_FAN_OUT // 2))
+    grid = (
+        distinct.groupBy(*keys)
+        .agg(F.count("*").alias("_left"))
+        .join(heavy, keys)
+        .select(*keys, F.ceil(n_left / side).alias("_rows"), F.ceil(n_right / side).alias("_cols"))
+    )
+
+    def tiled(df: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            df.join(grid, keys)
+            .withColumn(own, F.pmod(F.xxhash64(*map(quoted, df.columns)), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            # A stated number of partitions isn't merged again for being small.
+            .repartition(tasks, *keys, "_rows", "_cols")
+        )
+
+    pairs = tiled(distinct, "_rows", "_cols").join(
+        tiled(right, "_cols", "_rows").hint("merge"), [*keys, "_rows", "_cols"]
+    )
+    columns = pairs.drop("_rows", "_cols", "_copies", "_weight").columns
+    copies = F.col("_copies") * F.col("_weight")
+    chunks = (
+        pairs.where(copies > _COPIES_PER_TASK)
+        .withColumn("_done", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_TASK))))
+        .repartition(tasks, *map(quoted, columns), "_done")
+    )
+    many = _repeated(chunks, F.least(copies - F.col("_done"), F.lit(_COPIES_PER_TASK)))
+    few = _repeated(pairs.where(copies <= _COPIES_PER_TASK), copies)
+    return few.select(*map(quoted, columns)).union(many.select(*map(quoted, columns)))
 
 
 def join_groups(

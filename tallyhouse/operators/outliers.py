@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted, sql_double
-from tallyhouse.operators.joins import join_groups
+from tallyhouse.operators.cleaning import nans_to_nulls
+from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.quantiles import (
     QUARTILES,
     column_quantiles,
@@ -17,7 +18,7 @@ from tallyhouse.operators.quantiles import (
     sketch_quantiles_sql,
 )
 from tallyhouse.operators.reshape import summarize_columns
-from tallyhouse.workspace import as_lookup, pin_summary
+from tallyhouse.workspace import materialize
 
 # A value is an outlier when it lies more than 1.5 interquartile ranges beyond a quartile.
 _LOWER_FENCE = "({q1} - 1.5D * ({q3} - {q1}))"
@@ -42,22 +43,23 @@ def trim_percentiles(df: DataFrame, rules: Sequence[TrimRule]) -> DataFrame:
     """The rows that pass every rule, by exact discrete percentiles of the whole table.
 
     Values equal to a limit are removed. The limits become constants of the filter, so the rows
-    aren't shuffled.
+    aren't shuffled. NaN counts as null and is returned as null. ``df`` may therefore be a bare
+    scan, which the limits of the rules that drop nulls then reach.
     """
     shares = {f"p{p}": p / 100 for rule in rules for p in rule.percentiles}
     limits = column_quantiles(df, [rule.column for rule in rules], shares, interpolate=False)
 
     def passes(rule: TrimRule) -> str:
         value, limit = quoted(rule.column), limits[rule.column]
-        tests = [f"{value} IS NOT NULL"]
+        tests = [f"{value} IS NOT NULL AND NOT isnan({value})"]
         if rule.below is not None:
             tests.append(f"{value} < {sql_double(limit[f'p{rule.below}'])}")
         if rule.above is not None:
             tests.append(f"{value} > {sql_double(limit[f'p{rule.above}'])}")
         within = " AND ".join(tests)
-        return f"({within} OR {value} IS NULL)" if rule.keep_nulls else within
+        return f"({within} OR {value} IS NULL OR isnan({value}))" if rule.keep_nulls else within
 
-    return df.where(" AND ".join(map(passes, rules)))
+    return nans_to_nulls(df.where(" AND ".join(map(passes, rules))))
 
 
 def estimate_trim_limits(df: DataFrame, rules: Sequence[TrimRule], rank_error: float) -> DataFrame:
@@ -114,15 +116,15 @@ def _with_upper_fence(quartiles: DataFrame) -> DataFrame:
 def attach_upper_fence(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Add each row's ``upper_fence``, from its group's exact quartiles, and ``is_outlier``."""
     quartiles = exact_quantiles(df, by, value, {"q1": 0.25, "q3": 0.75})
-    fences = pin_summary(_with_upper_fence(quartiles).select(*by, "upper_fence"))
+    fences = materialize(_with_upper_fence(quartiles).select(*by, "upper_fence"), "fences")
     above = F.coalesce(F.col(value) > F.col("upper_fence"), F.lit(False))
-    return join_groups(df, as_lookup(fences), by, "left").withColumn("is_outlier", above)
+    return join_summary(df, fences, by, "left").withColumn("is_outlier", above)
 
 
 def estimate_fences(df: DataFrame, by: Sequence[str], value: str, rank_error: float) -> DataFrame:
     """Per group, quartiles within ``rank_error``, their upper fence and the exact count above it.
 
-    A sketch depends on the order in which its parts are merged, so the fences are pinned before
+    A sketch depends on the order in which its parts are merged, so the fences are stored before
     the count: a task that runs again must compare with the same numbers.
     """
     values = df.select(*by, value).where(F.col(value).isNotNull())
@@ -130,9 +132,9 @@ def estimate_fences(df: DataFrame, by: Sequence[str], value: str, rank_error: fl
     quartiles = values.groupBy(*by).agg(
         *[sketch[index].alias(name) for index, name in enumerate(QUARTILES)]
     )
-    fences = pin_summary(_with_upper_fence(quartiles))
+    fences = materialize(_with_upper_fence(quartiles), "fences")
     counted = (
-        join_groups(values, as_lookup(fences), by)
+        join_summary(values, fences, by)
         .groupBy(*fences.columns)
         .agg(
             F.count("*").alias("value_count"),

@@ -21,9 +21,13 @@ from tallyhouse.operators.reshape import (
     summarize_columns,
     union_labelled,
 )
+from tallyhouse.workspace import run_together
 
 Tables = Mapping[str, DataFrame]
 
+# The name under which the studies store the result of ``review``.
+REVIEW = "input_review"
+
 _COLUMN_KEY = ["table_name", "column_name"]
 
 
@@ -50,24 +54,38 @@ def missing_values(tables: Tables, weight: str | None = None) -> DataFrame:
     return counts.withColumn("missing_percent", F.bround(percent("missing_count", "row_count"), 2))
 
 
-def numeric_ranges(tables: Tables) -> DataFrame:
-    """Per numeric column: count, mean, sample standard deviation, extremes and exact quartiles."""
-    numbers = _columns_of_type(tables, NumericType, "double")
-    cells = nans_to_nulls(_cells(numbers, "double"))
-    moments = cells.groupBy(*_COLUMN_KEY).agg(
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
+def _moments(cells: DataFrame, weight: str | None) -> DataFrame:
+    """Per column, the mean, the sample standard deviation and the extremes."""
+    value, mean, std = F.col("value"), F.avg("value"), F.stddev_samp("value")
+    if weight:
+        rows = F.when(value.isNotNull(), F.col(weight))
+        mean = F.sum(rows * value) / F.sum(rows)
+        # One row per column, hence safe to broadcast.
+        means = F.broadcast(cells.groupBy(*_COLUMN_KEY).agg(mean.alias("_mean")))
+        cells, squares = cells.join(means, _COLUMN_KEY), rows * (value - F.col("_mean")) ** 2
+        std = F.sqrt(F.try_divide(F.sum(squares), F.sum(rows) - 1))
+    return cells.groupBy(*_COLUMN_KEY).agg(
+        mean.alias("mean"),
+        std.alias("std"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
     )
+
+
+def numeric_ranges(tables: Tables, weight: str | None = None) -> DataFrame:
+    """Per numeric column: count, mean, sample standard deviation, extremes and exact quartiles."""
+    numbers = _columns_of_type(tables, NumericType, "double", weight)
+    cells = nans_to_nulls(_cells(numbers, "double", weight))
+    quartiles = exact_quantiles(cells, _COLUMN_KEY, "value", QUARTILES, weight=weight)
+    numbers = {name: df.drop(weight or "") for name, df in numbers.items()}
     every_column = constant_rows(
         cells.sparkSession,
         table_name=[name for name, df in numbers.items() for _ in df.columns],
         column_name=[column for df in numbers.values() for column in df.columns],
     )
     return (
-        every_column.join(moments, _COLUMN_KEY, "left")
-        .join(exact_quantiles(cells, _COLUMN_KEY, "value", QUARTILES), _COLUMN_KEY, "left")
+        every_column.join(_moments(cells, weight), _COLUMN_KEY, "left")
+        .join(quartiles, _COLUMN_KEY, "left")
         .fillna(0, ["value_count"])
         .select(*_COLUMN_KEY, "value_count", "mean", "std", "min_value", *QUARTILES, "max_value")
     )
@@ -101,35 +119,73 @@ def category_values(tables: Tables, max_distinct: int = 15) -> DataFrame:
     )
 
 
-def duplicate_rows(tables: Tables) -> DataFrame:
+def duplicate_rows(tables: Tables, weight: str | None = None) -> DataFrame:
     """Per table, the rows beyond the first of each set of identical rows."""
-    counts = {
-        name: count_copies(nested_nans_to_nulls(df), "_copies").selectExpr(
+
+    def count(df: DataFrame) -> DataFrame:
+        copies = (F.sum(weight) if weight else F.count("*")).alias("_copies")
+        columns = [quoted(name) for name in df.columns if name != weight]
+        distinct = nested_nans_to_nulls(df).groupBy(*columns).agg(copies)
+        return distinct.selectExpr(
             "coalesce(sum(_copies), 0) AS row_count",
             "count(*) AS distinct_rows",
             "coalesce(sum(_copies - 1), 0) AS duplicate_rows",
         )
-        for name, df in tables.items()
-    }
-    return union_labelled(counts, "table_name")
+
+    return union_labelled({name: count(df) for name, df in tables.items()}, "table_name")
+
+
+def review(tables: Tables, weight: str | None = None) -> DataFrame:
+    """All four profiles side by side, with one row per ``input_name`` and column.
+
+    A column named ``id`` has no range. ``categories`` lists the values of a text column in order if
+    there are few, and is null otherwise.
+    """
+    measured = {name: df.drop("id") for name, df in tables.items()}
+    ranges, values = run_together(
+        next(iter(tables.values())).sparkSession,
+        {
+            "ranges": lambda: numeric_ranges(measured, weight).drop("value_count"),
+            "values": lambda: category_values(tables),
+        },
+    ).values()
+    listed = values.groupBy(*_COLUMN_KEY).agg(F.sort_array(F.collect_list("value")).alias("values"))
+    unfilled = (F.col("data_type") == "string") & (F.col("row_count") == 0)
+    return (
+        missing_values(tables, weight)
+        .join(duplicate_rows(tables, weight).drop("row_count"), "table_name")
+        .join(ranges, _COLUMN_KEY, "left")
+        .join(listed, _COLUMN_KEY, "left")
+        .select(
+            F.col("table_name").alias("input_name"),
+            *("column_name", "data_type", "row_count", "duplicate_rows"),
+            *("missing_count", "missing_percent", *ranges.drop(*_COLUMN_KEY).columns),
+            F.when(unfilled, F.array()).otherwise(F.col("values")).alias("categories"),
+        )
+    )
 
 
-def _columns_of_type(tables: Tables, kind: type[DataType], cast_to: str) -> dict[str, DataFrame]:
-    """The tables cut down to their columns of ``kind``, all cast to one type."""
+def _columns_of_type(
+    tables: Tables, kind: type[DataType], cast_to: str, weight: str | None = None
+) -> dict[str, DataFrame]:
+    """The tables cut down to their columns of ``kind``, all but the ``weight`` cast to one type."""
 
     def narrowed(df: DataFrame) -> DataFrame:
-        columns = [quoted(field.name) for field in df.schema if isinstance(field.dataType, kind)]
-        return df.selectExpr(*[f"CAST({column} AS {cast_to}) AS {column}" for column in columns])
+        names = [field.name for field in df.schema if isinstance(field.dataType, kind)]
+        types = {quoted(name): "bigint" if name == weight else cast_to for name in names}
+        return df.selectExpr(*[f"CAST({name} AS {types[name]}) AS {name}" for name in types])
 
     return {name: narrowed(df) for name, df in tables.items()}
 
 
-def _cells(tables: Tables, value_type: str) -> DataFrame:
-    """One row per cell of every table; a table without columns has none."""
+def _cells(tables: Tables, value_type: str, weight: str | None = None) -> DataFrame:
+    """One row per cell of every table, with its row's ``weight``; no columns give no rows."""
+    kept = [weight] if weight else []
 
     def stacked(df: DataFrame) -> DataFrame:
-        if df.columns:
-            return stack_columns(df, df.columns)
-        return df.selectExpr("'' AS column_name", f"{value_type}(NULL) AS value").where("false")
+        if columns := [name for name in df.columns if name != weight]:
+            return stack_columns(df, columns, kept)
+        no_cell = df.selectExpr(*kept, "'' AS column_name", f"{value_type}(NULL) AS value")
+        return no_cell.where("false")
 
     return union_labelled({name: stacked(df) for name, df in tables.items()}, "table_name")

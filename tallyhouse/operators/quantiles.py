@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import ColumnOrName, as_column, sql_double
 from tallyhouse.functions.numbers import round_to_bits
-from tallyhouse.operators.joins import join_groups
+from tallyhouse.operators.joins import join_summary
 from tallyhouse.operators.reshape import stack_columns
-from tallyhouse.workspace import as_lookup, pin_summary
+from tallyhouse.workspace import materialize_measured
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -115,12 +115,17 @@ def _search(
     values: DataFrame, by: Sequence[str], shares: Sequence[float], interpolate: bool
 ) -> DataFrame:
     """Narrow the search until every group and quantile has its ``_answer``."""
-    search, bits = pin_summary(_start_search(values, by, shares, interpolate)), COARSE_BITS
-    if not search.where(f"_answer IS NULL AND _size > {SMALL_BUCKET_ROWS}").isEmpty():
-        search, bits = pin_summary(_narrow(search, values, by, bits, FINE_BITS)), FINE_BITS
-    if not search.where("_answer IS NULL").isEmpty():
-        search = _narrow(search, values, by, bits, ALL_BITS)
-    return search
+
+    def stored(search: DataFrame) -> tuple[DataFrame, int]:
+        """The search, and the rows in its largest bucket that is still without an answer."""
+        largest_open = F.expr("coalesce(max(IF(_answer IS NULL, _size, 0)), 0)")
+        search, (rows,) = materialize_measured(search, "quantiles", largest_open)
+        return search, rows
+
+    (search, open_rows), bits = stored(_start_search(values, by, shares, interpolate)), COARSE_BITS
+    if open_rows > SMALL_BUCKET_ROWS:
+        (search, open_rows), bits = stored(_narrow(search, values, by, bits, FINE_BITS)), FINE_BITS
+    return _narrow(search, values, by, bits, ALL_BITS) if open_rows else search
 
 
 def _bucket_of(bits: int) -> Column:
@@ -166,8 +171,8 @@ def _narrow(
     search: DataFrame, values: DataFrame, by: Sequence[str], bits: int, finer_bits: int
 ) -> DataFrame:
     """Cut the bucket of every unanswered search finer and locate its rank again."""
-    unanswered = as_lookup(search).where("_answer IS NULL").withColumnRenamed("_next", "_beyond")
-    inside = join_groups(
+    unanswered = search.where("_answer IS NULL").withColumnRenamed("_next", "_beyond")
+    inside = join_summary(
         values.withColumn("_bucket", _bucket_of(bits)), unanswered, [*by, "_bucket"]
     ).where("_value BETWEEN _low AND _high")
     buckets = _histogram(inside, [*by, *_TARGET, "_rank", "_beyond"], finer_bits)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import quoted, sql_string
+from tallyhouse.workspace import shuffle_partitions
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -64,29 +65,42 @@ def constant_rows(spark: SparkSession, **columns: Sequence[object]) -> DataFrame
 class Crosstab:
     """A long table of cells laid out as a full grid, with null where a cell is absent.
 
-    ``cells`` has at most one ``value`` per non-null ``row`` and ``column``. The labels of
-    ``column`` become part of a schema, so Spark's ``spark.sql.pivotMaxValues`` bounds their number.
+    ``cells`` has at most one ``value`` per non-null ``row`` and ``column``, and should be stored.
     """
 
     def __init__(self, cells: DataFrame, row: str, column: str, value: str) -> None:
-        most = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-        found = cells.select(column).distinct().take(most + 1)
-        if len(found) > most:
-            raise ValueError(f"{column} has more than {most} values, too many for a wide table")
-        self._row, self._column, self._value = row, column, value
-        self._labels = sorted(label for (label,) in found)
-        by_label = F.map_from_entries(F.collect_list(F.struct(column, value)))
-        self._rows = cells.groupBy(row).agg(by_label.alias("_cells"))
+        self._cells, self._row, self._column, self._value = cells, row, column, value
+        self._most_labels = int(cells.sparkSession.conf.get("spark.sql.pivotMaxValues"))
 
     def long(self) -> DataFrame:
-        """One row for every combination of a row label and a column label."""
-        labels = F.explode(F.lit(self._labels).cast("array<string>"))
-        grid = self._rows.withColumn(self._column, labels)
-        cell = F.try_element_at("_cells", self._column)
-        return grid.select(self._row, self._column, cell.alias(self._value))
+        """One row for every combination of a row label and a column label, however many.
+
+        The column labels are dealt into strips, and each row label goes to every strip.
+        """
+        strips = shuffle_partitions(self._cells.sparkSession)
+        rows, columns = (self._cells.select(name).distinct() for name in (self._row, self._column))
+        every_strip = F.explode(F.sequence(F.lit(0), F.lit(strips - 1)))
+        own_strip = F.pmod(F.hash(self._column), F.lit(strips))
+        grid = (
+            rows.withColumn("_strip", every_strip)
+            .repartition(strips, "_strip")
+            .join(columns.withColumn("_strip", own_strip).hint("merge"), "_strip")
+        )
+        return grid.drop("_strip").join(self._cells, [self._row, self._column], "left")
+
+    @cached_property
+    def _labels(self) -> list[str]:
+        found = self._cells.select(self._column).distinct().take(self._most_labels + 1)
+        return sorted(label for (label,) in found)
+
+    def fits_wide(self) -> bool:
+        """Whether a schema may hold the labels, by Spark's ``spark.sql.pivotMaxValues``."""
+        return len(self._labels) <= self._most_labels
 
     def wide(self) -> DataFrame:
         """One column per label. Names that Spark couldn't tell apart get trailing underscores."""
+        if not self.fits_wide():
+            raise ValueError(f"{self._column} has over {self._most_labels} values: too wide")
         taken = {"", self._row.lower()}
         columns = []
         for label in self._labels:
@@ -94,5 +108,10 @@ class Crosstab:
             while header.lower() in taken:
                 header += "_"
             taken.add(header.lower())
-            columns.append(F.try_element_at("_cells", F.lit(label)).alias(header))
-        return self._rows.select(self._row, *columns)
+            columns.append(F.try_element_at(self._value, F.lit(label)).alias(header))
+        return self.mapped().select(self._row, *columns)
+
+    def mapped(self) -> DataFrame:
+        """Like :meth:`wide` for any number of labels: a map from label to value in each row."""
+        by_label = F.map_from_entries(F.collect_list(F.struct(self._column, self._value)))
+        return self._cells.groupBy(self._row).agg(by_label.alias(self._value))

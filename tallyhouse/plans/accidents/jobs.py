@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import total
-from tallyhouse.operators.profiling import missing_values
+from tallyhouse.operators.profiling import REVIEW, missing_values, review
 from tallyhouse.operators.quantiles import column_quantiles
 from tallyhouse.plans.accidents import reports
 from tallyhouse.plans.accidents.preparation import (
@@ -34,12 +34,21 @@ def load_exports(spark: SparkSession, input_dir: str, dialect: Dialect = STANDAR
 
 
 def write_weather_crosstab(accidents: DataFrame, output_dir: str) -> DataFrame:
-    """Write the crosstab with one column per category, and return it in long form."""
+    """Write the crosstab with one column per category, and return it in long form.
+
+    Categories too many for a schema are written as one map per weather instead.
+    """
     crosstab = reports.weather_crosstab(accidents)
-    publish(crosstab.wide(), f"{output_dir}/accident_weather_crosstab_wide")
+    wide = crosstab.wide() if crosstab.fits_wide() else crosstab.mapped()
+    publish(wide, f"{output_dir}/accident_weather_crosstab_wide")
     return crosstab.long()
 
 
+def review_merged(merged: DataFrame) -> DataFrame:
+    """The data review of the merged rows, with their copies counted."""
+    return review({"accidents_merged": merged}, weight="copies")
+
+
 def summarize(merged: DataFrame) -> DataFrame:
     """One row on what the merge gave and what removing its copies left."""
     typical = column_quantiles(merged, ["participants_count"], {"median": 0.5})
@@ -65,6 +74,7 @@ def run_study(
         output_dir,
         {
             "missing_values": lambda: missing_values({"merged": merged}, weight="copies"),
+            REVIEW: lambda: review_merged(merged),
             "accident_prepare": lambda: prepared,
             "accident_box_stats": lambda: reports.box_stats(prepared),
             "accident_phi_k_matrix": lambda: reports.phi_k_matrix(prepared),

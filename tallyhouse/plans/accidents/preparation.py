@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import parse_timestamp
 from tallyhouse.operators.cleaning import count_copies, nans_to_nulls
+from tallyhouse.operators.joins import join_many_to_many
+from tallyhouse.workspace import materialize
 
 REPORT_SCHEMA = """
     id bigint, datetime string, category string, weather string, light string,
@@ -36,9 +38,12 @@ class Accidents:
         """Every distinct pair of a report and a person of its accident, with its ``copies``.
 
         A report without persons stays, with null person columns. Each side is counted before the
-        join: n copies of a report would otherwise meet n copies of its persons in n² rows.
+        join: n copies of a report would otherwise meet n copies of its persons in n² rows. The pairs
+        of an id with many different persons are spread over many tasks.
         """
-        return _pair_up(count_copies(self.reports), count_copies(self.persons))
+        reports = count_copies(self.reports, "_reports")
+        persons = materialize(count_copies(self.persons), "persons")
+        return _multiply_copies(join_many_to_many(reports, persons, ["id"], "left"))
 
     def prepared(self) -> DataFrame:
         """The study's base table: one row per distinct pair of a report and a person."""
@@ -58,9 +63,9 @@ class Accidents:
         Each side is reduced to these columns before the join, so an id with many different
         reports and persons isn't expanded into all their pairs.
         """
-        sides = (_narrow(side.distinct(), columns) for side in (self.reports, self.persons))
-        pairs = _pair_up(*map(count_copies, sides))
-        return pairs.groupBy(*columns).agg(F.sum("copies").alias("copies"))
+        reports, persons = (_narrow(df.distinct(), columns) for df in (self.reports, self.persons))
+        pairs = _with_persons(count_copies(reports, "_reports"), count_copies(persons))
+        return _multiply_copies(pairs).groupBy(*columns).agg(F.sum("copies").alias("copies"))
 
 
 def _narrow(side: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -72,9 +77,8 @@ def _with_persons(reports: DataFrame, persons: DataFrame) -> DataFrame:
     return reports.join(persons.hint("merge"), "id", "left")
 
 
-def _pair_up(reports: DataFrame, persons: DataFrame) -> DataFrame:
-    """Join two counted sides; a pair has the product of their ``copies``."""
-    pairs = _with_persons(reports.withColumnRenamed("copies", "_reports"), persons)
+def _multiply_copies(pairs: DataFrame) -> DataFrame:
+    """A pair has as many ``copies`` as its report's times its person's."""
     return pairs.withColumn("copies", F.expr("_reports * coalesce(copies, 1)")).drop("_reports")
 
 

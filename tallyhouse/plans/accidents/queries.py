@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.plans.accidents import jobs, reports
 from tallyhouse.plans.accidents.preparation import Accidents
 from tallyhouse.sources.tables import load_table
-from tallyhouse.workspace import pin_summary, scratch_path
+from tallyhouse.workspace import materialize, scratch_path
 
 
 def _accidents(spark: SparkSession, data_dir: str) -> Accidents:
@@ -21,7 +21,7 @@ def accident_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def accident_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the people involved and the people injured."""
-    head_counts = pin_summary(_accidents(spark, data_dir).tally(reports.HEAD_COUNTS))
+    head_counts = materialize(_accidents(spark, data_dir).tally(reports.HEAD_COUNTS))
     return reports.box_stats(head_counts, weight="copies")
 
 

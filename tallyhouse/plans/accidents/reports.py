@@ -14,7 +14,7 @@ from tallyhouse.functions.aggregates import share_within
 from tallyhouse.operators import association, outliers
 from tallyhouse.operators.categories import lump_rare
 from tallyhouse.operators.reshape import Crosstab, stack_columns
-from tallyhouse.workspace import pin_summary
+from tallyhouse.workspace import materialize
 
 # How the reports label the role "at the wheel", the gender "male" and the outcome "uninjured".
 AT_THE_WHEEL = "Водитель"
@@ -57,7 +57,7 @@ def phi_k_matrix(prepared: DataFrame, weight: str | None = None) -> DataFrame:
 
 def weather_crosstab(accidents: DataFrame) -> Crosstab:
     """Distinct accidents by weather and category, from reports or from prepared rows."""
-    cells = pin_summary(_distinct_accidents(accidents, "weather", "category"))
+    cells = materialize(_distinct_accidents(accidents, "weather", "category"))
     return Crosstab(cells, "weather", "category", "accidents")
 
 

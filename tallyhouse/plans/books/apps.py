@@ -10,33 +10,46 @@ from tallyhouse.functions.text import version_key
 from tallyhouse.plans.books.labels import PLATFORMS, Platforms, on_platform, platform
 
 
-def latest_version_adoption(usage: DataFrame, platforms: Platforms = PLATFORMS) -> DataFrame:
-    """Per mobile platform, the share of its users whose last version is the platform's highest.
+def _mobile_versions(usage: DataFrame, platforms: Platforms) -> DataFrame:
+    return usage.where(on_platform(*platforms.mobile)).select(
+        "puid", platform(), "app_version", F.col("msk_business_dt_str").alias("day")
+    )
+
 
-    A user's last version is taken across both platforms, and the higher one wins on the same day.
+def last_versions(usage: DataFrame, platforms: Platforms = PLATFORMS) -> DataFrame:
+    """Each mobile user's ``last_version``, and the platforms ``used`` (null for an unused one).
+
+    The last version is taken across both platforms, and the higher one wins on the same day.
     Malformed versions are ignored. Versions are parsed only after the log has been reduced.
     """
-    mobile = usage.where(on_platform(*platforms.mobile)).select(
-        "puid", platform(), "app_version", F.col("msk_business_dt_str").alias("day")
+    dated_version = "IF(day IS NOT NULL AND key IS NOT NULL, struct(day, key, app_version), NULL)"
+    last = F.expr(f"max({dated_version}).app_version AS last_version")
+    used = [F.max(F.when(F.col("platform") == name, name)) for name in platforms.mobile]
+    return (
+        _mobile_versions(usage, platforms)
+        .groupBy("puid", "platform", "app_version")
+        .agg(F.max("day").alias("day"))
+        .withColumn("key", version_key("app_version"))
+        .groupBy("puid")
+        .agg(last, F.array(*used).alias("used"))
     )
+
+
+def latest_version_adoption(usage: DataFrame, platforms: Platforms = PLATFORMS) -> DataFrame:
+    """Per mobile platform, the share of its users whose last version is the platform's highest."""
     valid_version = "IF(key IS NOT NULL, struct(key, app_version), NULL)"
     # One row for each of the two platforms, hence safe to broadcast.
     latest = (
-        mobile.select("platform", "app_version")
+        _mobile_versions(usage, platforms)
+        .select("platform", "app_version")
         .distinct()
         .withColumn("key", version_key("app_version"))
         .groupBy("platform")
         .agg(F.expr(f"max({valid_version}).app_version AS latest_version"))
     )
-    dated_version = "IF(day IS NOT NULL AND key IS NOT NULL, struct(day, key, app_version), NULL)"
-    used = [F.max(F.when(F.col("platform") == name, name)) for name in platforms.mobile]
     users = (
-        mobile.groupBy("puid", "platform", "app_version")
-        .agg(F.max("day").alias("day"))
-        .withColumn("key", version_key("app_version"))
-        .groupBy("puid")
-        .agg(F.expr(f"max({dated_version}).app_version AS version"), F.array(*used).alias("used"))
-        .select("version", F.explode("used").alias("platform"))
+        last_versions(usage, platforms)
+        .select("last_version", F.explode("used").alias("platform"))
         .where("platform IS NOT NULL")
     )
     return (
@@ -44,19 +57,22 @@ def latest_version_adoption(usage: DataFrame, platforms: Platforms = PLATFORMS)
         .groupBy("platform", "latest_version")
         .agg(
             F.count("*").alias("users"),
-            F.count_if(F.col("version") == F.col("latest_version")).alias("users_on_latest"),
+            F.count_if(F.col("last_version") == F.col("latest_version")).alias("users_on_latest"),
         )
         .withColumn("latest_version_percentage", F.bround(percent("users_on_latest", "users"), 2))
     )
 
 
+def updates_per_user(usage: DataFrame, platforms: Platforms = PLATFORMS) -> DataFrame:
+    """Per mobile platform and user, the versions beyond their first; -1 if none is recorded."""
+    updates = (F.count_distinct("app_version") - 1).alias("updates")
+    return _mobile_versions(usage, platforms).groupBy("platform", "puid").agg(updates)
+
+
 def update_rate(usage: DataFrame, platforms: Platforms = PLATFORMS) -> DataFrame:
     """Per mobile platform, the mean number of versions that a user had beyond their first."""
-    users = (
-        usage.where(on_platform(*platforms.mobile))
-        .groupBy(platform(), "puid")
-        .agg((F.count_distinct("app_version") - 1).alias("updates"))
-    )
-    return users.groupBy("platform").agg(
-        F.count("*").alias("users"), F.bround(F.avg("updates"), 2).alias("update_rate")
+    return (
+        updates_per_user(usage, platforms)
+        .groupBy("platform")
+        .agg(F.count("*").alias("users"), F.bround(F.avg("updates"), 2).alias("update_rate"))
     )

@@ -12,7 +12,7 @@ from tallyhouse.plans.books import usage as reports
 from tallyhouse.sources.csv_files import STANDARD, Dialect, read_positional_csv
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.versioned import VersionedTable
-from tallyhouse.workspace import pin_summary
+from tallyhouse.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -72,7 +72,7 @@ def weekend_minutes_from_csv(
 ) -> DataFrame:
     """Long-session minutes by weekend and adult flag, in one pass over the headerless export."""
     usage = read_positional_csv(spark, input_path, USAGE_CSV_SCHEMA, dialect)
-    groups = pin_summary(reports.long_session_minutes(usage))
+    groups = materialize(reports.long_session_minutes(usage))
     # Two flags make six groups at most.
     log.info("loaded %d usage rows", sum(group.log_rows for group in groups.collect()))
     return groups.drop("log_rows").dropna().orderBy("adult_content_flg", "is_weekend")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.outliers import estimate_fences
 from tallyhouse.plans.books import apps, jobs, tags, usage
-from tallyhouse.plans.books.labels import platform
+from tallyhouse.plans.books.labels import PLATFORMS, Platforms, platform
 from tallyhouse.sources.tables import load_table, load_tables
 
 
@@ -14,6 +14,14 @@ def _log_and_catalogue(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return load_tables(spark, data_dir, "audition", "book_content")
 
 
+def _uses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_table(spark, data_dir, "audition", positive="hours")
+
+
+def _uses_and_catalogue(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [_uses(spark, data_dir), load_table(spark, data_dir, "book_content")]
+
+
 def book_usage_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usage row with its catalogue details."""
     return jobs.enrich_usage(*_log_and_catalogue(spark, data_dir))
@@ -24,34 +32,47 @@ def book_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.join_coverage(*_log_and_catalogue(spark, data_dir))
 
 
-def book_top_places(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_top_places(
+    spark: SparkSession, data_dir: str, platforms: Platforms = PLATFORMS
+) -> DataFrame:
     """The 20 home-country places with the most mobile hours."""
-    return usage.top_places(load_table(spark, data_dir, "audition"))
+    return usage.top_places(_uses(spark, data_dir), platforms=platforms)
 
 
-def book_top_dual_format_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_top_dual_format_titles(
+    spark: SparkSession, data_dir: str, platforms: Platforms = PLATFORMS
+) -> DataFrame:
     """The five most used works that are both read and listened to on mobile."""
-    return usage.top_dual_format_titles(*_log_and_catalogue(spark, data_dir))
+    return usage.top_dual_format_titles(*_uses_and_catalogue(spark, data_dir), platforms=platforms)
 
 
-def book_top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_top_authors(
+    spark: SparkSession, data_dir: str, platforms: Platforms = PLATFORMS
+) -> DataFrame:
     """The ten most read authors who are also listened to."""
-    return usage.top_authors(*_log_and_catalogue(spark, data_dir))
+    return usage.top_authors(*_uses_and_catalogue(spark, data_dir), platforms=platforms)
 
 
-def book_user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_user_segments(
+    spark: SparkSession, data_dir: str, platforms: Platforms = PLATFORMS
+) -> DataFrame:
     """Listeners, readers and mixed users by main mobile platform."""
-    return usage.user_segments(*_log_and_catalogue(spark, data_dir))
+    return usage.user_segments(*_uses_and_catalogue(spark, data_dir), platforms=platforms)
 
 
-def book_workday_weekend_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_workday_weekend_hours(
+    spark: SparkSession, data_dir: str, platforms: Platforms = PLATFORMS
+) -> DataFrame:
     """Mean hours per use on workdays and weekends, per book format."""
-    return usage.workday_weekend_hours(*_log_and_catalogue(spark, data_dir))
+    return usage.workday_weekend_hours(*_uses_and_catalogue(spark, data_dir), platforms=platforms)
 
 
-def book_session_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_session_dispersion(
+    spark: SparkSession, data_dir: str, platforms: Platforms = PLATFORMS
+) -> DataFrame:
     """The country whose mobile long-session hours vary most, a sign of faulty logging."""
-    return usage.session_dispersion(load_table(spark, data_dir, "audition"))
+    sessions = load_table(spark, data_dir, "audition", positive="hours_sessions_long")
+    return usage.session_dispersion(sessions, platforms)
 
 
 def usage_hours_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +81,18 @@ def usage_hours_fences_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimate_fences(hours, ["platform"], "hours", rank_error=0.001)
 
 
-def app_latest_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_latest_version_adoption(
+    spark: SparkSession, data_dir: str, platforms: Platforms = PLATFORMS
+) -> DataFrame:
     """The share of each mobile platform's users who are on its highest app version."""
-    return apps.latest_version_adoption(load_table(spark, data_dir, "audition"))
+    return apps.latest_version_adoption(load_table(spark, data_dir, "audition"), platforms)
 
 
-def app_update_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_update_rate(
+    spark: SparkSession, data_dir: str, platforms: Platforms = PLATFORMS
+) -> DataFrame:
     """How often the average user of each mobile platform changes app version."""
-    return apps.update_rate(load_table(spark, data_dir, "audition"))
+    return apps.update_rate(load_table(spark, data_dir, "audition"), platforms)
 
 
 def book_tag_stats(spark: SparkSession, data_dir: str) -> DataFrame:

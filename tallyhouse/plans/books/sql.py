@@ -138,3 +138,30 @@ SELECT count(*) AS untagged_books FROM {_BOOKS}
 WHERE contains(lower(main_content_name), 'магия')
   AND NOT list_has_any(tags, ['Магия', 'Художественная литература'])
 """
+
+MOBILE_USERS = f"""
+WITH seen AS (
+    SELECT puid, usage_platform_ru AS platform, count(DISTINCT app_version) - 1 AS updates
+    FROM {_MOBILE_LOG} GROUP BY ALL),
+used AS (
+    SELECT puid, usage_platform_ru AS platform, sum(if(is_text, hours, 0)) AS read,
+           sum(if(is_text, 0, hours)) AS listened
+    FROM {_USES} WHERE is_mobile GROUP BY ALL),
+segmented AS (
+    SELECT puid,
+           CASE WHEN sum(listened) / sum(read + listened) >= 0.7 THEN 'listener'
+                WHEN sum(read) / sum(read + listened) >= 0.7 THEN 'reader' ELSE 'both' END AS kind,
+           sign(sum(if(platform = 'iOS', 1, -1) * (read + listened))) AS leaning
+    FROM used GROUP BY puid),
+last_used AS (
+    SELECT puid, last(app_version ORDER BY msk_business_dt_str,
+                      string_split(app_version, '.')::HUGEINT[], app_version) AS last_version
+    FROM {_MOBILE_LOG}
+    WHERE regexp_full_match(app_version, '[0-9]+([.][0-9]+)*') AND msk_business_dt_str IS NOT NULL
+    GROUP BY ALL)
+SELECT s.puid, s.platform, coalesce(read, 0) AS text_hours, coalesce(listened, 0) AS audio_hours,
+       kind AS user_type, ['Android', 'equal', 'iOS'][leaning + 2] AS main_platform, last_version,
+       updates
+FROM seen s LEFT JOIN used u ON s.puid IS NOT DISTINCT FROM u.puid AND s.platform = u.platform
+LEFT JOIN segmented g ON s.puid = g.puid LEFT JOIN last_used l ON s.puid IS NOT DISTINCT FROM l.puid
+"""

@@ -181,10 +181,14 @@ def top_authors(
     return top_k(authors, k, F.desc("text_hours"), F.asc_nulls_last("author_name"))
 
 
-def user_segments(
+def user_habits(
     usage: DataFrame, content: DataFrame, threshold: float = 0.7, platforms: Platforms = PLATFORMS
 ) -> DataFrame:
-    """Mobile users by main platform and by whether ``threshold`` of their hours is one format."""
+    """Per mobile user, the hours of each platform and format, ``main_platform`` and ``user_type``.
+
+    The main platform is ``iOS``, ``Android`` or ``equal``, whatever the log calls them. The rows
+    without a user are summed like one user, who has neither label.
+    """
     formats = (
         only_books(content)
         .groupBy(CONTENT_ID)
@@ -194,29 +198,42 @@ def user_segments(
         )
     )
     hours = F.expr("hours * (texts + audios)")
-    mobile = _used_on(usage, platforms.mobile).where(F.col("puid").isNotNull())
-    users = (
-        join_facts(mobile, formats, CONTENT_ID)
-        .groupBy("puid")
-        .agg(
-            (F.sum(F.expr("hours * audios")) / F.sum(hours)).alias("audio_share"),
-            (F.sum(F.expr("hours * texts")) / F.sum(hours)).alias("text_share"),
-            total_if(hours, on_platform(platforms.ios)).alias("ios"),
-            total_if(hours, on_platform(platforms.android)).alias("android"),
-        )
-    )
+    text, audio = F.expr("hours * texts"), F.expr("hours * audios")
+    ios, android = (on_platform(name) for name in platforms.mobile)
     main_platform = (
-        F.when(F.col("ios") > F.col("android"), platforms.ios)
-        .when(F.col("android") > F.col("ios"), platforms.android)
+        F.when(total_if(hours, ios) > total_if(hours, android), PLATFORMS.ios)
+        .when(total_if(hours, android) > total_if(hours, ios), PLATFORMS.android)
         .otherwise("equal")
     )
     user_type = (
-        F.when(F.col("audio_share") >= threshold, "listener")
-        .when(F.col("text_share") >= threshold, "reader")
+        F.when(F.sum(audio) / F.sum(hours) >= threshold, "listener")
+        .when(F.sum(text) / F.sum(hours) >= threshold, "reader")
         .otherwise("both")
     )
-    return users.groupBy(main_platform.alias("main_platform"), user_type.alias("user_type")).agg(
-        F.count("*").alias("count_users")
+    known = F.col("puid").isNotNull()
+    return (
+        join_facts(_used_on(usage, platforms.mobile), formats, CONTENT_ID)
+        .groupBy("puid")
+        .agg(
+            total_if(text, ios).alias("ios_text"),
+            total_if(audio, ios).alias("ios_audio"),
+            total_if(text, android).alias("android_text"),
+            total_if(audio, android).alias("android_audio"),
+            F.when(known, main_platform).alias("main_platform"),
+            F.when(known, user_type).alias("user_type"),
+        )
+    )
+
+
+def user_segments(
+    usage: DataFrame, content: DataFrame, threshold: float = 0.7, platforms: Platforms = PLATFORMS
+) -> DataFrame:
+    """Mobile users by main platform and by whether ``threshold`` of their hours is one format."""
+    return (
+        user_habits(usage.where(F.col("puid").isNotNull()), content, threshold, platforms)
+        .groupBy("main_platform", "user_type")
+        .agg(F.count("*").alias("count_users"))
+        .replace(dict(zip(PLATFORMS.mobile, platforms.mobile)), subset="main_platform")
     )
 
 

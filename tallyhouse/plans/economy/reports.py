@@ -66,6 +66,23 @@ def item_popularity(purchases: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def player_activity(players: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Every player with their sales, the distinct items and the amount of those, and free items."""
+    is_sale = F.col("amount") != 0
+    measures = {
+        "purchases": F.count_if(is_sale),
+        "items": F.count_distinct(F.when(is_sale, F.col("game_id"))),
+        "total_amount": F.round(F.sum("amount"), 2),
+        "zero_purchases": F.count_if(~is_sale),
+    }
+    named = [value.alias(name) for name, value in measures.items()]
+    return (
+        players.select("player_id", "race", "payer")
+        .join(purchases.groupBy("player_id").agg(*named), "player_id", "left")
+        .fillna(0, list(measures))
+    )
+
+
 def race_activity(players: DataFrame, purchases: DataFrame) -> DataFrame:
     """Per race, the funnel from players to buyers to payers, and what a buyer buys.
 

@@ -46,3 +46,11 @@ SELECT race, players, buyers, {_rounded("buyers / players", 3)} AS buyer_share,
        {_rounded("spent / buyers", 2)} AS amount_per_buyer
 FROM races
 """
+
+PLAYER_ACTIVITY = """
+SELECT player_id, race, payer, count(*) FILTER (amount <> 0) AS purchases,
+       count(DISTINCT game_id) FILTER (amount <> 0) AS items,
+       round(coalesce(sum(amount), 0)::DECIMAL(38, 6), 2)::DOUBLE AS total_amount,
+       count(*) FILTER (amount = 0) AS zero_purchases
+FROM players LEFT JOIN game_purchases USING (player_id) GROUP BY player_id, race, payer
+"""

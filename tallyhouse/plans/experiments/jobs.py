@@ -58,6 +58,7 @@ def evaluate_experiment(
         {
             "missing_values": lambda: profiling.missing_values(exports),
             "duplicate_rows": lambda: profiling.duplicate_rows(exports),
+            profiling.REVIEW: lambda: profiling.review(exports),
             "ab_arm_overlap": lambda: split.arm_overlap(records, experiment),
             "ab_group_sizes": lambda: split.group_sizes(records, experiment),
             "ab_balance": lambda: split.balance(records, experiment),

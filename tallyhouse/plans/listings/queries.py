@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.outliers import estimate_trim_limits
 from tallyhouse.plans.listings import reports
-from tallyhouse.sources.tables import load_table
+from tallyhouse.sources.tables import load_table, scan_table
 
 
 def listing_trim_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings without extreme area, rooms, balconies or ceiling height."""
-    return reports.trim_outliers(load_table(spark, data_dir, "flat_listings"))
+    return reports.trim_outliers(scan_table(spark, data_dir, "flat_listings"))
 
 
 def listing_trim_limits_approx(spark: SparkSession, data_dir: str) -> DataFrame:

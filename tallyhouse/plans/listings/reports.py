@@ -15,7 +15,7 @@ from tallyhouse.operators.ordering import top_k
 from tallyhouse.operators.outliers import TrimRule, trim_percentiles
 from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.operators.reshape import stack_columns
-from tallyhouse.workspace import as_lookup, pin_summary
+from tallyhouse.workspace import materialize
 
 # How the listings name the regional capital and the settlement type "town".
 CAPITAL = "Санкт-Петербург"
@@ -62,6 +62,25 @@ def region(capital: str = CAPITAL) -> Column:
     return F.when(F.col("city") == capital, "capital").otherwise("province").alias("region")
 
 
+def labelled(listings: DataFrame, capital: str = CAPITAL) -> DataFrame:
+    """The listings with the classes and measures by which the reports group them.
+
+    The months are null outside the span of fully recorded months.
+    """
+    day, days = F.col("first_day_exposition"), F.col("days_exposition")
+    category = F.when(days.isNull(), "unknown").otherwise(label_bins(days, DAYS_LISTED, "longer"))
+    recorded = day.between(FIRST_FULL_DAY, LAST_FULL_DAY)
+    return listings.select(
+        *("id", "city_id", "city", "settlement_type"),
+        F.when(F.col("city_id").isNotNull(), region(capital)).alias("region"),
+        category.alias("category"),
+        *("total_area", "rooms", "balcony", "ceiling_height", day, days, "last_price"),
+        price_per_area().alias("price_per_area"),
+        F.when(recorded, F.month(day)).alias("published_month"),
+        F.when(recorded, month_after_days(day, days)).alias("sold_month"),
+    )
+
+
 def activity(listings: DataFrame, capital: str = CAPITAL, town: str = TOWN) -> DataFrame:
     """Closed town listings by region and time on the market, with the typical flat of each."""
     closed = listings.where(
@@ -144,9 +163,9 @@ def top_towns(listings: DataFrame, k: int = 15, capital: str = CAPITAL) -> DataF
         F.round(F.avg(price_per_area())).alias("avg_price_per_area"),
         F.round(F.avg("total_area")).alias("avg_area"),
     )
-    leaders = pin_summary(top_k(towns, k, F.desc("total_count"), F.asc("city")))
+    leaders = materialize(top_k(towns, k, F.desc("total_count"), F.asc("city")), "leaders")
     medians = exact_quantiles(
-        provincial.join(as_lookup(leaders), "city", "left_semi"),
+        join_facts(provincial, leaders, "city", "left_semi"),
         ["city"],
         "days_exposition",
         {"median_days": 0.5},

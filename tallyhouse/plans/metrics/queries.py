@@ -11,7 +11,7 @@ from tallyhouse.workspace import scratch_path
 
 
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return facts.payments(load_table(spark, data_dir, "game_purchases"))
+    return facts.payments(load_table(spark, data_dir, "game_purchases", positive="amount"))
 
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import profiling
+from tallyhouse.plans.profiles.studies import review_study_inputs
 from tallyhouse.sources.tables import load_table
+from tallyhouse.workspace import scratch_path
 
 STUDY_INPUTS = ("ab_records", "accidents", "startups")
 
@@ -32,3 +34,8 @@ def profile_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fully repeated rows of each table, whatever their line number."""
     return profiling.duplicate_rows(_inputs(spark, data_dir, "line_no"))
+
+
+def study_input_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All profiles of each experiment export, the merged accidents and the funding export."""
+    return review_study_inputs(spark, data_dir, scratch_path(spark, "reviews"))

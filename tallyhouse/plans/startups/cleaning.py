@@ -13,6 +13,7 @@ from tallyhouse.functions.numbers import parse_amount, percent
 from tallyhouse.functions.text import normalize_text
 from tallyhouse.operators.audits import dates_out_of_order, period_coverage
 from tallyhouse.operators.cleaning import keep_first, number_repeats, rows_with_repeated_key
+from tallyhouse.workspace import materialize
 
 UNKNOWN_MARKET = "unknown"
 LAST_YEAR = 2014
@@ -60,7 +61,7 @@ def number_namesakes(companies: DataFrame) -> DataFrame:
 
 def clean(lines: DataFrame) -> DataFrame:
     """One row per company of the parsed lines, with namesakes numbered."""
-    return number_namesakes(distinct_companies(lines))
+    return number_namesakes(materialize(distinct_companies(lines), "companies"))
 
 
 def repeated_names(companies: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyhouse.operators.reshape import stack_columns, summarize_columns
 from tallyhouse.plans.startups.cleaning import LAST_YEAR, UNKNOWN_MARKET
 from tallyhouse.plans.startups.markets import MARKET_TIERS
 from tallyhouse.sources.tables import FUNDING_TYPES
-from tallyhouse.workspace import pin_summary
+from tallyhouse.workspace import materialize
 
 # The kinds of funding whose returns are compared, and the highest credible return in percent.
 RETURN_TYPES = ("venture", "debt_financing", "private_equity", "seed", "angel")
@@ -34,7 +34,7 @@ def funding_group() -> Column:
 
 def funding_groups(companies: DataFrame) -> DataFrame:
     """Companies and their funding per :func:`funding_group`, in absolute terms and as shares."""
-    groups = pin_summary(
+    groups = materialize(
         companies.groupBy(funding_group()).agg(
             F.count("*").alias("companies"), F.sum("funding_total_usd").alias("funding_usd")
         )

@@ -7,13 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.categories import value_counts
+from tallyhouse.operators.profiling import REVIEW, review
 from tallyhouse.operators.reshape import stack_columns
 from tallyhouse.plans.startups import cleaning, funding, markets
 from tallyhouse.sources.archives import read_zipped_csv
 from tallyhouse.sources.csv_files import convert_strictly, read_text_cells
 from tallyhouse.sources.tables import FUNDING_TYPES, SCHEMAS
 from tallyhouse.sources.versioned import publish, publish_all
-from tallyhouse.workspace import materialize, pin_summary
+from tallyhouse.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -43,9 +44,15 @@ def write_clean(lines: DataFrame, output_dir: str) -> DataFrame:
     return companies
 
 
+def review_export(export: DataFrame, companies: DataFrame) -> DataFrame:
+    """The data review of the export before and after cleaning."""
+    stages = {"startups_raw": export, "startups_clean": companies}
+    return review({name: rows.drop("line_no") for name, rows in stages.items()})
+
+
 def compare_returns(study: DataFrame, returns: DataFrame, output_dir: str) -> DataFrame:
     """Write the total returns per funding type and their yearly ratio to funding; return that."""
-    returns = pin_summary(returns)
+    returns = materialize(returns)
     written = publish_all(
         study.sparkSession,
         output_dir,
@@ -62,7 +69,7 @@ def run_study(
 ) -> DataFrame:
     """Clean the export, set outliers and thin years aside, and write the study and its reports."""
     # Cleaning drops a line without a name but keeps one whose name is empty.
-    export = load_export(spark, input_dir, keep_empty_text=True)
+    export = materialize(load_export(spark, input_dir, keep_empty_text=True), "export")
     lines = materialize(cleaning.parse(export), "lines")
     companies = write_clean(lines, output_dir)
     flagged = markets.flag_outliers(companies)
@@ -73,6 +80,7 @@ def run_study(
             "startup_funding_study": lambda: markets.study_table(flagged).select(
                 *markets.STUDY_COLUMNS
             ),
+            REVIEW: lambda: review_export(export, companies),
             "startup_cleaning_loss": lambda: cleaning.cleaning_loss(lines),
             "startup_date_anomalies": lambda: cleaning.date_anomalies(companies),
             "startup_funding_groups": lambda: funding.funding_groups(companies),

@@ -18,7 +18,7 @@ def stored_companies(lines: DataFrame, *columns: str) -> DataFrame:
 
 def named_and_flagged(companies: DataFrame) -> DataFrame:
     """Stored companies with ``OUTLIER_INPUTS``, given their final names and outlier flags."""
-    return cleaning.number_namesakes(markets.flag_outliers(companies))
+    return markets.flag_outliers(materialize(cleaning.number_namesakes(companies), "named"))
 
 
 def study(companies: DataFrame, *columns: str) -> DataFrame:

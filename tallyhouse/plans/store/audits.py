@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.audits import key_summary, key_violations, orphan_rows, orphan_summary
@@ -11,7 +13,6 @@ from tallyhouse.plans.store.model import (
     PRIMARY_KEYS,
     achievements,
 )
-from tallyhouse.sources import files
 from tallyhouse.sources.tables import load_table, table_path
 from tallyhouse.sources.versioned import publish
 
@@ -30,13 +31,18 @@ def audit_primary_keys(spark: SparkSession, data_dir: str, output_dir: str) -> D
     return key_summary(tables, PRIMARY_KEYS, violations)
 
 
-def audit_foreign_keys(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Write the rows without a parent to ``orphan_rows`` and return a verdict per foreign key."""
+def audit_foreign_keys(
+    spark: SparkSession, data_dir: str, output_dir: str, also: Collection[str] = ()
+) -> DataFrame:
+    """Write the rows without a parent to ``orphan_rows`` and return a verdict per foreign key.
+
+    ``also`` names the tables of ``OPTIONAL_FOREIGN_KEYS`` that are to be checked as well.
+    """
     tables = _store_tables(spark, data_dir)
     keys = list(FOREIGN_KEYS)
     for key in OPTIONAL_FOREIGN_KEYS:
-        if files.exists(spark, path := table_path(data_dir, key.child)):
-            tables[key.child] = spark.read.parquet(path)
+        if key.child in also:
+            tables[key.child] = spark.read.parquet(table_path(data_dir, key.child))
             keys.append(key)
     orphans = publish(orphan_rows(tables, keys), f"{output_dir}/orphan_rows")
     return orphan_summary(tables, keys, orphans)

@@ -23,8 +23,10 @@ def write_history_by_player(spark: SparkSession, data_dir: str, path: str) -> Da
     return publish_sorted(history, VersionedTable(spark, path), "player_id")
 
 
-def write_achievements_by_game(spark: SparkSession, data_dir: str, path: str) -> VersionedTable:
+def write_achievements_by_game(
+    spark: SparkSession, data_dir: str, path: str, buckets: int | None = None
+) -> VersionedTable:
     """Store all achievements so that ``layouts.look_up`` can fetch one game's on their own."""
     table = VersionedTable(spark, path)
-    publish_hashed(achievements(load_table(spark, data_dir, "games")), table, "game_id")
+    publish_hashed(achievements(load_table(spark, data_dir, "games")), table, "game_id", buckets)
     return table

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.dates import wall_clock
-from tallyhouse.operators.joins import join_facts
+from tallyhouse.operators.cleaning import count_copies
+from tallyhouse.operators.joins import join_facts, join_many_to_many, join_summary
 from tallyhouse.plans.store.history import PartitionedHistory
 from tallyhouse.plans.store.model import REVIEW_COUNTERS, achievements
 from tallyhouse.sources.tables import load_tables
 from tallyhouse.sources.versioned import publish
+from tallyhouse.workspace import Store, materialize
 
 MART_SCHEMA = """
     player_id bigint, country string, game_id bigint, game_title string, achievement_id string,
@@ -23,6 +25,8 @@ MART_SCHEMA = """
 
 NO_COUNTRY = "Not specified"
 
+_PAIR = ["player_id", "game_id"]
+
 
 @dataclass(frozen=True)
 class MartScope:
@@ -60,36 +64,54 @@ def frequent_buyers(inputs: MartInputs, scope: MartScope = DEFAULT_SCOPE) -> Dat
     )
 
 
+def ownership(inputs: MartInputs, scope: MartScope = DEFAULT_SCOPE) -> DataFrame:
+    """The games of the :func:`frequent_buyers`, once per review or else once, stored.
+
+    Repeated purchases are counted as ``purchases``, so this is no larger than its inputs.
+    """
+    bought = count_copies(inputs.purchases.select(_PAIR).dropna(), "purchases")
+    buyers = frequent_buyers(inputs, scope)
+    owned = join_facts(bought, buyers, "player_id", sample_of=inputs.purchases)
+    owned = materialize(owned, "owned")
+    reviews = inputs.reviews.select(*_PAIR, "review_id", "review", *REVIEW_COUNTERS)
+    unreviewed = owned.join(reviews.select(_PAIR).distinct(), _PAIR, "left_anti")
+    both = join_summary(reviews, owned, _PAIR).unionByName(unreviewed, allowMissingColumns=True)
+    return materialize(both, "ownership")
+
+
+def in_scope(history: DataFrame, scope: MartScope = DEFAULT_SCOPE) -> DataFrame:
+    start, end = wall_clock(scope.start), wall_clock(scope.end)
+    return history.where(F.col("date_acquired").between(start, end))
+
+
 def mart_rows(
-    history: DataFrame, buyers: DataFrame, inputs: MartInputs, scope: MartScope = DEFAULT_SCOPE
+    earned: DataFrame, listed: DataFrame, owned: DataFrame, store: Store = materialize
 ) -> DataFrame:
-    """The mart rows of some history, which may be a stream, and :func:`frequent_buyers`.
+    """The mart rows of some history, the achievements ``listed`` with titles, and the ownership.
 
     The joins start from what was earned. Starting from purchases would first pair every purchase
-    with all achievements of its game. Repeated purchases and reviews each give a row.
+    with all achievements of its game. Repeated purchases and reviews each give a row; these are
+    multiplied out last, and over many tasks where one player and game have many.
     """
-    earned = history.where(
-        F.col("date_acquired").between(wall_clock(scope.start), wall_clock(scope.end))
-    )
-    pair = ["player_id", "game_id"]
     counters = {f"{name}_reviews_count": F.coalesce(name, F.lit(0)) for name in REVIEW_COUNTERS}
-    listed = achievements(inputs.games, "title")
     in_games = join_facts(earned, listed, "achievement_id", exploded=True)
-    owned = in_games.join(inputs.purchases.select(pair), pair)
-    # The buyers come between the two joins by pair, because adaptive execution splits a hot pair
-    # only where the next join doesn't reuse the partitioning.
     return (
-        join_facts(owned, buyers, "player_id", sample_of=earned)
-        .join(inputs.reviews, pair, "left")
+        join_many_to_many(in_games, owned, _PAIR, weight="purchases", store=store)
         .withColumnRenamed("title", "game_title")
         .withColumns(counters)
         .to(StructType.fromDDL(MART_SCHEMA))
     )
 
 
+def whole_mart(
+    history: DataFrame, inputs: MartInputs, scope: MartScope = DEFAULT_SCOPE
+) -> DataFrame:
+    listed = achievements(inputs.games, "title")
+    return mart_rows(in_scope(history, scope), listed, ownership(inputs, scope))
+
+
 def build_mart(
     history: PartitionedHistory, inputs: MartInputs, path: str, scope: MartScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """Replace the mart at ``path``, reading only the history of its years, and return it."""
-    earned = history.between(scope.start, scope.end)
-    return publish(mart_rows(earned, frequent_buyers(inputs, scope), inputs, scope), path)
+    return publish(whole_mart(history.between(scope.start, scope.end), inputs, scope), path)

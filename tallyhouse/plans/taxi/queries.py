@@ -11,4 +11,6 @@ from tallyhouse.sources.tables import table_path
 
 def taxi_payment_summary_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips summarised per payment type, as stored in the session's database."""
-    return load_payment_summary(spark, table_path(data_dir, "taxi_trips"), session_database(spark))
+    trips = table_path(data_dir, "taxi_trips")
+    # Like every report, this takes the raw tables as complete. The daily job awaits an upload.
+    return load_payment_summary(spark, trips, session_database(spark), marker=None)

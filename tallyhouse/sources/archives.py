@@ -3,26 +3,25 @@
 from __future__ import annotations
 
 import csv
-import sys
 import zipfile
 from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.csv as arrow_csv
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.cleaning import nans_to_nulls
+from tallyhouse.functions.columns import quoted
+from tallyhouse.operators.reshape import constant_rows
 from tallyhouse.sources import files
+from tallyhouse.sources.csv_files import convert_strictly
+from tallyhouse.workspace import ship_library, shuffle_partitions
 
-# Executors get the unpacking code with the task, so they don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Text is decompressed and parsed in blocks of this size, which also limits one line's length.
+# Text is decompressed and parsed in blocks of this size, or larger ones if a line needs them.
 _BLOCK_BYTES = 16 * 2**20
-# An archive can't be split. Above this size its rows are spread out, so that later work is.
+# A compressed file can't be split. The rows of larger archives are spread, so that later work is.
 _LARGE_ARCHIVE_BYTES = 64 * 2**20
 
 
@@ -34,71 +33,105 @@ def read_zipped_csv(
     separator: str = ";",
     keep_empty_text: bool = False,
 ) -> DataFrame:
-    """Read the CSV files in all ``*.zip`` archives of ``folder``, by their trimmed header names.
+    """Read the CSV files in all ZIP archives of ``folder``, by their trimmed header names.
 
-    Empty cells are null, except for quoted ones under ``keep_empty_text``, and all other text stays
-    as it is. Archives are unpacked side by side on the executors and parsed in blocks, so only
-    their compressed bytes, at most 2 GB each, are held in memory. An archive that can't be read
-    fails the job with its name.
+    Extensions may be in any case. Empty cells are null, except for quoted ones in text columns
+    under ``keep_empty_text``, and all other text stays as it is. The files of all archives are
+    spread over the tasks, which stream them from the store, so no size is limited. An archive that
+    can't be read fails the job with its name.
     """
-    sizes = files.file_sizes(spark, f"{folder}/*.zip")
+    listed = files.data_file_sizes(spark, folder)
+    sizes = {path: size for path, size in listed.items() if path.lower().endswith(".zip")}
     if not sizes:
         raise FileNotFoundError(f"no ZIP archive in {folder}")
-    # Spark skips files without content, which would hide a failed upload.
-    for path, size in sizes.items():
-        if size == 0:
-            raise ValueError(f"cannot read archive {path}: the file is empty")
-
-    declared = StructType.fromDDL(schema)
-    reader = _ArchiveReader(to_arrow_schema(declared), separator, keep_empty_text)
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
-    rows = nans_to_nulls(archives.select("path", "content").mapInArrow(reader.unpack, declared))
-    return rows.hint("rebalance") if max(sizes.values()) > _LARGE_ARCHIVE_BYTES else rows
-
-
-class _ArchiveReader:
-    """Turns rows of archive paths and bytes into Arrow batches of their lines, inside a task."""
-
-    def __init__(self, schema: pa.Schema, separator: str, keep_empty_text: bool) -> None:
-        self._schema, self._separator, self._keep_empty_text = schema, separator, keep_empty_text
+    ship_library(spark)
+    names = StructType.fromDDL(schema).names
+    as_text = ", ".join(f"{quoted(name)} string" for name in [*names, "_archive"])
+    cells = (
+        constant_rows(spark, path=sizes)
+        .mapInArrow(_list_members, "path string, member int")
+        .repartitionByRange(shuffle_partitions(spark), "path", "member")
+        .mapInArrow(_MemberReader(names, separator, keep_empty_text).unpack, as_text)
+    )
+    if max(sizes.values()) > _LARGE_ARCHIVE_BYTES:
+        cells = cells.hint("rebalance")
+    return convert_strictly(cells, schema, "concat('cannot read archive ', _archive, ': ')")
+
+
+@contextmanager
+def _opened(path: str) -> Iterator[zipfile.ZipFile]:
+    try:
+        with files.open_in_task(path) as stream, zipfile.ZipFile(stream) as archive:
+            yield archive
+    except Exception as error:
+        raise ValueError(f"cannot read archive {path}: {error}") from error
+
+
+def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The CSV files of each archive by their place in it, since two may have the same name."""
+    for batch in batches:
+        for path in batch["path"].to_pylist():
+            with _opened(path) as archive:
+                members = [
+                    {"path": path, "member": place}
+                    for place, name in enumerate(archive.namelist())
+                    if name.lower().endswith(".csv") and not name.startswith("__MACOSX/")
+                ]
+                if not members:
+                    raise ValueError("it holds no CSV file")
+            yield pa.RecordBatch.from_pylist(members, pa.schema({"path": "str", "member": "i4"}))
+
+
+@dataclass(frozen=True)
+class _MemberReader:
+    """Turns rows that name files in archives into Arrow batches of their cells, inside a task."""
+
+    columns: list[str]
+    separator: str
+    keep_empty_text: bool
 
     def unpack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                try:
-                    yield from self._read_archive(content.as_buffer())
-                except Exception as error:
-                    raise ValueError(f"cannot read archive {path}: {error}") from error
-
-    def _read_archive(self, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
-        with zipfile.ZipFile(pa.BufferReader(content)) as archive:
-            members = [
-                name
-                for name in archive.namelist()
-                if name.lower().endswith(".csv") and not name.startswith("__MACOSX/")
-            ]
-            if not members:
-                raise ValueError("it holds no CSV file")
-            for name in members:
-                with archive.open(name) as member:
-                    yield from self._read_member(member)
-
-    def _read_member(self, member: zipfile.ZipExtFile) -> Iterator[pa.RecordBatch]:
-        (header,) = csv.reader([member.readline().decode("utf-8-sig")], delimiter=self._separator)
+            for row in batch.to_pylist():
+                with _opened(row["path"]) as archive:
+                    for cells in self._read_whole(archive, archive.infolist()[row["member"]]):
+                        yield cells.append_column("_archive", pa.repeat(row["path"], len(cells)))
+
+    def _read_whole(
+        self, archive: zipfile.ZipFile, entry: zipfile.ZipInfo
+    ) -> Iterator[pa.RecordBatch]:
+        """If a line outgrows a block, start over with larger ones and skip the rows handed on."""
+        block_bytes, handed_on = _BLOCK_BYTES, 0
+        while True:
+            try:
+                with archive.open(entry) as member:
+                    parsed = 0
+                    for cells in self._parse(member, block_bytes):
+                        yield cells[max(handed_on - parsed, 0) :]
+                        parsed += len(cells)
+                        handed_on = max(handed_on, parsed)
+                return
+            except pa.ArrowInvalid:
+                if block_bytes >= min(entry.file_size, 2**30):
+                    raise
+                block_bytes *= 4
+
+    def _parse(self, member: zipfile.ZipExtFile, block_bytes: int) -> Iterator[pa.RecordBatch]:
+        (header,) = csv.reader([member.readline().decode("utf-8-sig")], delimiter=self.separator)
         names = [name.strip() for name in header]
-        if missing := [name for name in self._schema.names if name not in names]:
+        if missing := [name for name in self.columns if name not in names]:
             raise ValueError(f"the header lacks {', '.join(missing)}")
         if not member.peek(1):
             return
         yield from arrow_csv.open_csv(
             member,
-            arrow_csv.ReadOptions(column_names=names, block_size=_BLOCK_BYTES, use_threads=False),
-            arrow_csv.ParseOptions(delimiter=self._separator, newlines_in_values=True),
+            arrow_csv.ReadOptions(column_names=names, block_size=block_bytes, use_threads=False),
+            arrow_csv.ParseOptions(delimiter=self.separator, newlines_in_values=True),
             arrow_csv.ConvertOptions(
-                column_types=self._schema,
-                include_columns=self._schema.names,
+                column_types=dict.fromkeys(self.columns, pa.string()),
+                include_columns=self.columns,
                 null_values=[""],
                 strings_can_be_null=True,
-                quoted_strings_can_be_null=not self._keep_empty_text,
+                quoted_strings_can_be_null=not self.keep_empty_text,
             ),
         )

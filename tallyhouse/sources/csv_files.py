@@ -6,10 +6,12 @@ cells.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.columns import quoted, sql_string
@@ -17,6 +19,7 @@ from tallyhouse.functions.dates import ISO_DATE
 from tallyhouse.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER
 from tallyhouse.operators.cleaning import clean_column_names, nans_to_nulls
 from tallyhouse.operators.reshape import constant_rows, summarize_columns
+from tallyhouse.sources import files
 
 # Spark's casts would also take a bare year or trailing junk for a date.
 _TIME_OF_DAY = r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
@@ -26,6 +29,8 @@ _MOMENT = sql_string(rf"\A{ISO_DATE}{_TIME_OF_DAY}\z")
 # between their separators are null, and "" stays an empty string.
 _NO_TEXT = chr(0xFFFF)
 
+_LARGE_FILE_BYTES = 16 * 2**20
+
 _WHOLE = sql_string(rf"\A{WHOLE_NUMBER}\z")
 _DECIMAL = sql_string(rf"\A{DECIMAL_NUMBER}\z")
 
@@ -48,18 +53,33 @@ _KINDS = (
 class Dialect:
     """How a CSV file is written. It is UTF-8, with quotes doubled inside quoted cells.
 
-    With ``multiline``, quoted cells may hold line breaks, which makes a file the unit of
-    parallelism; turn it off to split very large files that have none. Unless ``line_end`` is given,
-    the first line break of each file is taken for it.
+    With ``multiline``, quoted cells may hold line breaks. Large files are then searched for such
+    cells in parallel first, and are split over many tasks unless there is one. Turn it off to skip
+    that search. Unless ``line_end`` is given, the first line break of each file is taken for it.
     """
 
     separator: str = ","
     multiline: bool = True
     line_end: str | None = None
 
-    def reader(self, spark: SparkSession) -> DataFrameReader:
-        reader = spark.read.options(sep=self.separator, escape='"', multiLine=self.multiline)
-        return reader.option("lineSep", self.line_end) if self.line_end else reader
+    def reader(self, spark: SparkSession, path: str) -> DataFrameReader:
+        whole_files = self.multiline and not self._should_split(spark, path)
+        return self._line_reader(spark).options(
+            sep=self.separator, escape='"', multiLine=whole_files
+        )
+
+    def _line_reader(self, spark: SparkSession) -> DataFrameReader:
+        return spark.read.option("lineSep", self.line_end) if self.line_end else spark.read
+
+    def _should_split(self, spark: SparkSession, path: str) -> bool:
+        """Whether a file is worth more than one task, and every line is a complete record."""
+        if max(files.data_file_sizes(spark, path).values(), default=0) < _LARGE_FILE_BYTES:
+            return False
+        separator = re.escape(self.separator)
+        cell = rf'(?:"(?:[^"]++|"")*+"|(?!")(?:(?!{separator}).)*+)'
+        complete = F.col("value").rlike(rf"(?s)\A{cell}(?:{separator}{cell})*+\z")
+        lines = self._line_reader(spark).text(path)
+        return lines.where(F.col("value").contains('"') & ~complete).count() == 0
 
 
 STANDARD = Dialect()
@@ -86,7 +106,7 @@ def read_positional_csv(
     fields = StructType.fromDDL(schema).fields
     as_text = ", ".join(f"{quoted(field.name)} string" for field in fields)
     cells = (
-        dialect.reader(spark)
+        dialect.reader(spark, path)
         .options(mode="PERMISSIVE", columnNameOfCorruptRecord="_ragged")
         .csv(path, schema=f"{as_text}, _ragged string")
     )
@@ -107,19 +127,22 @@ def read_text_cells(
 
     A file with other headers than the first, or a row with too few or many cells, fails the read.
     """
-    reader = dialect.reader(spark).options(
+    reader = dialect.reader(spark, path).options(
         header=True, enforceSchema=False, mode="FAILFAST", nullValue=_NO_TEXT
     )
     return clean_column_names(reader.csv(path), prefix)
 
 
-def convert_strictly(cells: DataFrame, schema: str) -> DataFrame:
-    """Pick the columns of ``schema`` by name and convert them; an unreadable cell fails the job."""
+def convert_strictly(cells: DataFrame, schema: str, origin: str = "''") -> DataFrame:
+    """Pick the columns of ``schema`` by name and convert them; an unreadable cell fails the job.
+
+    ``origin`` is SQL for a text that opens the complaint, such as the name of the row's file.
+    """
 
     def strict(field: StructField) -> str:
         cell = quoted(field.name)
         complaint = sql_string(f"{field.name} is not a {field.dataType.simpleString()}: ")
-        failure = f"raise_error(concat({complaint}, {cell}))"
+        failure = f"raise_error(concat({origin}, {complaint}, {cell}))"
         return f"coalesce({_converted(field)}, IF({cell} != '', {failure}, NULL)) AS {cell}"
 
     return nans_to_nulls(cells.selectExpr(*map(strict, StructType.fromDDL(schema))))

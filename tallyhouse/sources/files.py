@@ -5,11 +5,16 @@ from __future__ import annotations
 import logging
 import uuid
 from time import monotonic, sleep
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.fs as arrow_fs
 from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
+COMPLETION_MARKER = "_SUCCESS"
+
 _temporary_folders: set[str] = set()
 
 
@@ -19,6 +24,15 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _locate_without_checksum(spark: SparkSession, path: str):
+    """A checksum in a second file would not match for a reader while the first is replaced."""
+    system, location = _locate(spark, path)
+    with_checksums = getattr(spark._jvm, "org.apache.hadoop.fs.ChecksumFileSystem")
+    if with_checksums._java_lang_class.isInstance(system):
+        system = system.getRawFileSystem()
+    return system, location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
@@ -32,17 +46,57 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def file_sizes(spark: SparkSession, pattern: str) -> dict[str, int]:
-    """Length in bytes of every file that matches a glob pattern."""
-    system, location = _locate(spark, pattern)
-    entries = system.globStatus(location) or []
-    return {entry.getPath().toString(): entry.getLen() for entry in entries}
+def data_file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Length in bytes of each visible file that a file name, a folder or a glob pattern names."""
+    system, location = _locate(spark, path)
+    return {
+        entry.getPath().toString(): entry.getLen()
+        for match in system.globStatus(location) or []
+        for entry in system.listStatus(match.getPath())
+        if entry.isFile() and not entry.getPath().getName().startswith(("_", "."))
+    }
+
+
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the footer of one Parquet file."""
+    source = getattr(spark._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(
+        _locate(spark, path)[1], spark._jsc.hadoopConfiguration()
+    )
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(source)
+    try:
+        schema = reader.getFileMetaData().getSchema()
+        return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+    finally:
+        reader.close()
+
+
+def _locate_with_arrow(path: str) -> tuple[arrow_fs.FileSystem, str]:
+    scheme, _, rest = path.partition(":")
+    scheme = "s3" if scheme == "s3a" else scheme
+    return arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
+
 
+def open_in_task(path: str) -> pa.NativeFile:
+    """A seekable stream for a Python task, which reaches the store through PyArrow."""
+    system, location = _locate_with_arrow(path)
+    return system.open_input_file(location)
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file; it is an error if it exists."""
+
+def tasks_can_open(spark: SparkSession, path: str) -> bool:
+    """Whether PyArrow knows the store of ``path`` and is let in."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    try:
+        store, inside = _locate_with_arrow(system.makeQualified(location).toString())
+        store.get_file_info(inside)
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def write_text(spark: SparkSession, path: str, text: str = "", *, replace: bool = False) -> None:
+    """Create a small file. Without ``replace`` it is an error if it exists."""
+    system, location = _locate_without_checksum(spark, path)
+    stream = system.create(location, replace)
     try:
         stream.write(text.encode())
     finally:
@@ -76,16 +130,25 @@ def remove_own_folder(spark: SparkSession, folder: str) -> None:
     system.delete(location, True)
 
 
-def _has_arrived(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a file, or a folder with data that no Spark job is still writing."""
-    names = child_names(spark, path)
-    return "_temporary" not in names and any(not name.startswith(("_", ".")) for name in names)
+def _has_arrived(spark: SparkSession, path: str, marker: str | None) -> bool:
+    system, location = _locate(spark, path)
+    return system.isFile(location) or exists(spark, f"{path}/{marker}" if marker else path)
+
 
+def wait_for(
+    spark: SparkSession,
+    path: str,
+    poll_seconds: float,
+    timeout_seconds: float,
+    marker: str | None = COMPLETION_MARKER,
+) -> None:
+    """Return once the data at ``path`` has arrived; raise ``TimeoutError`` if it is too late.
 
-def wait_for(spark: SparkSession, path: str, poll_seconds: float, timeout_seconds: float) -> None:
-    """Return once the data at ``path`` has arrived; raise ``TimeoutError`` if it is too late."""
+    A folder fills file by file, so it has arrived only when its ``marker`` file has. Pass None for
+    a folder that appears all at once.
+    """
     deadline = monotonic() + timeout_seconds
-    while not _has_arrived(spark, path):
+    while not _has_arrived(spark, path, marker):
         remaining = deadline - monotonic()
         if remaining <= 0:
             raise TimeoutError(f"{path} did not appear within {timeout_seconds:g} s")

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.workspace import pin_summary
+from tallyhouse.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ class Database:
         A task that is lost just after its commit inserts its rows again when it is retried, so the
         stored rows are counted and the load is repeated if they don't agree.
         """
-        rows = pin_summary(summary)
+        rows = materialize(summary)
         expected = rows.count()
         options = {**self.properties, "numPartitions": str(self.max_connections)}
         if create_options:

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import wall_clock
 from tallyhouse.operators.ordering import slice_in_order
 from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.workspace import estimated_bytes
+
+BUCKET_BYTES = 128 * 2**20
+MIN_BUCKETS, MAX_BUCKETS = 16, 65_536
 
 # The partition column says how the table was hashed, so a reader can't assume another layout.
 _BUCKET_COLUMN = re.compile(r"(?P<key>.+)_bucket_of_(?P<buckets>\d+)")
@@ -24,28 +28,47 @@ def _sorted(df: DataFrame, *order: Column | str) -> DataFrame:
     return slice_in_order(df, *order).sortWithinPartitions(*order)
 
 
-def publish_hashed(df: DataFrame, table: VersionedTable, key: str, buckets: int = 16) -> None:
+def publish_hashed(
+    df: DataFrame,
+    table: VersionedTable,
+    key: str,
+    buckets: int | None = None,
+    tag: str | None = None,
+) -> None:
     """Store ``df`` for :func:`look_up`: one folder per hash of ``key``, sorted by it inside.
 
     A lookup opens one folder. Its files hold consecutive ranges of keys, so their statistics rule
-    out all but those with the key.
+    out all but those with the key. Unless given, the number of folders grows with the data.
     """
+    buckets = buckets or min(max(estimated_bytes(df) // BUCKET_BYTES, MIN_BUCKETS), MAX_BUCKETS)
     bucket = f"{key}_bucket_of_{buckets}"
     hashed = df.withColumn(bucket, _bucket(F.col(key), buckets))
-    table.publish(_sorted(hashed, bucket, key), partition_by=[bucket])
+    table.publish(_sorted(hashed, bucket, key), partition_by=[bucket], tag=tag)
+
+
+def _hash_layout(stored: DataFrame) -> re.Match[str]:
+    if layout := _BUCKET_COLUMN.fullmatch(stored.columns[-1]):
+        return layout
+    raise ValueError("the table isn't organised by a key")
 
 
 def look_up(table: VersionedTable, value: object) -> DataFrame:
     """The rows with one key from a table stored by :func:`publish_hashed`."""
     stored = table.read()
-    layout = _BUCKET_COLUMN.fullmatch(stored.columns[-1])
-    if layout is None:
-        raise ValueError(f"{table.path} isn't organised by a key")
+    layout = _hash_layout(stored)
     wanted = F.lit(value).cast(stored.schema[layout["key"]].dataType)
     in_bucket = F.col(layout.string) == _bucket(wanted, int(layout["buckets"]))
     return stored.where(in_bucket & (F.col(layout["key"]) == wanted)).drop(layout.string)
 
 
+def folders_for(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The folders of a table stored by :func:`publish_hashed` that the keys of ``rows`` touch."""
+    layout = _hash_layout(stored)
+    buckets = rows.select(_bucket(F.col(layout["key"]), int(layout["buckets"]))).distinct()
+    touched = [bucket for (bucket,) in buckets.collect()]
+    return stored.where(F.col(layout.string).isin(touched)).drop(layout.string)
+
+
 def publish_sorted(df: DataFrame, table: VersionedTable, *columns: str) -> DataFrame:
     """Store ``df`` so that its files, taken by name, ascend in ``columns`` with nulls last.
 

@@ -1,0 +1,96 @@
+"""A table with one folder per range of its key, so that a change rewrites only some ranges."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Collection
+from dataclasses import asdict, dataclass, replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.sources import files
+from tallyhouse.sources.versioned import VersionedTable
+
+ROWS_PER_RANGE = 2_000_000
+MIN_RANGES, MAX_RANGES = 8, 16_384
+
+_RANGE = "key_range"
+# Keys beyond the first load open new ranges, until there are this many times as many.
+_ROOM_TO_GROW = 4
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """How keys map to ranges, and the snapshot that holds each range."""
+
+    schema: str
+    key: str
+    width: int
+    most_ranges: int
+    holders: dict[str, str]
+
+    def range_of_row(self) -> Column:
+        return F.expr(f"pmod({self.key} div {self.width}, {self.most_ranges})").alias(_RANGE)
+
+
+@dataclass(frozen=True)
+class RangedTable:
+    """Partitioned Parquet with an integer key that is never null.
+
+    Each change is a snapshot of a :class:`VersionedTable` that holds only the ranges it rewrote and
+    names the earlier snapshots that hold the others, so it takes effect whole or not at all.
+    """
+
+    spark: SparkSession
+    path: str
+
+    @property
+    def _snapshots(self) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.path}/ranges")
+
+    def create(self, df: DataFrame, key: str) -> DataFrame:
+        """Replace the whole table by ``df``, in ranges that suit its keys, and return it."""
+        n_rows, n_keys, bulk = df.agg(
+            F.count("*"), F.count(key), F.percentile_approx(key, [0.01, 0.99])
+        ).first()
+        if n_keys < n_rows:
+            raise ValueError(f"{n_rows - n_keys} rows have no {key}")
+        ranges = min(max(n_rows // ROWS_PER_RANGE, MIN_RANGES), MAX_RANGES)
+        width = (bulk[1] - bulk[0]) // ranges + 1 if bulk else ROWS_PER_RANGE
+        return self._commit(df, _Layout("", key, width, _ROOM_TO_GROW * ranges, {}))
+
+    def ranges_of(self, rows: DataFrame) -> set[str]:
+        """The ranges in which the keys of ``rows`` fall. Their number is bounded by the layout."""
+        found = rows.select(self._layout().range_of_row()).dropna().distinct()
+        return {str(number) for (number,) in found.collect()}
+
+    def read(self, ranges: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some ranges without opening the others."""
+        layout = self._layout()
+        folders = [
+            f"{self._snapshots.path}/{snapshot}/{_RANGE}={number}"
+            for number, snapshot in layout.holders.items()
+            if ranges is None or number in ranges
+        ]
+        return self.spark.read.schema(layout.schema).parquet(*folders)
+
+    def rewrite(self, ranges: Collection[str], rows: DataFrame) -> DataFrame:
+        """Replace ``ranges`` by ``rows``, which must all lie in them, and return the whole table."""
+        layout = self._layout()
+        kept = {number: held for number, held in layout.holders.items() if number not in ranges}
+        return self._commit(rows, replace(layout, holders=kept))
+
+    def _commit(self, rows: DataFrame, layout: _Layout) -> DataFrame:
+        tag = json.dumps(asdict(replace(layout, schema=rows.schema.toNullable().toDDL())))
+        ranged = rows.select("*", layout.range_of_row())
+        self._snapshots.publish(ranged, partition_by=[_RANGE], tag=tag)
+        return self.read()
+
+    def _layout(self) -> _Layout:
+        folder = self._snapshots.current_folder()
+        layout = _Layout(**json.loads(self._snapshots.tag_of(folder)))
+        for name in files.child_names(self.spark, folder):
+            if name.startswith(f"{_RANGE}="):
+                layout.holders[name.partition("=")[2]] = folder.rpartition("/")[2]
+        return layout

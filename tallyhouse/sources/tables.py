@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.cleaning import nans_to_nulls
+from tallyhouse.sources.footers import require_columns
 
 # Kinds of funding in the company export; each has a column named ``<kind>_usd``.
 FUNDING_TYPES = (
@@ -77,14 +78,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The raw table ``name`` with its NaN still in it, so that filters on doubles reach Parquet."""
+    return require_columns(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet file or folder by a declared schema, with NaN taken as missing."""
-    return nans_to_nulls(spark.read.schema(schema).parquet(path))
+    """Read a Parquet file or folder by a declared schema, with NaN taken as missing.
+
+    A file that lacks a declared column is an error.
+    """
+    return nans_to_nulls(require_columns(spark.read.schema(schema).parquet(path)))
+
 
+def load_table(
+    spark: SparkSession, data_dir: str, name: str, positive: str | None = None
+) -> DataFrame:
+    """Read the raw table ``name`` from ``<data_dir>/<name>.parquet``, with NaN taken as missing.
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the raw table ``name`` from ``<data_dir>/<name>.parquet``."""
-    return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+    ``positive`` keeps the rows where that column is above 0. Unlike a later filter on a double,
+    this one lets the scan skip row groups.
+    """
+    rows = scan_table(spark, data_dir, name)
+    if positive:
+        rows = rows.where(f"{positive} > 0 AND NOT isnan({positive})")
+    return nans_to_nulls(rows)
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources import files
 from tallyhouse.workspace import run_together
 
-_VERSION_NAME = re.compile(r"v(?P<number>\d{8})-[0-9a-f]{8}(?:-(?P<tag>.+))?")
-_SCHEMA_FILE = "_SCHEMA"
-_COMMIT_FILE = "_COMMITTED"
+_SNAPSHOT_NAME = re.compile(r"v(\d{8,})")
+_SCHEMA_FILE, _TAG_FILE, _COMMIT_FILE = "_SCHEMA", "_TAG", "_COMMITTED"
+_POINTER_FILE = "_CURRENT"
 
 
 @dataclass(frozen=True)
@@ -24,8 +23,8 @@ class VersionedTable:
     A snapshot is written to a new subfolder and counts only once an empty marker file is put
     there. A job that stops midway therefore leaves the previous snapshot in force, a rerun stores
     no row twice, and a job can replace the table it reads. Nothing is renamed or deleted, so this
-    also holds on object stores; old snapshots are left to the store's retention rules. A table
-    has one writer at a time.
+    also holds on object stores. A pointer file says where to start looking for the newest snapshot,
+    so the cost of a read or write doesn't grow with their number. A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -44,54 +43,72 @@ class VersionedTable:
         ``tag`` is kept with the snapshot. ``before_commit`` runs after the write and may raise to
         leave the table as it was.
         """
-        versions = self._versions()
-        number = int(versions[-1]["number"]) + 1 if versions else 1
-        folder = f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}" + (f"-{tag}" if tag else "")
+        number = self._last_number() + 1
+        folder = self._folder(number)
         df.write.partitionBy(*partition_by).parquet(folder)
         if before_commit:
             before_commit()
         files.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", df.schema.toDDL())
+        if tag:
+            files.write_text(self.spark, f"{folder}/{_TAG_FILE}", tag)
         files.write_text(self.spark, f"{folder}/{_COMMIT_FILE}")
+        files.write_text(self.spark, f"{self.path}/{_POINTER_FILE}", f"v{number:08d}", replace=True)
         return self.spark.read.schema(df.schema).parquet(folder)
 
     def read(self) -> DataFrame:
         """The current snapshot; later ones don't change the returned frame."""
         return self._read(self.current_folder())
 
-    def read_since(self, tag: str) -> DataFrame:
-        """The newest snapshot with ``tag`` and all later ones, or all snapshots if none has it.
-
-        This is for a table whose snapshots are additions rather than replacements.
-        """
-        folders = []
-        for version in self._committed():
-            folders.append(f"{self.path}/{version.string}")
-            if version["tag"] == tag:
-                break
+    def read_all(self) -> DataFrame:
+        """All snapshots together, for a table whose snapshots are additions."""
+        folders = list(self._committed())
         return self._read(*folders) if folders else self.read()
 
     def current_folder(self) -> str:
         """The plain Parquet folder of the current snapshot, which any tool can read."""
-        for version in self._committed():
-            return f"{self.path}/{version.string}"
+        for folder in self._committed():
+            return folder
         raise FileNotFoundError(f"no table has been published at {self.path}")
 
+    def superseded_folders(self) -> list[str]:
+        """The snapshots before the current one, for a retention rule to expire."""
+        current = self.current_folder()
+        return [folder for folder in map(self._folder, self._listed_numbers()) if folder < current]
+
     def current_tag(self) -> str | None:
-        return next((version["tag"] for version in self._committed()), None)
+        folder = next(self._committed(), None)
+        return self.tag_of(folder) if folder else None
+
+    def tag_of(self, folder: str) -> str | None:
+        path = f"{folder}/{_TAG_FILE}"
+        return files.read_text(self.spark, path) if files.exists(self.spark, path) else None
 
     def _read(self, *folders: str) -> DataFrame:
         schema = files.read_text(self.spark, f"{folders[0]}/{_SCHEMA_FILE}")
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _versions(self) -> list[re.Match[str]]:
-        names = files.child_names(self.spark, self.path)
-        return [match for match in map(_VERSION_NAME.fullmatch, names) if match]
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/v{number:08d}"
 
-    def _committed(self) -> Iterator[re.Match[str]]:
-        """The committed snapshots, newest first."""
-        for version in reversed(self._versions()):
-            if files.exists(self.spark, f"{self.path}/{version.string}/{_COMMIT_FILE}"):
-                yield version
+    def _listed_numbers(self) -> list[int]:
+        names = map(_SNAPSHOT_NAME.fullmatch, files.child_names(self.spark, self.path))
+        return [int(name[1]) for name in names if name]
+
+    def _last_number(self) -> int:
+        """The highest number taken, committed or not. A stop may leave the pointer stale or torn."""
+        pointer = f"{self.path}/{_POINTER_FILE}"
+        text = files.read_text(self.spark, pointer) if files.exists(self.spark, pointer) else ""
+        pointed = _SNAPSHOT_NAME.fullmatch(text)
+        number = int(pointed[1]) if pointed else max(self._listed_numbers(), default=0)
+        while files.exists(self.spark, self._folder(number + 1)):
+            number += 1
+        return number
+
+    def _committed(self) -> Iterator[str]:
+        """The folders of the committed snapshots, newest first."""
+        for folder in map(self._folder, range(self._last_number(), 0, -1)):
+            if files.exists(self.spark, f"{folder}/{_COMMIT_FILE}"):
+                yield folder
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
@@ -103,6 +120,15 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return VersionedTable(spark, path).read()
 
 
+def export_plain(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Copy the current snapshot to the new folder ``target``, for tools that read plain Parquet."""
+    table = read_published(spark, path)
+    # Files are read largest first, so their own order, by name, has to be restored.
+    in_order = table.orderBy("_metadata.file_path", "_metadata.row_index")
+    in_order.write.parquet(target)
+    return spark.read.schema(table.schema).parquet(target)
+
+
 def publish_all(
     spark: SparkSession, folder: str, reports: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:

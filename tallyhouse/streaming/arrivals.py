@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.operators.cleaning import nans_to_nulls
+from tallyhouse.sources.footers import require_columns_on_arrival
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.versioned import VersionedTable
 
@@ -27,12 +28,16 @@ class Arrivals:
     poll_seconds: int | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The arriving rows, by the declared schema of the raw table ``table``."""
+        """The arriving rows, by the declared schema of the raw table ``table``.
+
+        A file that lacks a declared column fails the stream.
+        """
         reader = spark.readStream.schema(SCHEMAS[table])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # By default a file is ignored if it was last modified a week before the newest one.
-        return nans_to_nulls(reader.option("maxFileAge", "36500d").parquet(self.folder))
+        rows = reader.option("maxFileAge", "36500d").parquet(self.folder)
+        return nans_to_nulls(require_columns_on_arrival(rows, self.folder))
 
     def start(self, writer: DataStreamWriter, output_dir: str, name: str) -> StreamingQuery:
         """Start the stream that maintains the result ``name``, or resume it where it stopped."""
@@ -51,6 +56,20 @@ class Arrivals:
         return self.start(writer.partitionBy(*partition_by), output_dir, name)
 
 
+def publish_batch(table: VersionedTable, batch_id: int, content: Callable[[], DataFrame]) -> None:
+    """Store one snapshot per batch, exactly once.
+
+    The snapshot carries the batch's number, so a batch that Spark replays after a stop isn't stored
+    again, and a table that has lost its stream's progress is refused rather than counted twice.
+    """
+    tag, stored = f"batch{batch_id}", table.current_tag()
+    if stored == tag:
+        return
+    if stored != (f"batch{batch_id - 1}" if batch_id else None):
+        raise RuntimeError(f"{table.path} is at {stored}, so it can't take {tag} of this stream")
+    table.publish(content(), tag=tag)
+
+
 def add_batch(
     table: VersionedTable,
     batch_id: int,
@@ -60,20 +79,17 @@ def add_batch(
 ) -> None:
     """Upsert a batch into a table of totals: new keys are inserted and known ones increased.
 
-    The snapshot carries the batch's number, so a batch that Spark replays after a stop isn't added
-    again, and a table that has lost its stream's progress is refused rather than counted twice.
     ``finish`` may derive further columns from the new totals.
     """
-    tag, stored = f"batch{batch_id}", table.current_tag()
-    if stored == tag:
-        return
-    if stored != (f"batch{batch_id - 1}" if batch_id else None):
-        raise RuntimeError(f"{table.path} is at {stored}, so it can't take {tag} of this stream")
-    totals = increments()
-    if stored:
-        sums = [F.sum(name).alias(name) for name in totals.columns if name not in keys]
-        totals = totals.union(table.read().select(totals.columns)).groupBy(*keys).agg(*sums)
-    table.publish(finish(totals), tag=tag)
+
+    def new_totals() -> DataFrame:
+        totals = increments()
+        if batch_id:
+            sums = [F.sum(name).alias(name) for name in totals.columns if name not in keys]
+            totals = totals.union(table.read().select(totals.columns)).groupBy(*keys).agg(*sums)
+        return finish(totals)
+
+    publish_batch(table, batch_id, new_totals)
 
 
 def wait_until_done(*queries: StreamingQuery) -> None:

@@ -1,10 +1,9 @@
 """Every experiment's conversion per arm, kept exact while records arrive in any order.
 
 A user counts once however often their records repeat, so the job has to remember what it has seen.
-Each batch adds its distinct facts (this user is in that arm, signed up, bought) to a ledger. An
-arm's count then goes up in the batch that brings the last fact it was waiting for, which is found
-by looking at the batch's own users only. Now and then the ledger is folded into one snapshot
-that holds each fact once.
+That memory is Spark's keyed state in RocksDB: a batch looks up its own users and no others. Each
+combination of a user, an arm and a milestone leaves the state exactly once, in the batch that
+completes it, and is added to the stored counts. There is no watermark, so no record is too late.
 """
 
 from __future__ import annotations
@@ -17,57 +16,27 @@ from tallyhouse.functions.numbers import ratio
 from tallyhouse.plans.experiments.records import NEW_USER, PARTICIPANT, PURCHASE, of_kind
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.arrivals import Arrivals, add_batch
+from tallyhouse.workspace import session_settings, working_tables
 
 CONVERSION = "ab_conversion"
 
 _ARM = ("ab_test", "test_group")
-_FOLDED = "folded"
-_BATCHES_PER_FOLD = 50
+_MILESTONES = {"users": PARTICIPANT, "signups": NEW_USER, "buyers": PURCHASE}
+_KEYED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # This format keeps both sides of the join in one store instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
-def _facts(records: DataFrame) -> DataFrame:
-    assigned = of_kind(PARTICIPANT) & F.expr("ab_test IS NOT NULL AND test_group IS NOT NULL")
-    arm = [F.when(assigned, F.col(name)).alias(name) for name in _ARM]
-    return (
-        records.where(F.col("user_id").isNotNull() & (assigned | of_kind(NEW_USER, PURCHASE)))
-        .select("user_id", "record_kind", *arm)
-        .distinct()
-    )
-
-
-def _newly_counted(facts: DataFrame, batch_id: int) -> DataFrame:
-    """Per arm, the users, sign-ups and buyers that ``batch_id`` is the first to complete."""
-    members = (
-        facts.where(of_kind(PARTICIPANT))
-        .groupBy("user_id", *_ARM)
-        .agg(F.min("batch").alias("assigned"))
-    )
-    milestones = (
-        facts.where(~of_kind(PARTICIPANT))
-        .groupBy("user_id")
-        .agg(
-            F.min(F.when(of_kind(NEW_USER), F.col("batch"))).alias("signed_up"),
-            F.min(F.when(of_kind(PURCHASE), F.col("batch"))).alias("bought"),
-        )
-    )
-    counts = [
-        F.expr(f"count_if({fact} IS NOT NULL AND {batch_id} IN (assigned, {fact})) AS {name}")
-        for name, fact in {"users": "assigned", "signups": "signed_up", "buyers": "bought"}.items()
-    ]
-    return members.join(milestones, "user_id", "left").groupBy(*_ARM).agg(*counts)
-
-
-def _record(ledger: VersionedTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Enter a batch in the ledger and return all that is known about its users.
-
-    A replayed batch may be entered twice, which changes no fact's first occurrence.
-    """
-    arrived = ledger.publish(_facts(batch).withColumn("batch", F.lit(batch_id).cast("long")))
-    known = ledger.read_since(_FOLDED)
-    if (batch_id + 1) % _BATCHES_PER_FOLD == 0:
-        firsts = known.groupBy("user_id", "record_kind", *_ARM).agg(F.min("batch").alias("batch"))
-        known = ledger.publish(firsts, tag=_FOLDED)
-    return known.join(arrived.select("user_id"), "user_id", "left_semi")
+def _milestones_reached(records: DataFrame) -> DataFrame:
+    """Each distinct user, arm and kind of record that counts toward a total."""
+    known = records.where(F.col("user_id").isNotNull())
+    members = known.where(of_kind(PARTICIPANT)).select("user_id", *_ARM).dropna()
+    milestones = known.where(of_kind(*_MILESTONES.values())).select("user_id", "record_kind")
+    return members.distinct().join(milestones.distinct(), "user_id")
 
 
 def _with_conversion(counts: DataFrame) -> DataFrame:
@@ -76,14 +45,15 @@ def _with_conversion(counts: DataFrame) -> DataFrame:
 
 def track_conversion(spark: SparkSession, records: Arrivals, output_dir: str) -> StreamingQuery:
     """Keep the stored users, sign-ups, buyers and conversion of every arm current."""
-    ledger = VersionedTable(spark, f"{output_dir}/ledger")
     table = VersionedTable(spark, f"{output_dir}/{CONVERSION}")
+    counts = [F.count_if(of_kind(kind)).alias(name) for name, kind in _MILESTONES.items()]
 
-    def update_counts(batch: DataFrame, batch_id: int) -> None:
-        def increments() -> DataFrame:
-            return _newly_counted(_record(ledger, batch, batch_id), batch_id)
-
-        add_batch(table, batch_id, increments, _ARM, _with_conversion)
+    def update_counts(reached: DataFrame, batch_id: int) -> None:
+        # A replayed batch is computed too, because only that brings the state forward.
+        with working_tables(spark, "conversion") as store:
+            increments = store(reached.groupBy(*_ARM).agg(*counts), "increments")
+            add_batch(table, batch_id, lambda: increments, _ARM, _with_conversion)
 
-    writer = records.read(spark, "ab_records").writeStream.foreachBatch(update_counts)
-    return records.start(writer, output_dir, CONVERSION)
+    writer = _milestones_reached(records.read(spark, "ab_records")).writeStream
+    with session_settings(spark, _KEYED_STATE):
+        return records.start(writer.foreachBatch(update_counts), output_dir, CONVERSION)

@@ -8,9 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.store import mart
 from tallyhouse.plans.store.history import acquired_year
+from tallyhouse.plans.store.model import achievements
+from tallyhouse.sources.layouts import folders_for, publish_hashed
 from tallyhouse.sources.tables import SCHEMAS
-from tallyhouse.streaming.arrivals import Arrivals
-from tallyhouse.workspace import materialize
+from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.streaming.arrivals import Arrivals, publish_batch
+from tallyhouse.workspace import working_tables
 
 HISTORY, REJECTED, MART = "history_partitioned", "history_rejected", "player_activity_mart"
 
@@ -47,22 +50,50 @@ def summarize_history(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
+def _mart_lookups(
+    inputs: mart.MartInputs, output_dir: str, scope: mart.MartScope, refresh: bool
+) -> list[DataFrame]:
+    """The achievements and the ownership, hashed by their keys. Stored ones are used again."""
+    lookups = {
+        "achievement_id": lambda: achievements(inputs.games, "title"),
+        "player_id": lambda: mart.ownership(inputs, scope),
+    }
+    stored = []
+    for key, build in lookups.items():
+        table = VersionedTable(inputs.games.sparkSession, f"{output_dir}/lookups/by_{key}")
+        if refresh or table.current_tag() != repr(scope):
+            publish_hashed(build(), table, key, tag=repr(scope))
+        stored.append(table.read())
+    return stored
+
+
 def extend_mart(
     spark: SparkSession,
     history: Arrivals,
     inputs: mart.MartInputs,
     output_dir: str,
     scope: mart.MartScope = mart.DEFAULT_SCOPE,
+    *,
+    refresh: bool = False,
 ) -> StreamingQuery:
     """Append the mart rows of each arriving history file.
 
-    Who qualifies is worked out once per start, so a batch doesn't count all purchases again.
+    ``inputs`` are read at the first start, or with ``refresh``, into two lookups that are stored by
+    key. A batch opens only the folders of its own achievements and players.
     """
-    buyers = materialize(mart.frequent_buyers(inputs, scope), "frequent_buyers")
-    rows = mart.mart_rows(history.read(spark, "achievement_history"), buyers, inputs, scope)
-    return history.append(rows, output_dir, MART)
+    lookups = _mart_lookups(inputs, output_dir, scope, refresh)
+    table = VersionedTable(spark, f"{output_dir}/{MART}/batches")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with working_tables(spark, "mart") as store:
+            earned = store(mart.in_scope(batch, scope), "earned")
+            touched = [folders_for(lookup, earned) for lookup in lookups]
+            publish_batch(table, batch_id, lambda: mart.mart_rows(earned, *touched, store))
+
+    writer = history.read(spark, "achievement_history").writeStream.foreachBatch(append)
+    return history.start(writer, output_dir, MART)
 
 
 def read_mart(spark: SparkSession, output_dir: str) -> DataFrame:
     """The mart as :func:`extend_mart` has stored it so far."""
-    return spark.read.schema(mart.MART_SCHEMA).parquet(f"{output_dir}/{MART}")
+    return VersionedTable(spark, f"{output_dir}/{MART}/batches").read_all()

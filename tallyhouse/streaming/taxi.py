@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.plans.taxi.reports import payment_summary
 from tallyhouse.sources.versioned import publish
 from tallyhouse.streaming.arrivals import Arrivals
+from tallyhouse.workspace import session_settings
 
 SUMMARY = "taxi_payment_summary"
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 # The state is one row per payment type, and every state partition writes a file in every batch.
-_STATE_PARTITIONS = 4
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def refresh_payment_summary(
@@ -30,9 +30,5 @@ def refresh_payment_summary(
         .foreachBatch(replace_summary)
     )
     # A stream copies the session's settings when it starts.
-    usual_partitions = spark.conf.get(_PARTITIONS_SETTING)
-    spark.conf.set(_PARTITIONS_SETTING, _STATE_PARTITIONS)
-    try:
+    with session_settings(spark, _SMALL_STATE):
         return trips.start(writer, output_dir, SUMMARY)
-    finally:
-        spark.conf.set(_PARTITIONS_SETTING, usual_partitions)

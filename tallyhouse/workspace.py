@@ -13,14 +13,12 @@ from pathlib import Path
 from typing import TypeVar
 
 from pyspark import SparkFiles, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-MAX_PINNED_ROWS = 20_000
 
 Name = TypeVar("Name")
 Result = TypeVar("Result")
@@ -80,12 +78,10 @@ def working_tables(spark: SparkSession, job: str) -> Iterator[Store]:
     as soon as their table is written, so a job of many steps needs disk for only one at a time.
     """
     folder = scratch_path(spark, job)
-    cleanup = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        yield lambda df, label: _write_and_reread(df, f"{folder}/{label}-{uuid.uuid4().hex[:12]}")
+        with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+            yield lambda df, label: _write_and_reread(df, f"{folder}/{label}-{uuid.uuid4().hex}")
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, cleanup)
         files.remove_own_folder(spark, folder)
 
 
@@ -106,20 +102,34 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
-def pin_summary(summary: DataFrame) -> DataFrame:
-    """Compute an aggregate once, so that later steps reuse it and the planner knows its size.
+def materialize_measured(df: DataFrame, label: str, *measures: Column) -> tuple[DataFrame, list]:
+    """:func:`materialize`, and the values of some aggregates, taken in the same pass."""
+    observation = Observation()
+    named = [measure.alias(f"m{index}") for index, measure in enumerate(measures)]
+    stored = materialize(df.observe(observation, *named), label)
+    return stored, list(observation.get.values())
 
-    Up to ``MAX_PINNED_ROWS`` rows become part of the plan; more go to a scratch table.
-    """
-    head = summary.limit(MAX_PINNED_ROWS + 1).toArrow()
-    if head.num_rows > MAX_PINNED_ROWS:
-        return materialize(summary, "summary")
-    return summary.sparkSession.createDataFrame(head, summary.schema)
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The planner's estimate of the size, which for a stored table goes by its files."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def as_lookup(pinned: DataFrame) -> DataFrame:
-    """Mark a result of :func:`pin_summary` for broadcast if it proved to be within the limit."""
-    return F.broadcast(pinned) if pinned.isLocal() else pinned
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def run_together(

@@ -46,7 +46,10 @@ def test_crosstab_gives_every_label_a_usable_column(spark):
     assert_rows(table.long().dropna(), cells)
 
 
-def test_crosstab_refuses_more_labels_than_a_schema_should_hold(spark):
-    cells = frame(spark, "sky string, kind string, n int", [("sun", kind, 1) for kind in "abc"])
-    with settings(spark, {"spark.sql.pivotMaxValues": "2"}), pytest.raises(ValueError):
-        Crosstab(cells, "sky", "kind", "n")
+def test_only_the_wide_crosstab_is_limited_by_what_a_schema_should_hold(spark):
+    cells = spark.range(10_001).selectExpr("string(id % 2) AS sky", "string(id) AS kind", "1 AS n")
+    table = Crosstab(cells, "sky", "kind", "n")
+    assert_rows(table.long().selectExpr("count(*)", "count(n)"), [(20_002, 10_001)])
+    assert_rows(table.mapped().selectExpr("sky", "size(n)"), [("0", 5001), ("1", 5000)])
+    with pytest.raises(ValueError, match="too wide"):
+        table.wide()

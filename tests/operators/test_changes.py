@@ -5,7 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import changes
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, executed_plan, frame
 
 LOG = "id int, x int, sequence int, operation string"
 
@@ -65,6 +65,12 @@ def test_a_malformed_change_fails_the_merge(spark, change):
         changes.merge_changes(table, frame(spark, LOG, [change]), "id").collect()
 
 
+def test_a_small_log_shuffles_no_unchanged_row(spark):
+    table = spark.range(10**7).selectExpr("int(id) AS id", "int(id) AS x")
+    merged = changes.merge_changes(table, frame(spark, LOG, [(1, 0, 1, "delete")]), "id")
+    assert "hashpartitioning" not in executed_plan(merged.where("outcome = 'kept' AND x = 5"))
+
+
 def test_only_integers_are_widened(spark):
     with pytest.raises(TypeError, match="double"):
         changes.widen_integers(frame(spark, "x double", [(1.5,)]), ["x"])

@@ -3,7 +3,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_facts, join_groups
+from tallyhouse.operators import joins
+from tallyhouse.operators.joins import join_facts, join_groups, join_many_to_many, join_summary
 from tests.support import assert_rows, executed_plan, frame, rows_of, settings
 
 NO_HELP = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
@@ -52,3 +53,30 @@ def test_null_is_a_group_like_any_other(spark):
     left = frame(spark, "key int, x int", [(None, 1), (1, 2)])
     right = frame(spark, "key int, y int", [(None, 3)])
     assert_rows(join_groups(left, right, ["key"], "left"), [(None, 1, 3), (1, 2, None)])
+
+
+def test_a_salted_summary_join_keeps_the_null_group(spark, facts, lookup):
+    expected = rows_of(join_groups(facts, lookup, ["key"], "left"))
+    with settings(spark, NO_HELP):
+        assert_rows(join_summary(facts, lookup, ["key"], "left"), expected)
+
+
+def test_the_more_tasks_there_are_the_smaller_a_share_is_hot(spark, lookup):
+    facts = spark.range(10**6).selectExpr("IF(id % 300 = 0, 7, id) AS key")
+    for tasks, salts in {"8": {1}, "8000": {32, 64, 128}}.items():
+        with settings(spark, {"spark.sql.shuffle.partitions": tasks}):
+            chosen = joins._salts_per_key(facts, F.col("key"))
+        assert lookup.where("key = 7").select(chosen).first()[0] in salts
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_in_tiles_gives_the_rows_of_a_plain_one(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_FAN_OUT", 4)
+    monkeypatch.setattr(joins, "_COPIES_PER_TASK", 4)
+    left = spark.range(90).selectExpr("nullif(IF(id < 60, 1, id), 61) AS key", "id % 25 AS x")
+    right = spark.range(70).selectExpr("nullif(IF(id < 30, 1, id), 62) AS key", "id % 5 + 1 AS y")
+    repeated = right.selectExpr("*", "explode(sequence(1, y))").drop("col")
+    assert_rows(
+        join_many_to_many(left, right.withColumn("n", F.col("y")), ["key"], how, weight="n"),
+        rows_of(left.join(repeated, "key", how)),
+    )

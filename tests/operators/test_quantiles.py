@@ -60,8 +60,8 @@ def test_large_buckets_and_many_groups_take_the_longer_way_to_the_same_result(
     spark, monkeypatch, interpolate
 ):
     monkeypatch.setattr(quantiles, "SMALL_BUCKET_ROWS", 3)
-    monkeypatch.setattr(workspace, "MAX_PINNED_ROWS", 3)
-    check(spark, awkward_groups(), interpolate)
+    with workspace.session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        check(spark, awkward_groups(), interpolate)
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)

@@ -82,6 +82,7 @@ def test_the_study_writes_every_report(spark, small_dir, tmp_path):
     for query in STATEMENTS.keys() - {queries.accident_pair_chi_square}:
         assert_matches_sql(written(query.__name__), STATEMENTS[query], small_dir)
     assert written("accident_phi_k_matrix").count() == 64
+    assert written("input_review").count() == 12
 
     merged, summary = run_sql(sql.MERGED_ACCIDENTS, small_dir), written("accident_study").first()
     assert summary.merged_rows == merged.num_rows

@@ -70,7 +70,7 @@ def test_the_evaluation_writes_every_report(spark, small_dir, exports, tmp_path)
     ((_, *expected),) = rows_of(run_sql(tested, small_dir))
     assert_rows(written("ab_test_evaluation"), [(written("ab_arm_overlap").count(), *expected)])
     assert written("duplicate_rows").count() == 4
-    assert written("missing_values").count() == 12
+    assert written("missing_values").count() == 12 == written("input_review").count()
 
 
 def test_an_unreadable_time_fails_the_job_before_anything_is_written(spark, exports, tmp_path):

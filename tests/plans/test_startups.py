@@ -140,3 +140,4 @@ def test_the_study_writes_every_report(spark, plain_dir, tmp_path):
         assert_matches_sql(written(query.__name__), statement, tables)
     assert_rows(written("startup_return_totals"), [(kind, 3.5) for kind in FUNDING_TYPES])
     assert written("startup_return_ratio").where("returns_millions > 0").count() == 10
+    assert written("input_review").count() == 58

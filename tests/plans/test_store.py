@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.store import audits, exports, history, mart, queries, reviews, sql
-from tallyhouse.sources.versioned import VersionedTable, read_published
+from tallyhouse.sources.ranged import RangedTable
+from tallyhouse.sources.tables import load_table
+from tallyhouse.sources.versioned import read_published
 from tests.support import (
     NO_COALESCING,
     assert_matches_sql,
@@ -51,11 +53,12 @@ def test_the_audit_writes_as_many_orphans_as_it_counts(spark, small_dir, tmp_pat
     assert written.count() == sum(verdict.orphan_rows for verdict in verdicts) > 0
 
 
-def test_an_optional_table_is_audited_when_it_is_there(spark, small_dir, tmp_path):
+def test_an_optional_table_is_audited_only_on_request(spark, small_dir, tmp_path):
     for table in Path(small_dir).iterdir():
         (tmp_path / table.name).symlink_to(table)
     spark.range(2).toDF("player_id").write.parquet(str(tmp_path / "friends.parquet"))
-    verdicts = audits.audit_foreign_keys(spark, str(tmp_path), str(tmp_path / "out"))
+    assert audits.audit_foreign_keys(spark, str(tmp_path), str(tmp_path / "out")).count() == 5
+    verdicts = audits.audit_foreign_keys(spark, str(tmp_path), str(tmp_path / "out"), ["friends"])
     assert verdicts.count() == 6
     assert ("friends", "player_id", 2, 0, 2, 2, False) in rows_of(verdicts)
 
@@ -119,15 +122,15 @@ def test_the_mart_ends_at_midnight_and_needs_more_than_three_purchases(spark):
         ],
         achievement_id="a",
     )
-    rows = mart.mart_rows(earned, mart.frequent_buyers(inputs), inputs)
+    rows = mart.whole_mart(earned, inputs)
     assert_rows(rows, [(1, "Not specified", 10, "T", "a", midnight, None, None, 0, 0, 0)] * 2)
 
 
 @pytest.fixture
 def stored_reviews(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "reviews"))
+    table = RangedTable(spark, str(tmp_path / "reviews"))
     rows = [{"review_id": number, "helpful": 0} for number in (1, 2, 3)]
-    table.publish(raw_table(spark, "game_reviews", rows))
+    table.create(raw_table(spark, "game_reviews", rows), reviews.KEY)
     return table
 
 
@@ -168,10 +171,30 @@ def test_a_batch_reports_its_counts_and_can_be_applied_twice(spark, stored_revie
 
 def test_a_widened_table_takes_large_counters_and_is_not_rewritten_again(spark, stored_reviews):
     reviews.widen_counters(stored_reviews)
-    widened = stored_reviews.current_folder()
+    widened = stored_reviews.read().inputFiles()
     reviews.widen_counters(stored_reviews)
-    assert stored_reviews.current_folder() == widened
+    assert stored_reviews.read().inputFiles() == widened
 
     viral = reviews.Update(F.col("review_id") == 1, {"helpful": F.lit(2**40)})
     result = reviews.correct(stored_reviews, raw_table(spark, "games", []), [viral])
     assert_rows(result.reviews.agg(F.max("helpful")), [(2**40,)])
+
+
+def test_a_few_changes_leave_most_files_alone_and_a_stop_leaves_all(spark, small_dir, tmp_path):
+    table, games = RangedTable(spark, str(tmp_path)), raw_table(spark, "games", [])
+    before = table.create(load_table(spark, small_dir, "game_reviews"), reviews.KEY)
+    first, last = before.agg(F.min("review_id"), F.max("review_id")).first()
+    steps = [
+        reviews.Delete(F.col("review_id") == first),
+        reviews.Insert(raw_table(spark, "game_reviews", [{"review_id": last + 1}])),
+        reviews.Update(F.col("review_id") == last, {"helpful": F.lit(-1)}),
+    ]
+    stop = reviews.Update(F.col("review_id") == last, {"review": F.raise_error("stop")})
+    with pytest.raises(Exception, match="stop"):
+        reviews.correct(table, games, [*steps, stop])
+    assert_rows(table.read(), rows_of(before))
+
+    after = reviews.correct(table, games, steps).reviews
+    assert len(set(before.inputFiles()) - set(after.inputFiles())) <= 2 < len(after.inputFiles()) / 3
+    assert_rows(after.exceptAll(before).select("review_id"), [(last,), (last + 1,)])
+    assert_rows(before.exceptAll(after).select("review_id"), [(first,), (last,)])

@@ -44,10 +44,11 @@ def test_missing_or_unreadable_input_leaves_the_table_untouched(spark, database,
 
 
 def test_a_folder_that_is_still_being_written_has_not_arrived(spark, tmp_path):
-    for half_written in ("", "_temporary", "part-0"):
-        (tmp_path / half_written).mkdir(exist_ok=True)
+    for half_written in ("part-0.parquet", "part-1.parquet", "_SUCCESS"):
         with pytest.raises(TimeoutError):
             files.wait_for(spark, str(tmp_path), poll_seconds=1, timeout_seconds=0)
+        (tmp_path / half_written).touch()
+    files.wait_for(spark, str(tmp_path), poll_seconds=1, timeout_seconds=0)
 
 
 def test_the_job_looks_again_until_the_input_comes(spark, database, tmp_path, monkeypatch):

@@ -69,3 +69,23 @@ def test_the_rows_of_a_large_archive_are_spread_over_tasks(spark, tmp_path, monk
 def test_a_folder_without_archives_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_zipped_csv(spark, str(tmp_path), SCHEMA)
+
+
+def test_extensions_in_capitals_and_fully_quoted_cells_are_read(spark, tmp_path):
+    write_zip(tmp_path / "a b%.zip", rows_csv='"id";"name";"x"\n"1";"";""\n')
+    write_zip(tmp_path / "B.ZIP", ROWS_CSV='"id";"name";"x"\n"2";"b";"1.5"\n')
+    rows = read_zipped_csv(spark, str(tmp_path), SCHEMA, keep_empty_text=True)
+    assert_rows(rows, [(1, "", None), (2, "b", 1.5)])
+
+
+def test_the_files_of_one_archive_go_to_several_tasks(spark, tmp_path):
+    write_zip(tmp_path / "a.zip", **{f"part{n}_csv": "id;name;x\n1;a;2\n" for n in range(8)})
+    tasks = read_zipped_csv(spark, str(tmp_path), SCHEMA).select(F.spark_partition_id())
+    assert tasks.distinct().count() == 8
+
+
+def test_a_line_may_be_longer_than_any_block(spark, tmp_path):
+    length = 50 * 2**20
+    write_zip(tmp_path / "a.zip", rows_csv=f"id;name;x\n1;a;\n2;{'b' * length};\n3;c;\n")
+    rows = read_zipped_csv(spark, str(tmp_path), SCHEMA)
+    assert_rows(rows.select("id", F.length("name")), [(1, 1), (2, length), (3, 1)])

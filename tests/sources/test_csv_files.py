@@ -7,7 +7,7 @@ from datetime import date, datetime
 import pytest
 
 from tallyhouse.sources import csv_files
-from tests.support import assert_rows
+from tests.support import assert_rows, settings
 
 
 @pytest.fixture
@@ -105,3 +105,18 @@ def test_types_are_judged_on_all_filled_cells(spark, write):
         ],
     )
     assert_rows(typed.where("whole = 1"), [(1, 1.0, "1", "2024-01-01", None, long_number)])
+
+
+@pytest.mark.parametrize(
+    ("cell", "value", "split"),
+    [('"a, ""b"""', 'a, "b"', True), ('"two\nlines"', "two\nlines", False)],
+)
+def test_a_large_file_is_split_unless_a_cell_spans_lines(
+    spark, write, monkeypatch, cell, value, split
+):
+    monkeypatch.setattr(csv_files, "_LARGE_FILE_BYTES", 1000)
+    path = write("size,note\n" + f'5" disk,{cell}\n' * 500)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        cells = csv_files.read_text_cells(spark, path)
+        assert (cells.rdd.getNumPartitions() > 4) == split
+        assert_rows(cells, [('5" disk', value)] * 500)

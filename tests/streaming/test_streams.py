@@ -5,10 +5,12 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.plans.store import mart
 from tallyhouse.plans.store import sql as store_sql
 from tallyhouse.plans.store.mart import MartInputs
 from tallyhouse.plans.taxi import sql as taxi_sql
@@ -16,7 +18,7 @@ from tallyhouse.sources.tables import SCHEMAS, load_table, table_path
 from tallyhouse.sources.versioned import VersionedTable, read_published
 from tallyhouse.streaming import books, experiments, sql, store, taxi
 from tallyhouse.streaming.arrivals import Arrivals, add_batch, wait_until_done
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, rows_scanned
 
 
 class Deliveries:
@@ -89,8 +91,7 @@ def test_daily_usage(spark, rough_dir, tmp_path):
 
 
 @pytest.mark.parametrize("order", [None, "record_kind"], ids=["shuffled", "purchases first"])
-def test_conversion(spark, rough_dir, tmp_path, monkeypatch, order):
-    monkeypatch.setattr(experiments, "_BATCHES_PER_FOLD", 3)
+def test_conversion(spark, rough_dir, tmp_path, order):
     job = Deliveries(rough_dir, "ab_records", tmp_path, order)
     job.check(
         lambda: wait_until_done(experiments.track_conversion(spark, job.arrivals, job.output)),
@@ -99,7 +100,7 @@ def test_conversion(spark, rough_dir, tmp_path, monkeypatch, order):
     )
 
 
-def test_conversion_survives_a_stop_after_the_ledger(spark, small_dir, tmp_path, monkeypatch):
+def test_conversion_survives_a_stop_after_its_state(spark, small_dir, tmp_path, monkeypatch):
     job = Deliveries(small_dir, "ab_records", tmp_path)
     job.deliver(job.rows)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -159,3 +160,41 @@ def test_a_polling_job_keeps_running_and_picks_up_new_files(spark, small_dir, tm
         stream.stop()
     stored = read_published(spark, f"{job.output}/{taxi.SUMMARY}")
     assert_matches_sql(stored, taxi_sql.PAYMENT_SUMMARY, small_dir)
+
+
+def test_a_small_batch_reads_little_of_a_large_conversion_state(spark, plain_dir, tmp_path):
+    job = Deliveries(plain_dir, "ab_records", tmp_path)
+    for rows in (job.rows.slice(5), job.rows.slice(0, 5)):
+        job.deliver(rows)
+        wait_until_done(stream := experiments.track_conversion(spark, job.arrivals, job.output))
+    operators = stream.lastProgress.stateOperators
+    assert sum(operator.numRowsTotal for operator in operators) > 10_000
+    assert sum(operator.customMetrics["rocksdbGetCount"] for operator in operators) < 200
+
+
+def test_a_small_batch_reads_little_of_the_marts_lookups(spark, plain_dir, tmp_path, monkeypatch):
+    job = Deliveries(plain_dir, "achievement_history", tmp_path)
+    inputs, scanned, mart_rows = MartInputs.load(spark, plain_dir), [], mart.mart_rows
+
+    def measured(earned, listed, owned, keep):
+        scanned.append(rows_scanned(listed) + rows_scanned(owned))
+        return mart_rows(earned, listed, owned, keep)
+
+    monkeypatch.setattr(mart, "mart_rows", measured)
+    recent = job.rows.filter(pc.equal(pc.year(job.rows["date_acquired"]), 2024))
+    for rows in (job.rows, recent.slice(0, 1)):
+        job.deliver(rows)
+        wait_until_done(store.extend_mart(spark, job.arrivals, inputs, job.output))
+        monkeypatch.setattr(mart, "ownership", None)
+    assert 0 < scanned[1] < scanned[0] / 5
+
+
+def test_a_file_that_lacks_a_column_fails_the_stream_and_changes_nothing(spark, small_dir, tmp_path):
+    job = Deliveries(small_dir, "taxi_trips", tmp_path)
+    job.deliver(job.rows)
+    wait_until_done(taxi.refresh_payment_summary(spark, job.arrivals, job.output))
+    pq.write_table(job.rows.rename_columns({"tips": "tip"}), job.inbox / "renamed.parquet")
+    with pytest.raises(StreamingQueryException, match="renamed.parquet lacks the columns tips"):
+        wait_until_done(taxi.refresh_payment_summary(spark, job.arrivals, job.output))
+    stored = read_published(spark, f"{job.output}/{taxi.SUMMARY}")
+    assert_matches_sql(stored, taxi_sql.PAYMENT_SUMMARY, small_dir)

@@ -11,6 +11,7 @@ from tallyhouse.plans.economy.sql import PAYER_SHARE
 from tallyhouse.plans.store import sql as store_sql
 from tallyhouse.plans.taxi.sql import PAYMENT_SUMMARY
 from tallyhouse.sources.jdbc import embedded_database
+from tallyhouse.sources.ranged import RangedTable
 from tallyhouse.sources.tables import load_table, table_path
 from tallyhouse.sources.versioned import read_published
 from tests.support import assert_matches_sql, assert_rows, rows_of
@@ -76,7 +77,7 @@ def test_reviews_are_loaded_widened_and_corrected(spark, small_dir, tmp_path):
     expected = f"""
         SELECT * REPLACE (if(helpful = 1, 5000000000, funny) AS funny)
         FROM ({store_sql.WIDENED_REVIEWS}) WHERE (awards > 0) IS NOT TRUE"""
-    assert_matches_sql(read_published(spark, str(tmp_path)), expected, small_dir)
+    assert_matches_sql(RangedTable(spark, str(tmp_path)).read(), expected, small_dir)
 
 
 def test_any_table_can_be_profiled_even_without_numbers_or_texts(spark, tmp_path):
@@ -172,4 +173,17 @@ def test_a_change_log_is_merged_into_the_stored_reviews(spark, small_dir, tmp_pa
     awarded.selectExpr("*", "1 AS sequence", "'delete' AS operation").write.parquet(log)
     run("merge-reviews", *table, "--changes", log)
     expected = "FROM game_reviews WHERE (awards > 0) IS NOT TRUE"
-    assert_matches_sql(read_published(spark, str(tmp_path / "reviews")), expected, small_dir)
+    assert_matches_sql(RangedTable(spark, str(tmp_path / "reviews")).read(), expected, small_dir)
+
+
+def test_a_report_takes_platform_names_and_a_title_where_they_apply(spark, small_dir, tmp_path):
+    def report(*arguments):
+        run("report", *arguments, "--data", small_dir, "--output", tmp_path)
+        return read_published(spark, str(tmp_path))
+
+    rates = report("app_update_rate", "--ios", "Web")
+    assert_rows(rates.select("platform"), [("Web",), ("Android",)])
+    one = report("title_average_awards").first()
+    assert_rows(report("title_average_awards", "--title", one.title), [one])
+    with pytest.raises(SystemExit, match="payer_share takes no title"):
+        report("payer_share", "--title", "x")

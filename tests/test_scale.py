@@ -5,18 +5,25 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.audits import ForeignKey, orphan_rows
+from tallyhouse.operators.categories import Tiers
 from tallyhouse.operators.cleaning import rows_with_repeated_key
 from tallyhouse.plans.accidents import queries as accidents
+from tallyhouse.plans.accidents.preparation import Accidents
 from tallyhouse.plans.books import queries as books
 from tallyhouse.plans.books import usage
 from tallyhouse.plans.experiments import records
+from tallyhouse.plans.listings import queries as listings
+from tallyhouse.plans.metrics import queries as metrics
+from tallyhouse.plans.startups import cleaning, markets
 from tallyhouse.plans.startups import queries as startups
 from tallyhouse.plans.store import history, mart, reports
 from tallyhouse.sources.tables import SCHEMAS, load_tables
-from tests.support import NO_COALESCING, executed_plan, settings
+from tallyhouse.workspace import materialize
+from tests.support import NO_COALESCING, executed_plan, rows_of, settings
 
 # Nothing is small enough to broadcast, and a partition counts as skewed by its share alone.
 AS_IF_LARGE = NO_COALESCING | {
@@ -77,7 +84,7 @@ def hot_joins(spark):
         "library": lambda: reports.library(players, hit, games),
         "owned versus played": lambda: reports.owned_versus_played(hit, earned, games),
         "history validation": lambda: history.validate(earned, players, lacking),
-        "mart": lambda: mart.mart_rows(earned, mart.frequent_buyers(inputs), inputs),
+        "mart": lambda: mart.whole_mart(earned, inputs),
         "orphans": lambda: orphan_rows(store, [ForeignKey("purchases", "game_id", "games")]),
         "repeated keys": lambda: rows_with_repeated_key(hit, "game_id"),
         "experiment scope": lambda: records.scoped_records(robot, "x"),
@@ -104,11 +111,60 @@ def test_the_mart_splits_a_hot_pair_of_player_and_game(spark):
 
     names = ("players", "games", "game_purchases", "game_reviews")
     inputs = mart.MartInputs(*(store_table(name, 200, "id") for name in names))
-    buyers = inputs.players.select("player_id", "country")
     with settings(spark, AS_IF_LARGE):
         earned = store_table("achievement_history", 40_000, HOT)
-        plan = executed_plan(mart.mart_rows(earned, buyers, inputs))
-    assert len(re.findall(r"skew=true\) \[player_id#\w+, game_id", plan)) == 2
+        plan = executed_plan(mart.whole_mart(earned, inputs, mart.MartScope(purchases_above=0)))
+    by_pair = re.findall(r"Join(\S*) \[player_id#\w+, game_id", plan.partition("== Initial Plan")[0])
+    assert by_pair == ["(skew=true)"]
+
+
+def rows_per_task(df):
+    return [rows for _, rows in rows_of(df.groupBy(F.spark_partition_id()).count())]
+
+
+@pytest.mark.parametrize("sizes", [(600, 4, 600), (1500, 1000, 1)], ids=["reviews", "copies"])
+def test_the_product_of_a_pair_that_is_hot_everywhere_is_whole_and_spread(spark, sizes):
+    cells = dict.fromkeys(["player_id", "game_id", "achievement_id"], "1")
+    cells |= {"achievement_ids": "array(1)", "review_id": "id"}
+    moment = f"timestamp_ntz '2024-05-01' + make_dt_interval(0, 0, 0, id % {sizes[2]})"
+    names = ("players", "games", "game_purchases", "game_reviews")
+    inputs = [table(spark, name, rows, **cells) for name, rows in zip(names, (1, 1, *sizes[1:]))]
+    earned = table(spark, "achievement_history", sizes[0], date_acquired=moment, **cells)
+    rows = rows_per_task(mart.whole_mart(earned, mart.MartInputs(*inputs)))
+    assert sum(rows) == sizes[0] * sizes[1] * sizes[2] and max(rows) < 0.4 * sum(rows)
+
+
+def test_the_pairs_of_a_crowded_accident_are_whole_and_spread(spark):
+    crowd = spark.range(1000).selectExpr(
+        "7L AS id", "string(id) AS datetime", "array(struct(id AS role)) AS participants"
+    )
+    rows = rows_per_task(Accidents.from_nested(crowd).prepared())
+    assert sum(rows) == 1000**2 and max(rows) < 0.4 * sum(rows)
+
+
+def test_a_hot_market_among_very_many_is_spread_without_broadcasts(spark):
+    companies = spark.range(0, 120_000, numPartitions=16).selectExpr(
+        "IF(id % 2 = 0, 'unknown', string(id div 4)) AS market", "double(id) AS funding_total_usd"
+    )
+    no_help = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, no_help):
+        flagged = markets.flag_outliers(companies, Tiers({"niche": 1, "mid": 2}, top="mass"))
+        rows = rows_per_task(flagged.where("market = 'unknown' AND upper_fence > 0"))
+    assert sum(rows) == 60_000 and len(rows) >= 3
+
+
+def test_cleaning_scans_and_deduplicates_the_export_once(spark, small_dir, monkeypatch):
+    plans = []
+
+    def recorded(df, label):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, label)
+
+    monkeypatch.setattr("tallyhouse.operators.ordering.LINES_PER_BLOCK", 10)
+    monkeypatch.setattr(cleaning, "materialize", recorded)
+    recorded(cleaning.clean(startups.startup_typed(spark, small_dir)), "clean")
+    assert [plan.count("startups.parquet") for plan in plans] == [1, 0]
+    assert [plan.count("row_number(), 1, Final") for plan in plans] == [1, 0]
 
 
 @pytest.mark.parametrize(("listed", "broadcast"), [(10, True), (600_000, False)])
@@ -134,6 +190,18 @@ def test_filters_reach_the_scan(spark, small_dir):
     assert "In(usage_platform_ru" in pushed and "EqualTo(usage_country_name" in pushed
 
 
+@pytest.mark.parametrize(
+    ("query", "condition"),
+    [
+        (books.book_top_places, "GreaterThan(hours,0.0)"),
+        (metrics.monthly_average_check, "GreaterThan(amount,0.0)"),
+        (listings.listing_trim_outliers, "LessThan(total_area,"),
+    ],
+)
+def test_filters_on_doubles_reach_the_scan(spark, small_dir, query, condition):
+    assert condition in re.search(r"PushedFilters: .*", full_plan(spark, query, small_dir))[0]
+
+
 @pytest.mark.parametrize(
     ("query", "unread"),
     [

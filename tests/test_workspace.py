@@ -3,9 +3,11 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse import workspace
-from tests.support import assert_rows, settings
+from tallyhouse.sources import files
+from tests.support import assert_rows
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
@@ -23,18 +25,25 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         workspace.shared_folder(cluster)
 
 
-@pytest.mark.parametrize(("rows", "stored"), [(0, False), (5, False), (6, True)])
-def test_a_summary_beyond_the_limit_is_stored_whole(spark, monkeypatch, rows, stored):
-    monkeypatch.setattr(workspace, "MAX_PINNED_ROWS", 5)
-    pinned = workspace.pin_summary(spark.range(rows))
-    assert bool(pinned.inputFiles()) == stored
-    assert_rows(pinned, [(number,) for number in range(rows)])
+@pytest.mark.parametrize("rows", [0, 5])
+def test_a_table_is_measured_while_it_is_stored(spark, rows):
+    stored, measures = workspace.materialize_measured(spark.range(rows), "x", F.count("*"))
+    assert measures == [rows] == [stored.count()]
 
 
-def test_pinning_keeps_values_without_arrow_conversions_enabled(spark):
-    with settings(spark, {"spark.sql.execution.arrow.pyspark.enabled": "false"}):
-        summary = spark.sql("SELECT 9100000000000001 AS id, TIMESTAMP_NTZ '2021-03-14 02:30' AS at")
-        assert workspace.pin_summary(summary).toArrow().equals(summary.toArrow())
+def test_working_tables_go_at_the_end_of_their_block_even_after_a_failure(spark):
+    with pytest.raises(ZeroDivisionError), workspace.working_tables(spark, "job") as store:
+        written = store(spark.range(3), "numbers").inputFiles()
+        assert files.exists(spark, written[0])
+        raise ZeroDivisionError
+    assert not files.exists(spark, written[0])
+    assert spark.conf.get(workspace.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
+def test_a_folder_of_the_caller_is_never_removed(spark, tmp_path):
+    with pytest.raises(ValueError, match="not made by this run"):
+        files.remove_own_folder(spark, str(tmp_path))
+    assert tmp_path.exists()
 
 
 def test_a_failure_among_parallel_actions_is_raised(spark):
