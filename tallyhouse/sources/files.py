@@ -93,16 +93,20 @@ def tasks_can_open(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def write_text(spark: SparkSession, path: str, text: str = "", *, replace: bool = False) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes, *, replace: bool = False) -> None:
     """Create a small file. Without ``replace`` it is an error if it exists."""
     system, location = _locate_without_checksum(spark, path)
     stream = system.create(location, replace)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str = "", *, replace: bool = False) -> None:
+    write_bytes(spark, path, text.encode(), replace=replace)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import threading
 import uuid
@@ -12,7 +13,7 @@ from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import SparkFiles, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallyhouse.sources import files
@@ -26,22 +27,21 @@ Store = Callable[[DataFrame, str], DataFrame]
 
 _run_folders: dict[tuple[str, str], str] = {}
 _shipped_to: set[str] = set()
-_lock = threading.Lock()
+_lock = threading.RLock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave it unset; it then gets a temporary folder.
+    Only a single-machine session may leave it unset; it then gets the system's temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -94,11 +94,12 @@ def ship_library(spark: SparkSession) -> None:
     with _lock:
         if context.applicationId in _shipped_to or not package.is_dir():
             return
-        archive = Path(tempfile.mkdtemp(dir=SparkFiles.getRootDirectory()), "tallyhouse-code.zip")
-        with zipfile.ZipFile(archive, "w") as bundle:
+        content, archive = io.BytesIO(), f"{scratch_path(spark, 'code')}.zip"
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as bundle:
             for module in package.rglob("*.py"):
                 bundle.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        context.addPyFile(str(archive))
+        files.write_bytes(spark, archive, content.getvalue())
+        context.addPyFile(archive)
         _shipped_to.add(context.applicationId)
 
 
