@@ -59,7 +59,9 @@ GRANTS = {
         "without fee is hereby granted, provided that the above copyright notice and this "
         "permission notice appear in all copies."
     ),
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "MPL-2.0": (
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
+    ),
     "GPL-2.0-or-later": _GNU_GRANT.format(2),
     "GPL-3.0-or-later": _GNU_GRANT.format(3),
     "Unlicense": "This is free and unencumbered software released into the public domain.",

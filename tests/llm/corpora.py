@@ -63,6 +63,6 @@ def odd_documents() -> list[Document]:
         (9004, prose(chance, 30)),
         (9005, "\n".join(prose(chance, 25) for _ in range(800))),
         (9006, "z" * 20_000),
-        (9007, "日本語 🙂 \x00   naïve  two   spaces \n\n end "),
+        (9007, "日本語 🙂 \x00\u00a0\u2028 naïve  two   spaces \n\n end "),
         (9008, "x"),
     ]

@@ -33,7 +33,7 @@ def brute_force(documents, similarity):
 
 
 def near_copies(chance):
-    """Stars and chains of edited texts around the threshold, and texts that share only a passage."""
+    """Stars and chains of edited texts around the threshold, and texts with a shared passage."""
     pool, passage, texts = words(chance, 6), words(chance, 40), []
     for length in (3, 6, 14, 30, 60, 60, 120, 200):
         original = step = words(chance, length)
