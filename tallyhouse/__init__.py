@@ -5,4 +5,4 @@ them, ``sources`` the readers and writers, ``plans`` the reports and batch jobs
 domain, and ``streaming`` the jobs that keep results current as files arrive.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -38,8 +38,8 @@ class Accidents:
         """Every distinct pair of a report and a person of its accident, with its ``copies``.
 
         A report without persons stays, with null person columns. Each side is counted before the
-        join: n copies of a report would otherwise meet n copies of its persons in n² rows. The pairs
-        of an id with many different persons are spread over many tasks.
+        join: n copies of a report would otherwise meet n copies of its persons in n² rows. The
+        pairs of an id with many different persons are spread over many tasks.
         """
         reports = count_copies(self.reports, "_reports")
         persons = materialize(count_copies(self.persons), "persons")

@@ -1,4 +1,4 @@
-"""The store's whole cycle: load its tables with their keys enforced, and build on what is stored."""
+"""The store's whole cycle: load its tables with their keys enforced, and build on them."""
 
 from __future__ import annotations
 

@@ -44,7 +44,7 @@ def _check_in_tasks(uris: DataFrame, schema: StructType) -> DataFrame:
 
 
 def require_columns(scan: DataFrame) -> DataFrame:
-    """Return ``scan`` if every file behind it has all its columns, and else name what is missing."""
+    """Return ``scan`` if every file behind it has all its columns; else name what is missing."""
     spark, uris = scan.sparkSession, scan.inputFiles()
     if len(uris) > _FEW_FILES and files.tasks_can_open(spark, unquote(uris[0])):
         _check_in_tasks(constant_rows(spark, uri=uris), scan.schema).collect()

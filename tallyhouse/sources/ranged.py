@@ -76,7 +76,7 @@ class RangedTable:
         return self.spark.read.schema(layout.schema).parquet(*folders)
 
     def rewrite(self, ranges: Collection[str], rows: DataFrame) -> DataFrame:
-        """Replace ``ranges`` by ``rows``, which must all lie in them, and return the whole table."""
+        """Replace ``ranges`` by ``rows``, which must all lie in them, and return the table."""
         layout = self._layout()
         kept = {number: held for number, held in layout.holders.items() if number not in ranges}
         return self._commit(rows, replace(layout, holders=kept))

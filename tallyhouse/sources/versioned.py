@@ -95,7 +95,7 @@ class VersionedTable:
         return [int(name[1]) for name in names if name]
 
     def _last_number(self) -> int:
-        """The highest number taken, committed or not. A stop may leave the pointer stale or torn."""
+        """The highest number taken, committed or not. The pointer may be stale or torn."""
         pointer = f"{self.path}/{_POINTER_FILE}"
         text = files.read_text(self.spark, pointer) if files.exists(self.spark, pointer) else ""
         pointed = _SNAPSHOT_NAME.fullmatch(text)

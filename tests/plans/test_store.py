@@ -195,6 +195,7 @@ def test_a_few_changes_leave_most_files_alone_and_a_stop_leaves_all(spark, small
     assert_rows(table.read(), rows_of(before))
 
     after = reviews.correct(table, games, steps).reviews
-    assert len(set(before.inputFiles()) - set(after.inputFiles())) <= 2 < len(after.inputFiles()) / 3
+    replaced = set(before.inputFiles()) - set(after.inputFiles())
+    assert len(replaced) <= 2 < len(after.inputFiles()) / 3
     assert_rows(after.exceptAll(before).select("review_id"), [(last,), (last + 1,)])
     assert_rows(before.exceptAll(after).select("review_id"), [(first,), (last,)])

@@ -189,7 +189,7 @@ def test_a_small_batch_reads_little_of_the_marts_lookups(spark, plain_dir, tmp_p
     assert 0 < scanned[1] < scanned[0] / 5
 
 
-def test_a_file_that_lacks_a_column_fails_the_stream_and_changes_nothing(spark, small_dir, tmp_path):
+def test_a_file_without_a_column_fails_the_stream_and_changes_nothing(spark, small_dir, tmp_path):
     job = Deliveries(small_dir, "taxi_trips", tmp_path)
     job.deliver(job.rows)
     wait_until_done(taxi.refresh_payment_summary(spark, job.arrivals, job.output))

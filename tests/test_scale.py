@@ -114,8 +114,8 @@ def test_the_mart_splits_a_hot_pair_of_player_and_game(spark):
     with settings(spark, AS_IF_LARGE):
         earned = store_table("achievement_history", 40_000, HOT)
         plan = executed_plan(mart.whole_mart(earned, inputs, mart.MartScope(purchases_above=0)))
-    by_pair = re.findall(r"Join(\S*) \[player_id#\w+, game_id", plan.partition("== Initial Plan")[0])
-    assert by_pair == ["(skew=true)"]
+    final_plan = plan.partition("== Initial Plan")[0]
+    assert re.findall(r"Join(\S*) \[player_id#\w+, game_id", final_plan) == ["(skew=true)"]
 
 
 def rows_per_task(df):
