@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.totals import join_totals
 from tallyhouse.workspace import Store
 
 
@@ -15,7 +16,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand the larger neighbours of every node over to its smallest neighbour."""
     onward = _smallest_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select(
+    return join_totals(edges, onward, "root", "left").select(
         "node", F.coalesce("smallest", "root").alias("root")
     )
 
@@ -24,7 +25,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node and its smaller neighbours over to the smallest of them."""
     mover = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
     return (
-        edges.join(_smallest_neighbours(edges), "node")
+        join_totals(edges, _smallest_neighbours(edges), "node")
         .select(mover.alias("node"), F.col("smallest").alias("root"))
         .distinct()
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import keyed_rows, keyed_texts
 from tallyhouse.llm.expressions import banded_edit_distance, bit_length, let, power_of_two
+from tallyhouse.llm.totals import join_totals
 from tallyhouse.workspace import Store, materialize, working_tables
 
 # A segment that more lines share is told apart further before lines are compared.
@@ -106,7 +107,7 @@ def _suspects(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     probes = firsts.select("doc", "line_no", F.explode("probes").alias("key"))
     shared = probes.groupBy("key").agg(F.count("*").alias("lines")).where(F.col("lines") > 1)
     wanted = (
-        probes.join(shared, "key")
+        join_totals(probes, shared, "key")
         .groupBy("doc", "line_no")
         .agg(F.collect_list(F.struct("key", "lines")).alias("buckets"))
         .groupBy("doc")
@@ -175,7 +176,7 @@ def _near_repeats(suspects: DataFrame, rule: LineRule, store: Store) -> DataFram
         .where((F.col("lines") > 1) & (F.col("indexed_lines") > 0))
         .select("key", F.ceil(F.col("indexed_lines") / LINES_PER_SALT).alias("salts"))
     )
-    entries = store(entries.join(salts, "key"), "entries")
+    entries = store(join_totals(entries, salts, "key"), "entries")
     probe = entries.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     index = entries.where("indexed").withColumn("salt", F.pmod(F.xxhash64("place"), "salts"))
     edits = rule.max_edits
