@@ -64,7 +64,8 @@ def join_summary(
     """
     if _is_small(summary):
         return join_groups(rows, F.broadcast(summary), keys, how)
-    salted, copied = _with_salt(rows, summary, _salts_per_key(rows, F.xxhash64(*keys)))
+    group = F.xxhash64(*[F.col(key).cast(summary.schema[key].dataType) for key in keys])
+    salted, copied = _with_salt(rows, summary, _salts_per_key(rows, group))
     return join_groups(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
