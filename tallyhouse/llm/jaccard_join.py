@@ -3,7 +3,8 @@
 The method is prefix filtering with the two kinds of skipping in "Leveraging set relations in exact
 set similarity join" (Wang, Qin, Lin, Zhang and Chang, 2017):
 
-1. Equal sets become one. Sets that share too little with the whole corpus to link are set aside.
+1. Equal sets become one. The holders of the shingles are counted, one range of hashes after
+   another, and a set drops out as soon as too many of its shingles have proved to be its own.
 2. Shingles are ordered from rare to common, so that boilerplate stays out of the prefixes.
 3. Highly similar sets form families, which enter the index as one.
 4. Index lists are cut into blocks by set size and sorted by position. A probe skips whole blocks,
@@ -39,11 +40,11 @@ BLOCK_ENTRIES = 1024
 
 # The six bits above a shingle's hash are left for its frequency class.
 _HASH_BITS = 57
-# The screening prefix is longer than a plain prefix by one in so many shingles.
-_SCREEN_STEP = 20
+# The first range of hashes is wider by this share than the part of a set that may be its own.
+_SCREEN_MARGIN = 0.05
 # The sizes of the sets in one block of an index list differ by this factor at most.
 _SIZE_BAND = 1.1
-_SETS = f"doc {KEY_TYPE}, doc_id long, digest binary, size long, quorum int, sample array<long>"
+_SETS = f"doc {KEY_TYPE}, doc_id long, digest binary, size long, shingles array<long>"
 _FAMILIES = f"""family_id long, members int, family {FAMILY_TYPE},
     postings array<struct<shingle: long, size: long, reach: long>>"""
 
@@ -63,6 +64,12 @@ class Similarity:
         """What a set shares with any partner, and thus also the size of its smallest partner."""
         return -(-self.percent * size // 100)
 
+    def hash_ranges(self, shingles: np.ndarray) -> list[np.ndarray]:
+        """A sorted set cut in three, at hashes that are the same for all sets."""
+        width = int((1 - self.percent / 100 + _SCREEN_MARGIN) * 2**_HASH_BITS)
+        first, second = shingles.searchsorted([width, 2 * width])
+        return [shingles[:first], shingles[first:second], shingles[second:]]
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The sorted hashes of the distinct shingles of each text."""
         words = batches.Words.of(pc.ascii_lower(texts))
@@ -89,25 +96,13 @@ def _as_lists(sets: list[np.ndarray]) -> pa.ListArray:
 
 
 def _describe_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per document its set's size and digest, and a ``sample`` with the ``quorum`` it must share.
-
-    If two sets link, the first n shingles that they have in common lie within the first
-    ``size - least_overlap + n`` of each. So their samples share at least the quorum of either.
-    """
-
-    def extra(size: int) -> int:
-        return min(size // _SCREEN_STEP + 1, similarity.least_overlap(size))
+    """Per document its set's size and digest, and its ``shingles`` in the first range of hashes."""
 
     def describe(batch: pa.RecordBatch) -> batches.Columns:
         sets = similarity.shingle_sets(batch["text"])
-        sizes = [len(shingles) for shingles in sets]
-        samples = [
-            shingles[: size - similarity.least_overlap(size) + extra(size)]
-            for shingles, size in zip(sets, sizes)
-        ]
         digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
-        quorums = [extra(similarity.least_overlap(size)) for size in sizes]
-        return [batch["doc"], batch["doc_id"], digests, sizes, quorums, _as_lists(samples)]
+        first = _as_lists([similarity.hash_ranges(shingles)[0] for shingles in sets])
+        return [batch["doc"], batch["doc_id"], digests, list(map(len, sets)), first]
 
     return batches.map_batches(texts, describe, _SETS)
 
@@ -116,47 +111,61 @@ def _distinct_sets(described: DataFrame) -> DataFrame:
     """One numbered row per set that isn't empty, with its first document and number of copies."""
     return (
         described.where(F.col("size") > 0)
-        .groupBy("digest", "size", "quorum")
+        .groupBy("digest", "size")
         .agg(
             F.min("doc").alias("doc"),
             F.min("doc_id").alias("doc_id"),
             F.count("*").alias("copies"),
-            F.first("sample").alias("sample"),
+            F.first("shingles").alias("shingles"),
         )
         .withColumn("set_id", F.monotonically_increasing_id())
     )
 
 
-def _shared_shingles(sets: DataFrame, column: str) -> DataFrame:
-    """``set_id``, ``shingle`` and the number of its ``holders``, where those are several."""
-    held = sets.select("set_id", F.explode(column).alias("shingle"))
+def _screen(sets: DataFrame, one_range: DataFrame, similarity: Similarity) -> DataFrame:
+    """Sort the ``shingles`` of one range into each set's ``shared`` list and its ``own`` count.
+
+    The sets that can no longer link are dropped. A shared shingle gets its frequency class.
+    """
+    held = one_range.select("set_id", F.explode("shingles").alias("shingle"))
     holders = held.groupBy("shingle").agg(F.count("*").alias("holders"))
-    return held.join(holders.where(F.col("holders") > 1), "shingle")
+    rank = F.shiftleft(bit_length(F.col("holders")).cast("long"), _HASH_BITS) + F.col("shingle")
+    found = (
+        held.join(holders.where(F.col("holders") > 1), "shingle")
+        .select("set_id", rank.alias("rank"))
+        .repartition("set_id")
+        .groupBy("set_id")
+        .agg(F.collect_list("rank").alias("found"))
+    )
+    return (
+        sets.join(one_range.select("set_id", F.size("shingles").alias("in_range")), "set_id")
+        .join(found, "set_id", "left")
+        .withColumn("found", F.coalesce("found", F.array()))
+        .withColumn("own", F.col("own") + F.col("in_range") - F.size("found"))
+        .where(100 * F.col("own") <= (100 - similarity.percent) * F.col("size"))
+        .withColumn("shared", F.sort_array(F.concat("shared", "found")))
+        .select(sets.columns)
+    )
 
 
 def _linkable_sets(
     texts: DataFrame, sets: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
     """The sets that share enough with all others together, with those ``shared``, rarest first."""
-    hits = _shared_shingles(sets, "sample").groupBy("set_id").agg(F.count("*").alias("hits"))
-    screened = sets.join(hits, "set_id").where(F.col("hits") >= F.col("quorum"))
-    screened = store(screened.select("set_id", "doc", "size", "copies"), "screened")
-
-    whole = batches.map_batches(
-        texts.join(screened, "doc").dropDuplicates(["doc"]).select("set_id", "text"),
-        lambda batch: [batch["set_id"], _as_lists(similarity.shingle_sets(batch["text"]))],
-        "set_id long, whole array<long>",
-    )
-    rank = F.shiftleft(bit_length(F.col("holders")).cast("long"), _HASH_BITS) + F.col("shingle")
-    return (
-        _shared_shingles(store(whole, "shingles"), "whole")
-        .select("set_id", rank.alias("rank"))
-        .repartition("set_id")
-        .groupBy("set_id")
-        .agg(F.sort_array(F.collect_list("rank")).alias("shared"))
-        .join(screened.drop("doc"), "set_id")
-        .where(100 * F.size("shared").cast("long") >= similarity.percent * F.col("size"))
-    )
+    alive = sets.selectExpr("set_id", "doc", "size", "copies", "0L AS own", "array() AS shared")
+    alive = store(_screen(alive, sets, similarity), "screened")
+
+    def later_ranges(batch: pa.RecordBatch) -> batches.Columns:
+        _, *later = zip(*map(similarity.hash_ranges, similarity.shingle_sets(batch["text"])))
+        return [batch["set_id"], *map(_as_lists, later)]
+
+    chosen = texts.join(alive, "doc").dropDuplicates(["doc"]).select("set_id", "text")
+    schema = "set_id long, second array<long>, third array<long>"
+    later = store(batches.map_batches(chosen, later_ranges, schema), "shingles")
+    second = later.withColumnRenamed("second", "shingles")
+    alive = store(_screen(alive.drop("doc"), second, similarity), "screened")
+    third = later.select("set_id", F.col("third").alias("shingles"))
+    return _screen(alive, store(third.join(alive, "set_id", "left_semi"), "shingles"), similarity)
 
 
 def _postings(sets: list[np.ndarray], sizes: np.ndarray, similarity: Similarity) -> pa.ListArray:
