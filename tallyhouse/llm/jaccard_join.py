@@ -31,6 +31,7 @@ from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.documents import KEY_TYPE, keyed_rows, keyed_texts
 from tallyhouse.llm.expressions import bit_length, longest_run
 from tallyhouse.llm.set_families import FAMILY_TYPE, Family, link_families
+from tallyhouse.llm.totals import join_totals
 from tallyhouse.workspace import Store, materialize, working_tables
 
 # Larger families and index lists are split, so that a task's memory is bounded.
@@ -131,7 +132,7 @@ def _screen(sets: DataFrame, one_range: DataFrame, similarity: Similarity) -> Da
     holders = held.groupBy("shingle").agg(F.count("*").alias("holders"))
     rank = F.shiftleft(bit_length(F.col("holders")).cast("long"), _HASH_BITS) + F.col("shingle")
     found = (
-        held.join(holders.where(F.col("holders") > 1), "shingle")
+        join_totals(held, holders.where(F.col("holders") > 1), "shingle")
         .select("set_id", rank.alias("rank"))
         .repartition("set_id")
         .groupBy("set_id")
@@ -206,21 +207,22 @@ def _families(linkable: DataFrame, similarity: Similarity) -> DataFrame:
         family = Family.of(set_ids, sizes, copies, sets)
         return [[set_ids.min()], [len(sets)], [vars(family)], _postings(sets, sizes, similarity)]
 
-    parted = labelled.join(splits, "kin").withColumn("part", part)
+    parted = join_totals(labelled, splits, "kin").withColumn("part", part)
     return batches.map_groups(parted, "part", encode, _FAMILIES)
 
 
 def _candidates(families: DataFrame, store: Store) -> DataFrame:
     """Pairs ``left_id <= right_id`` of families between which the index leaves a link possible."""
     postings = families.select("family_id", F.inline("postings"))
-    lengths = postings.groupBy("shingle").agg(F.count("*").alias("length"))
-    postings = store(postings.join(lengths.where(F.col("length") > 1), "shingle"), "postings")
+    lists = postings.groupBy("shingle").count().where(F.col("count") > 1)
+    postings = store(join_totals(postings, lists, "shingle"), "postings")
+    parts = F.ceil(F.col("count") / BLOCK_ENTRIES)
     by_position = F.sort_array(F.collect_list(F.struct("reach", "size", "family_id")), asc=False)
-    blocks = postings.groupBy(
-        "shingle",
-        F.floor(F.log(_SIZE_BAND, "size")),
-        F.pmod(F.xxhash64("family_id"), F.ceil(F.col("length") / BLOCK_ENTRIES)),
-    ).agg(F.min("size").alias("least_size"), by_position.alias("entries"))
+    blocks = (
+        postings.withColumn("part", F.pmod(F.xxhash64("family_id"), parts))
+        .groupBy("shingle", "part", F.floor(F.log(_SIZE_BAND, "size")))
+        .agg(F.min("size").alias("least_size"), by_position.alias("entries"))
+    )
 
     entries, size, reach = F.col("entries"), F.col("size"), F.col("reach")
     early_enough = longest_run(F.size(entries), lambda n: entries[n - 1]["reach"] >= size)
@@ -230,7 +232,8 @@ def _candidates(families: DataFrame, store: Store) -> DataFrame:
 
     partners = F.filter(F.slice(entries, 1, early_enough), is_partner)["family_id"]
     across = (
-        postings.join(blocks, "shingle")
+        postings.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .join(blocks, ["shingle", "part"])
         .where((F.col("least_size") <= reach) & (entries[0]["reach"] >= size))
         .select(F.explode(partners).alias("left_id"), F.col("family_id").alias("right_id"))
     )
@@ -279,7 +282,7 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         leaders = grouped.groupBy("root").agg(
             F.min("doc").alias("first"), F.min("doc_id").alias("component_id")
         )
-        labels = grouped.drop("doc", "doc_id").join(leaders, "root")
+        labels = join_totals(grouped.drop("doc", "doc_id"), leaders, "root")
         result = described.join(labels, "digest", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
