@@ -16,22 +16,23 @@ ROWS_PER_RANGE = 2_000_000
 MIN_RANGES, MAX_RANGES = 8, 16_384
 
 _RANGE = "key_range"
-# Keys beyond the first load open new ranges, until there are this many times as many.
-_ROOM_TO_GROW = 4
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """How keys map to ranges, and the snapshot that holds each range."""
+    """The keys at which all ranges but the first begin, and the snapshot that holds each range."""
 
     schema: str
     key: str
-    width: int
-    most_ranges: int
+    starts: list[int]
     holders: dict[str, str]
 
     def range_of_row(self) -> Column:
-        return F.expr(f"pmod({self.key} div {self.width}, {self.most_ranges})").alias(_RANGE)
+        """How many of the starts the row's key has reached, by bisection."""
+        starts = f"CAST(array({', '.join(map(str, self.starts))}) AS array<bigint>)"
+        steps = ", ".join(str(2**bit) for bit in range(len(self.starts).bit_length(), -1, -1))
+        advance = f"(n, step) -> IF(get({starts}, n + step - 1) <= {self.key}, n + step, n)"
+        return F.expr(f"aggregate(array({steps}), 0, {advance})").alias(_RANGE)
 
 
 @dataclass(frozen=True)
@@ -50,19 +51,23 @@ class RangedTable:
         return VersionedTable(self.spark, f"{self.path}/ranges")
 
     def create(self, df: DataFrame, key: str) -> DataFrame:
-        """Replace the whole table by ``df``, in ranges that suit its keys, and return it."""
-        n_rows, n_keys, bulk = df.agg(
-            F.count("*"), F.count(key), F.percentile_approx(key, [0.01, 0.99])
-        ).first()
+        """Replace the whole table by ``df``, in ranges of about equally many rows, and return it.
+
+        New, higher keys all go to the last range. Creating the table from itself evens that out.
+        """
+        n_rows, n_keys = df.agg(F.count("*"), F.count(key)).first()
         if n_keys < n_rows:
             raise ValueError(f"{n_rows - n_keys} rows have no {key}")
         ranges = min(max(n_rows // ROWS_PER_RANGE, MIN_RANGES), MAX_RANGES)
-        width = (bulk[1] - bulk[0]) // ranges + 1 if bulk else ROWS_PER_RANGE
-        return self._commit(df, _Layout("", key, width, _ROOM_TO_GROW * ranges, {}))
+        shares = [number / ranges for number in range(1, ranges)]
+        (starts,) = df.agg(F.percentile_approx(key, shares, 100 * ranges)).first()
+        layout = _Layout("", key, sorted(set(starts or [])), {})
+        clustered = df.select("*", layout.range_of_row()).hint("rebalance", _RANGE).drop(_RANGE)
+        return self._commit(clustered, layout)
 
     def ranges_of(self, rows: DataFrame) -> set[str]:
         """The ranges in which the keys of ``rows`` fall. Their number is bounded by the layout."""
-        found = rows.select(self._layout().range_of_row()).dropna().distinct()
+        found = rows.select(self._layout().range_of_row()).distinct()
         return {str(number) for (number,) in found.collect()}
 
     def read(self, ranges: Collection[str] | None = None) -> DataFrame:
