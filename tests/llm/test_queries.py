@@ -5,10 +5,13 @@ import inspect
 import zlib
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from tallyhouse.llm import queries, sql
+from tallyhouse.llm.documents import tokenizer_file
 from tallyhouse.sources.tables import table_path
 from tests.llm.test_substring_dedup import brute_force
 from tests.support import assert_rows, rows_of
@@ -47,6 +50,20 @@ def test_repeated_substrings_match_brute_force(spark, small_dir):
     )
 
 
+def test_packed_pieces_tile_every_document_with_little_padding(spark, small_dir):
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    documents = read(small_dir, "documents", "doc_id", "text")
+    unpacked = {n: np.array([*tokenizer.encode(text).ids, 1], "<u4") for n, text in documents}
+    n_tokens = sum(map(len, unpacked.values()))
+    pieces = sorted(queries.packed_pieces(spark, small_dir).collect())
+    for piece in pieces:
+        assert piece.start == piece.doc_tokens - len(unpacked[piece.doc_id])
+        ids, unpacked[piece.doc_id] = np.split(unpacked[piece.doc_id], [piece.length])
+        assert piece.ids_crc32 == zlib.crc32(ids)
+    assert not any(map(len, unpacked.values()))
+    assert len({piece.sequence_id for piece in pieces}) == -(-n_tokens // 2048)
+
+
 def test_every_verbatim_benchmark_item_is_found(spark, plain_dir):
     items = [item for (item,) in read(plain_dir, "benchmark", "text")]
     documents = read(plain_dir, "documents", "doc_id", "text")
