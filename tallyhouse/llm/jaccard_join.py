@@ -6,7 +6,8 @@ set similarity join" (Wang, Qin, Lin, Zhang and Chang, 2017):
 1. Equal sets become one. The holders of the shingles are counted, one range of hashes after
    another, and a set drops out as soon as too many of its shingles have proved to be its own.
 2. Shingles are ordered from rare to common, so that boilerplate stays out of the prefixes.
-3. Highly similar sets form families, which enter the index as one.
+3. Sets of one size that differ only in shingles of their own are twins, and one answers for all.
+   Other highly similar sets form families, which enter the index as one.
 4. Index lists are cut into blocks by set size and sorted by position. A probe skips whole blocks,
    and the rest of a block from the first position that leaves too few shingles.
 5. Candidate families derive their members' overlaps from those of a pivot. Only counts and a
@@ -169,6 +170,20 @@ def _linkable_sets(
     return _screen(alive, store(third.join(alive, "set_id", "left_semi"), "shingles"), similarity)
 
 
+def _twin_key() -> Column:
+    """128 bits that agree for sets of one size with the same shared shingles."""
+    return F.struct(F.xxhash64("size", "shared"), F.xxhash64("shared", "size"))
+
+
+def _one_per_twin_group(linkable: DataFrame) -> DataFrame:
+    """The first set of each ``twin`` key, standing for the copies of all of them."""
+    return linkable.groupBy("twin", "size", "own").agg(
+        F.min("set_id").alias("set_id"),
+        F.sum("copies").alias("copies"),
+        F.first("shared").alias("shared"),
+    )
+
+
 def _postings(sets: list[np.ndarray], sizes: np.ndarray, similarity: Similarity) -> pa.ListArray:
     """Each prefix shingle of a family, with the least ``size`` and most ``reach`` of its holders.
 
@@ -259,23 +274,43 @@ def _links(families: DataFrame, candidates: DataFrame, similarity: Similarity) -
     return batches.map_batches(spread, verify, "set_id long, root long, links long")
 
 
+def _linked_sets(linkable: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """``set_id``, its ``links`` to documents with other sets, and its component's ``root``."""
+    leaders = store(_one_per_twin_group(linkable), "leaders")
+    families = store(_families(leaders, similarity), "families")
+    links = store(_links(families, _candidates(families, store), similarity), "links")
+    roots = component_roots(links.select("set_id", "root"), store).toDF("set_id", "root")
+    degrees = links.groupBy("set_id").agg(F.sum("links").alias("links"))
+    answers = (
+        leaders.drop("shared")
+        .join(degrees, "set_id", "left")
+        .join(roots, "set_id", "left")
+        .withColumnsRenamed({"set_id": "leader", "copies": "with_twins"})
+    )
+    size, own = F.col("size"), F.col("own")
+    twins_link = 100 * (size - own) >= similarity.percent * (size + own)
+    to_twins = F.when(twins_link, F.col("with_twins") - F.col("copies")).otherwise(0)
+    return (
+        linkable.select("set_id", "copies", "twin")
+        .join(answers, "twin")
+        .withColumn("links", F.coalesce("links", F.lit(0)) + to_twins)
+        .where(F.col("links") > 0)
+        .select("set_id", "links", F.coalesce("root", "leader").alias("root"))
+    )
+
+
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The result of :func:`jaccard_components` with each ``doc`` and its component's ``first``."""
     texts = keyed_texts(docs)
     with working_tables(docs.sparkSession, "jaccard-join") as store:
         described = store(_describe_sets(texts, similarity), "described")
         sets = store(_distinct_sets(described), "sets")
-        linkable = store(_linkable_sets(texts, sets, similarity, store), "linkable")
-        families = store(_families(linkable, similarity), "families")
-        links = store(_links(families, _candidates(families, store), similarity), "links")
-
-        roots = component_roots(links.select("set_id", "root"), store).toDF("set_id", "root")
-        degrees = links.groupBy("set_id").agg(F.sum("links").alias("links"))
+        linkable = _linkable_sets(texts, sets, similarity, store).withColumn("twin", _twin_key())
+        linked = _linked_sets(store(linkable, "linkable"), similarity, store)
         grouped = (
-            sets.join(degrees, "set_id", "left")
+            sets.join(linked, "set_id", "left")
             .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
             .where(F.col("n_links") > 0)
-            .join(roots, "set_id", "left")
             .withColumn("root", F.coalesce("root", "set_id"))
         )
         grouped = store(grouped.select("digest", "doc", "doc_id", "n_links", "root"), "grouped")

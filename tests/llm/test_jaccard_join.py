@@ -41,6 +41,11 @@ def near_copies(chance):
             step = edited(chance, step, 1, pool)
             texts += [step, edited(chance, original, chance.randrange(4), pool)]
         texts += [original + passage, original + words(chance, length // 6), passage]
+    # Twins that link with each other, only through their original, and not at all.
+    for own_words, with_original in [(2, False), (8, True), (8, False)]:
+        original = words(chance, 44)
+        endings = [[f"{chance.random()}" for _ in range(own_words)] for _ in range(3)]
+        texts += [original + ending for ending in [*endings, endings[0], *[[]] * with_original]]
     chance.shuffle(texts)
     return [(doc_id, " ".join(text)) for doc_id, text in enumerate(texts, 10)]
 
@@ -65,6 +70,20 @@ def test_one_row_of_each_group_stays(spark):
     )
 
 
+def test_filled_in_copies_of_a_template_are_linked_without_comparing_them(spark, monkeypatch):
+    template, families, build = prose(random.Random(2), 60), [], jaccard_join._families
+
+    def counted(sets, similarity):
+        families.append(sets.count())
+        return build(sets, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_families", counted)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{template} ', id) AS text")
+    groups = jaccard_components(docs).groupBy("component_id", "n_links").count()
+    assert_rows(groups, [(0, 19_999, 20_000)])
+    assert families == [1]
+
+
 def test_overlaps_derived_from_a_pivot_are_exact():
     chance = np.random.default_rng(1)
     left, right = ([np.flatnonzero(chance.random(6000) < 0.6) for _ in range(n)] for n in (4, 5))
