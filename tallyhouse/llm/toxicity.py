@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import batches
 from tallyhouse.llm.documents import keyed_texts, whole_text
 from tallyhouse.llm.kneser_ney import LikelihoodRatio, evidence, word_ngrams
-from tallyhouse.workspace import ship_library, working_tables
+from tallyhouse.workspace import Store, ship_library, working_tables
 
 THRESHOLD = 0.5
 
 _COUNT_BATCH_BYTES = 1 << 20
 _DRAWS = 1 << 40
+# Each text counts as this much longer, so that the bound on bytes bounds the rows as well.
+_ROW_OVERHEAD_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ def _over_texts(spark: SparkSession, measure: Callable[[pa.Array], np.ndarray])
     return measured(whole_text())
 
 
-def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
+def _sample(docs: DataFrame, labels: DataFrame, training: Training, store: Store) -> DataFrame:
     """Distinct labelled texts, each with the ``weight`` that undoes its class's sampling."""
     labels = (
         labels.where(F.col("toxic").isNotNull())
@@ -72,17 +74,16 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
         .agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     )
     texts = keyed_texts(docs).drop("doc")
-    sizes = texts.select("doc_id", F.octet_length("text").alias("size")).join(labels, "doc_id")
+    size = F.octet_length("text").cast("long") + _ROW_OVERHEAD_BYTES
+    sizes = store(texts.select("doc_id", size.alias("size")).join(labels, "doc_id"), "labelled")
     class_bytes = dict(sizes.groupBy("toxic").agg(F.sum("size")).collect())
     ordinary, toxic = (
         max(class_bytes.get(label, 0) / training.sample_bytes, 1.0) for label in (False, True)
     )
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWS)) / _DRAWS
     weight = F.when(F.col("toxic"), toxic).otherwise(ordinary)
-    drawn = labels.withColumn("weight", weight).where(draw * F.col("weight") < 1)
-    # Texts that neither class would draw are left out before the join shuffles them.
-    eligible = texts.where(draw * min(ordinary, toxic) < 1)
-    return eligible.join(drawn, "doc_id").drop("doc_id").distinct()
+    drawn = sizes.where(draw * weight < 1).select("doc_id", "toxic", weight.alias("weight"))
+    return texts.join(F.broadcast(drawn.distinct()), "doc_id").drop("doc_id").distinct()
 
 
 def _count_ngrams(batch: pa.RecordBatch) -> batches.Columns:
@@ -145,7 +146,7 @@ def fit_toxicity(
     totals = "ordinary", "toxic", "ordinary_documents", "toxic_documents"
     schema = ", ".join(f"{name} long" for name in ("ngram", *totals))
     with working_tables(spark, "toxicity") as store:
-        sample = store(_sample(docs, labels, training), "sample")
+        sample = store(_sample(docs, labels, training, store), "sample")
         counted = (
             batches.map_batches(sample, _count_ngrams, schema, _COUNT_BATCH_BYTES)
             .groupBy("ngram")
