@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 
 _WAITING = -1
-_MIN_STEP, _MAX_STEP = 1 << 8, 1 << 15
+_MIN_STEP, _MAX_STEP = 1 << 11, 1 << 15
 
 
 def _classify(symbols: np.ndarray) -> np.ndarray:
@@ -25,48 +25,54 @@ def _sweep(order: np.ndarray, heads: np.ndarray, bucket_before: np.ndarray) -> N
     ``bucket_before`` is negative where the predecessor is of the other class. The slots before
     the first waiting one are final, so each step handles all of them together.
     """
-    sort_type = np.uint16 if len(heads) <= 1 << 16 else np.int32
+    counting, is_edge = np.arange(_MAX_STEP), np.ones(_MAX_STEP + 1, bool)
+    # NumPy sorts keys of one or two bytes by radix.
+    sort_type = np.min_scalar_type(len(heads) - 1)
     at, step = 0, _MIN_STEP
     while at < len(order):
         ready = order[at : at + step]
-        gap = ready.argmin()
-        if ready[gap] == _WAITING:
+        waiting = ready == _WAITING
+        if waiting[gap := int(waiting.argmax())]:
             ready = ready[:gap]
         at, step = at + len(ready), min(max(4 * len(ready), _MIN_STEP), _MAX_STEP)
-        buckets = bucket_before[ready]
-        induced = np.flatnonzero(buckets >= 0)
-        if not len(induced):
+        buckets = bucket_before.take(ready)
+        (induced,) = (buckets >= 0).nonzero()
+        if not (n := len(induced)):
             continue
-        induced = induced[buckets[induced].astype(sort_type).argsort(kind="stable")]
-        buckets = buckets[induced]
-        edges = np.flatnonzero(np.concatenate([[True], buckets[1:] != buckets[:-1], [True]]))
-        filled, counts = buckets[edges[:-1]], edges[1:] - edges[:-1]
-        slots = (heads[filled] - edges[:-1]).repeat(counts) + np.arange(len(buckets))
-        order[slots] = ready[induced] - 1
-        heads[filled] += counts
-
-
-def _induce(symbols: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """The order of all suffixes that follows from an order of the leftmost-smaller ones."""
-    sizes = np.bincount(symbols)
-    ends, last = np.cumsum(sizes), len(sizes) - 1
-    n_smaller = np.bincount(symbols[smaller], minlength=len(sizes))
-    halves = np.column_stack([sizes - n_smaller, n_smaller]).ravel()
-    holds_smaller = np.tile([False, True], len(sizes)).repeat(halves)
-
-    # Suffix 0 has no predecessor, so it can stand in the slots that the first sweep skips.
-    order = np.where(holds_smaller, np.int32(0), np.int32(_WAITING))
-    seed_ends = np.cumsum(np.bincount(symbols[seeds], minlength=len(sizes)))
-    order[(ends - seed_ends)[symbols[seeds]] + np.arange(len(seeds))] = seeds
-
-    bucket_before = np.full(len(symbols), -1, symbols.dtype)
-    bucket_before[1:] = np.where(smaller[:-1], -1, symbols[:-1])
-    _sweep(order, ends - sizes, bucket_before)
-    order[1:][holds_smaller[1:]] = _WAITING
-    bucket_before[1:] = np.where(smaller[:-1], last - symbols[:-1], -1)
-    backwards = order[::-1].copy()
-    _sweep(backwards, len(symbols) - ends[::-1], bucket_before)
-    return backwards[::-1]
+        induced = induced.take(buckets.take(induced).astype(sort_type).argsort(kind="stable"))
+        buckets = buckets.take(induced)
+        is_edge[1:n], is_edge[n] = buckets[1:] != buckets[:-1], True
+        (edges,) = is_edge[: n + 1].nonzero()
+        filled, counts = buckets.take(edges[:-1]).astype(np.intp), edges[1:] - edges[:-1]
+        first_slots = heads.take(filled)
+        order[(first_slots - edges[:-1]).repeat(counts) + counting[:n]] = ready.take(induced) - 1
+        heads[filled] = first_slots + counts
+
+
+class _Buckets:
+    """The slots of each symbol's suffixes: first the larger ones, then the smaller ones."""
+
+    def __init__(self, symbols: np.ndarray, smaller: np.ndarray) -> None:
+        self._symbols, last = symbols, int(symbols.max())
+        halves = np.bincount(2 * symbols.astype(np.intp) + smaller, minlength=2 * last + 2)
+        self._holds_smaller = np.tile([False, True], last + 1).repeat(halves)
+        self._edges = np.concatenate([[0], np.cumsum(halves)[1::2]])
+        # The second sweep runs over the reversed array, where the buckets are reversed too.
+        self._larger_before = np.insert((symbols[:-1] + 1) * ~smaller[:-1], 0, 0) - 1
+        self._smaller_before = np.insert((last + 1 - symbols[:-1]) * smaller[:-1], 0, 0) - 1
+
+    def induce(self, seeds: np.ndarray) -> np.ndarray:
+        """The order of all suffixes that follows from an order of the leftmost-smaller ones."""
+        starts, ends, seeded = self._edges[:-1], self._edges[1:], self._symbols.take(seeds)
+        # Suffix 0 has no predecessor, so it can stand in the slots that the first sweep skips.
+        order = ~self._holds_smaller * np.int32(_WAITING)
+        seed_ends = np.cumsum(np.bincount(seeded, minlength=len(ends)))
+        order[(ends - seed_ends).take(seeded) + np.arange(len(seeds))] = seeds
+        _sweep(order, starts.copy(), self._larger_before)
+        order[1:][self._holds_smaller[1:]] = _WAITING
+        backwards = order[::-1].copy()
+        _sweep(backwards, len(order) - ends[::-1], self._smaller_before)
+        return backwards[::-1].astype(np.intp)
 
 
 def _name_substrings(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -87,16 +93,16 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         return np.zeros(1, np.int32)
     smaller = _classify(symbols)
     is_leftmost = np.concatenate([[False], smaller[1:] & ~smaller[:-1]])
-    leftmost = np.flatnonzero(is_leftmost).astype(np.int32)
+    leftmost, buckets = np.flatnonzero(is_leftmost), _Buckets(symbols, smaller)
 
-    draft = _induce(symbols, smaller, leftmost[symbols[leftmost].argsort(kind="stable")])
+    draft = buckets.induce(leftmost[symbols[leftmost].argsort(kind="stable")])
     by_substring = (np.cumsum(is_leftmost, dtype=np.int32) - 1)[draft[is_leftmost[draft]]]
     lengths = np.diff(leftmost, append=leftmost[-1]) + 1
     names = np.empty(len(leftmost), np.int32)
     names[by_substring] = _name_substrings(symbols, leftmost[by_substring], lengths[by_substring])
     all_distinct = names[by_substring[-1]] == len(names) - 1
     by_suffix = by_substring if all_distinct else suffix_array(names)
-    return _induce(symbols, smaller, leftmost[by_suffix])
+    return buckets.induce(leftmost[by_suffix])
 
 
 def permuted_common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -108,18 +114,18 @@ def permuted_common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarr
     previous = np.empty_like(order)
     previous[order] = np.roll(order, 1)
     before = np.roll(symbols, 1)
-    starts = np.flatnonzero(before != before[previous])
-    distance = previous[starts] - starts
+    starts = np.flatnonzero(before != before.take(previous))
+    distance = previous.take(starts) - starts
 
     per_word = 8 // symbols.itemsize
     padded = np.concatenate([symbols, np.zeros(per_word, symbols.dtype)])
-    words = np.ndarray(len(symbols), np.uint64, padded, strides=(symbols.itemsize,))
+    words = np.ndarray(len(symbols), np.uint64, padded, strides=(symbols.itemsize,)).copy()
     match_ends = starts.copy()
     for units, step in ((words, per_word), (symbols, 1)):
         active, at, apart = np.arange(len(starts)), match_ends, distance
         while len(active):
-            equal = np.flatnonzero(units[at] == units[at + apart])
-            active, at, apart = active[equal], at[equal] + step, apart[equal]
+            equal = np.flatnonzero(units.take(at) == units.take(at + apart))
+            active, at, apart = active.take(equal), at.take(equal) + step, apart.take(equal)
             match_ends[active] = at
     ends = np.zeros(len(symbols), np.int32)
     ends[starts], ends[-1] = match_ends, len(symbols) - 1
