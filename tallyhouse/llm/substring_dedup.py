@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import batches
 from tallyhouse.llm.documents import keyed_texts
 from tallyhouse.llm.suffix_array import permuted_common_prefixes, suffix_array
+from tallyhouse.llm.totals import join_totals
 from tallyhouse.workspace import Store, materialize, working_tables
 
 MIN_REPEAT_BYTES = 400
@@ -126,13 +127,13 @@ def _repeated_ranges(
     cuts = store(batches.map_batches(texts, cut, schema, _CUT_BATCH_BYTES), "cuts")
     recurs = ((F.count("*") > 1) | F.max("periodic")).alias("recurs")
     recurring = cuts.groupBy("anchor").agg(recurs).where("recurs")
-    shared = store(cuts.join(recurring, "anchor", "left_semi"), "shared")
+    shared = store(join_totals(cuts, recurring, "anchor", "left_semi"), "shared")
 
     variants = shared.groupBy("anchor", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("owner", "start", "length")).alias("sample")
     )
     rivals = variants.groupBy("anchor").agg(F.count("*").alias("rivals"))
-    fragments = store(_fetch(texts, variants.join(rivals, "anchor")), "fragments")
+    fragments = store(_fetch(texts, join_totals(variants, rivals, "anchor")), "fragments")
 
     crowded = (F.col("rivals") > CROWDED_FRAGMENTS) & F.lit(len(anchor_shares) > 1)
     n_bytes, n_crowded = fragments.agg(F.sum("length"), F.count_if(crowded)).first()
