@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.decontamination import find_contamination
-from tallyhouse.llm.documents import load_corpus_table
+from tallyhouse.llm.documents import load_corpus_table, whole_text
 from tallyhouse.llm.fingerprints import fingerprint_documents
 from tallyhouse.llm.jaccard_join import jaccard_components
 from tallyhouse.llm.licenses import scan_licenses
@@ -86,10 +86,10 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard, of 16 with near-equal bytes, and its place there."""
     docs = _documents(spark, data_dir)
     slot_map = SlotMapStore(spark, scratch_path(spark, "slot-map")).rebalance(docs, SHARDS)
-    return slot_map.assign(docs).select(
+    return slot_map.assign(docs, "doc_id", F.crc32(whole_text()).alias("text_crc32")).select(
         "row.doc_id",
         "size",
-        F.crc32(F.coalesce("row.text", F.lit(""))).alias("text_crc32"),
+        "row.text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         F.col("position").alias("slot"),

@@ -90,12 +90,13 @@ class SlotMap:
         columns = {"virtual_slot": slots, "shard": self.owners.astype(np.int32), **per_slot}
         return spark.createDataFrame(pa.table(columns))
 
-    def assign(self, docs: DataFrame) -> DataFrame:
+    def assign(self, docs: DataFrame, *carried: Column | str) -> DataFrame:
         """Each input ``row`` as a struct, with ``size``, ``virtual_slot``, ``shard``, ``position``.
 
         Positions run from 0 without gaps in each shard, by slot, id (null first) and hash of the
         text. They are numbered slot by slot, so no task sorts a shard. A null text has size 1,
         repeated rows get consecutive positions, no column can clash, and no rows give no rows.
+        If ``carried`` columns are given, ``row`` has those alone and nothing else is shuffled.
         """
         slots = len(self.owners)
         rows = _slot_totals(docs, slots, F.lit(1))
@@ -110,7 +111,7 @@ class SlotMap:
         position = F.col("first_position") + F.row_number().over(in_slot) - 1
         return (
             docs.select(
-                F.struct("*").alias("row"),
+                F.struct(*(carried or ["*"])).alias("row"),
                 "doc_id",
                 F.xxhash64("text").alias("text_hash"),
                 record_size().alias("size"),
