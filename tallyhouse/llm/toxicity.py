@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,13 +11,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import batches
 from tallyhouse.llm.documents import keyed_texts, whole_text
-from tallyhouse.llm.kneser_ney import LikelihoodRatio, evidence, word_ngrams
+from tallyhouse.llm.kneser_ney import ORDER, LikelihoodRatio, evidence, word_ngrams
 from tallyhouse.workspace import Store, ship_library, working_tables
 
 THRESHOLD = 0.5
 
 _COUNT_BATCH_BYTES = 1 << 20
 _DRAWS = 1 << 40
+# The multiples of the least evidence that are tried. Large samples do better with higher ones.
+_EVIDENCE_FACTORS = (1, 2, 4, 8, 16)
 # Each text counts as this much longer, so that the bound on bytes bounds the rows as well.
 _ROW_OVERHEAD_BYTES = 64
 
@@ -28,7 +29,7 @@ class Training:
     """The bounds of a fit.
 
     Each class is sampled down to about ``sample_bytes`` of text, which also bounds the counts that
-    are fetched. An n-gram is class-specific if its G statistic reaches ``min_evidence`` and is
+    are fetched. An n-gram can be class-specific if its G statistic reaches ``min_evidence`` and is
     among the ``max_ngrams`` highest, which bounds the broadcast model at a kilobyte for each.
     """
 
@@ -53,17 +54,17 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _over_texts(spark: SparkSession, measure: Callable[[pa.Array], np.ndarray]) -> Column:
-    """``measure`` of the column ``text``, sent to each executor once."""
+def _score(spark: SparkSession, model: ToxicityModel) -> Column:
+    """The model's score of the column ``text``. The model is sent to each executor once."""
     ship_library(spark)
-    shared = spark.sparkContext.broadcast(measure)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
-    def measured(texts: pa.Array) -> pa.Array:
-        parts = [shared.value(texts[rows]) for rows in batches.bounded_slices(texts)]
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [shared.value.probabilities(texts[rows]) for rows in batches.bounded_slices(texts)]
         return pa.array(np.concatenate([np.zeros(0), *parts]))
 
-    return measured(whole_text())
+    return score(whole_text())
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training, store: Store) -> DataFrame:
@@ -101,18 +102,23 @@ def _count_ngrams(batch: pa.RecordBatch) -> batches.Columns:
     return [ngrams.view(np.int64), *occurrences.reshape(-1, 2).T, *documents.reshape(-1, 2).T]
 
 
-def _fit_ratio(counted: pa.Table, training: Training) -> LikelihoodRatio:
+def _candidate_ratios(counted: pa.Table, training: Training) -> list[LikelihoodRatio]:
+    """A pair of language models for each level of evidence."""
     ngrams, *totals = (column.to_numpy() for column in counted.columns)
     order = ngrams.view(np.uint64).argsort()
-    totals = np.column_stack(totals)[order]
+    ngrams, totals = ngrams.view(np.uint64)[order], np.column_stack(totals)[order]
     strength = evidence(totals[:, 2:])
-    telling = strength >= training.min_evidence
-    telling[np.argsort(-strength, kind="stable")[training.max_ngrams :]] = False
-    return LikelihoodRatio.fit(ngrams.view(np.uint64)[order], totals[:, :2], telling)
+    strength[np.argsort(-strength, kind="stable")[training.max_ngrams :]] = -np.inf
+    return [
+        LikelihoodRatio.fit(ngrams, totals[:, :2], strength >= factor * training.min_evidence)
+        for factor in _EVIDENCE_FACTORS
+    ]
 
 
-def _fit_curve(ratios: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic regression, by Newton's method with halved steps.
+def _fit_curve(
+    ratios: np.ndarray, toxic: np.ndarray, weights: np.ndarray
+) -> tuple[float, float, float]:
+    """Loss, slope and intercept of a logistic regression, by Newton's method with halved steps.
 
     One ordinary document without evidence is added, so that a model without data accepts all.
     """
@@ -131,7 +137,29 @@ def _fit_curve(ratios: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tu
         hessian = (features.T * (weights * fitted * (1 - fitted))) @ features + np.diag(ridge)
         step = np.linalg.solve(hessian, gradient)
         curve = min((curve - step / 2**halvings for halvings in range(8)), key=loss)
-    return float(curve[0]), float(curve[1])
+    return float(loss(curve)), float(curve[0]), float(curve[1])
+
+
+def _best_model(sample: DataFrame, candidates: list[LikelihoodRatio]) -> ToxicityModel:
+    """The candidate that explains the sample best by Akaike's criterion, with its curve.
+
+    The contexts along one word rise and fall together, so they count as one parameter.
+    """
+    shared = sample.sparkSession.sparkContext.broadcast(candidates)
+    schema = ", ".join(f"ratio_{number} double" for number in range(len(candidates)))
+
+    def measure(batch: pa.RecordBatch) -> batches.Columns:
+        ratios = [candidate.per_word(batch["text"]) for candidate in shared.value]
+        return [batch["toxic"], batch["weight"], *ratios]
+
+    found = batches.map_batches(sample, measure, f"toxic int, weight double, {schema}").toArrow()
+    in_order = found.sort_by([(name, "ascending") for name in found.column_names])
+    toxic, weights, *ratios = (column.to_numpy() for column in in_order.columns)
+    fits = []
+    for candidate, measured in zip(candidates, ratios):
+        loss, *curve = _fit_curve(measured, toxic, weights)
+        fits.append((loss + len(candidate.contexts) / ORDER, ToxicityModel(candidate, *curve)))
+    return min(fits, key=lambda fit: fit[0])[1]
 
 
 def fit_toxicity(
@@ -142,21 +170,16 @@ def fit_toxicity(
     Null ids and null flags teach nothing, an id with both flags is toxic, and a text counts once
     per class. Without any toxic example the model finds nothing toxic.
     """
-    spark = docs.sparkSession
     totals = "ordinary", "toxic", "ordinary_documents", "toxic_documents"
     schema = ", ".join(f"{name} long" for name in ("ngram", *totals))
-    with working_tables(spark, "toxicity") as store:
+    with working_tables(docs.sparkSession, "toxicity") as store:
         sample = store(_sample(docs, labels, training, store), "sample")
         counted = (
             batches.map_batches(sample, _count_ngrams, schema, _COUNT_BATCH_BYTES)
             .groupBy("ngram")
             .agg(*(F.sum(name).cast("int") for name in totals))
         )
-        ratio = _fit_ratio(counted.toArrow(), training)
-        rounded = F.round(_over_texts(spark, ratio.per_word), 4).alias("ratio")
-        spread = sample.select(rounded, "toxic", "weight").groupBy("ratio", "toxic").sum("weight")
-        spread = spread.toArrow().sort_by([("ratio", "ascending"), ("toxic", "ascending")])
-    return ToxicityModel(ratio, *_fit_curve(*(column.to_numpy() for column in spread.columns)))
+        return _best_model(sample, _candidate_ratios(counted.toArrow(), training))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -165,9 +188,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text counts. Null and blank texts carry no evidence and get the score of a ratio of 0.
     Null ids and repeated rows pass through, and an empty table gives no rows.
     """
-    return docs.select("doc_id", _over_texts(docs.sparkSession, model.probabilities).alias("score"))
+    return docs.select("doc_id", _score(docs.sparkSession, model).alias("score"))
 
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` that score below ``threshold``, with all their columns."""
-    return docs.where(_over_texts(docs.sparkSession, model.probabilities) < threshold)
+    return docs.where(_score(docs.sparkSession, model) < threshold)
