@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from tallyhouse.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER
 from tallyhouse.operators.cleaning import clean_column_names, nans_to_nulls
 from tallyhouse.operators.reshape import constant_rows, summarize_columns
 from tallyhouse.sources import files
+from tallyhouse.sources.csv_pieces import cut_between_records
+from tallyhouse.workspace import shuffle_partitions
 
 # Spark's casts would also take a bare year or trailing junk for a date.
 _TIME_OF_DAY = r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
@@ -30,6 +33,7 @@ _MOMENT = sql_string(rf"\A{ISO_DATE}{_TIME_OF_DAY}\z")
 _NO_TEXT = chr(0xFFFF)
 
 _LARGE_FILE_BYTES = 16 * 2**20
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 
 _WHOLE = sql_string(rf"\A{WHOLE_NUMBER}\z")
 _DECIMAL = sql_string(rf"\A{DECIMAL_NUMBER}\z")
@@ -54,7 +58,7 @@ class Dialect:
     """How a CSV file is written. It is UTF-8, with quotes doubled inside quoted cells.
 
     With ``multiline``, quoted cells may hold line breaks. Large files are then searched for such
-    cells in parallel first, and are split over many tasks unless there is one. Turn it off to skip
+    cells in parallel first, and if there are any they are cut between records. Turn it off to skip
     that search. Unless ``line_end`` is given, the first line break of each file is taken for it.
     """
 
@@ -62,24 +66,42 @@ class Dialect:
     multiline: bool = True
     line_end: str | None = None
 
-    def reader(self, spark: SparkSession, path: str) -> DataFrameReader:
-        whole_files = self.multiline and not self._should_split(spark, path)
-        return self._line_reader(spark).options(
-            sep=self.separator, escape='"', multiLine=whole_files
-        )
+    def read(
+        self, spark: SparkSession, path: str, schema: str | None = None, **options: object
+    ) -> DataFrame:
+        """Read by position with a ``schema`` and else by header, a large file in several tasks."""
+        paths, multiline = [path], self.multiline
+        listed = files.data_file_sizes(spark, path) if multiline else {}
+        sizes = {name: size for name, size in listed.items() if not name.endswith(_COMPRESSED)}
+        if max(sizes.values(), default=0) >= _LARGE_FILE_BYTES:
+            if multiline := self._has_incomplete_lines(spark, path):
+                paths = self._pieces(spark, path, sizes, header=not schema)
+        reader = self._line_reader(spark).options(sep=self.separator, escape='"', **options)
+        return reader.csv(paths, schema, header=not schema, multiLine=multiline)
+
+    def _pieces(
+        self, spark: SparkSession, source: str, sizes: dict[str, int], header: bool
+    ) -> list[str]:
+        """The files that Spark would read, with those cut up that exceed a task's even share."""
+        share, paths = sum(sizes.values()) / shuffle_partitions(spark), []
+        for path in map(unquote, spark.read.text(source).inputFiles()):
+            size = sizes.get(path.replace(":///", ":/"), 0)
+            if size > share:
+                paths += cut_between_records(spark, path, size, self.separator, header)
+            else:
+                paths.append(path)
+        # Spark takes a path for a pattern.
+        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
 
     def _line_reader(self, spark: SparkSession) -> DataFrameReader:
         return spark.read.option("lineSep", self.line_end) if self.line_end else spark.read
 
-    def _should_split(self, spark: SparkSession, path: str) -> bool:
-        """Whether a file is worth more than one task, and every line is a complete record."""
-        if max(files.data_file_sizes(spark, path).values(), default=0) < _LARGE_FILE_BYTES:
-            return False
+    def _has_incomplete_lines(self, spark: SparkSession, path: str) -> bool:
         separator = re.escape(self.separator)
         cell = rf'(?:"(?:[^"]++|"")*+"|(?!")(?:(?!{separator}).)*+)'
         complete = F.col("value").rlike(rf"(?s)\A{cell}(?:{separator}{cell})*+\z")
         lines = self._line_reader(spark).text(path)
-        return lines.where(F.col("value").contains('"') & ~complete).count() == 0
+        return lines.where(F.col("value").contains('"') & ~complete).head() is not None
 
 
 STANDARD = Dialect()
@@ -105,11 +127,8 @@ def read_positional_csv(
     """
     fields = StructType.fromDDL(schema).fields
     as_text = ", ".join(f"{quoted(field.name)} string" for field in fields)
-    cells = (
-        dialect.reader(spark, path)
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord="_ragged")
-        .csv(path, schema=f"{as_text}, _ragged string")
-    )
+    lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_ragged"}
+    cells = dialect.read(spark, path, f"{as_text}, _ragged string", **lenient)
     typed = [f"{_converted(field)} AS {quoted(field.name)}" for field in fields]
     # A row had an unreadable cell if the conversion leaves fewer of its cells filled.
     filled = " + ".join(f"int({quoted(field.name)} IS NOT NULL)" for field in fields)
@@ -127,10 +146,8 @@ def read_text_cells(
 
     A file with other headers than the first, or a row with too few or many cells, fails the read.
     """
-    reader = dialect.reader(spark, path).options(
-        header=True, enforceSchema=False, mode="FAILFAST", nullValue=_NO_TEXT
-    )
-    return clean_column_names(reader.csv(path), prefix)
+    cells = dialect.read(spark, path, enforceSchema=False, mode="FAILFAST", nullValue=_NO_TEXT)
+    return clean_column_names(cells, prefix)
 
 
 def convert_strictly(cells: DataFrame, schema: str, origin: str = "''") -> DataFrame:

@@ -82,6 +82,11 @@ def open_in_task(path: str) -> pa.NativeFile:
     return system.open_input_file(location)
 
 
+def create_in_task(path: str) -> pa.NativeFile:
+    system, location = _locate_with_arrow(path)
+    return system.open_output_stream(location)
+
+
 def tasks_can_open(spark: SparkSession, path: str) -> bool:
     """Whether PyArrow knows the store of ``path`` and is let in."""
     system, location = _locate(spark, path)

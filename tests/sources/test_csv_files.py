@@ -6,7 +6,7 @@ from datetime import date, datetime
 
 import pytest
 
-from tallyhouse.sources import csv_files
+from tallyhouse.sources import csv_files, csv_pieces
 from tests.support import assert_rows, settings
 
 
@@ -108,15 +108,27 @@ def test_types_are_judged_on_all_filled_cells(spark, write):
 
 
 @pytest.mark.parametrize(
-    ("cell", "value", "split"),
-    [('"a, ""b"""', 'a, "b"', True), ('"two\nlines"', "two\nlines", False)],
+    ("cells", "values", "split"),
+    [
+        ('5" disk,"a, ""b"""', ('5" disk', 'a, "b"'), True),
+        ('disk,"one\n""two"",\nthree"', ("disk", 'one\n"two",\nthree'), True),
+        ('5" disk,"two\nlines"', ('5" disk', "two\nlines"), False),
+    ],
+    ids=["whole lines", "line breaks", "line breaks and stray quotes"],
 )
-def test_a_large_file_is_split_unless_a_cell_spans_lines(
-    spark, write, monkeypatch, cell, value, split
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_read_by_several_tasks_where_its_records_can_be_found(
+    spark, write, monkeypatch, cells, values, split, line_end
 ):
     monkeypatch.setattr(csv_files, "_LARGE_FILE_BYTES", 1000)
-    path = write("size,note\n" + f'5" disk,{cell}\n' * 500)
+    monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 997)
+    lines = ['"id",kind,note', *(f"{number},{cells}" for number in range(300))]
+    write(line_end.join(lines[:2]), "small.csv")
+    path = write("\N{BYTE ORDER MARK}" + line_end.join(lines), "large one.csv")
+    expected = [(str(number), *values) for number in [0, *range(300)]]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        cells = csv_files.read_text_cells(spark, path)
-        assert (cells.rdd.getNumPartitions() > 4) == split
-        assert_rows(cells, [('5" disk', value)] * 500)
+        by_header = csv_files.read_text_cells(spark, path)
+        by_position = csv_files.read_positional_csv(spark, path, "id string, a string, b string")
+        for rows in (by_header, by_position.where("id != 'id'").drop("malformed")):
+            assert (rows.rdd.getNumPartitions() > 4) == split
+            assert_rows(rows, expected)
