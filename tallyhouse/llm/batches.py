@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.workspace import ship_library
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 # Marks that cling to the ends of words without being part of them.
 PUNCTUATION = string.punctuation + "«»‹›“”„‘’‚¿¡…–—"
 # The multipliers of the SplitMix64 generator.
@@ -48,6 +48,12 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, schema=schema)
 
 
+def _return_freed_memory() -> None:
+    """Workers are reused, and Arrow's and NumPy's allocators would each keep their own peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_batches(
     df: DataFrame,
     function: Callable[[pa.RecordBatch], Columns],
@@ -62,6 +68,7 @@ def map_batches(
         for batch in filter(len, batches):
             for rows in bounded_slices(batch["text"], max_bytes) if has_text else [slice(None)]:
                 yield _as_batch(function(batch[rows]), result)
+            _return_freed_memory()
 
     return df.mapInArrow(apply, schema)
 
@@ -75,7 +82,9 @@ def map_groups(
 
     def apply(group: pa.Table) -> pa.Table:
         (rows,) = group.combine_chunks().to_batches()
-        return pa.table(_as_batch(function(rows), result))
+        answer = pa.table(_as_batch(function(rows), result))
+        _return_freed_memory()
+        return answer
 
     return df.groupBy(key).applyInArrow(apply, schema)
 
