@@ -104,14 +104,22 @@ def mart_rows(
 
 
 def whole_mart(
-    history: DataFrame, inputs: MartInputs, scope: MartScope = DEFAULT_SCOPE
+    history: DataFrame,
+    inputs: MartInputs,
+    scope: MartScope = DEFAULT_SCOPE,
+    owned: DataFrame | None = None,
 ) -> DataFrame:
-    listed = achievements(inputs.games, "title")
-    return mart_rows(in_scope(history, scope), listed, ownership(inputs, scope))
+    """All mart rows of ``history``. ``owned`` is the :func:`ownership`, if that is at hand."""
+    owned = ownership(inputs, scope) if owned is None else owned
+    return mart_rows(in_scope(history, scope), achievements(inputs.games, "title"), owned)
 
 
 def build_mart(
-    history: PartitionedHistory, inputs: MartInputs, path: str, scope: MartScope = DEFAULT_SCOPE
+    history: PartitionedHistory,
+    inputs: MartInputs,
+    path: str,
+    scope: MartScope = DEFAULT_SCOPE,
+    owned: DataFrame | None = None,
 ) -> DataFrame:
     """Replace the mart at ``path``, reading only the history of its years, and return it."""
-    return publish(whole_mart(history.between(scope.start, scope.end), inputs, scope), path)
+    return publish(whole_mart(history.between(scope.start, scope.end), inputs, scope, owned), path)

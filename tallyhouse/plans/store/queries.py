@@ -8,7 +8,7 @@ from tallyhouse.plans.store import audits, exports, history, mart, reports, revi
 from tallyhouse.sources.layouts import look_up
 from tallyhouse.sources.ranged import RangedTable
 from tallyhouse.sources.tables import load_table, load_tables
-from tallyhouse.workspace import scratch_path
+from tallyhouse.workspace import run_together, scratch_path
 
 
 def _loaded_history(spark: SparkSession, data_dir: str) -> history.PartitionedHistory:
@@ -72,7 +72,14 @@ def history_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_activity_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Achievements that frequent buyers earned in 2024 in games they own, with their reviews."""
     inputs = mart.MartInputs.load(spark, data_dir)
-    return mart.build_mart(_loaded_history(spark, data_dir), inputs, scratch_path(spark, "mart"))
+    earned, owned = run_together(
+        spark,
+        {
+            "earned": lambda: _loaded_history(spark, data_dir),
+            "owned": lambda: mart.ownership(inputs),
+        },
+    ).values()
+    return mart.build_mart(earned, inputs, scratch_path(spark, "mart"), owned=owned)
 
 
 def review_counters_widen(spark: SparkSession, data_dir: str) -> DataFrame:
