@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import total, total_within
 from tallyhouse.operators.joins import join_groups
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, shuffle_partitions
 
 LINES_PER_BLOCK = 65_536
 
@@ -62,7 +62,9 @@ def running_totals(
     so_far = (
         Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
-    within_slice = sliced.withColumns(
+    # Hashing as many slices as there are tasks would give some tasks several and a third none.
+    one_per_task = sliced.repartitionById(shuffle_partitions(df.sparkSession), "_slice")
+    within_slice = one_per_task.withColumns(
         {name: F.coalesce(F.sum(value).over(so_far), F.lit(0)) for name, value in sums.items()}
     )
     return join_groups(within_slice, carried, slice_key).select(
