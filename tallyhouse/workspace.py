@@ -20,6 +20,7 @@ from tallyhouse.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SKEW_SPLIT_SETTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 Name = TypeVar("Name")
 Result = TypeVar("Result")
@@ -76,10 +77,11 @@ def working_tables(spark: SparkSession, job: str) -> Iterator[Store]:
 
     They go to a new folder, which is removed at the end of the block. Shuffle files are released
     as soon as their table is written, so a job of many steps needs disk for only one at a time.
+    A join's hot keys are split even where the step after it must then shuffle again.
     """
     folder = scratch_path(spark, job)
     try:
-        with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        with session_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true", SKEW_SPLIT_SETTING: "true"}):
             yield lambda df, label: _write_and_reread(df, f"{folder}/{label}-{uuid.uuid4().hex}")
     finally:
         files.remove_own_folder(spark, folder)
