@@ -7,7 +7,8 @@ set similarity join" (Wang, Qin, Lin, Zhang and Chang, 2017):
    another, and a set drops out as soon as too many of its shingles have proved to be its own.
 2. Shingles are ordered from rare to common, so that boilerplate stays out of the prefixes.
 3. Sets of one size that differ only in shingles of their own are twins, and one answers for all.
-   Other highly similar sets form families, which enter the index as one.
+   Other highly similar sets form families, which enter the index as one. In a crowd of near
+   copies, those close to its centre form a clique, whose links are counted and never searched for.
 4. Index lists are cut into blocks by set size and sorted by position. A probe skips whole blocks,
    and the rest of a block from the first position that leaves too few shingles.
 5. Candidate families derive their members' overlaps from those of a pivot. Only counts and a
@@ -24,10 +25,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import batches
+from tallyhouse.llm.cliques import clique_links, label_cliques
 from tallyhouse.llm.components import component_roots
 from tallyhouse.llm.documents import KEY_TYPE, keyed_rows, keyed_texts
 from tallyhouse.llm.expressions import bit_length, longest_run
@@ -47,7 +49,7 @@ _SCREEN_MARGIN = 0.05
 # The sizes of the sets in one block of an index list differ by this factor at most.
 _SIZE_BAND = 1.1
 _SETS = f"doc {KEY_TYPE}, doc_id long, digest binary, size long, shingles array<long>"
-_FAMILIES = f"""family_id long, members int, family {FAMILY_TYPE},
+_FAMILIES = f"""family_id long, clique long, members int, family {FAMILY_TYPE},
     postings array<struct<shingle: long, size: long, reach: long>>"""
 
 
@@ -202,8 +204,8 @@ def _postings(sets: list[np.ndarray], sizes: np.ndarray, similarity: Similarity)
     return batches.as_lists(postings, [len(postings)])
 
 
-def _families(linkable: DataFrame, similarity: Similarity) -> DataFrame:
-    """Group sets by the first shingle of the most frequent class that their prefix reaches.
+def _with_kin(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add ``kin``, the first shingle of the most frequent class that a set's prefix reaches.
 
     That is a min-hash which ignores each set's own edits, so near copies mostly agree on it.
     """
@@ -211,32 +213,40 @@ def _families(linkable: DataFrame, similarity: Similarity) -> DataFrame:
     prefix_end = shared[(F.size(shared) - F.ceil(similarity.percent * size / 100)).cast("int")]
     class_start = F.shiftleft(F.shiftright(prefix_end, _HASH_BITS), _HASH_BITS)
     rarer = longest_run(F.size(shared), lambda n: shared[n - 1] < class_start)
-    labelled = linkable.withColumn("kin", shared[rarer])
-    load = F.greatest(F.count("*") / FAMILY_SETS, F.sum(size) / FAMILY_SHINGLES)
+    return sets.withColumn("kin", shared[rarer])
+
+
+def _families(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Families of bounded size, each from one clique or from the rest of one kin."""
+    # No shingle is negative, so a clique's complement is no other set's kin.
+    labelled = sets.withColumn("kin", F.coalesce(F.bitwise_not("clique"), "kin"))
+    load = F.greatest(F.count("*") / FAMILY_SETS, F.sum("size") / FAMILY_SHINGLES)
     splits = labelled.groupBy("kin").agg(F.ceil(load).alias("splits"))
     part = F.xxhash64("kin", F.pmod(F.xxhash64("set_id"), "splits"))
 
     def encode(members: pa.RecordBatch) -> batches.Columns:
         set_ids, sizes, copies = (members[name].to_numpy() for name in ("set_id", "size", "copies"))
-        sets = [row.values.to_numpy() for row in members["shared"]]
-        family = Family.of(set_ids, sizes, copies, sets)
-        return [[set_ids.min()], [len(sets)], [vars(family)], _postings(sets, sizes, similarity)]
+        shared = [row.values.to_numpy() for row in members["shared"]]
+        family = Family.of(set_ids, sizes, copies, shared)
+        postings = _postings(shared, sizes, similarity)
+        return [[set_ids.min()], members["clique"][:1], [len(shared)], [vars(family)], postings]
 
     parted = join_totals(labelled, splits, "kin").withColumn("part", part)
     return batches.map_groups(parted, "part", encode, _FAMILIES)
 
 
 def _candidates(families: DataFrame, store: Store) -> DataFrame:
-    """Pairs ``left_id <= right_id`` of families between which the index leaves a link possible."""
-    postings = families.select("family_id", F.inline("postings"))
+    """Pairs ``left_id <= right_id`` of families that may have links and aren't of one clique."""
+    postings = families.select("family_id", "clique", F.inline("postings"))
     lists = postings.groupBy("shingle").count().where(F.col("count") > 1)
     postings = store(join_totals(postings, lists, "shingle"), "postings")
     parts = F.ceil(F.col("count") / BLOCK_ENTRIES)
     by_position = F.sort_array(F.collect_list(F.struct("reach", "size", "family_id")), asc=False)
     blocks = (
         postings.withColumn("part", F.pmod(F.xxhash64("family_id"), parts))
-        .groupBy("shingle", "part", F.floor(F.log(_SIZE_BAND, "size")))
+        .groupBy("shingle", "part", "clique", F.floor(F.log(_SIZE_BAND, "size")))
         .agg(F.min("size").alias("least_size"), by_position.alias("entries"))
+        .withColumnRenamed("clique", "block_clique")
     )
 
     entries, size, reach = F.col("entries"), F.col("size"), F.col("reach")
@@ -249,10 +259,11 @@ def _candidates(families: DataFrame, store: Store) -> DataFrame:
     across = (
         postings.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
         .join(blocks, ["shingle", "part"])
+        .where("(clique = block_clique) IS NOT TRUE")
         .where((F.col("least_size") <= reach) & (entries[0]["reach"] >= size))
         .select(F.explode(partners).alias("left_id"), F.col("family_id").alias("right_id"))
     )
-    within = families.where(F.col("members") > 1).select("family_id", "family_id")
+    within = families.where("members > 1 AND clique IS NULL").select("family_id", "family_id")
     return across.union(within).distinct()
 
 
@@ -274,11 +285,18 @@ def _links(families: DataFrame, candidates: DataFrame, similarity: Similarity) -
     return batches.map_batches(spread, verify, "set_id long, root long, links long")
 
 
+def _clique_members(families: DataFrame) -> DataFrame:
+    members = F.inline(F.arrays_zip("family.set_ids", "family.copies")).alias("set_id", "copies")
+    return families.where("clique IS NOT NULL").select("clique", members)
+
+
 def _linked_sets(linkable: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """``set_id``, its ``links`` to documents with other sets, and its component's ``root``."""
-    leaders = store(_one_per_twin_group(linkable), "leaders")
-    families = store(_families(leaders, similarity), "families")
-    links = store(_links(families, _candidates(families, store), similarity), "links")
+    leaders = store(_with_kin(_one_per_twin_group(linkable), similarity), "leaders")
+    labelled = label_cliques(leaders, similarity.percent, FAMILY_SETS, store)
+    families = store(_families(labelled, similarity), "families")
+    compared = _links(families, _candidates(families, store), similarity)
+    links = store(compared.union(clique_links(_clique_members(families))), "links")
     roots = component_roots(links.select("set_id", "root"), store).toDF("set_id", "root")
     degrees = links.groupBy("set_id").agg(F.sum("links").alias("links"))
     answers = (
@@ -346,13 +364,11 @@ def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(
 
     Of rows equal in id and text any one stays. Rows without words link with nothing and all stay.
     """
-    losers = _components(docs, similarity).where(F.col("doc") != F.col("first"))
-    copy_number = F.row_number().over(Window.partitionBy("doc").orderBy("doc"))
-    has_words = F.coalesce(F.col("row.text").rlike(r"\S"), F.lit(False))
-    return (
-        keyed_rows(docs)
-        .join(losers, "doc", "left_anti")
-        .withColumn("copy_number", copy_number)
-        .where((F.col("copy_number") == 1) | ~has_words)
-        .select("row.*")
-    )
+    linked = _components(docs, similarity).where("n_links > 0").groupBy("doc", "first").count()
+    thinned = materialize(linked.where("doc != first OR count > 1").select("doc"), "thinned")
+    repeated = materialize(linked.where("doc = first AND count > 1").select("doc"), "repeated")
+    rows = keyed_rows(docs)
+    kept = rows.join(thinned, "doc", "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, "doc", "left_semi").dropDuplicates(["doc"]))
+    return kept.select("row.*")

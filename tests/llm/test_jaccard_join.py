@@ -97,3 +97,37 @@ def test_a_long_path_is_one_component(spark):
     edges = frame(spark, "a long, b long", [*zip(path, path[1:]), (51, 50), (60, 60)])
     expected = [(51, 50), *((node, 0) for node in range(1, 40))]
     assert_rows(component_roots(edges, materialize), expected)
+
+
+def crowd_of_near_copies(chance, copies, edits):
+    """Copies with words replaced from a small pool, so that they share their edits as well."""
+    original, pool, documents = words(chance, 260), words(chance, 2), []
+    for doc_id in range(copies):
+        text = list(original)
+        for at in chance.sample(range(len(text)), chance.choice(edits)):
+            text[at] = chance.choice(pool)
+        documents.append((doc_id, " ".join(text)))
+    return documents
+
+
+def test_a_crowd_close_to_its_centre_is_linked_without_comparing_it(spark, monkeypatch):
+    compared, verify = [], jaccard_join._links
+
+    def counted(families, candidates, similarity):
+        compared.append(candidates.count())
+        return verify(families, candidates, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_links", counted)
+    docs = corpus(spark, crowd_of_near_copies(random.Random(3), 3000, [2]))
+    groups = jaccard_components(docs).groupBy("component_id", "n_links").count()
+    assert_rows(groups, [(0, 2999, 3000)])
+    assert compared == [0]
+
+
+def test_a_crowd_with_a_fringe_has_the_links_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "FAMILY_SETS", 16)
+    crowd = crowd_of_near_copies(random.Random(4), 200, range(9))
+    documents = crowd + crowd[:20]
+    expected = list(brute_force(documents, Similarity()))
+    assert len({row[3] for row in expected}) > 20
+    assert_rows(jaccard_components(corpus(spark, documents)), expected)
