@@ -103,7 +103,10 @@ def _count_parities(line: Column) -> Column:
 
 
 def _suspects(texts: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The lines that share a key with another, with their text and their shared ``buckets``."""
+    """The lines that share a key with another, with their text and their shared ``buckets``.
+
+    Each comes once, however often its document's row is repeated.
+    """
     probes = firsts.select("doc", "line_no", F.explode("probes").alias("key"))
     shared = probes.groupBy("key").agg(F.count("*").alias("lines")).where(F.col("lines") > 1)
     wanted = (
@@ -118,8 +121,10 @@ def _suspects(texts: DataFrame, firsts: DataFrame) -> DataFrame:
         lambda lines: F.transform("wanted", lambda at: at.withField("line", lines[at["line_no"]])),
     )
     return (
-        texts.join(wanted, "doc")
-        .select("doc", F.inline_outer(fetched))
+        join_totals(texts, wanted, "doc")
+        .select("doc", fetched.alias("fetched"))
+        .dropDuplicates(["doc"])
+        .select("doc", F.inline_outer("fetched"))
         .select(
             F.struct("doc", "line_no").alias("place"),
             "line",

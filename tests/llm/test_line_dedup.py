@@ -77,6 +77,20 @@ def test_odd_rows_stay_as_they_are_and_emptied_documents_go(spark):
     )
 
 
+def test_the_lines_of_a_repeated_row_are_compared_once(spark, monkeypatch):
+    compared, search = [], line_dedup._near_repeats
+
+    def counted(suspects, rule, store):
+        compared.append(suspects.count())
+        return search(suspects, rule, store)
+
+    monkeypatch.setattr(line_dedup, "_near_repeats", counted)
+    line = "a line of more than twenty characters"
+    result = deduplicate_lines(corpus(spark, [(1, line)] * 5000 + [(2, f"{line}!")]))
+    assert_rows(result, [(1, line, 1, 0, 0)] * 5000 + [(2, "", 1, 0, 1)])
+    assert compared == [2]
+
+
 def test_a_rule_needs_lines_longer_than_its_edits():
     with pytest.raises(ValueError, match="less than min_length"):
         LineRule(max_edits=3, min_length=3)
