@@ -15,11 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import whole_text
+from tallyhouse.llm.documents import document_key, whole_text
+from tallyhouse.operators.ordering import running_totals
 from tallyhouse.sources.versioned import VersionedTable
 
 SLOTS = 4096
 MAX_SLOTS = 1 << 20
+# A slot is numbered by several tasks if it has this many rows more than twice the average.
+CROWDED_ROWS = 4096
 
 
 def record_size() -> Column:
@@ -28,9 +31,8 @@ def record_size() -> Column:
 
 
 def virtual_slot(slots: int) -> Column:
-    """A record's slot depends on its id alone, so copies spread. Without an id the text decides."""
-    key = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(whole_text()))
-    return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
+    """Id and text decide a record's slot, so the rows of one text or of one id spread."""
+    return F.pmod(F.xxhash64(document_key()), F.lit(slots)).cast("int")
 
 
 def _slot_totals(docs: DataFrame, slots: int, amount: Column) -> np.ndarray:
@@ -40,6 +42,19 @@ def _slot_totals(docs: DataFrame, slots: int, amount: Column) -> np.ndarray:
     return per_slot
 
 
+def _numbered_in_slots(records: DataFrame, rows: np.ndarray) -> DataFrame:
+    """Add each record's ``number`` in its slot, from 1. ``rows`` counts the records of each slot."""
+    order = ["doc_id", "text_hash"]
+    number = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*order))
+    crowded = np.flatnonzero(rows > 2 * rows.mean() + CROWDED_ROWS).tolist()
+    if not crowded:
+        return records.withColumn("number", number)
+    in_crowd = F.col("virtual_slot").isin(crowded)
+    sliced = running_totals(records.where(in_crowd), ["virtual_slot"], order, {"number": F.lit(1)})
+    others = records.where(~in_crowd).withColumn("number", number)
+    return others.unionByName(sliced.drop("number_total"))
+
+
 def balance(sizes: np.ndarray, shards: int, previous: np.ndarray | None = None) -> np.ndarray:
     """The shard of every slot, changed from ``previous`` no more than even sizes call for.
 
@@ -94,8 +109,9 @@ class SlotMap:
         """Each input ``row`` as a struct, with ``size``, ``virtual_slot``, ``shard``, ``position``.
 
         Positions run from 0 without gaps in each shard, by slot, id (null first) and hash of the
-        text. They are numbered slot by slot, so no task sorts a shard. A null text has size 1,
-        repeated rows get consecutive positions, no column can clash, and no rows give no rows.
+        text. They are numbered slot by slot, and a crowded slot slice by slice, so no task sorts a
+        shard. Rows equal in id and text get consecutive positions in one shard, however many they
+        are. A null text has size 1, no column can clash, and no rows give no rows.
         If ``carried`` columns are given, ``row`` has those alone and nothing else is shuffled.
         """
         slots = len(self.owners)
@@ -107,16 +123,16 @@ class SlotMap:
         first_position[by_shard] = before - before[shard_starts]
 
         lookup = F.broadcast(self.to_frame(docs.sparkSession, first_position=first_position))
-        in_slot = Window.partitionBy("virtual_slot").orderBy("doc_id", "text_hash")
-        position = F.col("first_position") + F.row_number().over(in_slot) - 1
+        records = docs.select(
+            F.struct(*(carried or ["*"])).alias("row"),
+            "doc_id",
+            F.xxhash64("text").alias("text_hash"),
+            record_size().alias("size"),
+            virtual_slot(slots).alias("virtual_slot"),
+        )
+        position = F.col("first_position") + F.col("number") - 1
         return (
-            docs.select(
-                F.struct(*(carried or ["*"])).alias("row"),
-                "doc_id",
-                F.xxhash64("text").alias("text_hash"),
-                record_size().alias("size"),
-                virtual_slot(slots).alias("virtual_slot"),
-            )
+            _numbered_in_slots(records, rows)
             .join(lookup, "virtual_slot")
             .select("row", "size", "virtual_slot", "shard", position.alias("position"))
         )

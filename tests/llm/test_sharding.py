@@ -4,10 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.sharding import SlotMapStore, balance, write_shards
 from tests.llm.corpora import corpus, odd_documents, with_extra_cells
-from tests.support import assert_rows, rows_of
+from tests.support import NO_COALESCING, assert_rows, rows_of, settings
 
 
 @pytest.mark.parametrize("shards", [15, 16, 17])
@@ -48,3 +49,24 @@ def test_odd_rows_get_gapless_positions_and_are_written_whole(spark, tmp_path):
     places = rows_of(stored.select("shard", "position"))
     counts = Counter(shard for shard, _ in places)
     assert sorted(places) == [(shard, n) for shard in range(3) for n in range(counts[shard])]
+
+
+def test_an_id_with_a_third_of_the_rows_leaves_the_shards_even(spark, tmp_path):
+    docs = spark.range(9000).selectExpr("IF(id % 3 = 0, 0, id) AS doc_id", "string(id) AS text")
+    slot_map = SlotMapStore(spark, str(tmp_path)).rebalance(docs, 8, slots=512)
+    loads = dict(rows_of(slot_map.assign(docs).groupBy("shard").sum("size")))
+    assert len(loads) == 8 and max(loads.values()) < 1.02 * min(loads.values())
+
+
+def test_a_row_repeated_many_times_is_numbered_by_several_tasks(spark, tmp_path):
+    docs = spark.range(0, 30_000, numPartitions=8).selectExpr(
+        "IF(id % 3 = 0, NULL, id) AS doc_id", "'same' AS text"
+    )
+    with settings(spark, NO_COALESCING):
+        assigned = SlotMapStore(spark, str(tmp_path)).rebalance(docs, 2, slots=64).assign(docs)
+        found = rows_of(assigned.select("row.doc_id", "shard", "position", F.spark_partition_id()))
+    counts = Counter(shard for _, shard, _, _ in found)
+    places = sorted((shard, position) for _, shard, position, _ in found)
+    assert places == [(shard, n) for shard in range(2) for n in range(counts[shard])]
+    tasks = Counter(task for doc_id, _, _, task in found if doc_id is None)
+    assert tasks.total() == 10_000 and max(tasks.values()) < 6000
