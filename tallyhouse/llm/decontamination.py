@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import batches
 from tallyhouse.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, whole_text
+from tallyhouse.llm.totals import join_totals
 from tallyhouse.workspace import materialize, working_tables
 
 WORD, NUMBER, NAME, UNIT = range(4)
@@ -220,17 +221,13 @@ def find_contamination(
         .groupBy("doc")
         .agg(F.count("*").alias("n_items"), F.min(best).alias("best"))
     )
-    return (
-        keyed_texts(docs)
-        .join(per_document, "doc", "left")
-        .select(
-            "doc_id",
-            F.col("n_items").isNotNull().alias("contaminated"),
-            F.coalesce("n_items", F.lit(0)).alias("n_items"),
-            "best.item_id",
-            F.coalesce("best.coverage", F.lit(0.0)).alias("coverage"),
-            "best.changed_slots",
-        )
+    return join_totals(keyed_texts(docs), per_document, "doc", "left").select(
+        "doc_id",
+        F.col("n_items").isNotNull().alias("contaminated"),
+        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        "best.item_id",
+        F.coalesce("best.coverage", F.lit(0.0)).alias("coverage"),
+        "best.changed_slots",
     )
 
 
