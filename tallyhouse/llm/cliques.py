@@ -13,15 +13,13 @@ from tallyhouse.llm.totals import join_totals
 from tallyhouse.workspace import Store
 
 
-def _centres(sets: DataFrame, crowd: int, store: Store) -> DataFrame:
+def _centres(sets: DataFrame, kins: DataFrame, crowded: DataFrame) -> DataFrame:
     """For a ``kin``, the ``centre`` that its sets are measured against, named by ``clique``.
 
     A crowded kin's centre has the shingles that most of its sets hold, so it is less than twice
     their mean size. Every kin takes the most crowded centre that holds its own shingle. That brings
     back the copies which an edit has moved to another kin.
     """
-    kins = store(sets.groupBy("kin").agg(F.count("*").alias("sets")), "kins")
-    crowded = store(kins.where(F.col("sets") > crowd), "crowded")
     majority = (
         sets.join(crowded, "kin")
         .select(F.col("kin").alias("clique"), "sets", F.explode("shared").alias("shingle"))
@@ -33,7 +31,7 @@ def _centres(sets: DataFrame, crowd: int, store: Store) -> DataFrame:
     chosen = majority.groupBy(F.col("shingle").alias("kin")).agg(
         F.max_by("clique", F.struct("sets", "clique")).alias("clique")
     )
-    return store(chosen.join(kins, "kin", "left_semi").join(centres, "clique"), "centres")
+    return chosen.join(kins, "kin", "left_semi").join(centres, "clique")
 
 
 def label_cliques(sets: DataFrame, percent: int, crowd: int, store: Store) -> DataFrame:
@@ -42,11 +40,16 @@ def label_cliques(sets: DataFrame, percent: int, crowd: int, store: Store) -> Da
     A set has a ``size``, the shingles ``shared`` with any other set, and its ``kin``, one of those
     on which near copies mostly agree. Cliques are sought where over ``crowd`` sets have one kin.
     """
+    kins = store(sets.groupBy("kin").agg(F.count("*").alias("sets")), "kins")
+    crowded = kins.where(F.col("sets") > crowd)
+    if crowded.isEmpty():
+        return sets.withColumn("clique", F.lit(None).cast("long"))
+    centres = store(_centres(sets, kins, store(crowded, "crowded")), "centres")
     centre = F.col("centre")
     overlap = F.size(F.array_intersect("shared", centre)).cast("long")
-    is_close = (300 + percent) * overlap >= (100 + percent) * (F.col("size") + F.size(centre))
+    is_close = 200 * overlap >= (100 + percent) * (F.col("size") + F.size(centre) - overlap)
     return (
-        sets.join(_centres(sets, crowd, store), "kin", "left")
+        sets.join(centres, "kin", "left")
         .withColumn("clique", F.when(centre.isNotNull() & is_close, F.col("clique")))
         .drop("centre")
     )

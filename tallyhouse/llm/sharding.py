@@ -43,7 +43,7 @@ def _slot_totals(docs: DataFrame, slots: int, amount: Column) -> np.ndarray:
 
 
 def _numbered_in_slots(records: DataFrame, rows: np.ndarray) -> DataFrame:
-    """Add each record's ``number`` in its slot, from 1. ``rows`` counts the records of each slot."""
+    """Add each record's ``number`` in its slot, from 1. ``rows`` counts each slot's records."""
     order = ["doc_id", "text_hash"]
     number = F.row_number().over(Window.partitionBy("virtual_slot").orderBy(*order))
     crowded = np.flatnonzero(rows > 2 * rows.mean() + CROWDED_ROWS).tolist()
