@@ -28,7 +28,7 @@ WORD, NUMBER, NAME, UNIT = range(4)
 
 # Numbers written in digits, with an optional currency sign or a short suffix such as "km" or "th".
 NUMERAL = r"^\p{Sc}?\d[\d.,:/-]*(\p{Sc}|°?[a-z]{0,3})$"
-# English numbers written as words.
+# English numbers written as words. Hyphens may join several, as in "twenty-five".
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
     fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
     eighty ninety hundred thousand million billion dozen""".split()
@@ -66,10 +66,11 @@ class LeakRule:
 def _slot_kinds(bare: pa.Array, lower: pa.Array) -> np.ndarray:
     """The kind of each spelling. Any capitalised word may be a name."""
     units = pa.array([unit + ending for unit in UNIT_WORDS for ending in ("", "s")])
+    number_word = f"({'|'.join(NUMBER_WORDS)})"
     tests = (
-        pc.or_(pc.match_substring_regex(lower, NUMERAL), pc.is_in(lower, pa.array(NUMBER_WORDS))),
+        pc.match_substring_regex(lower, f"{NUMERAL}|^{number_word}(-{number_word})*$"),
         pc.is_in(lower, units),
-        pc.match_substring_regex(bare, r"^\p{Lu}\p{Ll}"),
+        pc.match_substring_regex(bare, r"^\p{Lu}(['’]\p{Lu})?\p{Ll}"),
     )
     tests = [test.to_numpy(zero_copy_only=False) for test in tests]
     return np.select(tests, [NUMBER, UNIT, NAME], WORD).astype(np.int8)

@@ -33,12 +33,14 @@ def benchmark(spark):
 def test_copies_and_consistent_variants_are_caught_and_the_rest_is_left(spark, benchmark):
     filler = prose(random.Random(1), 30_000)
     variant = QUESTION.format("Zoë", "Raj", "3.5", "two", "km", "km", "Raj", "Zoë")
+    spelled = QUESTION.format("O'Neil", "Li", "forty-two", "six", "m", "m", "Li", "O'Neil")
     leaks = {
         (1, f"{filler} {ORIGINAL}"): (1, 3, 1.0, 0),
         (2, ORIGINAL.upper().replace(" ", " \n")): (1, 3, 1.0, 0),
         (3, f"Try this: {variant}"): (1, 3, 1.0, 8),
         (4, " ".join(ORIGINAL.split()[:15])): (1, 3, 0.5, 0),
         (5, f"{SHORT}?"): (1, None, 1.0, 0),
+        (8, spelled): (1, 3, 1.0, 8),
         (None, f"{ORIGINAL} {ORIGINAL} {SHORT}"): (2, None, 1.0, 0),
     }
     clean = [
