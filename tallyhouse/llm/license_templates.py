@@ -13,6 +13,17 @@ class Template(NamedTuple):
 # The ways a short notice begins.
 NOTICE_OPENINGS = ("Licensed under", "Released under", "Distributed under the terms of")
 
+# The Creative Commons licences: their terms in short and in full, and their versions.
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+_COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
+
 # The names under which licences appear in short notices.
 NAMES = {
     "MIT": ("the MIT License",),
@@ -21,29 +32,27 @@ NAMES = {
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
+    "EPL-2.0": ("the Eclipse Public License 2.0",),
+    "BSL-1.0": ("the Boost Software License, Version 1.0",),
     "GPL-2.0": ("the GNU General Public License, version 2",),
     "GPL-3.0": ("the GNU General Public License, version 3",),
     "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
     "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
     "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
     "CC0-1.0": ("CC0 1.0",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-SA-4.0": (
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-NC-4.0": (
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": ("CC BY-ND 4.0",),
-    "CC-BY-NC-SA-4.0": ("CC BY-NC-SA 4.0",),
-    "CC-BY-NC-ND-4.0": ("CC BY-NC-ND 4.0",),
+    **{
+        f"CC-{terms}-{version}": (
+            f"CC {terms} {version}",
+            f"a Creative Commons {spelled} {version} {scope} License",
+        )
+        for terms, spelled in _COMMONS_TERMS.items()
+        for version, scope in _COMMONS_VERSIONS.items()
+    },
 }
 
 _GNU_GRANT = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of "
-    "the GNU General Public License as published by the Free Software Foundation, either version "
+    "This {} is free software: you can redistribute it and/or modify it under the terms of "
+    "the GNU {} Public License as published by the Free Software Foundation, either version "
     "{} of the License, or (at your option) any later version."
 )
 
@@ -62,8 +71,20 @@ GRANTS = {
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."
     ),
-    "GPL-2.0-or-later": _GNU_GRANT.format(2),
-    "GPL-3.0-or-later": _GNU_GRANT.format(3),
+    "Zlib": (
+        "Permission is granted to anyone to use this software for any purpose, including "
+        "commercial applications, and to alter it and redistribute it freely"
+    ),
+    # The BSD licences share this sentence and differ in the conditions that follow it.
+    "LicenseRef-BSD-Family": (
+        "Redistribution and use in source and binary forms, with or without modification, are "
+        "permitted provided that the following conditions are met"
+    ),
+    "GPL-2.0-or-later": _GNU_GRANT.format("program", "General", 2),
+    "GPL-3.0-or-later": _GNU_GRANT.format("program", "General", 3),
+    "LGPL-2.1-or-later": _GNU_GRANT.format("library", "Lesser General", 2.1),
+    "LGPL-3.0-or-later": _GNU_GRANT.format("program", "Lesser General", 3),
+    "AGPL-3.0-or-later": _GNU_GRANT.format("program", "Affero General", 3),
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }

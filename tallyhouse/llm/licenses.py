@@ -24,7 +24,7 @@ from tallyhouse.llm.documents import keyed_texts
 from tallyhouse.llm.license_templates import TEMPLATES, Template
 
 # A sentence is a candidate block if it has one of these.
-CUE = r"(?i)licen[cs]e|rights\s+reserved|permission|public\s+domain|cc\s+by|cc0"
+CUE = r"(?i)licen[cs]e|rights\s+reserved|permission|redistribution|public\s+domain|cc\s+by|cc0"
 # Words that change which licence is meant or whether it is granted; so do all words with digits.
 DECISIVE_WORDS = frozenset(
     "not no never lesser library affero nc nd sa noncommercial noderivatives sharealike".split()

@@ -26,6 +26,27 @@ def test_a_notice_may_be_wrapped_in_comments_and_capitals(scanner):
     assert [found[2:4] for found in scanner.findings(wrapped)] == [("MIT", True)]
 
 
+@pytest.mark.parametrize(
+    ("header", "name"),
+    [
+        (
+            "# Redistribution and use in source and binary forms, with or without\n"
+            "# modification, are permitted provided that the following conditions are met:\n\n",
+            "LicenseRef-BSD-Family",
+        ),
+        (
+            "This library is free software; you can redistribute it and/or modify it under the "
+            "terms of the GNU Lesser General Public License as published by the Free Software "
+            "Foundation; either version 2.1 of the License, or (at your option) any later version.",
+            "LGPL-2.1-or-later",
+        ),
+        ("The photograph is licensed under CC BY-SA 3.0.", "CC-BY-SA-3.0"),
+    ],
+)
+def test_common_headers_are_confirmed(scanner, header, name):
+    assert [found[2:4] for found in scanner.findings(header)] == [(name, True)]
+
+
 @pytest.mark.parametrize(
     ("block", "missing", "added"),
     [
