@@ -3,8 +3,8 @@
 Numbers, names and units become typed placeholders, and windows of the resulting templates are
 hash-joined between documents and items. Windows at one alignment form a match. It counts only if
 its slots are filled consistently: what the item repeats the document repeats too, and names that
-differ in the item differ in the document. Windows of the literal words are joined as well, so that
-a change of case, which hides names, hides no copy.
+differ in the item differ in the document. Windows of the literal words are joined too and always
+count, so that neither a change of case, which hides names, nor the text around a copy hides it.
 """
 
 from __future__ import annotations
@@ -42,18 +42,19 @@ UNIT_WORDS = """mm cm m km millimeter centimeter meter kilometer millimetre cent
 # The filter that spares most windows the join has this many bits, however large the benchmark is.
 _FILTER_BITS = 1 << 26
 _WINDOWS = "window long, position int, n_words int, kinds array<tinyint>, words array<long>"
-_MATCHES = f"""doc {KEY_TYPE}, item_id long, n_words int, covered array<int>, consistency double,
-    changed_slots int"""
+_MATCHES = f"doc {KEY_TYPE}, item_id long, n_words int, covered array<int>, changed_slots int"
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """When a document counts as holding an item.
 
-    Consistent matches must cover ``min_words`` of the item's words, or all of a shorter item. A
-    template window needs ``min_literals`` words that aren't placeholders. A match is consistent if
-    ``min_consistency`` of its slots follow one mapping. An item shorter than ``window`` is looked
-    for whole, and one shorter than ``min_item_words`` is too common a phrase to be a leak.
+    Verbatim windows and consistent matches must cover ``min_words`` of the item's words, or all of
+    a shorter item. A match is consistent if ``min_consistency`` of its slots follow one mapping. An
+    item shorter than ``window`` is looked for whole, and one shorter than ``min_item_words`` is too
+    common a phrase to be a leak.
+
+    A template window needs ``min_literals`` words that aren't placeholders.
     """
 
     window: int = 8
@@ -146,19 +147,34 @@ def slot_consistency(slots: list[tuple[int, int, int]]) -> float:
     return agreeing / len(slots) if slots else 1.0
 
 
-def _judge_matches(matches: pa.RecordBatch) -> batches.Columns:
-    """Replace each match's ``windows`` by the item positions covered and the state of its slots."""
+def _aligned_words(windows: list[dict]) -> dict[int, tuple[int, int, int]]:
+    """``(kind, item's word, document's word)`` for each item position that the windows cover."""
+    return {
+        position: word
+        for window in windows
+        for position, word in enumerate(
+            zip(window["kinds"], window["words"], window["found"]), window["position"]
+        )
+    }
+
 
-    def judge(windows: list[dict]) -> tuple[list[int], float, int]:
-        aligned = {
-            position: word
-            for window in windows
-            for position, word in enumerate(
-                zip(window["kinds"], window["words"], window["found"]), window["position"]
-            )
-        }
-        slots = [word for _, word in sorted(aligned.items()) if word[0] != WORD]
-        return sorted(aligned), slot_consistency(slots), sum(old != new for _, old, new in slots)
+def _judge_matches(matches: pa.RecordBatch, rule: LeakRule) -> batches.Columns:
+    """Replace each match's ``windows`` by the item positions that count and the slots changed.
+
+    An inconsistent match is tried again without the changed slots at its ends, which may be the
+    document's own words around an excerpt. Failing that, its verbatim windows remain.
+    """
+
+    def judge(windows: list[dict]) -> tuple[list[int], int]:
+        aligned = _aligned_words(windows)
+        whole = sorted(aligned)
+        same = [index for index, at in enumerate(whole) if aligned[at][1] == aligned[at][2]]
+        for covered in (whole, whole[same[0] : same[-1] + 1] if same else []):
+            slots = [aligned[at] for at in covered if aligned[at][0] != WORD]
+            if slot_consistency(slots) >= rule.min_consistency:
+                return covered, sum(old != new for _, old, new in slots)
+        verbatim = [window for window in windows if window["words"] == window["found"]]
+        return sorted(_aligned_words(verbatim)), 0
 
     verdicts = map(list, zip(*(judge(windows.as_py()) for windows in matches["windows"])))
     return [matches["doc"], matches["item_id"], matches["n_words"], *verdicts]
@@ -192,8 +208,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         n_covered = F.size(F.array_distinct(F.flatten(F.collect_set("covered"))))
         longest = F.struct(F.size("covered"), -F.col("changed_slots"))
         leaks = (
-            batches.map_batches(matches, _judge_matches, _MATCHES)
-            .where(F.col("consistency") >= rule.min_consistency)
+            batches.map_batches(matches, lambda batch: _judge_matches(batch, rule), _MATCHES)
+            .where(F.size("covered") > 0)
             .groupBy("doc", "item_id", "n_words")
             .agg(
                 n_covered.alias("n_covered"),

@@ -72,3 +72,18 @@ def test_only_the_contaminated_rows_of_an_id_go(spark, benchmark):
 )
 def test_slots_must_follow_one_mapping(slots, share):
     assert slot_consistency(slots) == share
+
+
+def test_an_excerpt_is_caught_whatever_sentence_follows_it(spark):
+    story = "The miller carried {} sacks down to the river before dawn. Nobody saw him leave home."
+    item = f"{story.format(3)} The boat was gone."
+    documents = [
+        (1, f"{story.format(3)} Prices rose that year."),
+        (2, f"{story.format(3)} His boat was gone."),
+        (3, f"{story.format(9)} Prices rose that year."),
+    ]
+    benchmark = frame(spark, "item_id long, text string", [(1, item)])
+    assert_rows(
+        find_contamination(corpus(spark, documents), benchmark),
+        [(1, True, 1, 1, 0.8, 0), (2, True, 1, 1, 0.8, 0), (3, True, 1, 1, 0.8, 1)],
+    )
