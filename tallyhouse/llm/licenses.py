@@ -2,7 +2,8 @@
 
 Each block of text that speaks of licensing is compressed once with every template as a raw
 Zstandard dictionary. The templates that save the most bytes are the likely ones, and a comparison
-word by word then confirms one of them or none. Nothing is shuffled.
+word by word then confirms one of them or none. The words on either side of a notice are searched
+again in the same way, so a block may hold any number of them. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ CUE = r"(?i)licen[cs]e|rights\s+reserved|permission|redistribution|public\s+doma
 DECISIVE_WORDS = frozenset(
     "not no never lesser library affero nc nd sa noncommercial noderivatives sharealike".split()
 )
-# So many of the templates that compress a block best are compared with it word by word.
+# Any template can be confirmed, but only so many of those that compress best count as look-alikes.
 WINNERS = 6
 # One in so many of a template's words may differ, unless a decisive one does.
 WORDS_PER_DIFFERENCE = 10
@@ -53,8 +54,14 @@ class Verdict(NamedTuple):
     added_words: list[str]
 
 
+class Notice(NamedTuple):
+    start: int
+    end: int
+    verdict: Verdict
+
+
 def _words(text: str) -> list[str]:
-    return _WORD.findall(text.lower().replace("licence", "license"))
+    return [word.lower().replace("licence", "license") for word in _WORD.findall(text)]
 
 
 def wording_differences(template: list[str], block: list[str]) -> tuple[list[str], list[str]]:
@@ -91,31 +98,55 @@ class Scanner:
             )
             for words in self._wordings
         ]
-        self.identify = lru_cache(maxsize=4096)(self._identify)
+        self.notices = lru_cache(maxsize=4096)(self._notices)
 
     @staticmethod
     def _spelled(words: list[str]) -> bytes:
         """Zstandard looks for no match in the last bytes of its input, so filler ends it."""
         return f" {' '.join(words)} ".encode() + bytes(range(16))
 
-    def _identify(self, block: str) -> Verdict | None:
-        """The best confirmed template, else the best one that is half there, else None."""
-        words = _words(block)
-        spelled = self._spelled(words)
+    def _best_notice(self, words: list[str]) -> Notice | None:
+        """The words of the best confirmed template, else of the best one that is half there."""
+        spelled, present = self._spelled(words), set(words)
         alone = len(self._unaided.compress(spelled))
         savings = [alone - len(compressor.compress(spelled)) for compressor in self._aided]
-        verdicts = []
-        for winner in sorted(range(len(savings)), key=lambda index: -savings[index])[:WINNERS]:
-            wording = self._wordings[winner]
+        best = None
+        for rank, index in enumerate(sorted(range(len(savings)), key=lambda at: -savings[at])):
+            wording = self._wordings[index]
+            allowed = len(wording) // WORDS_PER_DIFFERENCE
+            may_resemble = best is None and rank < WINNERS
+            if not may_resemble and sum(word not in present for word in wording) > allowed:
+                continue
             missing, added = wording_differences(wording, words)
             differing = missing + added
-            confirmed = len(differing) <= len(wording) // WORDS_PER_DIFFERENCE and all(
+            confirmed = len(differing) <= allowed and all(
                 word.isalpha() and word not in DECISIVE_WORDS for word in differing
             )
-            if 2 * len(missing) < len(wording):
-                name = self._templates[winner].license
-                verdicts.append(Verdict(name, confirmed, savings[winner], missing, added))
-        return max(verdicts, key=lambda verdict: verdict.confirmed, default=None)
+            if confirmed or (may_resemble and 2 * len(missing) < len(wording)):
+                name = self._templates[index].license
+                verdict = Verdict(name, confirmed, savings[index], missing, added)
+                runs = SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks()
+                best = Notice(runs[0].b, runs[-2].b + runs[-2].size, verdict)
+            if confirmed:
+                break
+        return best
+
+    def _notices(self, block: str) -> tuple[Notice, ...]:
+        """All notices of a block, the best first, with their spans in code points."""
+        words, places = _words(block), [word.span() for word in _WORD.finditer(block)]
+        found, unsearched = [], [(0, len(words))]
+        while unsearched:
+            low, high = unsearched.pop()
+            if notice := self._best_notice(words[low:high]):
+                first, last = low + notice.start, low + notice.end
+                found.append(Notice(places[first][0], places[last - 1][1], notice.verdict))
+                sides = (low, first), (last, high)
+                unsearched += [(a, b) for a, b in sides if _CUE.search(" ".join(words[a:b]))]
+        return tuple(found)
+
+    def identify(self, block: str) -> Verdict | None:
+        """The verdict on a block's best notice, if it has any."""
+        return next((notice.verdict for notice in self.notices(block)), None)
 
     def blocks(self, text: str) -> Iterator[tuple[int, int]]:
         """The sentence around each cue, as far as twice the longest template to either side."""
@@ -130,14 +161,27 @@ class Scanner:
             yield start, end
 
     def findings(self, text: str) -> list[tuple]:
-        """Span and verdict of each notice. Overlapping blocks with one outcome are one notice."""
-        found, last_end, last_outcome = [], 0, None
-        for start, end in self.blocks(text):
-            if verdict := self.identify(text[start:end]):
-                outcome = verdict.license, verdict.confirmed
-                if start >= last_end or outcome != last_outcome:
-                    found.append((start, end, *verdict))
-                last_end, last_outcome = end, outcome
+        """Span and verdict of each notice. Overlapping blocks with one outcome are one notice.
+
+        The edge of a block may cut a notice short, so each is read from the cue nearest to it.
+        """
+        readings = []
+        for cue, (start, end) in zip(_CUE.finditer(text), self.blocks(text)):
+            for first, last, verdict in self.notices(text[start:end]):
+                distance = max(start + first - cue.start(), cue.end() - start - last, 0)
+                readings.append((distance, start + first, start + last, start, end, verdict))
+        readings.sort(key=lambda reading: (reading[0], not reading[-1].confirmed))
+        chosen, taken = [], set()
+        for _, first, last, *finding in readings:
+            if taken.isdisjoint(range(first, last)):
+                taken.update(range(first, last))
+                chosen.append((first, *finding))
+        found, last_ends = [], {}
+        for _, start, end, verdict in sorted(chosen):
+            outcome = verdict.license, verdict.confirmed
+            if start >= last_ends.get(outcome, 0):
+                found.append((start, end, *verdict))
+            last_ends[outcome] = end
         return found
 
 
@@ -149,11 +193,11 @@ def _scanner_for(templates: tuple[Template, ...]) -> Scanner:
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
     """One row per input row: ``doc_id``, the sorted confirmed ``licenses``, and all ``findings``.
 
-    A finding gives a block's span in code points, its best template, the bytes which that saved and
-    the words in which they differ. One that isn't ``confirmed`` resembles a licence but may mean
-    another, and is worth a look. Among equal savings the earlier template wins. Texts of any length
-    are scanned whole, and null or empty ones have no findings. Null ids and repeated rows pass
-    through, other columns are ignored, and an empty table gives no rows.
+    A finding gives the span of a notice's block in code points, its best template, the bytes which
+    that saved and the words in which they differ. One that isn't ``confirmed`` resembles a licence
+    but may mean another, and is worth a look. Among equal savings the earlier template wins. Texts
+    of any length are scanned whole, and null or empty ones have no findings. Null ids and repeated
+    rows pass through, other columns are ignored, and an empty table gives no rows.
     """
     templates = tuple(templates)
     if not templates or not all(_CUE.search(template.wording) for template in templates):

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tallyhouse.llm.license_templates import GRANTS, TEMPLATES, Template
+from tallyhouse.llm.license_templates import GRANTS, NAMES, TEMPLATES, Template
 from tallyhouse.llm.licenses import Scanner, scan_licenses
 from tests.llm.corpora import corpus, odd_documents, prose
 from tests.support import assert_rows
@@ -60,6 +60,24 @@ def test_a_decisive_difference_is_reported_and_confirms_nothing(scanner, block,
     assert (verdict.missing_words, verdict.added_words) == (missing, added)
 
 
+@pytest.mark.parametrize("names", [["MIT", "Apache-2.0"], list(NAMES)])
+def test_every_notice_in_a_run_of_lines_is_found_once(scanner, names):
+    text = "\n".join(f"SPDX-License-Identifier: {name}" for name in names)
+    assert [found[2:4] for found in scanner.findings(text)] == [(name, True) for name in names]
+
+
+@pytest.mark.parametrize(
+    ("opening", "outcome"),
+    [
+        ("Released under the MIT License", ("MIT", True)),
+        ("Not licensed under the Apache License, Version 2.0", ("Apache-2.0", False)),
+    ],
+)
+def test_one_notice_hides_no_other_in_its_sentence(scanner, opening, outcome):
+    findings = scanner.findings(f"{opening}, all rights reserved.")
+    assert [found[2:4] for found in findings] == [outcome, ("LicenseRef-All-Rights-Reserved", True)]
+
+
 def test_whole_texts_are_scanned_and_talk_of_licences_is_no_notice(spark):
     filler = prose(random.Random(1), 30_000)
     stating = (1, f"All rights reserved.\n{filler}\nThis work is licensed under CC BY-NC 4.0.")
