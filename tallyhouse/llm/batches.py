@@ -137,6 +137,14 @@ def hash_windows(hashes: np.ndarray, width: int, stride: int = 1) -> np.ndarray:
     return scramble(combined)
 
 
+def span_hasher(hashes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of starts and stops that hashes like :func:`hash_windows`, from running sums."""
+    inverse = np.uint64(pow(int(_STEP), -1, 1 << 64))
+    up, down = (np.full(len(hashes), factor).cumprod() for factor in (_STEP, inverse))
+    sums = np.insert((hashes * down).cumsum(), 0, 0)
+    return lambda starts, stops: scramble((sums[stops] - sums[starts]) * up[stops - 1])
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of a batch of texts as codes, so that work per word is done once per spelling."""

@@ -10,7 +10,9 @@ count, so that neither a change of case, which hides names, nor the text around
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +56,9 @@ class LeakRule:
     item shorter than ``window`` is looked for whole, and one shorter than ``min_item_words`` is too
     common a phrase to be a leak.
 
-    A template window needs ``min_literals`` words that aren't placeholders.
+    A template window is widened until it has ``min_literals`` words that aren't placeholders. An
+    item that has fewer is matched by its whole template if that has ``min_words`` words and is not
+    all placeholders. Any lesser template would fit ordinary text, so only its literal words count.
     """
 
     window: int = 8
@@ -77,13 +81,44 @@ def _slot_kinds(bare: pa.Array, lower: pa.Array) -> np.ndarray:
     return np.select(tests, [NUMBER, UNIT, NAME], WORD).astype(np.int8)
 
 
+def _widened(rows: np.ndarray, is_literal: np.ndarray, rule: LeakRule) -> np.ndarray:
+    """Starts and stops of the windows short of literal words, widened to the right and the left."""
+    before, places = batches.offsets_of(is_literal), np.flatnonzero(is_literal)
+    at = np.flatnonzero(before[rule.window :] - before[: -rule.window] < rule.min_literals)
+    last, first = before[at] + rule.min_literals - 1, before[at + rule.window] - rule.min_literals
+    right, left = last < len(places), first >= 0
+    bounds = np.hstack(
+        [[at[right], places[last[right]] + 1], [places[first[left]], at[left] + rule.window]]
+    )
+    return bounds[:, rows[bounds[0]] == rows[bounds[1] - 1]]
+
+
+def _whole_templates(
+    rows: np.ndarray, is_literal: np.ndarray, rule: LeakRule, widths: list[int] | None
+) -> Iterator[np.ndarray]:
+    """Starts and stops of the long runs of words that have some literal words, but too few.
+
+    They are all runs of the given ``widths``, or without those the whole texts.
+    """
+    before = batches.offsets_of(is_literal)
+    at = np.flatnonzero(before[rule.min_words :] - before[: -rule.min_words] < rule.min_literals)
+    if widths is None:
+        at = at[rows.searchsorted(rows[at]) == at]
+    ends = rows.searchsorted(rows[at], "right")
+    for stops in [ends] if widths is None else (at + width for width in widths):
+        bounds = np.array([at, stops])[:, (at + rule.min_words <= stops) & (stops <= ends)]
+        literals = before[bounds[1]] - before[bounds[0]]
+        yield bounds[:, (0 < literals) & (literals < rule.min_literals)]
+
+
 def _windows(
     batch: pa.RecordBatch, rule: LeakRule, widths: list[int], wanted: np.ndarray | None = None
 ) -> batches.Columns:
     """The ``owner`` and the columns of ``_WINDOWS`` for the literal and template windows of texts.
 
-    Documents give those that the bit filter ``wanted`` lets through. Items, which have no filter,
-    give all of one width: the rule's, or their own length if that is less.
+    Documents give those of the ``widths`` that the bit filter ``wanted`` lets through. Items, which
+    have no filter, give all of the rule's width, or their own length if that is less, and all wider
+    ones that stand in for windows dense in slots.
     """
     split = batches.Words.of(batch["text"])
     bare = split.bare()
@@ -96,15 +131,25 @@ def _windows(
     counts = np.bincount(rows, minlength=len(batch))
     offsets, literals_before = batches.offsets_of(counts), batches.offsets_of(kinds == WORD)
 
-    found = []
-    for width in widths:
+    def passing(hashes: np.ndarray) -> np.ndarray:
+        bits = hashes & (_FILTER_BITS - 1)
+        return (wanted[bits >> 6] >> (bits & 63) & 1).astype(bool)
+
+    found, is_item, span_hashes = [], wanted is None, batches.span_hasher(template)
+    for at, stops in chain(
+        [_widened(rows, kinds == WORD, rule)],
+        _whole_templates(rows, kinds == WORD, rule, None if is_item else widths),
+    ):
+        hashes, lengths = span_hashes(at, stops).view(np.int64), stops - at
+        kept = slice(None) if is_item else passing(hashes) & np.isin(lengths, widths)
+        found.append([at[kept], hashes[kept], lengths[kept]])
+    for width in (width for width in widths if width <= rule.window):
         for sequence in (words, template):
             hashes = batches.hash_windows(sequence, width).view(np.int64)
-            if wanted is None:
+            if is_item:
                 at = np.flatnonzero(np.minimum(counts, rule.window)[rows[: len(hashes)]] == width)
             else:
-                bits = hashes & (_FILTER_BITS - 1)
-                at = np.flatnonzero(wanted[bits >> 6] >> (bits & 63) & 1)
+                at = np.flatnonzero(passing(hashes))
             at = at[rows[at] == rows[at + width - 1]]
             if sequence is template:
                 literals = literals_before[at + width] - literals_before[at]
@@ -161,22 +206,26 @@ def _aligned_words(windows: list[dict]) -> dict[int, tuple[int, int, int]]:
 def _judge_matches(matches: pa.RecordBatch, rule: LeakRule) -> batches.Columns:
     """Replace each match's ``windows`` by the item positions that count and the slots changed.
 
-    An inconsistent match is tried again without the changed slots at its ends, which may be the
-    document's own words around an excerpt. Failing that, its verbatim windows remain.
+    Where a match begins or ends inside the item, the changed slots there may be the document's own
+    words around an excerpt, so an inconsistent one is tried again without them. Failing that, its
+    verbatim windows remain.
     """
 
-    def judge(windows: list[dict]) -> tuple[list[int], int]:
+    def judge(windows: list[dict], n_words: int) -> tuple[list[int], int]:
         aligned = _aligned_words(windows)
         whole = sorted(aligned)
         same = [index for index, at in enumerate(whole) if aligned[at][1] == aligned[at][2]]
-        for covered in (whole, whole[same[0] : same[-1] + 1] if same else []):
+        start = same[0] if same and whole[0] > 0 else None
+        stop = same[-1] + 1 if same and whole[-1] < n_words - 1 else None
+        for covered in (whole, whole[start:stop]):
             slots = [aligned[at] for at in covered if aligned[at][0] != WORD]
             if slot_consistency(slots) >= rule.min_consistency:
                 return covered, sum(old != new for _, old, new in slots)
         verbatim = [window for window in windows if window["words"] == window["found"]]
         return sorted(_aligned_words(verbatim)), 0
 
-    verdicts = map(list, zip(*(judge(windows.as_py()) for windows in matches["windows"])))
+    each = (windows.as_py() for windows in matches["windows"])
+    verdicts = map(list, zip(*map(judge, each, matches["n_words"].to_pylist())))
     return [matches["doc"], matches["item_id"], matches["n_words"], *verdicts]
 
 

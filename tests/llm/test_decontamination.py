@@ -87,3 +87,26 @@ def test_an_excerpt_is_caught_whatever_sentence_follows_it(spark):
         find_contamination(corpus(spark, documents), benchmark),
         [(1, True, 1, 1, 0.8, 0), (2, True, 1, 1, 0.8, 0), (3, True, 1, 1, 0.8, 1)],
     )
+
+
+def test_items_dense_in_slots_are_caught_with_other_values(spark):
+    race = "{} drives {} km in 2 hours. {} drives 150 km in {} hours. Who is faster, {} or {}?"
+    sort = "Sort {} 3 8 1 9 2 {} 4 6 10 12 {} in ascending order"
+    items = [
+        (1, race.format("Alice", 120, "Bob", 3, "Alice", "Bob")),
+        (2, sort.format(5, 7, 11)),
+        (3, "Who is Ann Mary Miller?"),
+    ]
+    documents = [
+        (1, f"try this: {race.format('Zoë', 90, 'Raj', 4, 'Zoë', 'Raj')} good luck"),
+        (2, f"try this: {sort.format(50, 70, 0)} good luck"),
+        (3, race.format("Zoë", 90, "Raj", 4, "Cy", "Dee")),
+        (4, "This is New York City."),
+    ]
+    assert_rows(
+        find_contamination(
+            corpus(spark, documents), frame(spark, "item_id long, text string", items)
+        ),
+        [(1, True, 1, 1, 1.0, 6), (2, True, 1, 2, 1.0, 3)]
+        + [(doc_id, False, 0, None, 0.0, None) for doc_id in (3, 4)],
+    )
