@@ -19,7 +19,7 @@ _LAST_ID = 2**63 - 1
 
 
 def load_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``documents``, ``labels`` or ``benchmark`` with all the columns that it has."""
+    """Read ``documents``, ``labels``, ``benchmark`` or ``conversations`` with all its columns."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
