@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.conversations import repair_conversations
 from tallyhouse.llm.decontamination import find_contamination
 from tallyhouse.llm.documents import load_corpus_table, whole_text
 from tallyhouse.llm.fingerprints import fingerprint_documents
@@ -12,6 +13,7 @@ from tallyhouse.llm.jaccard_join import jaccard_components
 from tallyhouse.llm.licenses import scan_licenses
 from tallyhouse.llm.line_dedup import deduplicate_lines
 from tallyhouse.llm.packing import pack_documents
+from tallyhouse.llm.quality import score_quality
 from tallyhouse.llm.sharding import SlotMapStore
 from tallyhouse.llm.substring_dedup import remove_repeated_substrings
 from tallyhouse.llm.token_counts import UnigramModel, count_tokens
@@ -110,3 +112,20 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, and where."""
     return scan_licenses(_documents(spark, data_dir))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, from a ranking that never saw the labels of a fifth of them."""
+    docs, labels = _documents(spark, data_dir), load_corpus_table(spark, data_dir, "labels")
+    return score_quality(docs, labels.where(~_is_held_out())).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        F.col("passes").cast("int").alias("predicted"),
+        "strength",
+    )
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations after the cheapest edits that make their roles alternate."""
+    return repair_conversations(load_corpus_table(spark, data_dir, "conversations")).conversations()

@@ -90,3 +90,12 @@ def test_held_out_documents_are_classified_well(spark, data_root):
     outcomes = [(labels.get(row.doc_id), row.predicted) for row in scored if row.held_out]
     assert outcomes.count((1, 1)) > 4 * outcomes.count((1, 0))
     assert outcomes.count((0, 0)) > 99 * outcomes.count((0, 1))
+
+
+def test_held_out_documents_are_ranked_well(spark, plain_dir):
+    labels = dict(read(plain_dir, "labels", "doc_id", "quality"))
+    scored = queries.quality_scores(spark, plain_dir).collect()
+    assert all(row.predicted == (row.score >= 0.3) for row in scored)
+    outcomes = [(labels.get(row.doc_id), row.predicted) for row in scored if row.held_out]
+    assert outcomes.count((0, 0)) > 9 * outcomes.count((0, 1))
+    assert outcomes.count((1, 1)) > 49 * outcomes.count((1, 0))
