@@ -46,6 +46,8 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
         n_removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (n_removed > 0).alias("has_repeat"),
+        (n_removed / F.greatest("n_bytes", F.lit(1))).alias("removed_share"),
     )
 
 

@@ -45,6 +45,7 @@ def test_repeated_substrings_match_brute_force(spark, small_dir):
         queries.repeated_substrings(spark, small_dir),
         [
             (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+            + (bool(spans), (size - len(kept)) / max(size, 1))
             for doc_id, size, spans, kept in found
         ],
     )
