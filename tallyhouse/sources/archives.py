@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import csv
+import io
+import logging
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -19,6 +21,8 @@ from tallyhouse.sources import files
 from tallyhouse.sources.csv_files import convert_strictly
 from tallyhouse.workspace import ship_library, shuffle_partitions
 
+log = logging.getLogger(__name__)
+
 # Text is decompressed and parsed in blocks of this size, or larger ones if a line needs them.
 _BLOCK_BYTES = 16 * 2**20
 # A compressed file can't be split. The rows of larger archives are spread, so that later work is.
@@ -33,70 +37,120 @@ def read_zipped_csv(
     separator: str = ";",
     keep_empty_text: bool = False,
 ) -> DataFrame:
-    """Read the CSV files in all ZIP archives of ``folder``, by their trimmed header names.
+    """Read the CSV files in all ZIP archives under ``folder``, by their trimmed header names.
 
-    Extensions may be in any case. Empty cells are null, except for quoted ones in text columns
-    under ``keep_empty_text``, and all other text stays as it is. The files of all archives are
-    spread over the tasks, which stream them from the store, so no size is limited. An archive that
+    Archives may lie in subfolders or inside other archives, and extensions may be in any case.
+    Other files in the folder are named in a warning. Empty cells are null, except for quoted ones
+    in text columns under ``keep_empty_text``, and all other text stays as it is. An archive that
     can't be read fails the job with its name.
+
+    The files of all archives are spread over the tasks, which stream them from the store, so no
+    size is limited. From a store that only Spark can open, a task takes a whole archive instead,
+    and Spark refuses one of over 2 GB by name.
     """
     listed = files.data_file_sizes(spark, folder)
-    sizes = {path: size for path, size in listed.items() if path.lower().endswith(".zip")}
+    sizes = {path: size for path, size in listed.items() if _is_archive(path)}
     if not sizes:
         raise FileNotFoundError(f"no ZIP archive in {folder}")
+    if others := listed.keys() - sizes.keys():
+        log.warning("skipped %d files that are no archives, such as %s", len(others), min(others))
     ship_library(spark)
+    if files.tasks_can_open(spark, next(iter(sizes))):
+        members = (
+            constant_rows(spark, path=sizes)
+            .mapInArrow(_list_members, "path string, member array<int>")
+            .repartitionByRange(shuffle_partitions(spark), "path", "member")
+        )
+    else:
+        members = _whole_archives(spark, sizes)
     names = StructType.fromDDL(schema).names
     as_text = ", ".join(f"{quoted(name)} string" for name in [*names, "_archive"])
-    cells = (
-        constant_rows(spark, path=sizes)
-        .mapInArrow(_list_members, "path string, member int")
-        .repartitionByRange(shuffle_partitions(spark), "path", "member")
-        .mapInArrow(_MemberReader(names, separator, keep_empty_text).unpack, as_text)
-    )
+    cells = members.mapInArrow(_MemberReader(names, separator, keep_empty_text).unpack, as_text)
     if max(sizes.values()) > _LARGE_ARCHIVE_BYTES:
         cells = cells.hint("rebalance")
     return convert_strictly(cells, schema, "concat('cannot read archive ', _archive, ': ')")
 
 
+def _is_archive(name: str) -> bool:
+    return name.lower().endswith(".zip")
+
+
+def _whole_archives(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
+    """``path`` and ``content``. Spark's reader would pass over an empty file in silence."""
+    if empty := [path for path, size in sizes.items() if not size]:
+        raise ValueError(f"cannot read archive {empty[0]}: it is empty")
+    patterns = list(map(files.literal_pattern, sizes))
+    return spark.read.format("binaryFile").load(patterns).select("path", "content")
+
+
 @contextmanager
-def _opened(path: str) -> Iterator[zipfile.ZipFile]:
+def _opened(path: str, content: bytes | None = None) -> Iterator[zipfile.ZipFile]:
     try:
-        with files.open_in_task(path) as stream, zipfile.ZipFile(stream) as archive:
+        stream = files.open_in_task(path) if content is None else io.BytesIO(content)
+        with stream, zipfile.ZipFile(stream) as archive:
             yield archive
     except Exception as error:
         raise ValueError(f"cannot read archive {path}: {error}") from error
 
 
+@contextmanager
+def _inner(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[zipfile.ZipFile]:
+    try:
+        with archive.open(entry) as stream, zipfile.ZipFile(stream) as inner:
+            yield inner
+    except Exception as error:
+        raise ValueError(f"{entry.filename}: {error}") from error
+
+
+def _members(archive: zipfile.ZipFile) -> list[list[int]]:
+    """Each CSV file as its places in the archives around it, since two may have the same name."""
+    found = []
+    for place, entry in enumerate(archive.infolist()):
+        if entry.filename.startswith("__MACOSX/"):
+            continue
+        if entry.filename.lower().endswith(".csv"):
+            found.append([place])
+        elif _is_archive(entry.filename):
+            with _inner(archive, entry) as inner:
+                found += [[place, *deeper] for deeper in _members(inner)]
+    if not found:
+        raise ValueError("it holds no CSV file")
+    return found
+
+
 def _list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The CSV files of each archive by their place in it, since two may have the same name."""
     for batch in batches:
         for path in batch["path"].to_pylist():
             with _opened(path) as archive:
-                members = [
-                    {"path": path, "member": place}
-                    for place, name in enumerate(archive.namelist())
-                    if name.lower().endswith(".csv") and not name.startswith("__MACOSX/")
-                ]
-                if not members:
-                    raise ValueError("it holds no CSV file")
-            yield pa.RecordBatch.from_pylist(members, pa.schema({"path": "str", "member": "i4"}))
+                members = pa.array(_members(archive), pa.list_(pa.int32()))
+            yield pa.record_batch({"path": pa.repeat(path, len(members)), "member": members})
 
 
 @dataclass(frozen=True)
 class _MemberReader:
-    """Turns rows that name files in archives into Arrow batches of their cells, inside a task."""
+    """Turns rows that name archives, or files in them, into batches of cells, inside a task."""
 
     columns: list[str]
     separator: str
     keep_empty_text: bool
 
     def unpack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                with _opened(row["path"]) as archive:
-                    for cells in self._read_whole(archive, archive.infolist()[row["member"]]):
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with _opened(row["path"], row.get("content")) as archive:
+                for member in [row["member"]] if "member" in row else _members(archive):
+                    for cells in self._read_member(archive, *member):
                         yield cells.append_column("_archive", pa.repeat(row["path"], len(cells)))
 
+    def _read_member(
+        self, archive: zipfile.ZipFile, place: int, *deeper: int
+    ) -> Iterator[pa.RecordBatch]:
+        entry = archive.infolist()[place]
+        if deeper:
+            with _inner(archive, entry) as inner:
+                yield from self._read_member(inner, *deeper)
+        else:
+            yield from self._read_whole(archive, entry)
+
     def _read_whole(
         self, archive: zipfile.ZipFile, entry: zipfile.ZipInfo
     ) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from time import monotonic, sleep
 from urllib.parse import quote
@@ -47,14 +48,40 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def data_file_sizes(spark: SparkSession, path: str) -> dict[str, int]:
-    """Length in bytes of each visible file that a file name, a folder or a glob pattern names."""
+    """Length in bytes of each file that a file name, a folder or a glob pattern names, by path.
+
+    Subfolders count at any depth. Entries whose names begin with ``_`` or ``.`` are hidden.
+    """
     system, location = _locate(spark, path)
-    return {
-        entry.getPath().toString(): entry.getLen()
-        for match in system.globStatus(location) or []
-        for entry in system.listStatus(match.getPath())
-        if entry.isFile() and not entry.getPath().getName().startswith(("_", "."))
-    }
+    sizes, pending = {}, [match.getPath() for match in system.globStatus(location) or []]
+    while pending:
+        for entry in system.listStatus(pending.pop()):
+            found = entry.getPath()
+            if found.getName().startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                pending.append(found)
+            else:
+                sizes[found.toString()] = entry.getLen()
+    return dict(sorted(sizes.items()))
+
+
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches only ``path``, since Spark takes every path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def read_start(spark: SparkSession, path: str, length: int) -> bytes:
+    """Up to ``length`` bytes from the start of a file, decompressed as its extension says."""
+    system, location = _locate(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
+    stream = system.open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        return bytes(stream.readNBytes(length))
+    finally:
+        stream.close()
 
 
 def parquet_columns(spark: SparkSession, path: str) -> list[str]:

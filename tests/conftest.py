@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.session import start_session
 from tests import datasets
+from tests.support import OPAQUE_STORE
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # Far from UTC and with daylight saving, so that any zone conversion shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            # The local files under a second name, which stands for a store that only Spark opens.
+            f"spark.hadoop.fs.viewfs.mounttable.{OPAQUE_STORE}.link./files": "file:///",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.archives import read_zipped_csv
-from tests.support import NO_COALESCING, assert_rows, settings
+from tests.support import NO_COALESCING, assert_rows, only_for_spark, settings
 
 SCHEMA = "id long, name string, x double"
 
@@ -49,13 +49,28 @@ def test_all_archives_and_members_are_read_by_header(spark, tmp_path):
         lambda path: write_zip(path, notes_txt="no table"),
         lambda path: write_zip(path, rows_csv="id;name\n1;a\n"),
         lambda path: write_zip(path, rows_csv="id;name;x\n1;a;many\n"),
+        lambda path: write_zip(path, rows_csv="id;name;x\n", inner_zip="not a zip"),
     ],
 )
-def test_an_unreadable_archive_is_named(spark, tmp_path, damage):
+@pytest.mark.parametrize("named", [str, only_for_spark])
+def test_an_unreadable_archive_is_named(spark, tmp_path, damage, named):
     write_zip(tmp_path / "good.zip", rows_csv="id;name;x\n1;a;2\n")
-    damage(tmp_path / "broken.zip")
-    with pytest.raises(Exception, match=r"cannot read archive \S*broken.zip"):
-        read_zipped_csv(spark, str(tmp_path), SCHEMA).collect()
+    (tmp_path / "2014").mkdir()
+    damage(tmp_path / "2014" / "broken.zip")
+    with pytest.raises(Exception, match=r"cannot read archive \S*2014/broken.zip"):
+        read_zipped_csv(spark, named(tmp_path), SCHEMA).collect()
+
+
+@pytest.mark.parametrize("named", [str, only_for_spark])
+def test_archives_in_subfolders_and_in_other_archives_are_read(spark, tmp_path, named):
+    for number, folder in enumerate([".", "2014", "2014/q[4]", "year=2015", "old.zip", "_staging"]):
+        (tmp_path / folder).mkdir(exist_ok=True)
+        write_zip(tmp_path / folder / "a.zip", rows_csv=f"id;name;x\n{number};;\n")
+    hidden = tmp_path / "_staging" / "a.zip"
+    write_zip(hidden, rows_csv="id;name;x\n6;;\n", deepest_zip=hidden.read_bytes())
+    write_zip(tmp_path / "bundle.zip", inner_ZIP=hidden.read_bytes())
+    rows = read_zipped_csv(spark, named(tmp_path), SCHEMA)
+    assert_rows(rows.select("id"), [(number,) for number in range(7)])
 
 
 def test_the_rows_of_a_large_archive_are_spread_over_tasks(spark, tmp_path, monkeypatch):

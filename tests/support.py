@@ -19,6 +19,12 @@ from tallyhouse.sources.tables import SCHEMAS, table_path
 
 # Keeps small test data in several partitions, as large data would be.
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+OPAQUE_STORE = "opaque"
+
+
+def only_for_spark(path: Path | str) -> str:
+    """A name of a local path that Spark can open and PyArrow can't."""
+    return f"viewfs://{OPAQUE_STORE}/files{path}"
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence[object]]) -> DataFrame:
