@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.books import usage as reports
-from tallyhouse.sources.csv_files import STANDARD, Dialect, read_positional_csv
+from tallyhouse.sources.csv_dialect import STANDARD, Dialect
+from tallyhouse.sources.csv_files import read_positional_csv
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.workspace import materialize

@@ -16,7 +16,8 @@ from tallyhouse.plans.experiments.records import (
     PURCHASE,
     SESSION,
 )
-from tallyhouse.sources.csv_files import STANDARD, Dialect, convert_strictly, read_text_cells
+from tallyhouse.sources.csv_dialect import STANDARD, Dialect
+from tallyhouse.sources.csv_files import convert_strictly, read_text_cells
 from tallyhouse.sources.versioned import publish_all
 from tallyhouse.workspace import materialize, run_together
 

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import profiling
 from tallyhouse.operators.reshape import union_labelled
-from tallyhouse.sources.csv_files import STANDARD, Dialect, infer_types, read_text_cells
+from tallyhouse.sources.csv_dialect import STANDARD, Dialect
+from tallyhouse.sources.csv_files import infer_types, read_text_cells
 from tallyhouse.sources.versioned import publish, publish_all
 from tallyhouse.workspace import run_together
 

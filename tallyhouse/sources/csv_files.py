@@ -6,13 +6,9 @@ cells.
 
 from __future__ import annotations
 
-import re
-from dataclasses import dataclass
 from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tallyhouse.functions.columns import quoted, sql_string
@@ -20,9 +16,7 @@ from tallyhouse.functions.dates import ISO_DATE
 from tallyhouse.functions.numbers import DECIMAL_NUMBER, WHOLE_NUMBER
 from tallyhouse.operators.cleaning import clean_column_names, nans_to_nulls
 from tallyhouse.operators.reshape import constant_rows, summarize_columns
-from tallyhouse.sources import files
-from tallyhouse.sources.csv_pieces import cut_between_records
-from tallyhouse.workspace import shuffle_partitions
+from tallyhouse.sources.csv_dialect import STANDARD, Dialect
 
 # Spark's casts would also take a bare year or trailing junk for a date.
 _TIME_OF_DAY = r"(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
@@ -32,9 +26,6 @@ _MOMENT = sql_string(rf"\A{ISO_DATE}{_TIME_OF_DAY}\z")
 # between their separators are null, and "" stays an empty string.
 _NO_TEXT = chr(0xFFFF)
 
-_LARGE_FILE_BYTES = 16 * 2**20
-_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
-
 _WHOLE = sql_string(rf"\A{WHOLE_NUMBER}\z")
 _DECIMAL = sql_string(rf"\A{DECIMAL_NUMBER}\z")
 
@@ -53,67 +44,15 @@ _KINDS = (
 )
 
 
-@dataclass(frozen=True)
-class Dialect:
-    """How a CSV file is written. It is UTF-8, with quotes doubled inside quoted cells.
-
-    With ``multiline``, quoted cells may hold line breaks. Large files are then searched for such
-    cells in parallel first, and if there are any they are cut between records. Turn it off to skip
-    that search. Unless ``line_end`` is given, the first line break of each file is taken for it.
-    """
-
-    separator: str = ","
-    multiline: bool = True
-    line_end: str | None = None
-
-    def read(
-        self, spark: SparkSession, path: str, schema: str | None = None, **options: object
-    ) -> DataFrame:
-        """Read by position with a ``schema`` and else by header, a large file in several tasks."""
-        paths, multiline = [path], self.multiline
-        listed = files.data_file_sizes(spark, path) if multiline else {}
-        sizes = {name: size for name, size in listed.items() if not name.endswith(_COMPRESSED)}
-        if max(sizes.values(), default=0) >= _LARGE_FILE_BYTES:
-            if multiline := self._has_incomplete_lines(spark, path):
-                paths = self._pieces(spark, path, sizes, header=not schema)
-        reader = self._line_reader(spark).options(sep=self.separator, escape='"', **options)
-        return reader.csv(paths, schema, header=not schema, multiLine=multiline)
-
-    def _pieces(
-        self, spark: SparkSession, source: str, sizes: dict[str, int], header: bool
-    ) -> list[str]:
-        """The files that Spark would read, with those cut up that exceed a task's even share."""
-        share, paths = sum(sizes.values()) / shuffle_partitions(spark), []
-        for path in map(unquote, spark.read.text(source).inputFiles()):
-            size = sizes.get(path.replace(":///", ":/"), 0)
-            if size > share:
-                paths += cut_between_records(spark, path, size, self.separator, header)
-            else:
-                paths.append(path)
-        # Spark takes a path for a pattern.
-        return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
-
-    def _line_reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.option("lineSep", self.line_end) if self.line_end else spark.read
-
-    def _has_incomplete_lines(self, spark: SparkSession, path: str) -> bool:
-        separator = re.escape(self.separator)
-        cell = rf'(?:"(?:[^"]++|"")*+"|(?!")(?:(?!{separator}).)*+)'
-        complete = F.col("value").rlike(rf"(?s)\A{cell}(?:{separator}{cell})*+\z")
-        lines = self._line_reader(spark).text(path)
-        return lines.where(F.col("value").contains('"') & ~complete).head() is not None
-
-
-STANDARD = Dialect()
-
-
 def _converted(field: StructField) -> str:
     """SQL for a text cell as the field's type, null if it can't be read as that."""
     cell, kind = quoted(field.name), field.dataType.simpleString()
     if kind in ("date", "timestamp_ntz"):
         return f"try_cast(IF({cell} RLIKE {_MOMENT}, {cell}, NULL) AS {kind})"
-    if kind.startswith("array"):
+    if kind.startswith(("array", "map", "struct")):
         return f"from_json({cell}, {sql_string(kind)})"
+    if kind == "binary":
+        return f"unhex({cell})"
     return f"try_cast({cell} AS {kind})"
 
 
@@ -150,6 +89,14 @@ def read_text_cells(
     return clean_column_names(cells, prefix)
 
 
+def read_exported(
+    spark: SparkSession, path: str, schema: StructType, dialect: Dialect = STANDARD
+) -> DataFrame:
+    """Read back what :meth:`Dialect.write` made of a table with ``schema``."""
+    cells = dialect.read(spark, path, mode="FAILFAST", nullValue=_NO_TEXT).toDF(*schema.names)
+    return cells.selectExpr(*(f"{_converted(field)} AS {quoted(field.name)}" for field in schema))
+
+
 def convert_strictly(cells: DataFrame, schema: str, origin: str = "''") -> DataFrame:
     """Pick the columns of ``schema`` by name and convert them; an unreadable cell fails the job.
 

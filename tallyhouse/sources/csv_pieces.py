@@ -7,6 +7,7 @@ to scratch files that Spark parses side by side.
 
 from __future__ import annotations
 
+import re
 import uuid
 from codecs import BOM_UTF8
 from collections.abc import Callable, Iterator
@@ -42,17 +43,19 @@ def _in_tasks(
     return spark.range(0, count, numPartitions=count).mapInArrow(run, schema).collect()
 
 
-def _look_at_range(path: str, start: int, length: int, separator: str) -> tuple:
+def _look_at_range(path: str, start: int, length: int, separator: str, line_end: bytes) -> tuple:
     with files.open_in_task(path) as stream:
         before = stream.read_at(1, start - 1) if start else b"\n"
         text = stream.read_at(length, start)
     cell_end = separator.encode()[-1:]
+    empty_lines = 0 if start else re.match(b"(%s)?(%s)*" % (BOM_UTF8, line_end), text).end()
     if not start and text.startswith(BOM_UTF8):
         text = text.replace(BOM_UTF8, cell_end * len(BOM_UTF8), 1)
     data = np.frombuffer(before + text, np.uint8)
-    quotes, breaks = (np.flatnonzero(data[1:] == byte) for byte in (_QUOTE, _LINE_FEED))
+    quotes, breaks = (np.flatnonzero(data[1:] == byte) for byte in (_QUOTE, line_end[-1]))
+    breaks = breaks[(breaks >= empty_lines) & (data[breaks + 2 - len(line_end)] == line_end[0])]
     inside = quotes.searchsorted(breaks) % 2
-    may_open = np.isin(data[quotes], [_QUOTE, _LINE_FEED, *cell_end])
+    may_open = np.isin(data[quotes], [_QUOTE, _LINE_FEED, line_end[-1], *cell_end])
     record_ends = [breaks[inside == parity] for parity in (0, 1)]
     return (
         len(quotes) % 2 == 1,
@@ -61,12 +64,14 @@ def _look_at_range(path: str, start: int, length: int, separator: str) -> tuple:
     )
 
 
-def _record_starts(spark: SparkSession, path: str, size: int, separator: str) -> list[int]:
+def _record_starts(
+    spark: SparkSession, path: str, size: int, separator: str, line_end: bytes
+) -> list[int]:
     """The first record start after each range's start; none if a stray quote spoils the count."""
     starts = range(0, size, PIECE_BYTES)
 
     def look(index: int) -> tuple:
-        return _look_at_range(path, starts[index], starts.step, separator)
+        return _look_at_range(path, starts[index], starts.step, separator, line_end)
 
     found, inside = [], False
     for seen in _in_tasks(spark, len(starts), look, _RANGE_FACTS):
@@ -78,17 +83,18 @@ def _record_starts(spark: SparkSession, path: str, size: int, separator: str) ->
 
 
 def cut_between_records(
-    spark: SparkSession, path: str, size: int, separator: str, header: bool
+    spark: SparkSession, path: str, size: int, separator: str, line_end: str, header: bool
 ) -> list[str]:
     """Files that together hold the records of ``path``; the file itself if it can't be cut safely.
 
-    Every piece begins with the header, or else with an empty line that shows how lines end.
+    Every piece begins with the header, or else with an empty line, since the start of a file is
+    read in a way of its own.
     """
     target = scratch_path(spark, "piece")
     if size <= PIECE_BYTES or not all(files.tasks_can_open(spark, at) for at in (path, target)):
         return [path]
     ship_library(spark)
-    starts = _record_starts(spark, path, size, separator)
+    starts = _record_starts(spark, path, size, separator, line_end.encode())
     if len(starts) < 2:
         return [path]
     ranges = list(pairwise([0, *starts[1:], size]))
@@ -96,10 +102,8 @@ def cut_between_records(
     def copy(index: int) -> tuple[str]:
         (start, end), piece = ranges[index], f"{target}-{uuid.uuid4().hex}.csv"
         with files.open_in_task(path) as source, files.create_in_task(piece) as sink:
-            first_record = source.read_at(starts[0], 0)
-            line_end = b"\r\n" if first_record.endswith(b"\r\n") else b"\n"
             if start:
-                sink.write(first_record if header else line_end)
+                sink.write(source.read_at(starts[0], 0) if header else line_end.encode())
             sink.write(source.read_at(end - start, start))
         return (piece,)
 

@@ -6,7 +6,8 @@ from datetime import date, datetime
 
 import pytest
 
-from tallyhouse.sources import csv_files, csv_pieces
+from tallyhouse.sources import csv_dialect, csv_files, csv_pieces
+from tallyhouse.sources.csv_dialect import Dialect
 from tests.support import assert_rows, settings
 
 
@@ -43,13 +44,13 @@ def test_an_unreadable_cell_costs_only_itself(spark, write):
 @pytest.mark.parametrize("multiline", [True, False])
 def test_either_line_ending_is_read(spark, write, line_end, multiline):
     path = write(f"1,a{line_end}2,b{line_end}")
-    dialect = csv_files.Dialect(multiline=multiline)
+    dialect = Dialect(multiline=multiline)
     rows = csv_files.read_positional_csv(spark, path, "id int, note string", dialect)
     assert_rows(rows, [(1, "a", False), (2, "b", False)])
 
 
 def test_a_declared_line_end_keeps_carriage_returns_inside_cells(spark, write):
-    path, dialect = write('1;"a\r\nb"\n2;c\n'), csv_files.Dialect(";", line_end="\n")
+    path, dialect = write('1;"a\r\nb"\n2;c\n'), Dialect(";", line_end="\n")
     rows = csv_files.read_positional_csv(spark, path, "id int, note string", dialect)
     assert_rows(rows, [(1, "a\r\nb", False), (2, "c", False)])
 
@@ -120,7 +121,7 @@ def test_types_are_judged_on_all_filled_cells(spark, write):
 def test_a_large_file_is_read_by_several_tasks_where_its_records_can_be_found(
     spark, write, monkeypatch, cells, values, split, line_end
 ):
-    monkeypatch.setattr(csv_files, "_LARGE_FILE_BYTES", 1000)
+    monkeypatch.setattr(csv_dialect, "_LARGE_FILE_BYTES", 1000)
     monkeypatch.setattr(csv_pieces, "PIECE_BYTES", 997)
     lines = ['"id",kind,note', *(f"{number},{cells}" for number in range(300))]
     write(line_end.join(lines[:2]), "small.csv")
