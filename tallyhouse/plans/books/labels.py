@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 TEXT, AUDIO = "Book", "Audiobook"
 
+PLATFORM = "usage_platform_ru"
+
 
 @dataclass(frozen=True)
 class Platforms:
@@ -27,11 +29,11 @@ PLATFORMS = Platforms()
 
 
 def platform() -> Column:
-    return F.col("usage_platform_ru").alias("platform")
+    return F.col(PLATFORM).alias("platform")
 
 
 def on_platform(*names: str) -> Column:
-    return F.col("usage_platform_ru").isin(*names)
+    return F.col(PLATFORM).isin(*names)
 
 
 def in_format(*formats: str) -> Column:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import join_groups
 from tallyhouse.plans.books import apps, tags, usage
-from tallyhouse.plans.books.labels import PLATFORMS, Platforms
-from tallyhouse.sources.tables import load_tables
+from tallyhouse.plans.books.labels import PLATFORM, PLATFORMS, Platforms, on_platform
+from tallyhouse.sources.tables import load_table, load_tables
 from tallyhouse.sources.versioned import publish_all
+from tallyhouse.workspace import materialize, run_together
 
 
 @dataclass(frozen=True)
@@ -28,9 +29,8 @@ class StudyScope:
     keyword: str = tags.MAGIC
 
 
-def mobile_users(log: DataFrame, content: DataFrame, platforms: Platforms = PLATFORMS) -> DataFrame:
+def mobile_users(log: DataFrame, habits: DataFrame, platforms: Platforms = PLATFORMS) -> DataFrame:
     """One row per user and mobile platform: hours per format, segment and app versions."""
-    habits = usage.user_habits(log, content, platforms=platforms)
     users = join_groups(apps.updates_per_user(log, platforms), habits, ["puid"], "left")
 
     def hours(kind: str) -> Column:
@@ -50,23 +50,48 @@ def mobile_users(log: DataFrame, content: DataFrame, platforms: Platforms = PLAT
     )
 
 
+def _mobile_totals(log: DataFrame, platforms: Platforms) -> DataFrame:
+    """In one pass: each user's last day per version, and ``by_country`` the sessions' spread."""
+    day, country = "msk_business_dt_str", "usage_country_name"
+    versions = [PLATFORM, "puid", "app_version"]
+    by_country = (F.grouping(country) == 0).alias("by_country")
+    return (
+        log.where(on_platform(*platforms.mobile))
+        .groupingSets([versions, [PLATFORM, country]], *versions, country)
+        .agg(F.max(day).alias(day), usage.session_variation(), by_country)
+    )
+
+
 def run_study(
     spark: SparkSession, data_dir: str, output_dir: str, scope: StudyScope = StudyScope()
 ) -> DataFrame:
-    """Write the ten reports and :func:`mobile_users`, and return the latter."""
+    """Write the ten reports and :func:`mobile_users`, and return the latter.
+
+    The log is read three times, into stored summaries from which all reports are made.
+    """
     log, content = load_tables(spark, data_dir, "audition", "book_content")
+    used = load_table(spark, data_dir, "audition", positive="hours")
     on = {"platforms": scope.platforms}
+    habits, uses, mobile = run_together(
+        spark,
+        {
+            "habits": lambda: materialize(usage.user_habits(used, content, **on), "habits"),
+            "uses": lambda: materialize(usage.use_totals(used, **on), "uses"),
+            "mobile": lambda: materialize(_mobile_totals(log, **on), "mobile"),
+        },
+    ).values()
+    versions, variation = mobile.where("NOT by_country"), mobile.where("by_country")
     excusing = (scope.tag, *scope.excusing_tags)
     reports = {
-        "book_service_study": lambda: mobile_users(log, content, **on),
-        "book_top_places": lambda: usage.top_places(log, country=scope.country, **on),
-        "book_top_dual_format_titles": lambda: usage.top_dual_format_titles(log, content, **on),
-        "book_top_authors": lambda: usage.top_authors(log, content, **on),
-        "book_user_segments": lambda: usage.user_segments(log, content, **on),
-        "book_workday_weekend_hours": lambda: usage.workday_weekend_hours(log, content, **on),
-        "book_session_dispersion": lambda: usage.session_dispersion(log, **on),
-        "app_latest_version_adoption": lambda: apps.latest_version_adoption(log, **on),
-        "app_update_rate": lambda: apps.update_rate(log, **on),
+        "book_service_study": lambda: mobile_users(versions, habits, **on),
+        "book_top_places": lambda: usage.top_places(uses, country=scope.country, **on),
+        "book_top_dual_format_titles": lambda: usage.top_dual_format_titles(uses, content, **on),
+        "book_top_authors": lambda: usage.top_authors(uses, content, **on),
+        "book_user_segments": lambda: usage.count_segments(habits, **on),
+        "book_workday_weekend_hours": lambda: usage.workday_weekend_hours(uses, content, **on),
+        "book_session_dispersion": lambda: usage.most_varied_country(variation),
+        "app_latest_version_adoption": lambda: apps.latest_version_adoption(versions, **on),
+        "app_update_rate": lambda: apps.update_rate(versions, **on),
         "book_tag_stats": lambda: tags.tag_stats(content, scope.tag),
         "book_untagged_keyword": lambda: tags.untagged_keyword(content, scope.keyword, excusing),
     }

@@ -18,6 +18,7 @@ from tallyhouse.operators.joins import join_facts
 from tallyhouse.operators.ordering import top_k
 from tallyhouse.plans.books.labels import (
     AUDIO,
+    PLATFORM,
     PLATFORMS,
     TEXT,
     Platforms,
@@ -123,14 +124,33 @@ def _used_on(usage: DataFrame, platforms: Sequence[str]) -> DataFrame:
     return usage.where((F.col("hours") > 0) & on_platform(*platforms))
 
 
+def use_totals(usage: DataFrame, platforms: Platforms = PLATFORMS) -> DataFrame:
+    """A short stand-in for the log in the reports on places, titles, authors and weekends.
+
+    One pass sums ``hours`` and ``uses`` by title and by place. Rows of either kind have nulls in
+    the other's columns, so each report sees only its own. A title's rows have one of their days.
+    """
+    day = "msk_business_dt_str"
+    by_title, by_place = [CONTENT_ID, "weekend"], ["usage_country_name", "usage_geo_id_name"]
+    groupings = [[PLATFORM, *by_title], [PLATFORM, *by_place]]
+    return (
+        _used_on(usage, [*platforms.mobile, platforms.web])
+        .withColumn("weekend", is_weekend(day))
+        .groupingSets(groupings, PLATFORM, *by_title, *by_place)
+        .agg(F.sum("hours").alias("hours"), F.count("*").alias("uses"), F.max(day).alias(day))
+        .drop("weekend")
+    )
+
+
 def _book_totals(
     usage: DataFrame, content: DataFrame, platforms: Sequence[str], *split_by: Column
 ) -> DataFrame:
     """Each catalogued book with the ``hours`` and number of ``uses`` it had on ``platforms``."""
+    uses = F.sum("uses") if "uses" in usage.columns else F.count("*")
     per_title = (
         _used_on(usage, platforms)
         .groupBy(CONTENT_ID, *split_by)
-        .agg(F.sum("hours").alias("hours"), F.count("*").alias("uses"))
+        .agg(F.sum("hours").alias("hours"), uses.alias("uses"))
     )
     return join_facts(only_books(content), per_title, CONTENT_ID)
 
@@ -229,8 +249,14 @@ def user_segments(
     usage: DataFrame, content: DataFrame, threshold: float = 0.7, platforms: Platforms = PLATFORMS
 ) -> DataFrame:
     """Mobile users by main platform and by whether ``threshold`` of their hours is one format."""
+    known = usage.where(F.col("puid").isNotNull())
+    return count_segments(user_habits(known, content, threshold, platforms), platforms)
+
+
+def count_segments(habits: DataFrame, platforms: Platforms = PLATFORMS) -> DataFrame:
+    """:func:`user_segments` from the :func:`user_habits`."""
     return (
-        user_habits(usage.where(F.col("puid").isNotNull()), content, threshold, platforms)
+        habits.where(F.col("puid").isNotNull())
         .groupBy("main_platform", "user_type")
         .agg(F.count("*").alias("count_users"))
         .replace(dict(zip(PLATFORMS.mobile, platforms.mobile)), subset="main_platform")
@@ -255,15 +281,24 @@ def workday_weekend_hours(
     )
 
 
+def session_variation() -> Column:
+    """The aggregate ``var_coef``: how much positive long-session hours vary around their mean."""
+    hours = F.when(F.col("hours_sessions_long") > 0, F.col("hours_sessions_long"))
+    return F.bround(F.stddev_samp(hours) / F.avg(hours), 2).alias("var_coef")
+
+
 def session_dispersion(usage: DataFrame, platforms: Platforms = PLATFORMS) -> DataFrame:
     """The mobile platforms of the country whose long-session hours vary most around their mean."""
-    hours = F.col("hours_sessions_long")
-    groups = (
-        usage.where((hours > 0) & on_platform(*platforms.mobile))
-        .groupBy(F.col("usage_country_name").alias("country"), platform())
-        .agg(F.bround(F.stddev_samp(hours) / F.avg(hours), 2).alias("var_coef"))
-        .where("country IS NOT NULL AND var_coef IS NOT NULL")
-    )
+    sessions = usage.where((F.col("hours_sessions_long") > 0) & on_platform(*platforms.mobile))
+    variation = sessions.groupBy("usage_country_name", PLATFORM).agg(session_variation())
+    return most_varied_country(variation)
+
+
+def most_varied_country(variation: DataFrame) -> DataFrame:
+    """:func:`session_dispersion` from the :func:`session_variation` by country and platform."""
+    country = F.col("usage_country_name").alias("country")
+    groups = variation.select(country, platform(), "var_coef")
+    groups = groups.where("country IS NOT NULL AND var_coef IS NOT NULL")
     countries = groups.groupBy("country").agg(
         F.max("var_coef").alias("worst"),
         F.collect_list(F.struct("platform", "var_coef")).alias("both_platforms"),

@@ -72,7 +72,7 @@ def run_study(
     export = materialize(load_export(spark, input_dir, keep_empty_text=True), "export")
     lines = materialize(cleaning.parse(export), "lines")
     companies = write_clean(lines, output_dir)
-    flagged = markets.flag_outliers(companies)
+    flagged = materialize(markets.flag_outliers(companies), "flagged")
     study = publish_all(
         spark,
         output_dir,
