@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import catalog
+from tallyhouse.operators.reshape import constant_rows
 from tallyhouse.plans.accidents import jobs as accident_jobs
 from tallyhouse.plans.books import jobs as book_jobs
 from tallyhouse.plans.books import study as book_study
@@ -30,13 +31,13 @@ from tallyhouse.plans.store.database import build_database
 from tallyhouse.plans.store.model import OPTIONAL_FOREIGN_KEYS
 from tallyhouse.plans.taxi import jobs as taxi_jobs
 from tallyhouse.session import start_session
-from tallyhouse.sources.csv_files import Dialect
+from tallyhouse.sources.csv_dialect import LINE_ENDS, Dialect
+from tallyhouse.sources.exports import FORMATS, export_table
 from tallyhouse.sources.files import COMPLETION_MARKER
 from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.layouts import look_up
-from tallyhouse.sources.ranged import RangedTable
 from tallyhouse.sources.tables import SCHEMAS, create_table, load_table, read_parquet
-from tallyhouse.sources.versioned import VersionedTable, export_plain, publish
+from tallyhouse.sources.versioned import VersionedTable, publish
 from tallyhouse.streaming import books as book_streams
 from tallyhouse.streaming import experiments as experiment_streams
 from tallyhouse.streaming import store as store_streams
@@ -78,9 +79,11 @@ _DATABASE = (
     _option("--user", f"database user; the password is read from ${PASSWORD_VARIABLE}"),
     _option("--connections", "most open at once", type=int, default=Database.max_connections),
 )
+_SEPARATOR = _option("--separator", "character between cells", default=",")
 _CSV = (
-    _option("--separator", "character between cells", default=","),
-    _option("--single-line", "no cell holds a line break: skip the check", action="store_true"),
+    _SEPARATOR,
+    _option("--line-end", "how lines end; found from the files if left out", choices=LINE_ENDS),
+    _option("--single-line", "every line is one record: skip the check", action="store_true"),
 )
 _PLATFORMS = (
     _option("--ios", "the log's name of the iOS app", default=PLATFORMS.ios),
@@ -93,12 +96,16 @@ _CORRECTIONS = (
     _option("--insert", "Parquet file or folder of the reviews to insert"),
     _option("--update", "an assignment, in SQL", nargs=3, metavar=("COLUMN", "VALUE", "WHERE")),
 )
-_STREAM = (
+_SUMMARY_TABLE = (
+    _option("--table", "table to replace", default=taxi_jobs.SUMMARY_TABLE),
+    _option("--create-options", "text to append to CREATE TABLE"),
+)
+_ARRIVALS = (
     _required("--input", "folder in which Parquet files arrive"),
-    _OUTPUT,
     _option("--files-per-batch", "most files to take in one step", type=int),
     _option("--poll-seconds", "keep running and look for files this often", type=int),
 )
+_STREAM = (*_ARRIVALS, _OUTPUT)
 
 
 def _database(options: Options) -> Database:
@@ -108,7 +115,7 @@ def _database(options: Options) -> Database:
 
 
 def _dialect(options: Options) -> Dialect:
-    return Dialect(options.separator, multiline=not options.single_line)
+    return Dialect(options.separator, not options.single_line, LINE_ENDS.get(options.line_end))
 
 
 def _arrivals(options: Options) -> Arrivals:
@@ -162,10 +169,27 @@ def report(spark: SparkSession, options: Options) -> DataFrame:
     return publish(result, options.output) if options.output else result
 
 
-@_command(_required("--table", "folder of a stored result"), _required("--output", "a new folder"))
+@_command(
+    _required("--table", "folder of a stored table or result"),
+    _OUTPUT,
+    _option("--format", "formats to write", nargs="+", choices=FORMATS, default=FORMATS[:1]),
+    _SEPARATOR,
+    _option("--line-end", "how the lines of CSV end", choices=LINE_ENDS, default="crlf"),
+    _option("--keep-order", "keep the order of a sorted table", action="store_true"),
+)
 def export(spark: SparkSession, options: Options) -> DataFrame:
-    """Copy a stored result to a plain Parquet folder that any tool can read."""
-    return export_plain(spark, options.table, options.output)
+    """Copy a stored table to folders of plain Parquet or CSV that any tool can read."""
+    table = VersionedTable(spark, options.table)
+    dialect = Dialect(options.separator, line_end=LINE_ENDS[options.line_end])
+    made = export_table(
+        table, options.output, options.format, dialect, keep_order=options.keep_order
+    )
+    return constant_rows(
+        spark,
+        folder=[one.folder.removeprefix(f"{options.output}/") for one in made.values()],
+        stored_rows=[one.stored_rows for one in made.values()],
+        exported_rows=[one.exported_rows for one in made.values()],
+    )
 
 
 @_command(
@@ -185,8 +209,7 @@ def import_table(spark: SparkSession, options: Options) -> DataFrame:
 @_command(
     _required("--input", "Parquet file or folder of the trips"),
     *_DATABASE,
-    _option("--table", "table to replace", default=taxi_jobs.SUMMARY_TABLE),
-    _option("--create-options", "text to append to CREATE TABLE"),
+    *_SUMMARY_TABLE,
     _option("--poll-seconds", "pause between looks", type=float, default=taxi_jobs.POLL_SECONDS),
     _option("--timeout-seconds", "longest wait", type=float, default=taxi_jobs.TIMEOUT_SECONDS),
     _option("--marker", "file that completes a folder; empty for none", default=COMPLETION_MARKER),
@@ -387,13 +410,13 @@ def look_up_achievements(spark: SparkSession, options: Options) -> DataFrame:
 def load_reviews(spark: SparkSession, options: Options) -> DataFrame:
     """Create or replace the stored reviews table."""
     rows = read_parquet(spark, options.input, SCHEMAS["game_reviews"])
-    return RangedTable(spark, options.table).create(rows, reviews.KEY)
+    return reviews.store_reviews(VersionedTable(spark, options.table), rows)
 
 
 @_command(_REVIEWS, _DATA, *_CORRECTIONS)
 def correct_reviews(spark: SparkSession, options: Options) -> DataFrame:
     """Delete, insert and update reviews, in this order, and show the refused inserts."""
-    table, games = RangedTable(spark, options.table), load_table(spark, options.data, "games")
+    table, games = VersionedTable(spark, options.table), load_table(spark, options.data, "games")
     return reviews.correct(table, games, _corrections(spark, options)).refused
 
 
@@ -401,13 +424,13 @@ def correct_reviews(spark: SparkSession, options: Options) -> DataFrame:
 def merge_reviews(spark: SparkSession, options: Options) -> DataFrame:
     """Merge a log of puts and deletes into the stored reviews."""
     changes = spark.read.parquet(options.changes)
-    return reviews.merge_batch(RangedTable(spark, options.table), changes).reviews
+    return reviews.merge_batch(VersionedTable(spark, options.table), changes).reviews
 
 
 @_command(_REVIEWS)
 def widen_reviews(spark: SparkSession, options: Options) -> DataFrame:
     """Widen the counters of the stored reviews to 64 bits."""
-    return reviews.widen_counters(RangedTable(spark, options.table))
+    return reviews.widen_counters(VersionedTable(spark, options.table))
 
 
 @_command(_DATA, _OUTPUT)
@@ -441,6 +464,25 @@ def stream_taxi_summary(spark: SparkSession, options: Options) -> None:
     wait_until_done(taxi_streams.refresh_payment_summary(spark, _arrivals(options), options.output))
 
 
+@_command(
+    *_ARRIVALS,
+    _required("--progress", "folder in which the job remembers the files it has counted"),
+    *_DATABASE,
+    *_SUMMARY_TABLE,
+)
+def stream_taxi_to_database(spark: SparkSession, options: Options) -> None:
+    """Keep the payment summary in a database current as trip files arrive."""
+    stream = taxi_streams.refresh_database_summary(
+        spark,
+        _arrivals(options),
+        _database(options),
+        options.progress,
+        table=options.table,
+        create_options=options.create_options,
+    )
+    wait_until_done(stream)
+
+
 @_command(*_STREAM, _DATA)
 def stream_daily_usage(spark: SparkSession, options: Options) -> None:
     """Keep the book service's daily totals current as log files arrive."""

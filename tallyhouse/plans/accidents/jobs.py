@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.aggregates import total
-from tallyhouse.operators.profiling import REVIEW, missing_values, review
+from tallyhouse.operators.profiling import REVIEW, review
 from tallyhouse.operators.quantiles import column_quantiles
 from tallyhouse.plans.accidents import reports
 from tallyhouse.plans.accidents.preparation import (
@@ -15,8 +15,10 @@ from tallyhouse.plans.accidents.preparation import (
     Accidents,
     with_accident_date,
 )
-from tallyhouse.sources.csv_files import STANDARD, Dialect, convert_strictly, read_text_cells
-from tallyhouse.sources.versioned import publish, publish_all
+from tallyhouse.sources.csv_dialect import STANDARD, Dialect
+from tallyhouse.sources.csv_files import convert_strictly, read_text_cells
+from tallyhouse.sources.layouts import publish_wide
+from tallyhouse.sources.versioned import VersionedTable, publish, publish_all
 from tallyhouse.workspace import materialize
 
 # The exports were flattened from GeoJSON, which left this in front of their column names.
@@ -34,13 +36,10 @@ def load_exports(spark: SparkSession, input_dir: str, dialect: Dialect = STANDAR
 
 
 def write_weather_crosstab(accidents: DataFrame, output_dir: str) -> DataFrame:
-    """Write the crosstab with one column per category, and return it in long form.
-
-    Categories too many for a schema are written as one map per weather instead.
-    """
+    """Write the crosstab with one column per category, in groups, and return it in long form."""
     crosstab = reports.weather_crosstab(accidents)
-    wide = crosstab.wide() if crosstab.fits_wide() else crosstab.mapped()
-    publish(wide, f"{output_dir}/accident_weather_crosstab_wide")
+    path = f"{output_dir}/accident_weather_crosstab_wide"
+    publish_wide(crosstab, VersionedTable(accidents.sparkSession, path))
     return crosstab.long()
 
 
@@ -73,7 +72,6 @@ def run_study(
         spark,
         output_dir,
         {
-            "missing_values": lambda: missing_values({"merged": merged}, weight="copies"),
             REVIEW: lambda: review_merged(merged),
             "accident_prepare": lambda: prepared,
             "accident_box_stats": lambda: reports.box_stats(prepared),
@@ -84,4 +82,7 @@ def run_study(
             "accident_study": lambda: summarize(dated),
         },
     )
+    counts = "column_name", "data_type", "row_count", "missing_count", "missing_percent"
+    missing = written[REVIEW].select(F.lit("merged").alias("table_name"), *counts)
+    publish(missing, f"{output_dir}/missing_values")
     return written["accident_study"]

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.aggregates import share_within
 from tallyhouse.operators import association, outliers
 from tallyhouse.operators.categories import lump_rare
-from tallyhouse.operators.reshape import Crosstab, stack_columns
+from tallyhouse.operators.crosstab import Crosstab
+from tallyhouse.operators.reshape import stack_columns
 from tallyhouse.workspace import materialize
 
 # How the reports label the role "at the wheel", the gender "male" and the outcome "uninjured".

@@ -12,7 +12,6 @@ from tallyhouse.operators.reshape import union_labelled
 from tallyhouse.plans.store import history, mart, reports, reviews
 from tallyhouse.plans.store.model import achievements
 from tallyhouse.sources.layouts import publish_hashed
-from tallyhouse.sources.ranged import RangedTable
 from tallyhouse.sources.tables import load_table
 from tallyhouse.sources.versioned import VersionedTable, publish, publish_all
 from tallyhouse.workspace import materialize, run_together
@@ -76,7 +75,8 @@ def build_database(
     """Store all tables, correct the reviews, write the awards and the mart, and count the rows.
 
     Rows that break a key go to ``rejected``, or for the history to its own rejected partition. Null
-    references are valid. Every table is replaced whole, so a rerun leaves the same tables.
+    references are valid. The mart is built from what was stored, so a rejected achievement adds no
+    row to it. Every table is replaced whole, so a rerun leaves the same tables.
     """
     raw = ("players", "games", "game_purchases", "game_reviews")
     sources = {name: load_table(spark, data_dir, name) for name in raw}
@@ -96,8 +96,8 @@ def build_database(
 
     def load_reviews() -> Loaded:
         valid, rejected = screened("game_reviews", game_id=games)
-        table = RangedTable(spark, f"{output_dir}/game_reviews")
-        table.create(valid, reviews.KEY)
+        table = VersionedTable(spark, f"{output_dir}/game_reviews")
+        reviews.store_reviews(table, valid)
         return reviews.correct(table, games, corrections).reviews, rejected
 
     def load_history() -> Loaded:
@@ -114,7 +114,7 @@ def build_database(
         },
     )
     stored |= {name: rows for name, (rows, _) in loaded.items()}
-    inputs = mart.MartInputs(*(stored[name] for name in raw))
+    inputs = mart.MartInputs(*(stored[name] for name in (*raw, "achievements")))
     awards = reports.average_awards(inputs.reviews, games, title)
     publish(awards, f"{output_dir}/title_average_awards")
     stored[MART] = mart.build_mart(earned, inputs, f"{output_dir}/{MART}")

@@ -39,18 +39,30 @@ class MartScope:
 
 @dataclass(frozen=True)
 class MartInputs:
-    """The tables that history rows are matched against."""
+    """The tables that history rows are matched against.
+
+    Without a table of ``achievements``, each element of a game's own list is one.
+    """
 
     players: DataFrame
     games: DataFrame
     purchases: DataFrame
     reviews: DataFrame
+    achievements: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> MartInputs:
         names = ("players", "games", "game_purchases", "game_reviews")
         return cls(*load_tables(spark, data_dir, *names))
 
+    def titled_achievements(self) -> DataFrame:
+        """``game_id``, ``title`` and ``achievement_id`` of every achievement."""
+        if self.achievements is None:
+            return achievements(self.games, "title")
+        listed = self.achievements.select("game_id", "achievement_id")
+        titled = join_facts(listed, self.games.select("game_id", "title"), "game_id")
+        return materialize(titled.select("game_id", "title", "achievement_id"), "achievements")
+
 
 DEFAULT_SCOPE = MartScope()
 
@@ -111,7 +123,7 @@ def whole_mart(
 ) -> DataFrame:
     """All mart rows of ``history``. ``owned`` is the :func:`ownership`, if that is at hand."""
     owned = ownership(inputs, scope) if owned is None else owned
-    return mart_rows(in_scope(history, scope), achievements(inputs.games, "title"), owned)
+    return mart_rows(in_scope(history, scope), inputs.titled_achievements(), owned)
 
 
 def build_mart(

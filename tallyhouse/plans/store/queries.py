@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.store import audits, exports, history, mart, reports, reviews
 from tallyhouse.sources.layouts import look_up
-from tallyhouse.sources.ranged import RangedTable
 from tallyhouse.sources.tables import load_table, load_tables
+from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.workspace import run_together, scratch_path
 
 
@@ -84,6 +84,6 @@ def player_activity_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_counters_widen(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the reviews after its counters are widened to 64 bits."""
-    table = RangedTable(spark, scratch_path(spark, "reviews"))
-    table.create(load_table(spark, data_dir, "game_reviews"), reviews.KEY)
+    table = VersionedTable(spark, scratch_path(spark, "reviews"))
+    reviews.store_reviews(table, load_table(spark, data_dir, "game_reviews"))
     return reviews.widen_counters(table)

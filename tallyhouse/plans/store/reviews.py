@@ -1,4 +1,8 @@
-"""Maintenance of the stored reviews table. Each job commits all its changes at once or none."""
+"""Maintenance of the stored reviews table.
+
+Each job publishes the changed table as one snapshot of plain Parquet, so any tool can read it, and
+the changes take effect all at once or not at all.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import changes
-from tallyhouse.operators.reshape import union_all
 from tallyhouse.plans.store.model import REVIEW_COUNTERS
-from tallyhouse.sources.ranged import RangedTable
+from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -63,25 +66,24 @@ class Merged:
     deleted: int
 
 
-def _touched_ranges(table: RangedTable, steps: Sequence[Correction]) -> set[str]:
-    """A row that no step matches as it is stored can't come to match one, so one look is enough."""
-    stored = table.read()
-    matched, inserted = F.lit(False), []
-    for step in steps:
-        if isinstance(step, Insert):
-            inserted.append(step.rows.select(F.col(KEY).cast("long")))
-        elif isinstance(step, Delete | Update):
-            matched |= step.where
-    return table.ranges_of(union_all([stored.where(matched).select(KEY), *inserted]))
+def store_reviews(table: VersionedTable, reviews: DataFrame) -> DataFrame:
+    """Replace the table by ``reviews`` and return it. A row without an id fails the load."""
+    keyless = Observation()
+
+    def check() -> None:
+        if count := keyless.get["rows"]:
+            raise ValueError(f"{count} rows have no {KEY}")
+
+    counted = reviews.observe(keyless, F.count_if(F.isnull(KEY)).alias("rows"))
+    return table.publish(counted, before_commit=check)
 
 
-def correct(table: RangedTable, games: DataFrame, steps: Sequence[Correction]) -> Corrected:
-    """Apply corrections in order, rewriting only the ranges of ids that they touch.
+def correct(table: VersionedTable, games: DataFrame, steps: Sequence[Correction]) -> Corrected:
+    """Apply corrections in order, in one rewrite of the table that shuffles none of its rows.
 
     An inserted row is refused when its id is missing or taken, or when its game is unknown.
     """
-    touched = _touched_ranges(table, steps)
-    reviews = table.read(touched)
+    reviews = table.read()
     refused = reviews.withColumn("refusal", F.lit("")).where(F.lit(False))
     for correction in steps:
         match correction:
@@ -101,25 +103,24 @@ def correct(table: RangedTable, games: DataFrame, steps: Sequence[Correction]) -
                 raise TypeError(f"not a correction: {correction!r}")
     if count := refused.count():
         log.warning("refused %d inserted reviews", count)
-    return Corrected(table.rewrite(touched, reviews), refused)
+    return Corrected(table.publish(reviews), refused)
 
 
-def merge_batch(table: RangedTable, batch: DataFrame) -> Merged:
+def merge_batch(table: VersionedTable, batch: DataFrame) -> Merged:
     """Merge a log of puts and deletes into the table by review id; see ``merge_changes``."""
     counts = Observation()
     outcomes = ("inserted", "updated", "deleted")
-    touched = table.ranges_of(batch)
-    merged = changes.merge_changes(table.read(touched), batch, KEY).observe(
+    merged = changes.merge_changes(table.read(), batch, KEY).observe(
         counts, *[F.count_if(F.col("outcome") == name).alias(name) for name in outcomes]
     )
-    stored = table.rewrite(touched, merged.where("outcome != 'deleted'").drop("outcome"))
+    stored = table.publish(merged.where("outcome != 'deleted'").drop("outcome"))
     result = Merged(stored, *(counts.get[name] for name in outcomes))
     log.info("%d inserted, %d updated, %d deleted", result.inserted, result.updated, result.deleted)
     return result
 
 
-def widen_counters(table: RangedTable, columns: Sequence[str] = REVIEW_COUNTERS) -> DataFrame:
+def widen_counters(table: VersionedTable, columns: Sequence[str] = REVIEW_COUNTERS) -> DataFrame:
     """Store the counters in 64 bits from now on. A table that has them so isn't rewritten."""
     current = table.read()
     widened = changes.widen_integers(current, columns)
-    return current if widened.dtypes == current.dtypes else table.create(widened, KEY)
+    return current if widened.dtypes == current.dtypes else table.publish(widened)

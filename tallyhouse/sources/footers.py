@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import as_column
 from tallyhouse.operators.reshape import constant_rows
 from tallyhouse.sources import files
 from tallyhouse.workspace import ship_library
@@ -17,6 +21,18 @@ from tallyhouse.workspace import ship_library
 # Up to this many footers are read directly, which is quicker than starting tasks for them.
 _FEW_FILES = 32
 
+# Where Spark keeps the default that a column has in files written before it was added.
+_DEFAULT_KEY = "EXISTS_DEFAULT"
+# A value of each type that no export holds: noncharacters, and arbitrary far-off numbers and times.
+_ABSENCE_MARKS = {
+    "string": r"'\uFFFFabsent\uFFFF'",
+    "int": "-2147480021",
+    "bigint": "-9223372036854770021L",
+    "double": "-1.7976931348620021E308D",
+    "date": "DATE '0021-03-07'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '0021-03-07 01:02:03.000021'",
+}
+
 
 def _require(path: str, found: Iterable[str], declared: Sequence[str]) -> None:
     present = {name.lower() for name in found}
@@ -25,8 +41,10 @@ def _require(path: str, found: Iterable[str], declared: Sequence[str]) -> None:
 
 
 def _check_directly(spark: SparkSession, uris: Iterable[str], declared: Sequence[str]) -> None:
-    for path in map(unquote, uris):
-        _require(path, files.parquet_columns(spark, path), declared)
+    paths = list(map(unquote, uris))
+    with ThreadPoolExecutor(_FEW_FILES) as pool:
+        for path, found in zip(paths, pool.map(partial(files.parquet_columns, spark), paths)):
+            _require(path, found, declared)
 
 
 def _check_in_tasks(uris: DataFrame, schema: StructType) -> DataFrame:
@@ -53,14 +71,27 @@ def require_columns(scan: DataFrame) -> DataFrame:
     return scan
 
 
-def require_columns_on_arrival(stream: DataFrame, folder: str) -> DataFrame:
-    """Make a file stream fail, before it stores the batch, at a file that lacks a column.
+def with_absence_marks(schema: StructType) -> StructType:
+    """``schema`` with column defaults, which the reader puts where a file lacks the column."""
+    marked = StructType()
+    for field in schema:
+        if not (mark := _ABSENCE_MARKS.get(field.dataType.simpleString())):
+            raise TypeError(f"the type of {field.name} has no value to spare for its absence")
+        marked.add(field.name, field.dataType, metadata={_DEFAULT_KEY: mark})
+    return marked
+
+
+def refuse_absent_columns(rows: DataFrame) -> DataFrame:
+    """Fail a scan by :func:`with_absence_marks` at the first row of a file that lacks a column.
 
-    In a store that only Spark can open, the files that are there at the start are checked instead.
+    This happens inside Spark's own scan, so it works in a stream and on any store, reads nothing
+    twice, and stops a batch before any of it is committed.
     """
-    spark = stream.sparkSession
-    if not files.tasks_can_open(spark, folder):
-        require_columns(spark.read.schema(stream.schema).parquet(folder))
-        return stream
-    arriving = stream.where("_metadata.row_index = 0").select("_metadata.file_path")
-    return stream.union(_check_in_tasks(arriving, stream.schema))
+    marks = {field.name: F.expr(field.metadata[_DEFAULT_KEY]) for field in rows.schema}
+    absent = F.concat_ws(", ", *(F.when(as_column(name) == marks[name], name) for name in marks))
+    complaint = F.concat("_metadata.file_path", F.lit(" lacks the columns "), absent)
+    is_lacking = (F.col("_metadata.row_index") == 0) & (absent != "")
+    checked = rows.where(F.when(is_lacking, F.raise_error(complaint)).otherwise(True))
+    # No later filter is moved ahead of an observation, where it could hide a file's first row.
+    counted = checked.observe("arrivals", F.count("*").alias("rows"))
+    return counted.select(*(F.coalesce(as_column(name)).alias(name) for name in marks))

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import working_tables
 
 log = logging.getLogger(__name__)
 
@@ -63,17 +63,18 @@ class Database:
         A task that is lost just after its commit inserts its rows again when it is retried, so the
         stored rows are counted and the load is repeated if they don't agree.
         """
-        rows = materialize(summary)
-        expected = rows.count()
         options = {**self.properties, "numPartitions": str(self.max_connections)}
         if create_options:
             options["createTableOptions"] = create_options
-        for _ in range(_WRITE_ATTEMPTS):
-            rows.write.jdbc(self.url, table, mode="overwrite", properties=options)
-            stored = self.read(rows.sparkSession, table)
-            if stored.count() == expected:
-                return stored
-            log.warning("%s doesn't hold the %d rows written to it", table, expected)
+        with working_tables(summary.sparkSession, "summary") as store:
+            rows = store(summary, "rows")
+            expected = rows.count()
+            for _ in range(_WRITE_ATTEMPTS):
+                rows.write.jdbc(self.url, table, mode="overwrite", properties=options)
+                stored = self.read(rows.sparkSession, table)
+                if stored.count() == expected:
+                    return stored
+                log.warning("%s doesn't hold the %d rows written to it", table, expected)
         raise RuntimeError(f"{table} doesn't hold the {expected} rows written to it")
 
 

@@ -9,15 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import wall_clock
+from tallyhouse.operators.crosstab import Crosstab
 from tallyhouse.operators.ordering import slice_in_order
+from tallyhouse.sources import files
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.workspace import estimated_bytes
 
 BUCKET_BYTES = 128 * 2**20
 MIN_BUCKETS, MAX_BUCKETS = 16, 65_536
+MAX_LISTED_KEYS = 1000
 
 # The partition column says how the table was hashed, so a reader can't assume another layout.
 _BUCKET_COLUMN = re.compile(r"(?P<key>.+)_bucket_of_(?P<buckets>\d+)")
+_COLUMN_GROUP = "columns-"
 
 
 def _bucket(key: Column, buckets: int) -> Column:
@@ -62,11 +66,18 @@ def look_up(table: VersionedTable, value: object) -> DataFrame:
 
 
 def folders_for(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The folders of a table stored by :func:`publish_hashed` that the keys of ``rows`` touch."""
+    """A part of a table stored by :func:`publish_hashed` that holds all keys of ``rows``.
+
+    Only the folders of these keys are opened. Inside them, the statistics of the sorted files skip
+    whatever lies between the keys if these are few, and outside their range otherwise.
+    """
     layout = _hash_layout(stored)
-    buckets = rows.select(_bucket(F.col(layout["key"]), int(layout["buckets"]))).distinct()
-    touched = [bucket for (bucket,) in buckets.collect()]
-    return stored.where(F.col(layout.string).isin(touched)).drop(layout.string)
+    key = F.col(layout["key"])
+    folders = F.collect_set(_bucket(key, int(layout["buckets"])))
+    touched, lowest, highest = rows.agg(folders, F.min(key), F.max(key)).first()
+    keys = [value for (value,) in rows.select(key).distinct().take(MAX_LISTED_KEYS + 1)]
+    wanted = key.isin(keys) if len(keys) <= MAX_LISTED_KEYS else key.between(lowest, highest)
+    return stored.where(F.col(layout.string).isin(touched) & wanted).drop(layout.string)
 
 
 def publish_sorted(df: DataFrame, table: VersionedTable, *columns: str) -> DataFrame:
@@ -78,6 +89,25 @@ def publish_sorted(df: DataFrame, table: VersionedTable, *columns: str) -> DataF
     return table.publish(_sorted(df, *map(F.asc_nulls_last, columns)))
 
 
+def publish_wide(crosstab: Crosstab, table: VersionedTable) -> None:
+    """Store a crosstab's wide form as one snapshot with a Parquet table for each group of columns.
+
+    The table ``labels`` beside them tells in which group and place each label's column is.
+    """
+    with table.next_snapshot(crosstab.labels.schema) as folder:
+        crosstab.labels.write.parquet(f"{folder}/labels")
+        for number, group in enumerate(crosstab.wide_groups()):
+            group.write.parquet(f"{folder}/{_COLUMN_GROUP}{number:06d}")
+
+
+def read_wide(table: VersionedTable) -> Iterator[DataFrame]:
+    """The groups of columns that :func:`publish_wide` stored, in order."""
+    folder = table.current_folder()
+    for name in files.child_names(table.spark, folder):
+        if name.startswith(_COLUMN_GROUP):
+            yield table.spark.read.parquet(f"{folder}/{name}")
+
+
 def within_period(
     stored: DataFrame, time: str, year: str, start: datetime, end: datetime
 ) -> DataFrame:

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyhouse.sources import files
 from tallyhouse.workspace import run_together
@@ -43,26 +45,29 @@ class VersionedTable:
         ``tag`` is kept with the snapshot. ``before_commit`` runs after the write and may raise to
         leave the table as it was.
         """
+        with self.next_snapshot(df.schema, tag) as folder:
+            df.write.partitionBy(*partition_by).parquet(folder)
+            if before_commit:
+                before_commit()
+        return self.spark.read.schema(df.schema).parquet(folder)
+
+    @contextmanager
+    def next_snapshot(self, schema: StructType, tag: str | None = None) -> Iterator[str]:
+        """A new folder to fill, which becomes the current snapshot if the block ends well."""
         number = self._last_number() + 1
         folder = self._folder(number)
-        df.write.partitionBy(*partition_by).parquet(folder)
-        if before_commit:
-            before_commit()
-        files.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", df.schema.toDDL())
+        yield folder
+        files.write_text(self.spark, f"{folder}/{_SCHEMA_FILE}", schema.toDDL())
         if tag:
             files.write_text(self.spark, f"{folder}/{_TAG_FILE}", tag)
         files.write_text(self.spark, f"{folder}/{_COMMIT_FILE}")
         files.write_text(self.spark, f"{self.path}/{_POINTER_FILE}", f"v{number:08d}", replace=True)
-        return self.spark.read.schema(df.schema).parquet(folder)
 
     def read(self) -> DataFrame:
         """The current snapshot; later ones don't change the returned frame."""
-        return self._read(self.current_folder())
-
-    def read_all(self) -> DataFrame:
-        """All snapshots together, for a table whose snapshots are additions."""
-        folders = list(self._committed())
-        return self._read(*folders) if folders else self.read()
+        folder = self.current_folder()
+        schema = files.read_text(self.spark, f"{folder}/{_SCHEMA_FILE}")
+        return self.spark.read.schema(schema).parquet(folder)
 
     def current_folder(self) -> str:
         """The plain Parquet folder of the current snapshot, which any tool can read."""
@@ -77,15 +82,9 @@ class VersionedTable:
 
     def current_tag(self) -> str | None:
         folder = next(self._committed(), None)
-        return self.tag_of(folder) if folder else None
-
-    def tag_of(self, folder: str) -> str | None:
         path = f"{folder}/{_TAG_FILE}"
-        return files.read_text(self.spark, path) if files.exists(self.spark, path) else None
-
-    def _read(self, *folders: str) -> DataFrame:
-        schema = files.read_text(self.spark, f"{folders[0]}/{_SCHEMA_FILE}")
-        return self.spark.read.schema(schema).parquet(*folders)
+        has_tag = folder and files.exists(self.spark, path)
+        return files.read_text(self.spark, path) if has_tag else None
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/v{number:08d}"
@@ -120,15 +119,6 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     return VersionedTable(spark, path).read()
 
 
-def export_plain(spark: SparkSession, path: str, target: str) -> DataFrame:
-    """Copy the current snapshot to the new folder ``target``, for tools that read plain Parquet."""
-    table = read_published(spark, path)
-    # Files are read largest first, so their own order, by name, has to be restored.
-    in_order = table.orderBy("_metadata.file_path", "_metadata.row_index")
-    in_order.write.parquet(target)
-    return spark.read.schema(table.schema).parquet(target)
-
-
 def publish_all(
     spark: SparkSession, folder: str, reports: Mapping[str, Callable[[], DataFrame]]
 ) -> dict[str, DataFrame]:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.cleaning import nans_to_nulls
-from tallyhouse.sources.footers import require_columns_on_arrival
+from tallyhouse.sources.footers import refuse_absent_columns, with_absence_marks
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.versioned import VersionedTable
+from tallyhouse.workspace import session_settings
+
+# Only this reader tells by name which columns a file lacks.
+_COLUMNAR_READER = {"spark.sql.parquet.enableVectorizedReader": "true"}
 
 
 @dataclass(frozen=True)
@@ -27,26 +32,38 @@ class Arrivals:
     files_per_batch: int | None = None
     poll_seconds: int | None = None
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The arriving rows, by the declared schema of the raw table ``table``.
+    def read(self, spark: SparkSession, table: str, columns: Sequence[str] = ()) -> DataFrame:
+        """The arriving rows: the ``columns`` that a job needs of a raw table, or else all.
 
-        A file that lacks a declared column fails the stream.
+        A file with rows that lacks one of them fails its batch, by name, whenever it arrives. Once
+        the file is repaired in place, the job resumes with that batch.
         """
-        reader = spark.readStream.schema(SCHEMAS[table])
+        declared = StructType.fromDDL(SCHEMAS[table])
+        needed = StructType([declared[name] for name in columns or declared.names])
+        reader = spark.readStream.schema(with_absence_marks(needed))
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # By default a file is ignored if it was last modified a week before the newest one.
         rows = reader.option("maxFileAge", "36500d").parquet(self.folder)
-        return nans_to_nulls(require_columns_on_arrival(rows, self.folder))
-
-    def start(self, writer: DataStreamWriter, output_dir: str, name: str) -> StreamingQuery:
+        return nans_to_nulls(refuse_absent_columns(rows))
+
+    def start(
+        self,
+        writer: DataStreamWriter,
+        output_dir: str,
+        name: str,
+        settings: Mapping[str, str] | None = None,
+    ) -> StreamingQuery:
         """Start the stream that maintains the result ``name``, or resume it where it stopped."""
         trigger = (
             {"availableNow": True}
             if self.poll_seconds is None
             else {"processingTime": f"{self.poll_seconds} seconds"}
         )
-        return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/progress/{name}")
+        writer = writer.trigger(**trigger)
+        # A stream copies the session's settings when it starts.
+        with session_settings(writer._spark, {**_COLUMNAR_READER, **(settings or {})}):
+            return writer.start(checkpointLocation=f"{output_dir}/progress/{name}")
 
     def append(
         self, rows: DataFrame, output_dir: str, name: str, partition_by: Sequence[str] = ()

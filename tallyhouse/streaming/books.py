@@ -13,6 +13,7 @@ from tallyhouse.streaming.arrivals import Arrivals, add_batch
 
 DAILY_USAGE = "book_daily_usage"
 
+_NEEDED = (CONTENT_ID, "msk_business_dt_str", "hours")
 _KEYS = ("usage_date", "content_type")
 
 
@@ -44,5 +45,5 @@ def track_daily_usage(
     def upsert_days(batch: DataFrame, batch_id: int) -> None:
         add_batch(table, batch_id, lambda: daily_usage(batch, content), _KEYS)
 
-    writer = usage.read(spark, "audition").writeStream.foreachBatch(upsert_days)
+    writer = usage.read(spark, "audition", _NEEDED).writeStream.foreachBatch(upsert_days)
     return usage.start(writer, output_dir, DAILY_USAGE)

@@ -16,11 +16,12 @@ from tallyhouse.functions.numbers import ratio
 from tallyhouse.plans.experiments.records import NEW_USER, PARTICIPANT, PURCHASE, of_kind
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.streaming.arrivals import Arrivals, add_batch
-from tallyhouse.workspace import session_settings, working_tables
+from tallyhouse.workspace import working_tables
 
 CONVERSION = "ab_conversion"
 
 _ARM = ("ab_test", "test_group")
+_NEEDED = ("user_id", "record_kind", *_ARM)
 _MILESTONES = {"users": PARTICIPANT, "signups": NEW_USER, "buyers": PURCHASE}
 _KEYED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -54,6 +55,5 @@ def track_conversion(spark: SparkSession, records: Arrivals, output_dir: str) ->
             increments = store(reached.groupBy(*_ARM).agg(*counts), "increments")
             add_batch(table, batch_id, lambda: increments, _ARM, _with_conversion)
 
-    writer = _milestones_reached(records.read(spark, "ab_records")).writeStream
-    with session_settings(spark, _KEYED_STATE):
-        return records.start(writer.foreachBatch(update_counts), output_dir, CONVERSION)
+    writer = _milestones_reached(records.read(spark, "ab_records", _NEEDED)).writeStream
+    return records.start(writer.foreachBatch(update_counts), output_dir, CONVERSION, _KEYED_STATE)

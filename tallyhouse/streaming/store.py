@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.operators.reshape import constant_rows
 from tallyhouse.plans.store import mart
 from tallyhouse.plans.store.history import acquired_year
-from tallyhouse.plans.store.model import achievements
 from tallyhouse.sources.layouts import folders_for, publish_hashed
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.versioned import VersionedTable
@@ -55,7 +57,7 @@ def _mart_lookups(
 ) -> list[DataFrame]:
     """The achievements and the ownership, hashed by their keys. Stored ones are used again."""
     lookups = {
-        "achievement_id": lambda: achievements(inputs.games, "title"),
+        "achievement_id": inputs.titled_achievements,
         "player_id": lambda: mart.ownership(inputs, scope),
     }
     stored = []
@@ -79,21 +81,36 @@ def extend_mart(
     """Append the mart rows of each arriving history file.
 
     ``inputs`` are read at the first start, or with ``refresh``, into two lookups that are stored by
-    key. A batch opens only the folders of its own achievements and players.
+    key. A batch opens only the folders of its own achievements and players. Each attempt at a batch
+    writes a partition of its own, which counts once the list of ``batches`` names it.
     """
     lookups = _mart_lookups(inputs, output_dir, scope, refresh)
-    table = VersionedTable(spark, f"{output_dir}/{MART}/batches")
+    batches = _stored_batches(spark, output_dir)
 
-    def append(batch: DataFrame, batch_id: int) -> None:
+    def store_rows(batch: DataFrame, batch_id: int) -> DataFrame:
+        attempt = f"{batch_id}-{uuid.uuid4().hex}"
         with working_tables(spark, "mart") as store:
             earned = store(mart.in_scope(batch, scope), "earned")
             touched = [folders_for(lookup, earned) for lookup in lookups]
-            publish_batch(table, batch_id, lambda: mart.mart_rows(earned, *touched, store))
+            rows = mart.mart_rows(earned, *touched, store)
+            rows.write.parquet(f"{output_dir}/{MART}/rows/attempt={attempt}")
+        stored = constant_rows(spark, attempt=[attempt])
+        return batches.read().union(stored).coalesce(1) if batch_id else stored
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        publish_batch(batches, batch_id, lambda: store_rows(batch, batch_id))
 
     writer = history.read(spark, "achievement_history").writeStream.foreachBatch(append)
     return history.start(writer, output_dir, MART)
 
 
+def _stored_batches(spark: SparkSession, output_dir: str) -> VersionedTable:
+    return VersionedTable(spark, f"{output_dir}/{MART}/batches")
+
+
 def read_mart(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The mart as :func:`extend_mart` has stored it so far."""
-    return VersionedTable(spark, f"{output_dir}/{MART}/batches").read_all()
+    """The mart as :func:`extend_mart` has stored it so far, from one partitioned folder."""
+    finished = _stored_batches(spark, output_dir).read()
+    reader = spark.read.schema(f"{mart.MART_SCHEMA}, attempt string")
+    rows = reader.parquet(f"{output_dir}/{MART}/rows")
+    return rows.join(finished, "attempt", "left_semi").drop("attempt")

@@ -2,33 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.plans.taxi.jobs import SUMMARY_TABLE
 from tallyhouse.plans.taxi.reports import payment_summary
+from tallyhouse.sources.jdbc import Database
 from tallyhouse.sources.versioned import publish
 from tallyhouse.streaming.arrivals import Arrivals
-from tallyhouse.workspace import session_settings
 
-SUMMARY = "taxi_payment_summary"
+SUMMARY = SUMMARY_TABLE
 
+_NEEDED = ("payment_type", "fare", "tips", "trip_total")
 # The state is one row per payment type, and every state partition writes a file in every batch.
 _SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
+def _refresh(
+    spark: SparkSession,
+    trips: Arrivals,
+    replace: Callable[[DataFrame], object],
+    progress_dir: str,
+    name: str,
+) -> StreamingQuery:
+    """Hand the whole summary to ``replace`` after every batch, so that a replay does no harm."""
+    writer = (
+        payment_summary(trips.read(spark, "taxi_trips", _NEEDED))
+        .writeStream.outputMode("complete")
+        .foreachBatch(lambda summary, _batch_id: replace(summary))
+    )
+    return trips.start(writer, progress_dir, name, _SMALL_STATE)
+
+
 def refresh_payment_summary(
     spark: SparkSession, trips: Arrivals, output_dir: str
 ) -> StreamingQuery:
     """After every batch, replace the stored summary by that of all trips seen so far."""
+    path = f"{output_dir}/{SUMMARY}"
+    return _refresh(spark, trips, lambda summary: publish(summary, path), output_dir, SUMMARY)
 
-    def replace_summary(summary: DataFrame, _batch_id: int) -> None:
-        publish(summary, f"{output_dir}/{SUMMARY}")
 
-    writer = (
-        payment_summary(trips.read(spark, "taxi_trips"))
-        .writeStream.outputMode("complete")
-        .foreachBatch(replace_summary)
-    )
-    # A stream copies the session's settings when it starts.
-    with session_settings(spark, _SMALL_STATE):
-        return trips.start(writer, output_dir, SUMMARY)
+def refresh_database_summary(
+    spark: SparkSession,
+    trips: Arrivals,
+    database: Database,
+    progress_dir: str,
+    *,
+    table: str = SUMMARY_TABLE,
+    create_options: str | None = None,
+) -> StreamingQuery:
+    """After every batch, replace a database table by the summary of all trips seen so far.
+
+    The totals are kept under ``progress_dir`` and never read from the database, so it doesn't
+    matter what the table held. A batch is computed before the table is touched and is recorded as
+    done only after the write. After a stop or a failed write the next run therefore repeats it,
+    while a run with nothing new or unfinished doesn't connect at all.
+    """
+
+    def replace(summary: DataFrame) -> None:
+        database.replace_table(summary, table, create_options)
+
+    return _refresh(spark, trips, replace, progress_dir, f"{SUMMARY}_in_database")

@@ -1,10 +1,14 @@
 from __future__ import annotations
 
-import pytest
+from pathlib import Path
+
+import pyarrow.parquet as pq
 
 from tallyhouse.operators.categories import Tiers, attach_segment, frequency_tiers, lump_rare
-from tallyhouse.operators.reshape import Crosstab
-from tests.support import assert_rows, frame
+from tallyhouse.operators.crosstab import Crosstab
+from tallyhouse.sources.layouts import publish_wide, read_wide
+from tallyhouse.sources.versioned import VersionedTable
+from tests.support import assert_rows, frame, rows_of
 
 TIERS = Tiers({"small": 1, "medium": 3}, top="large")
 
@@ -40,16 +44,32 @@ def test_categories_strictly_under_the_limit_merge_with_a_real_other(spark):
 def test_crosstab_gives_every_label_a_usable_column(spark):
     cells = [("rain", "a.b", 1), ("rain", "A.B", 2), ("sun", "sky", 3), ("sun", "", 4)]
     table = Crosstab(frame(spark, "sky string, kind string, n int", cells), "sky", "kind", "n")
-    assert table.wide().columns == ["sky", "_", "A.B", "a.b_", "sky_"]
-    assert_rows(table.wide(), [("rain", None, 2, 1, None), ("sun", 4, None, None, 3)])
+    (wide,) = table.wide_groups()
+    assert wide.columns == ["sky", "_", "A.B", "a.b_", "sky_"]
+    assert_rows(wide, [("rain", None, 2, 1, None), ("sun", 4, None, None, 3)])
     assert table.long().count() == 8
     assert_rows(table.long().dropna(), cells)
 
 
-def test_only_the_wide_crosstab_is_limited_by_what_a_schema_should_hold(spark):
-    cells = spark.range(10_001).selectExpr("string(id % 2) AS sky", "string(id) AS kind", "1 AS n")
-    table = Crosstab(cells, "sky", "kind", "n")
-    assert_rows(table.long().selectExpr("count(*)", "count(n)"), [(20_002, 10_001)])
-    assert_rows(table.mapped().selectExpr("sky", "size(n)"), [("0", 5001), ("1", 5000)])
-    with pytest.raises(ValueError, match="too wide"):
-        table.wide()
+def test_every_one_of_10001_categories_gets_a_column(spark, tmp_path):
+    cells = spark.range(10_001).selectExpr("string(id div 9999) AS sky", "string(id) AS kind", "id")
+    table, stored = Crosstab(cells, "sky", "kind", "id"), VersionedTable(spark, str(tmp_path))
+    assert_rows(table.long().selectExpr("count(*)", "count(id)"), [(20_002, 10_001)])
+    publish_wide(table, stored)
+
+    folder = Path(stored.current_folder())
+    groups = [pq.read_table(part).sort_by("sky") for part in sorted(folder.glob("columns-*"))]
+    assert [group.num_columns - 1 for group in groups] == [table.width] * 20 + [1]
+    labels = rows_of(pq.read_table(folder / "labels"))
+    assert sorted(int(kind) for kind, _, _ in labels) == list(range(10_001))
+    for kind, group, place in labels:
+        assert groups[group].column_names[1 + place] == kind
+        expected = [int(kind), None] if int(kind) < 9999 else [None, int(kind)]
+        assert groups[group][kind].to_pylist() == expected
+
+
+def test_a_crosstab_without_cells_is_one_empty_group(spark, tmp_path):
+    table = Crosstab(frame(spark, "sky string, kind string, n int", []), "sky", "kind", "n")
+    publish_wide(table, VersionedTable(spark, str(tmp_path)))
+    (wide,) = read_wide(VersionedTable(spark, str(tmp_path)))
+    assert wide.columns == ["sky"] and wide.isEmpty()

@@ -8,7 +8,8 @@ from tallyhouse.cli import main
 from tallyhouse.operators.association import phi_k
 from tallyhouse.plans.accidents import queries, sql
 from tallyhouse.plans.accidents.preparation import Accidents
-from tallyhouse.sources.versioned import read_published
+from tallyhouse.sources.layouts import read_wide
+from tallyhouse.sources.versioned import VersionedTable, read_published
 from tests.support import assert_matches_sql, assert_rows, export_csv, raw_table, rows_of, run_sql
 
 STATEMENTS = {
@@ -91,7 +92,8 @@ def test_the_study_writes_every_report(spark, small_dir, tmp_path):
         written("missing_values").select("column_name", "row_count", "missing_count"),
         [(name, merged.num_rows, merged[name].null_count) for name in merged.column_names],
     )
-    wide = written("accident_weather_crosstab_wide").collect()
+    (group,) = read_wide(VersionedTable(spark, f"{tmp_path}/out/accident_weather_crosstab_wide"))
+    wide = group.collect()
     assert_rows(
         written("accident_weather_crosstab"),
         [(row.weather, kind, row[kind]) for row in wide for kind in list(row.asDict())[1:]],

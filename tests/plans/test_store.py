@@ -8,9 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.store import audits, exports, history, mart, queries, reviews, sql
-from tallyhouse.sources.ranged import RangedTable
 from tallyhouse.sources.tables import load_table
-from tallyhouse.sources.versioned import read_published
+from tallyhouse.sources.versioned import VersionedTable, read_published
 from tests.support import (
     NO_COALESCING,
     assert_matches_sql,
@@ -128,9 +127,9 @@ def test_the_mart_ends_at_midnight_and_needs_more_than_three_purchases(spark):
 
 @pytest.fixture
 def stored_reviews(spark, tmp_path):
-    table = RangedTable(spark, str(tmp_path / "reviews"))
+    table = VersionedTable(spark, str(tmp_path / "reviews"))
     rows = [{"review_id": number, "helpful": 0} for number in (1, 2, 3)]
-    table.create(raw_table(spark, "game_reviews", rows), reviews.KEY)
+    reviews.store_reviews(table, raw_table(spark, "game_reviews", rows))
     return table
 
 
@@ -180,9 +179,15 @@ def test_a_widened_table_takes_large_counters_and_is_not_rewritten_again(spark,
     assert_rows(result.reviews.agg(F.max("helpful")), [(2**40,)])
 
 
-def test_a_few_changes_leave_most_files_alone_and_a_stop_leaves_all(spark, small_dir, tmp_path):
-    table, games = RangedTable(spark, str(tmp_path)), raw_table(spark, "games", [])
-    before = table.create(load_table(spark, small_dir, "game_reviews"), reviews.KEY)
+def test_reviews_without_an_id_leave_the_table_as_it_was(spark, stored_reviews):
+    with pytest.raises(ValueError, match="1 rows have no review_id"):
+        reviews.store_reviews(stored_reviews, raw_table(spark, "game_reviews", [{}]))
+    assert stored_reviews.read().count() == 3
+
+
+def test_changes_give_one_plain_folder_and_a_stop_leaves_the_old_one(spark, small_dir, tmp_path):
+    table, games = VersionedTable(spark, str(tmp_path)), raw_table(spark, "games", [])
+    before = reviews.store_reviews(table, load_table(spark, small_dir, "game_reviews"))
     first, last = before.agg(F.min("review_id"), F.max("review_id")).first()
     steps = [
         reviews.Delete(F.col("review_id") == first),
@@ -195,7 +200,6 @@ def test_a_few_changes_leave_most_files_alone_and_a_stop_leaves_all(spark, small
     assert_rows(table.read(), rows_of(before))
 
     after = reviews.correct(table, games, steps).reviews
-    replaced = set(before.inputFiles()) - set(after.inputFiles())
-    assert len(replaced) <= 2 < len(after.inputFiles()) / 3
+    assert_rows(pq.read_table(table.current_folder()), rows_of(after))
     assert_rows(after.exceptAll(before).select("review_id"), [(last,), (last + 1,)])
     assert_rows(before.exceptAll(after).select("review_id"), [(first,), (last,)])

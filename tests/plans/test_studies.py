@@ -14,7 +14,6 @@ from tallyhouse.plans.listings import sql as listings_sql
 from tallyhouse.plans.profiles.queries import study_input_review
 from tallyhouse.plans.startups.sql import CLEAN_COMPANIES
 from tallyhouse.plans.store import sql as store_sql
-from tallyhouse.sources.ranged import RangedTable
 from tallyhouse.sources.versioned import read_published
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql
 
@@ -94,23 +93,32 @@ def test_the_book_service_under_its_own_platform_names(run_job, small_dir):
         assert_matches_sql(usual, statement, small_dir)
 
 
-def test_the_store_is_built_from_what_its_keys_let_in(spark, run_job, small_dir, tmp_path):
+def test_the_store_is_built_from_what_its_keys_let_in(run_job, small_dir):
     written = run_job(f"build-store --data={small_dir} --delete-where=awards>0")
     known = "(player_id IS NULL OR player_id IN (SELECT player_id FROM players))"
     listed = "(game_id IS NULL OR game_id IN (SELECT game_id FROM games))"
     purchases = f"FROM game_purchases WHERE {known} AND {listed}"
     reviews = f"FROM game_reviews WHERE {listed} AND (awards > 0) IS NOT TRUE"
     mart = store_sql.ACTIVITY_MART.replace("game_purchases", f"({purchases})")
-    stored_reviews = RangedTable(spark, str(tmp_path / "out" / "game_reviews")).read()
 
     assert_matches_sql(written("game_purchases"), purchases, small_dir)
     rejected = written("rejected/game_purchases").drop("broken_rules")
     assert_matches_sql(rejected, f"FROM game_purchases EXCEPT ALL {purchases}", small_dir)
-    assert_matches_sql(stored_reviews, reviews, small_dir)
+    assert_matches_sql(written("game_reviews"), reviews, small_dir)
     mart = mart.replace("game_reviews", f"({reviews})")
     assert_matches_sql(written("player_activity_mart"), mart, small_dir)
 
 
+def test_a_rejected_achievement_adds_no_row_to_the_mart(run_job, small_dir):
+    unchanged = ("players", "game_purchases", "game_reviews", "achievement_history")
+    tables = {name: f"FROM {name}" for name in unchanged}
+    once = rows_of(run_job(f"build-store --data={small_dir}")("player_activity_mart"))
+    twice = "SELECT * REPLACE (achievement_ids || achievement_ids AS achievement_ids) FROM games"
+    written = run_job("build-store --data={}", games=twice, **tables)
+    assert once and written("rejected/achievements").count() >= written("achievements").count()
+    assert_rows(written("player_activity_mart"), once)
+
+
 def test_weights_count_like_repeated_rows_in_a_review(spark):
     rows = [(1, "b", 1.0, 3), (1, "b", 1.0, 1), (2, "a", 6.0, 1), (3, None, None, 3)]
     reviewed = review({"t": frame(spark, "id int, kind string, x double, n long", rows)}, "n")

@@ -2,13 +2,12 @@ from __future__ import annotations
 
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from tallyhouse.sources import files
-from tallyhouse.sources.versioned import VersionedTable, export_plain
-from tests.support import assert_rows, rows_of
+from tallyhouse.sources.versioned import VersionedTable
+from tests.support import assert_rows
 
 
 @pytest.fixture
@@ -24,10 +23,9 @@ def test_a_table_can_be_replaced_by_a_query_over_itself(spark, table):
     assert first.count() == 3
 
 
-def test_additions_are_read_together_and_superseded_snapshots_are_named(spark, table):
+def test_superseded_snapshots_are_named(spark, table):
     for number in range(3):
         table.publish(spark.range(number, number + 1))
-    assert_rows(table.read_all(), [(0,), (1,), (2,)])
     assert_rows(spark.read.parquet(*table.superseded_folders()), [(0,), (1,)])
 
 
@@ -46,13 +44,6 @@ def test_a_pointer_left_torn_or_stale_by_a_stop_does_no_harm(spark, table, point
     assert table.read().count() == 2
 
 
-def test_an_export_is_plain_parquet_in_the_order_of_the_snapshot(spark, table, tmp_path):
-    table.publish(spark.range(5))
-    table.publish(spark.range(1).union(spark.range(1, 9000)))
-    export_plain(spark, table.path, str(tmp_path / "plain"))
-    assert rows_of(pq.read_table(tmp_path / "plain")) == [(number,) for number in range(9000)]
-
-
 def test_a_write_that_fails_midway_leaves_the_old_content(spark, table):
     table.publish(spark.range(1))
     with pytest.raises(PySparkException):

@@ -3,6 +3,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from pathlib import Path
+from unittest import mock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,11 +15,13 @@ from tallyhouse.plans.store import mart
 from tallyhouse.plans.store import sql as store_sql
 from tallyhouse.plans.store.mart import MartInputs
 from tallyhouse.plans.taxi import sql as taxi_sql
+from tallyhouse.sources import files
+from tallyhouse.sources.jdbc import embedded_database
 from tallyhouse.sources.tables import SCHEMAS, load_table, table_path
 from tallyhouse.sources.versioned import VersionedTable, read_published
 from tallyhouse.streaming import books, experiments, sql, store, taxi
 from tallyhouse.streaming.arrivals import Arrivals, add_batch, wait_until_done
-from tests.support import assert_matches_sql, assert_rows, rows_scanned
+from tests.support import assert_matches_sql, assert_rows, only_for_spark, rows_scanned
 
 
 class Deliveries:
@@ -56,8 +59,8 @@ class Deliveries:
         """Deliver in three steps, the second with a replay, and compare after each."""
         third = self.rows.num_rows // 3 + 1
         parts = [self.rows.slice(index * third, third) for index in range(3)]
-        for step, files in enumerate([parts[:1], parts[1:2], [parts[2], parts[0]]]):
-            for rows in files:
+        for step, wave in enumerate([parts[:1], parts[1:2], [parts[2], parts[0]]]):
+            for rows in wave:
                 self.deliver(rows)
             run()
             if step == 1:
@@ -198,3 +201,125 @@ def test_a_file_without_a_column_fails_the_stream_and_changes_nothing(spark, sma
         wait_until_done(taxi.refresh_payment_summary(spark, job.arrivals, job.output))
     stored = read_published(spark, f"{job.output}/{taxi.SUMMARY}")
     assert_matches_sql(stored, taxi_sql.PAYMENT_SUMMARY, small_dir)
+
+
+def stream_jobs(spark, data_dir, output):
+    """For each job: how to start it on some arrivals, how to read its result, and what that is."""
+
+    def published(name):
+        return lambda: read_published(spark, f"{output}/{name}")
+
+    content, inputs = load_table(spark, data_dir, "book_content"), MartInputs.load(spark, data_dir)
+    return {
+        "taxi": (
+            lambda arrivals: [taxi.refresh_payment_summary(spark, arrivals, output)],
+            published(taxi.SUMMARY),
+            taxi_sql.PAYMENT_SUMMARY,
+        ),
+        "usage": (
+            lambda arrivals: [books.track_daily_usage(spark, arrivals, content, output)],
+            published(books.DAILY_USAGE),
+            sql.DAILY_USAGE,
+        ),
+        "conversion": (
+            lambda arrivals: [experiments.track_conversion(spark, arrivals, output)],
+            published(experiments.CONVERSION),
+            sql.CONVERSION_OF_EVERY_ARM,
+        ),
+        "history": (
+            lambda arrivals: store.append_history(spark, arrivals, output),
+            lambda: store.summarize_history(spark, output),
+            sql.HISTORY_BY_YEAR,
+        ),
+        "mart": (
+            lambda arrivals: [store.extend_mart(spark, arrivals, inputs, output)],
+            lambda: store.read_mart(spark, output),
+            store_sql.ACTIVITY_MART,
+        ),
+    }
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "column"),
+    [
+        ("taxi", "taxi_trips", "fare"),
+        ("usage", "audition", "hours"),
+        ("usage", "audition", "msk_business_dt_str"),
+        ("conversion", "ab_records", "record_kind"),
+        ("history", "achievement_history", "date_acquired"),
+        ("mart", "achievement_history", "player_id"),
+    ],
+)
+def test_a_late_file_without_a_column_fails_on_any_store_until_it_is_repaired(
+    spark, small_dir, tmp_path, name, table, column
+):
+    job = Deliveries(small_dir, table, tmp_path)
+    start, read, statement = stream_jobs(spark, small_dir, job.output)[name]
+    arrivals, late = Arrivals(only_for_spark(job.inbox)), job.rows.slice(0, 300)
+    job.deliver(job.rows)
+    wait_until_done(*start(arrivals))
+
+    pq.write_table(late.drop_columns(column), job.inbox / "part-2.parquet")
+    with pytest.raises(StreamingQueryException, match=f"part-2.parquet lacks the columns {column}"):
+        wait_until_done(*start(arrivals))
+    assert_matches_sql(read(), statement, str(job.seen_dir))
+
+    job.deliver(late)
+    wait_until_done(*start(arrivals))
+    assert_matches_sql(read(), statement, str(job.seen_dir))
+
+
+def test_the_database_follows_the_arrivals_across_stops(spark, rough_dir, tmp_path):
+    job, database = Deliveries(rough_dir, "taxi_trips", tmp_path), embedded_database(spark)
+
+    def run():
+        wait_until_done(taxi.refresh_database_summary(spark, job.arrivals, database, job.output))
+
+    database.replace_table(spark.range(1), taxi.SUMMARY)
+    job.check(run, lambda: database.read(spark, taxi.SUMMARY), taxi_sql.PAYMENT_SUMMARY)
+    database.replace_table(spark.range(1), taxi.SUMMARY)
+    run()
+    assert_rows(database.read(spark, taxi.SUMMARY), [(0,)])
+
+
+def test_a_failed_write_is_made_up_and_a_bad_file_leaves_the_database(spark, small_dir, tmp_path):
+    job, database = Deliveries(small_dir, "taxi_trips", tmp_path), embedded_database(spark)
+
+    def run(**options):
+        source = spark, job.arrivals, database, job.output
+        wait_until_done(taxi.refresh_database_summary(*source, table="fares", **options))
+
+    job.deliver(job.rows.slice(100))
+    run()
+    job.deliver(job.rows.slice(0, 100))
+    with pytest.raises(StreamingQueryException, match="UNKNOWN_CLAUSE"):
+        run(create_options="UNKNOWN_CLAUSE")
+    run()
+    pq.write_table(job.rows.drop_columns(["tips", "fare"]), job.inbox / "bad.parquet")
+    with pytest.raises(StreamingQueryException, match="bad.parquet lacks the columns fare, tips"):
+        run()
+    assert_matches_sql(database.read(spark, "fares"), taxi_sql.PAYMENT_SUMMARY, small_dir)
+
+
+def test_the_mart_hides_unfinished_batches_and_is_read_without_visiting_each(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    job = Deliveries(small_dir, "achievement_history", tmp_path)
+    start, read, statement = stream_jobs(spark, small_dir, job.output)["mart"]
+
+    def count_looks():
+        with mock.patch.object(files, "exists", wraps=files.exists) as look:
+            read()
+        return look.call_count
+
+    job.deliver(job.rows)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(store, "constant_rows", None)
+        wait_until_done(*start(job.arrivals))
+    wait_until_done(*start(job.arrivals))
+    after_one = count_looks()
+    for _ in range(2):
+        job.deliver(job.rows.slice(0, 200))
+    wait_until_done(*start(job.arrivals))
+    assert count_looks() == after_one
+    assert_matches_sql(read(), statement, str(job.seen_dir))

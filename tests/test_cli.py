@@ -11,7 +11,6 @@ from tallyhouse.plans.economy.sql import PAYER_SHARE
 from tallyhouse.plans.store import sql as store_sql
 from tallyhouse.plans.taxi.sql import PAYMENT_SUMMARY
 from tallyhouse.sources.jdbc import embedded_database
-from tallyhouse.sources.ranged import RangedTable
 from tallyhouse.sources.tables import load_table, table_path
 from tallyhouse.sources.versioned import read_published
 from tests.support import assert_matches_sql, assert_rows, rows_of
@@ -67,6 +66,10 @@ def test_the_taxi_summary_by_batch_and_by_stream(spark, small_dir, tmp_path):
     streamed = read_published(spark, str(tmp_path / "taxi_payment_summary"))
     assert_matches_sql(streamed, PAYMENT_SUMMARY, small_dir)
 
+    folders = "--input", tmp_path / "in", "--progress", tmp_path
+    run("stream-taxi-to-database", *folders, "--url", database.url)
+    assert_matches_sql(database.read(spark, "taxi_payment_summary"), PAYMENT_SUMMARY, small_dir)
+
 
 def test_reviews_are_loaded_widened_and_corrected(spark, small_dir, tmp_path):
     table = ("--table", tmp_path)
@@ -77,7 +80,7 @@ def test_reviews_are_loaded_widened_and_corrected(spark, small_dir, tmp_path):
     expected = f"""
         SELECT * REPLACE (if(helpful = 1, 5000000000, funny) AS funny)
         FROM ({store_sql.WIDENED_REVIEWS}) WHERE (awards > 0) IS NOT TRUE"""
-    assert_matches_sql(RangedTable(spark, str(tmp_path)).read(), expected, small_dir)
+    assert_matches_sql(read_published(spark, str(tmp_path)), expected, small_dir)
 
 
 def test_any_table_can_be_profiled_even_without_numbers_or_texts(spark, tmp_path):
@@ -90,8 +93,9 @@ def test_any_table_can_be_profiled_even_without_numbers_or_texts(spark, tmp_path
 
 def test_the_catalogue_is_loaded_in_the_given_dialect(spark, tmp_path):
     export, output = tmp_path / "catalogue.csv", tmp_path / "out"
-    export.write_text("c1;Book;Title;1.5;['a', 'b'];Author\n")
-    run("load-catalogue", "--input", export, "--output", output, "--separator=;", "--single-line")
+    export.write_bytes(b"c1;Book;Title;1.5;['a', 'b'];Author\r")
+    dialect = "--separator=;", "--single-line", "--line-end=cr"
+    run("load-catalogue", "--input", export, "--output", output, *dialect)
     stored = read_published(spark, str(output))
     assert_rows(stored, [("c1", "Book", "Title", 1.5, ["a", "b"], "Author", False)])
 
@@ -173,7 +177,7 @@ def test_a_change_log_is_merged_into_the_stored_reviews(spark, small_dir, tmp_pa
     awarded.selectExpr("*", "1 AS sequence", "'delete' AS operation").write.parquet(log)
     run("merge-reviews", *table, "--changes", log)
     expected = "FROM game_reviews WHERE (awards > 0) IS NOT TRUE"
-    assert_matches_sql(RangedTable(spark, str(tmp_path / "reviews")).read(), expected, small_dir)
+    assert_matches_sql(read_published(spark, str(tmp_path / "reviews")), expected, small_dir)
 
 
 def test_a_report_takes_platform_names_and_a_title_where_they_apply(spark, small_dir, tmp_path):
