@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -89,6 +90,44 @@ def map_groups(
     return df.groupBy(key).applyInArrow(apply, schema)
 
 
+def _bounded_runs(
+    parts: Iterator[pa.RecordBatch], key: str, max_size: int
+) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
+    """Slices of sorted rows, labelled by their key and by how many ``max_size`` came before."""
+    last_key, carried = None, 0
+    for part in filter(len, parts):
+        keys, sizes = part[key].to_numpy(), part["size"].to_numpy()
+        before = np.cumsum(sizes) - sizes
+        before += np.where(keys == last_key, carried, 0) - before[keys.searchsorted(keys)]
+        last_key, carried, runs = keys[-1], before[-1] + sizes[-1], before // max_size
+        edges = np.flatnonzero(np.diff(keys) | np.diff(runs)) + 1
+        for start, stop in pairwise([0, *edges.tolist(), len(part)]):
+            yield (int(keys[start]), int(runs[start])), part[start:stop]
+
+
+def map_runs(
+    df: DataFrame,
+    order: Sequence[str],
+    max_size: int,
+    function: Callable[[pa.RecordBatch, int, int], Columns],
+    schema: str,
+) -> DataFrame:
+    """Like :func:`map_groups` for groups of any size, which are sorted and taken run by run.
+
+    The first column of ``order`` is the integer key. A run ends where the column ``size`` adds up
+    to ``max_size``. ``function`` gets the rows, their key and the run's number within it.
+    """
+    ship_library(df.sparkSession)
+    result = arrow_schema(schema)
+
+    def apply(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for label, run in groupby(_bounded_runs(parts, order[0], max_size), itemgetter(0)):
+            yield _as_batch(function(pa.concat_batches([rows for _, rows in run]), *label), result)
+            _return_freed_memory()
+
+    return df.repartition(order[0]).sortWithinPartitions(*order).mapInArrow(apply, schema)
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets at which they begin and end."""
     values = values.cast(pa.large_binary())
@@ -164,6 +203,14 @@ class Words:
         counts = np.bincount(rows, minlength=len(texts))
         return cls(encoded.dictionary, encoded.indices.to_numpy(), rows, counts)
 
+    def split_as(self, spaced: pa.Array) -> Words:
+        """The words after each spelling is replaced by the words of its ``spaced`` form."""
+        parts = Words.of(spaced)
+        per_word = parts.counts[self.codes]
+        codes = parts.codes[spans(offsets_of(parts.counts)[self.codes], per_word)]
+        rows = self.rows.repeat(per_word)
+        return Words(parts.spellings, codes, rows, np.bincount(rows, minlength=len(self.counts)))
+
     def bare(self) -> pa.Array:
         """The spellings without the punctuation around them."""
         return pc.utf8_trim(self.spellings, PUNCTUATION)
