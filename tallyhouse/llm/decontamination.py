@@ -5,10 +5,14 @@ hash-joined between documents and items. Windows at one alignment form a match.
 its slots are filled consistently: what the item repeats the document repeats too, and names that
 differ in the item differ in the document. Windows of the literal words are joined too and always
 count, so that neither a change of case, which hides names, nor the text around a copy hides it.
+
+Wording that many items share, such as an instruction, is no evidence. A document meets an item
+only through that item's rarer windows, and the shared ones are looked up for these candidates.
 """
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,18 +22,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import batches
 from tallyhouse.llm.documents import KEY_TYPE, keyed_rows, keyed_texts, whole_text
 from tallyhouse.llm.totals import join_totals
-from tallyhouse.workspace import materialize, working_tables
+from tallyhouse.workspace import Store, materialize, working_tables
+
+log = logging.getLogger(__name__)
 
 WORD, NUMBER, NAME, UNIT = range(4)
 
-# Numbers written in digits, with an optional currency sign or a short suffix such as "km" or "th".
-NUMERAL = r"^\p{Sc}?\d[\d.,:/-]*(\p{Sc}|°?[a-z]{0,3})$"
+# Numbers written in digits, with an optional currency or degree sign or the ending of an ordinal.
+NUMERAL = r"^\p{Sc}?\p{Nd}[\p{Nd}.,:/-]*(\p{Sc}|°|st|nd|rd|th)?$"
+# Scripts that put no spaces between words. Each of their characters counts as one.
+UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan")
 # English numbers written as words. Hyphens may join several, as in "twenty-five".
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen
     fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy
@@ -39,22 +47,29 @@ UNIT_WORDS = """mm cm m km millimeter centimeter meter kilometer millimetre cent
     kilometre inch inches foot feet ft yard mile mph mg g kg milligram gram kilogram ton tonne ounce
     oz pound lb ml l milliliter liter millilitre litre gallon quart pint cup second minute hour day
     week month year cent dollar euro yen rupee percent degree volt watt joule calorie acre
-    hectare""".split()
+    hectare °c °f km/h m/s kph h hr min sec""".split()
 
 # The filter that spares most windows the join has this many bits, however large the benchmark is.
 _FILTER_BITS = 1 << 26
 _WINDOWS = "window long, position int, n_words int, kinds array<tinyint>, words array<long>"
-_MATCHES = f"doc {KEY_TYPE}, item_id long, n_words int, covered array<int>, changed_slots int"
+_MATCHES = f"doc {KEY_TYPE}, item {KEY_TYPE}, n_words int, covered array<int>, changed_slots int"
+
+_UNSPACED = "".join(rf"\p{{{script}}}" for script in UNSPACED_SCRIPTS)
+# The punctuation of these scripts: the CJK block, and the full-width forms of ASCII's.
+_WIDE_MARKS = "\u3000-\u303f！-／：-＠［-｀｛-･"
+_JOINED_UNIT = r"(^[\p{P}\p{S}]*\p{Nd}[\p{Nd}.,]*)-?(°?\pL)"
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """When a document counts as holding an item.
 
-    Verbatim windows and consistent matches must cover ``min_words`` of the item's words, or all of
-    a shorter item. A match is consistent if ``min_consistency`` of its slots follow one mapping. An
-    item shorter than ``window`` is looked for whole, and one shorter than ``min_item_words`` is too
-    common a phrase to be a leak.
+    An item's own words are those in no window that over ``max_sharers`` items hold verbatim.
+    Verbatim windows and consistent matches must cover ``min_words`` of them, or all if there are
+    fewer. With fewer than ``min_item_words`` own words, the whole item must be covered. A match is
+    consistent if ``min_consistency`` of its slots follow one mapping. An item shorter than
+    ``window`` is looked for whole, and one shorter than ``min_item_words`` is too common a phrase
+    to be a leak; :func:`unsearchable_items` lists those.
 
     A template window is widened until it has ``min_literals`` words that aren't placeholders. An
     item that has fewer is matched by its whole template if that has ``min_words`` words and is not
@@ -66,6 +81,23 @@ class LeakRule:
     min_literals: int = 4
     min_consistency: float = 0.9
     min_item_words: int = 5
+    max_sharers: int = 2
+
+
+def _words(texts: pa.Array) -> batches.Words:
+    """Split at white space, around the characters of unspaced scripts, and as in "120 km"."""
+    words = batches.Words.of(texts)
+    if pc.any(pc.match_substring_regex(words.spellings, f"[{_UNSPACED}{_WIDE_MARKS}]")).as_py():
+        unmarked = pc.replace_substring_regex(words.spellings, f"[{_WIDE_MARKS}]", " ")
+        words = words.split_as(pc.replace_substring_regex(unmarked, f"([{_UNSPACED}])", r" \1 "))
+    is_joined = pc.match_substring_regex(words.spellings, _JOINED_UNIT)
+    joined = words.spellings.filter(is_joined)
+    if not len(joined):
+        return words
+    parted = pc.replace_substring_regex(joined, _JOINED_UNIT, r"\1 \2")
+    is_ordinal = pc.match_substring_regex(joined, r"^\PL*\d(st|nd|rd|th)\PL*$", ignore_case=True)
+    spaced = pc.if_else(is_ordinal, joined, parted)
+    return words.split_as(pc.replace_with_mask(words.spellings, is_joined, spaced))
 
 
 def _slot_kinds(bare: pa.Array, lower: pa.Array) -> np.ndarray:
@@ -114,13 +146,13 @@ def _whole_templates(
 def _windows(
     batch: pa.RecordBatch, rule: LeakRule, widths: list[int], wanted: np.ndarray | None = None
 ) -> batches.Columns:
-    """The ``owner`` and the columns of ``_WINDOWS`` for the literal and template windows of texts.
+    """The ``owner``, whether it is ``verbatim``, and the columns of ``_WINDOWS`` for each window.
 
     Documents give those of the ``widths`` that the bit filter ``wanted`` lets through. Items, which
     have no filter, give all of the rule's width, or their own length if that is less, and all wider
     ones that stand in for windows dense in slots.
     """
-    split = batches.Words.of(batch["text"])
+    split = _words(batch["text"])
     bare = split.bare()
     lower = pc.utf8_lower(bare)
     is_word = (pc.binary_length(bare).to_numpy() > 0)[split.codes]
@@ -142,7 +174,7 @@ def _windows(
     ):
         hashes, lengths = span_hashes(at, stops).view(np.int64), stops - at
         kept = slice(None) if is_item else passing(hashes) & np.isin(lengths, widths)
-        found.append([at[kept], hashes[kept], lengths[kept]])
+        found.append([at[kept], hashes[kept], lengths[kept], np.zeros_like(at[kept])])
     for width in (width for width in widths if width <= rule.window):
         for sequence in (words, template):
             hashes = batches.hash_windows(sequence, width).view(np.int64)
@@ -154,11 +186,13 @@ def _windows(
             if sequence is template:
                 literals = literals_before[at + width] - literals_before[at]
                 at = at[(rule.min_literals <= literals) & (literals < width)]
-            found.append([at, hashes[at], np.full(len(at), width)])
-    at, hashes, lengths = np.hstack(found)
+            verbatim = np.full(len(at), sequence is words)
+            found.append([at, hashes[at], np.full(len(at), width), verbatim])
+    at, hashes, lengths, verbatim = np.hstack(found)
     inside = batches.spans(at, lengths)
     return [
         batch["owner"].take(rows[at]),
+        verbatim.astype(bool),
         hashes,
         at - offsets[rows[at]],
         counts[rows[at]],
@@ -226,48 +260,120 @@ def _judge_matches(matches: pa.RecordBatch, rule: LeakRule) -> batches.Columns:
 
     each = (windows.as_py() for windows in matches["windows"])
     verdicts = map(list, zip(*map(judge, each, matches["n_words"].to_pylist())))
-    return [matches["doc"], matches["item_id"], matches["n_words"], *verdicts]
+    return [matches["doc"], matches["item"], matches["n_words"], *verdicts]
+
+
+def _item_key() -> Column:
+    return F.struct(F.col("item_id").alias("id"), F.xxhash64("text").alias("text_hash"))
+
+
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    first_id = F.min(F.col("item_id").cast("long")).alias("item_id")
+    return benchmark.groupBy(whole_text().alias("text")).agg(first_id)
+
+
+def _item_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    widths = list(range(min(rule.min_item_words, rule.window), rule.window + 1))
+    return batches.map_batches(
+        _distinct_items(benchmark).select(_item_key().alias("owner"), "text"),
+        lambda batch: _windows(batch, rule, widths),
+        f"item {KEY_TYPE}, verbatim boolean, {_WINDOWS}",
+    )
+
+
+def _without_windows(benchmark: DataFrame, item_windows: DataFrame) -> DataFrame:
+    searched = item_windows.select("item").distinct()
+    absent = _distinct_items(benchmark).join(searched, _item_key() == F.col("item"), "left_anti")
+    return absent.select("item_id", "text")
+
+
+def unsearchable_items(benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """``item_id`` and ``text`` of the items that are too short to tell a leak from chance."""
+    return _without_windows(benchmark, _item_windows(benchmark, rule))
+
+
+def _positions() -> Column:
+    return F.sequence("position", F.col("position") + F.size("words") - 1)
+
+
+def _requirements(windows: DataFrame, rule: LeakRule) -> DataFrame:
+    """Per item: the positions that count as ``evidence``, and how many of them are ``required``.
+
+    Its ``anchors`` are these positions without the ``required - 1`` that most items share. Every
+    leak covers one of them.
+    """
+    copied = F.max(F.when(F.col("verbatim"), F.col("sharers")))
+    words = (
+        windows.withColumn("at", F.explode(_positions()))
+        .groupBy("item", "at")
+        .agg(F.avg("sharers").alias("sharing"), (copied <= rule.max_sharers).alias("is_own"))
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_list(F.struct("sharing", "at", "is_own"))).alias("all"))
+    )
+    own = F.filter("all", lambda word: word["is_own"])
+    has_own = F.size(own) >= rule.min_item_words
+    required = F.when(has_own, F.least(F.size(own), F.lit(rule.min_words))).otherwise(F.size("all"))
+    return words.select(
+        "item",
+        F.when(has_own, own).otherwise(F.col("all"))["at"].alias("evidence"),
+        required.alias("required"),
+    ).withColumn("anchors", F.slice("evidence", 1, F.size("evidence") - F.col("required") + 1))
+
+
+def _hits(doc_windows: DataFrame, item_windows: DataFrame, store: Store) -> DataFrame:
+    """Equal windows of documents and items, for the pairs that have a ``telling`` one."""
+    telling = store(doc_windows.join(item_windows.where("telling"), "window"), "hits")
+    shared = (
+        telling.select("doc", "item")
+        .distinct()
+        .join(item_windows.where("NOT telling"), "item")
+        .join(doc_windows, ["doc", "window"])
+    )
+    return telling.unionByName(shared)
+
+
+def _index_items(benchmark: DataFrame, rule: LeakRule, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The items' windows, ``telling`` if they may propose their item, and the requirements."""
+    windows = store(_item_windows(benchmark, rule), "items")
+    if skipped := _without_windows(benchmark, windows).count():
+        log.warning("%d items have under %d words and can't be found", skipped, rule.min_item_words)
+    sharers = windows.groupBy("window").agg(F.count_distinct("item").alias("sharers"))
+    windows = store(join_totals(windows, sharers, "window"), "items")
+    requirements = store(_requirements(windows, rule), "requirements")
+    telling = (F.col("sharers") <= rule.max_sharers) | F.arrays_overlap(_positions(), "anchors")
+    marked = windows.join(requirements, "item").select(*windows.columns, telling.alias("telling"))
+    return store(marked, "items"), requirements
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """``doc``, ``item_id``, ``coverage`` and ``changed_slots`` of every item in a document."""
-    items = benchmark.groupBy(whole_text().alias("text")).agg(
-        F.min(F.col("item_id").cast("long")).alias("owner")
-    )
-    all_widths = list(range(min(rule.min_item_words, rule.window), rule.window + 1))
     with working_tables(docs.sparkSession, "decontamination") as store:
-        item_windows = batches.map_batches(
-            items, lambda batch: _windows(batch, rule, all_widths), f"item_id long, {_WINDOWS}"
-        )
-        item_windows = store(item_windows, "items")
+        item_windows, requirements = _index_items(benchmark, rule, store)
         widths = item_windows.agg(F.collect_set(F.size("words"))).first()[0] or [rule.window]
         wanted = _window_filter(item_windows)
         doc_windows = batches.map_batches(
             keyed_texts(docs).select(F.col("doc").alias("owner"), "text"),
             lambda batch: _windows(batch, rule, widths, wanted.value),
-            f"doc {KEY_TYPE}, {_WINDOWS}",
+            f"doc {KEY_TYPE}, verbatim boolean, {_WINDOWS}",
         ).select("doc", "window", F.col("position").alias("at"), F.col("words").alias("found"))
 
         alignment = (F.col("at") - F.col("position")).alias("alignment")
         matches = (
-            doc_windows.join(item_windows, "window")
-            .groupBy("doc", "item_id", "n_words", alignment)
+            _hits(store(doc_windows, "windows"), item_windows, store)
+            .groupBy("doc", "item", "n_words", alignment)
             .agg(F.collect_set(F.struct("position", "kinds", "words", "found")).alias("windows"))
         )
-        n_covered = F.size(F.array_distinct(F.flatten(F.collect_set("covered"))))
+        covered = F.array_distinct(F.flatten(F.collect_set("covered")))
         longest = F.struct(F.size("covered"), -F.col("changed_slots"))
         leaks = (
             batches.map_batches(matches, lambda batch: _judge_matches(batch, rule), _MATCHES)
-            .where(F.size("covered") > 0)
-            .groupBy("doc", "item_id", "n_words")
-            .agg(
-                n_covered.alias("n_covered"),
-                F.max_by("changed_slots", longest).alias("changed_slots"),
-            )
-            .where(F.col("n_covered") >= F.least(F.lit(rule.min_words), "n_words"))
-            .withColumn("coverage", F.col("n_covered") / F.col("n_words"))
+            .groupBy("doc", "item", "n_words")
+            .agg(covered.alias("covered"), F.max_by("changed_slots", longest).alias("changed"))
+            .join(requirements, "item")
+            .where(F.size(F.array_intersect("covered", "evidence")) >= F.col("required"))
+            .select("doc", "item.id", F.size("covered") / F.col("n_words"), "changed")
         )
-        return materialize(leaks.select("doc", "item_id", "coverage", "changed_slots"), "leaks")
+        return materialize(leaks.toDF("doc", "item_id", "coverage", "changed_slots"), "leaks")
 
 
 def find_contamination(

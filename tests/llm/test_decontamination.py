@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
+from tallyhouse.llm import decontamination
 from tallyhouse.llm.decontamination import (
     NAME,
     NUMBER,
     find_contamination,
     remove_contaminated,
     slot_consistency,
+    unsearchable_items,
 )
-from tests.llm.corpora import corpus, odd_documents, prose, with_extra_cells
-from tests.support import assert_rows, frame
+from tests.llm.corpora import corpus, odd_documents, prose, with_extra_cells, words
+from tests.support import assert_rows, frame, rows_of
 
 QUESTION = (
     "{0} walks {2} {4} to the market and then {1} walks {3} {5} back to the mill. "
@@ -110,3 +113,120 @@ def test_items_dense_in_slots_are_caught_with_other_values(spark):
         [(1, True, 1, 1, 1.0, 6), (2, True, 1, 2, 1.0, 3)]
         + [(doc_id, False, 0, None, 0.0, None) for doc_id in (3, 4)],
     )
+
+
+def found_items(spark, texts, items):
+    """For each text, how many items it holds."""
+    benchmark = frame(spark, "item_id long, text string", enumerate(items))
+    found = find_contamination(corpus(spark, enumerate(texts)), benchmark)
+    return [n_items for _, n_items in sorted(rows_of(found.select("doc_id", "n_items")))]
+
+
+def test_scripts_without_spaces_and_joined_units_are_matched(spark):
+    train = "一列火车以每小时{}公里的速度行驶了{}小时，它一共行驶了多少公里？"
+    thai = "รถไฟขบวนหนึ่งวิ่งด้วยความเร็วคงที่"
+    trip = "on the {} day a car covers {} before noon and {} after it, so how far has it come?"
+    items = [train.format(120, 3), thai, trip.format("1st", "120 km", "80 km")]
+    leaks = [
+        items[0],
+        f"练习题：{train.format(95, 4)}答案如下。",
+        f"คำถาม{thai}",
+        trip.format("1st", "120km", "80km"),
+        trip.format("22nd", "95km", "60km"),
+        trip.format("3rd", "9miles", "(6.5MILES)"),
+    ]
+    clean = ["一列火车今天晚点了，乘客们都在站台上等着。", "a car covers 120km before noon and 80km after it"]
+    assert found_items(spark, leaks + clean, items) == [1] * 6 + [0] * 2
+    assert found_items(spark, [items[2]], [leaks[4]]) == [1]
+
+
+def test_items_that_are_too_short_are_reported(spark, benchmark, caplog):
+    assert_rows(unsearchable_items(benchmark), [(5, "to the market"), (6, "")])
+    find_contamination(corpus(spark, []), benchmark)
+    assert "2 items have under 5 words" in caplog.text
+
+
+@pytest.mark.parametrize("only_numbers_differ", [False, True])
+def test_a_shared_instruction_flags_nothing_and_builds_no_product(
+    spark, monkeypatch, only_numbers_differ
+):
+    chance, pairs, join = random.Random(2), [], decontamination._hits
+
+    def counted(*arguments):
+        hits = join(*arguments)
+        pairs.append(hits.where("doc.id < 300").select("doc", "item").distinct().count())
+        return hits
+
+    def question(number):
+        in_numbers = f"what is {number} plus {7 * number} and what is half of that sum"
+        return in_numbers if only_numbers_differ else prose(chance, 12).capitalize()
+
+    monkeypatch.setattr(decontamination, "_hits", counted)
+    instruction = "read the question below with care and then give your answer in one short line"
+    items = [f"{instruction} {question(number)}" for number in range(300)]
+    texts = [f"{instruction} {prose(chance, 30).capitalize()}" for _ in range(300)]
+    copies = [items[5], f"so {items[6].removeprefix(instruction)}", f"{instruction} yes or no"]
+    found = found_items(spark, texts + copies, [*items, copies[-1]])
+    assert not any(found[:300]) and all(found[300:])
+    assert pairs[0] < 900
+
+
+def template_matcher(text, items):
+    """How many items a text holds, by trying every window of every item at every place."""
+
+    def kind(word):
+        return NUMBER if word.isdigit() else NAME if word.istitle() else None
+
+    def windows(run):
+        return [tuple(run[at : at + 8]) for at in range(len(run) - 7)]
+
+    holders = Counter(window for item in items for window in set(windows(item)))
+    leaks = 0
+    for item in items:
+        spans = [set(range(at, at + 8)) for at in range(len(item) - 7)]
+        covered = set()
+        for shift in range(-len(item), len(text)):
+            other = {at: text[at + shift] for at in range(len(item)) if 0 <= at + shift < len(text)}
+            same = {at for at, word in other.items() if word == item[at]}
+            fits = same | {at for at, word in other.items() if kind(word) == (kind(item[at]) or 0)}
+            whole = sorted(set().union(*(span for span in spans if span <= fits)))
+            kept = [at for at in whole if at in same] or [0]
+            low = kept[0] if 0 not in whole else 0
+            high = kept[-1] if len(item) - 1 not in whole else len(item)
+            verbatim = set().union(*(span for span in spans if span <= same))
+            for trial in (whole, [at for at in whole if low <= at <= high], verbatim):
+                slots = [(kind(item[at]), item[at], other[at]) for at in trial if kind(item[at])]
+                if slot_consistency(slots) >= 0.9:
+                    covered.update(trial)
+                    break
+        shared = (span for span, window in zip(spans, windows(item)) if holders[window] > 2)
+        own = set(range(len(item))).difference(*shared)
+        enough = len(covered & own) >= min(len(own), 13)
+        leaks += enough if len(own) >= 5 else len(covered) == len(item)
+    return leaks
+
+
+def test_random_items_are_found_as_by_trying_every_template(spark):
+    chance = random.Random(3)
+    values = [["Ann", "Ben", "Cy", "Dee"], ["1", "22", "333"]]
+
+    def wording(count):
+        """Every third word may be a slot, so that no window has to be widened."""
+        run = words(chance, 3 * count)
+        run[::3] = [chance.choice(chance.choice([*values, [word]])) for word in run[::3]]
+        return run
+
+    openings = [[], wording(3), wording(5)]
+    items = [chance.choice(openings) + wording(chance.randint(3, 7)) for _ in range(24)]
+    items += [openings[2] + wording(1) for _ in range(3)]
+    texts = []
+    for item in items * 6:
+        renamed = {a: b for pool in values for a, b in zip(pool, chance.sample(pool, len(pool)))}
+        text = [renamed.get(word, word) for word in item] if chance.random() < 0.7 else list(item)
+        for at in chance.sample(range(len(text)), chance.choice([0, 0, 1, 2])):
+            text[at] = chance.choice(chance.choice(values))
+        excerpt = text[chance.choice([0, 0, 4]) : chance.choice([None, None, -2, -9])]
+        texts.append(wording(1) + excerpt + wording(1))
+    expected = [template_matcher(text, items) for text in texts]
+    assert 30 < sum(map(bool, expected)) < len(texts) - 30
+    assert found_items(spark, map(" ".join, texts), map(" ".join, items)) == expected
