@@ -24,21 +24,33 @@ _COMMONS_TERMS = {
 }
 _COMMONS_VERSIONS = {"3.0": "Unported", "4.0": "International"}
 
+# The GNU licences: their kind and their version as notices spell them.
+_GNU_VERSIONS = {
+    "GPL-2.0": ("General", "2"),
+    "GPL-3.0": ("General", "3"),
+    "LGPL-2.1": ("Lesser General", "2.1"),
+    "LGPL-3.0": ("Lesser General", "3"),
+    "AGPL-3.0": ("Affero General", "3"),
+}
+
 # The names under which licences appear in short notices.
 NAMES = {
     "MIT": ("the MIT License",),
+    "MIT-0": ("the MIT-0 License", "the MIT No Attribution License"),
     "ISC": ("the ISC License",),
+    "Zlib": ("the zlib License",),
+    "Unlicense": ("the Unlicense",),
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
     "EPL-2.0": ("the Eclipse Public License 2.0",),
     "BSL-1.0": ("the Boost Software License, Version 1.0",),
-    "GPL-2.0": ("the GNU General Public License, version 2",),
-    "GPL-3.0": ("the GNU General Public License, version 3",),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
+    **{
+        f"{spdx}{suffix}": (f"the GNU {kind} Public License, version {version}{reach}",)
+        for spdx, (kind, version) in _GNU_VERSIONS.items()
+        for suffix, reach in {"": "", "-only": " only", "-or-later": " or later"}.items()
+    },
     "CC0-1.0": ("CC0 1.0",),
     **{
         f"CC-{terms}-{version}": (
@@ -50,6 +62,13 @@ NAMES = {
     },
 }
 
+# Further common identifiers, which are recognised in tags only.
+OTHER_IDENTIFIERS = """0BSD AFL-3.0 Apache-1.1 Artistic-2.0 BSD-4-Clause CDDL-1.0 CDDL-1.1 ECL-2.0
+    EPL-1.0 EUPL-1.1 EUPL-1.2 GFDL-1.3-only GFDL-1.3-or-later LGPL-2.0-only LGPL-2.0-or-later
+    LPPL-1.3c MPL-1.1 MS-PL MS-RL NCSA ODbL-1.0 OFL-1.1 OpenSSL OSL-3.0 PostgreSQL Python-2.0
+    UPL-1.0 WTFPL X11""".split()
+TAG = "SPDX-License-Identifier:"
+
 _GNU_GRANT = (
     "This {} is free software: you can redistribute it and/or modify it under the terms of "
     "the GNU {} Public License as published by the Free Software Foundation, either version "
@@ -91,7 +110,12 @@ GRANTS = {
 
 TEMPLATES = (
     *(Template(spdx, wording) for spdx, wording in GRANTS.items()),
-    *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
+    *(Template(spdx, f"{TAG} {spdx}") for spdx in (*NAMES, *OTHER_IDENTIFIERS)),
+    *(
+        Template(spdx, f"License: {name.removeprefix('the ').removeprefix('a ')}")
+        for spdx, names in NAMES.items()
+        for name in names
+    ),
     *(
         Template(spdx, f"{opening} {name}.")
         for spdx, names in NAMES.items()

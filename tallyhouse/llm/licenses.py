@@ -1,9 +1,10 @@
 """Finding licence notices by how well known wordings help to compress them.
 
 Each block of text that speaks of licensing is compressed once with every template as a raw
-Zstandard dictionary. The templates that save the most bytes are the likely ones, and a comparison
-word by word then confirms one of them or none. The words on either side of a notice are searched
-again in the same way, so a block may hold any number of them. Nothing is shuffled.
+Zstandard dictionary. The few templates that save the most bytes are the winners, and only they are
+compared with it word by word, which confirms one or none. The words on either side of a notice are
+searched again, so a block may hold any number of them. Each identifier of an SPDX expression is a
+block of its own, which must match whole. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -22,28 +23,43 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import batches
 from tallyhouse.llm.documents import keyed_texts
-from tallyhouse.llm.license_templates import TEMPLATES, Template
+from tallyhouse.llm.license_templates import TAG, TEMPLATES, Template
 
 # A sentence is a candidate block if it has one of these.
 CUE = r"(?i)licen[cs]e|rights\s+reserved|permission|redistribution|public\s+domain|cc\s+by|cc0"
+# Words that deny a notice if they stand before it in its clause.
+NEGATIONS = frozenset("not no never neither nor none nothing".split())
+# Words that deny a notice, or widen it to other versions, if they follow it in its clause.
+QUALIFIERS = frozenset("not never later".split())
 # Words that change which licence is meant or whether it is granted; so do all words with digits.
-DECISIVE_WORDS = frozenset(
-    "not no never lesser library affero nc nd sa noncommercial noderivatives sharealike".split()
+DECISIVE_WORDS = NEGATIONS | frozenset(
+    "lesser library affero only later nc nd sa noncommercial noderivatives sharealike".split()
 )
-# Any template can be confirmed, but only so many of those that compress best count as look-alikes.
-WINNERS = 6
+# So many of the templates that save the most bytes are compared with a block.
+WINNERS = 12
 # One in so many of a template's words may differ, unless a decisive one does.
 WORDS_PER_DIFFERENCE = 10
 
 _CUE = re.compile(CUE)
-_WORD = re.compile(r"\w+(?:\.\d+)*")
+_WORD = re.compile(r"(?i)\w+(?:(?<=n)['’]t\b|(?:\.\d+)*)")
+_IDENTIFIER = r"\w(?:[\w.:-]*\w)?\+?"
+_OPERAND = rf"[( ]*{_IDENTIFIER}(?: *\))*"
+_TAGGED = re.compile(
+    rf"""(?i)(?:(?P<formal>{TAG})|\blicen[cs]e["']? ?[:=])[ \t"']*"""
+    rf"(?P<expression>{_OPERAND}(?: +(?:AND|OR|WITH)\b{_OPERAND})*)"
+)
+# A stop, a line that starts a sentence, or a conjunction that brings a statement of its own.
+_CLAUSE_BREAK = re.compile(
+    r"[;!?–—]|\.(?!\d)|\n\W*(?=[A-Z][a-z])"
+    r"|(?i:\b(?:but|however|although|though|while|instead|so|and(?=\s+(?:is|are|it|may|can)\b))\b)"
+)
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+(?=[^\d\sa-z])|\n[^\S\n]*\n")
 _COMPRESSION = zstandard.ZstdCompressionParameters.from_level(
     19, source_size=1024, min_match=3, write_content_size=False, write_dict_id=False
 )
 _FINDINGS = """doc_id long, findings array<struct<start: long, end: long, license: string,
     confirmed: boolean, saved_bytes: int, missing_words: array<string>,
-    added_words: array<string>>>"""
+    added_words: array<string>, expression: string>>"""
 
 
 class Verdict(NamedTuple):
@@ -52,6 +68,7 @@ class Verdict(NamedTuple):
     saved_bytes: int
     missing_words: list[str]
     added_words: list[str]
+    expression: str | None = None
 
 
 class Notice(NamedTuple):
@@ -61,75 +78,111 @@ class Notice(NamedTuple):
 
 
 def _words(text: str) -> list[str]:
-    return [word.lower().replace("licence", "license") for word in _WORD.findall(text)]
-
+    words = (word.lower().replace("licence", "license") for word in _WORD.findall(text))
+    return ["not" if word.endswith(("'t", "’t", "cannot")) else word for word in words]
 
-def wording_differences(template: list[str], block: list[str]) -> tuple[list[str], list[str]]:
-    """The template's words that the block lacks, and the words that the block puts among them.
-
-    Words around the notice don't count, except decisive ones just before it, as in "not licensed".
-    """
-    missing, added = [], []
-    for change, a, b, c, d in SequenceMatcher(None, template, block, autojunk=False).get_opcodes():
-        if change == "equal":
-            continue
-        missing += template[a:b]
-        if a == 0:
-            added += [word for word in block[max(c, d - 2) : d] if word in DECISIVE_WORDS]
-        elif b < len(template):
-            added += block[c:d]
-    return missing, added
 
+def _spelled(words: list[str]) -> bytes:
+    """Zstandard looks for no match in the last bytes of its input, so filler ends it."""
+    return f" {' '.join(words)} ".encode() + bytes(range(16))
 
-class Scanner:
-    """Holds a compressor for each template."""
 
-    def __init__(self, templates: Sequence[Template]) -> None:
-        self._templates = templates
-        self._wordings = [_words(template.wording) for template in templates]
-        self._reach = 2 * max(len(template.wording) for template in templates)
+def compare_wording(template: list[str], block: list[str]) -> tuple[int, int, list[str], list[str]]:
+    """Where a template lies in a block, its words that are missing, and those put among them."""
+    changes = SequenceMatcher(None, template, block, autojunk=False).get_opcodes()
+    equal = [(c, d) for change, _, _, c, d in changes if change == "equal"] or [(0, 0)]
+    missing, added = [], []
+    for change, a, b, c, d in changes:
+        if change != "equal":
+            missing += template[a:b]
+            added += block[c:d] if a > 0 and b < len(template) else []
+    return equal[0][0], equal[-1][1], missing, added
+
+
+def _denials(before: str, notice: str, after: str) -> list[str]:
+    """The words in a notice's own clause that deny or widen it."""
+    breaks = _CLAUSE_BREAK.finditer(before + notice)
+    opening = before[max((gap.end() for gap in breaks if gap.end() <= len(before)), default=0) :]
+    # A single comma before the notice ends the clause, while a pair only encloses an aside.
+    if opening.rstrip().endswith(",") and opening.count(",") % 2:
+        opening = ""
+    closing = re.split(r"[,:](?!\s*or\b)", _CLAUSE_BREAK.split(after)[0])[0]
+    denying = [word for word in _words(opening) if word in NEGATIONS]
+    return denying + [word for word in _words(closing) if word in QUALIFIERS]
+
+
+class _Contest:
+    """Templates that compete for a block, each with a compressor that has it as its dictionary."""
+
+    def __init__(self, templates: Sequence[Template], n_winners: int) -> None:
+        self._entries = [(template.license, _words(template.wording)) for template in templates]
+        self._n_winners = n_winners
         self._unaided = zstandard.ZstdCompressor(compression_params=_COMPRESSION)
         self._aided = [
             zstandard.ZstdCompressor(
                 compression_params=_COMPRESSION,
                 dict_data=zstandard.ZstdCompressionDict(
-                    self._spelled(words), dict_type=zstandard.DICT_TYPE_RAWCONTENT
+                    _spelled(words), dict_type=zstandard.DICT_TYPE_RAWCONTENT
                 ),
             )
-            for words in self._wordings
+            for _, words in self._entries
         ]
-        self.notices = lru_cache(maxsize=4096)(self._notices)
-
-    @staticmethod
-    def _spelled(words: list[str]) -> bytes:
-        """Zstandard looks for no match in the last bytes of its input, so filler ends it."""
-        return f" {' '.join(words)} ".encode() + bytes(range(16))
 
-    def _best_notice(self, words: list[str]) -> Notice | None:
-        """The words of the best confirmed template, else of the best one that is half there."""
-        spelled, present = self._spelled(words), set(words)
+    def winners(self, words: list[str]) -> list[tuple[str, list[str], int]]:
+        """Licence, wording and bytes saved of the templates that save most, if they save any."""
+        spelled = _spelled(words)
         alone = len(self._unaided.compress(spelled))
         savings = [alone - len(compressor.compress(spelled)) for compressor in self._aided]
-        best = None
-        for rank, index in enumerate(sorted(range(len(savings)), key=lambda at: -savings[at])):
-            wording = self._wordings[index]
-            allowed = len(wording) // WORDS_PER_DIFFERENCE
-            may_resemble = best is None and rank < WINNERS
-            if not may_resemble and sum(word not in present for word in wording) > allowed:
-                continue
-            missing, added = wording_differences(wording, words)
+        ranked = sorted(range(len(savings)), key=lambda at: -savings[at])[: self._n_winners]
+        return [(*self._entries[at], savings[at]) for at in ranked if savings[at] > 0]
+
+
+class Scanner:
+    """Finds the notices of one text at a time."""
+
+    def __init__(self, templates: Sequence[Template], n_winners: int = WINNERS) -> None:
+        tags = [template for template in templates if template.wording.startswith(TAG)]
+        self._tags = _Contest(tags, n_winners)
+        self._sentences = _Contest([one for one in templates if one not in tags], n_winners)
+        self._reach = 2 * max(len(template.wording) for template in templates)
+        self.notices = lru_cache(maxsize=4096)(self._notices)
+        self._identify_tag = lru_cache(maxsize=4096)(self._judge_identifier)
+
+    def _judge_identifier(self, identifier: str) -> Verdict:
+        """An identifier that no winner matches whole is reported as it is written."""
+        words = _words(f"{TAG} {identifier.replace('+', '-or-later')}")
+        winners = self._tags.winners(words)
+        for name, wording, saved in winners:
+            if wording == words:
+                return Verdict(name, True, saved, [], [])
+        _, nearest, saved = winners[0] if winners else (None, [], 0)
+        missing = [word for word in nearest if word not in words]
+        return Verdict(identifier, False, saved, missing, [w for w in words if w not in nearest])
+
+    def _tagged(self, text: str) -> Iterator[Notice]:
+        """A notice per licence in each SPDX expression. After "License:" all must be known."""
+        for tag in _TAGGED.finditer(text):
+            licences = re.sub(rf"(?i) WITH +{_IDENTIFIER}| (?:AND|OR)\b", " ", tag["expression"])
+            verdicts = list(map(self._identify_tag, re.findall(_IDENTIFIER, licences)))
+            goes_on = re.match(r" +\w", text[tag.end() : tag.end() + 2])
+            if tag["formal"] or not goes_on and all(verdict.confirmed for verdict in verdicts):
+                for verdict in verdicts:
+                    yield Notice(*tag.span(), verdict._replace(expression=tag["expression"]))
+
+    def _best_notice(self, words: list[str]) -> Notice | None:
+        """The confirmed winner that explains most words, else the best one that is half there."""
+        readings = []
+        for name, wording, saved in self._sentences.winners(words):
+            start, end, missing, added = compare_wording(wording, words)
             differing = missing + added
-            confirmed = len(differing) <= allowed and all(
+            confirmed = len(differing) <= len(wording) // WORDS_PER_DIFFERENCE and all(
                 word.isalpha() and word not in DECISIVE_WORDS for word in differing
             )
-            if confirmed or (may_resemble and 2 * len(missing) < len(wording)):
-                name = self._templates[index].license
-                verdict = Verdict(name, confirmed, savings[index], missing, added)
-                runs = SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks()
-                best = Notice(runs[0].b, runs[-2].b + runs[-2].size, verdict)
-            if confirmed:
-                break
-        return best
+            if confirmed or 2 * len(missing) < len(wording) and len(added) <= len(wording):
+                merit = confirmed, len(wording) - len(missing) - len(differing)
+                verdict = Verdict(name, confirmed, saved, missing, added)
+                readings.append((merit, Notice(start, end, verdict)))
+        return max(readings, key=lambda reading: reading[0])[1] if readings else None
 
     def _notices(self, block: str) -> tuple[Notice, ...]:
         """All notices of a block, the best first, with their spans in code points."""
@@ -142,7 +195,16 @@ class Scanner:
                 found.append(Notice(places[first][0], places[last - 1][1], notice.verdict))
                 sides = (low, first), (last, high)
                 unsearched += [(a, b) for a, b in sides if _CUE.search(" ".join(words[a:b]))]
-        return tuple(found)
+
+        def in_context(start: int, end: int, verdict: Verdict) -> Notice:
+            left = max((other.end for other in found if other.end <= start), default=0)
+            right = min((other.start for other in found if other.start >= end), default=None)
+            if denials := _denials(block[left:start], block[start:end], block[end:right]):
+                added = verdict.added_words + denials
+                verdict = verdict._replace(confirmed=False, added_words=added)
+            return Notice(start, end, verdict)
+
+        return tuple(in_context(*notice) for notice in found)
 
     def identify(self, block: str) -> Verdict | None:
         """The verdict on a block's best notice, if it has any."""
@@ -165,19 +227,22 @@ class Scanner:
 
         The edge of a block may cut a notice short, so each is read from the cue nearest to it.
         """
-        readings = []
+        tagged, readings = list(self._tagged(text)), []
+        spans = {notice[:2] for notice in tagged}
+        if tagged:
+            text = _TAGGED.sub(lambda at: "\n" * len(at[0]) if at.span() in spans else at[0], text)
         for cue, (start, end) in zip(_CUE.finditer(text), self.blocks(text)):
             for first, last, verdict in self.notices(text[start:end]):
                 distance = max(start + first - cue.start(), cue.end() - start - last, 0)
                 readings.append((distance, start + first, start + last, start, end, verdict))
         readings.sort(key=lambda reading: (reading[0], not reading[-1].confirmed))
-        chosen, taken = [], set()
+        chosen, taken = [(notice.start, *notice) for notice in tagged], set()
         for _, first, last, *finding in readings:
             if taken.isdisjoint(range(first, last)):
                 taken.update(range(first, last))
                 chosen.append((first, *finding))
         found, last_ends = [], {}
-        for _, start, end, verdict in sorted(chosen):
+        for _, start, end, verdict in sorted(chosen, key=lambda finding: finding[0]):
             outcome = verdict.license, verdict.confirmed
             if start >= last_ends.get(outcome, 0):
                 found.append((start, end, *verdict))
@@ -194,10 +259,11 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
     """One row per input row: ``doc_id``, the sorted confirmed ``licenses``, and all ``findings``.
 
     A finding gives the span of a notice's block in code points, its best template, the bytes which
-    that saved and the words in which they differ. One that isn't ``confirmed`` resembles a licence
-    but may mean another, and is worth a look. Among equal savings the earlier template wins. Texts
-    of any length are scanned whole, and null or empty ones have no findings. Null ids and repeated
-    rows pass through, other columns are ignored, and an empty table gives no rows.
+    that saved, the words in which they differ, and the SPDX ``expression`` that it is part of, if
+    any. One that isn't ``confirmed`` is worth a look: its clause denies it, its identifier is
+    unknown, or it only resembles a licence. Among equal matches and savings the earlier
+    template wins. Texts of any length are scanned whole, and null or empty ones have no findings.
+    Null ids and repeated rows pass through, other columns are ignored, and no rows give no rows.
     """
     templates = tuple(templates)
     if not templates or not all(_CUE.search(template.wording) for template in templates):

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
 import pytest
+import zstandard
 
 from tallyhouse.llm.license_templates import GRANTS, NAMES, TEMPLATES, Template
 from tallyhouse.llm.licenses import Scanner, scan_licenses
@@ -94,3 +96,76 @@ def test_whole_texts_are_scanned_and_talk_of_licences_is_no_notice(spark):
 def test_a_template_that_no_block_could_match_is_refused(spark):
     with pytest.raises(ValueError, match="each must match"):
         scan_licenses(corpus(spark, []), [Template("X", "Do as you please.")])
+
+
+def outcomes(scanner, text):
+    return [found[2:4] for found in scanner.findings(text)]
+
+
+@pytest.mark.parametrize(
+    ("text", "confirmed"),
+    [
+        ("This work isn't licensed under the MIT License.", False),
+        ("This work is not in any way licensed under the MIT License.", False),
+        ("This work is not, and never was, licensed under the MIT License.", False),
+        ("None of the code, data or text is\nlicensed under the MIT License.", False),
+        ("Code released under the MIT License cannot be merged.", False),
+        ("This isn’t a product, but it is licensed under the MIT License.", True),
+        ("This is not part of the game and is licensed under the MIT License.", True),
+        ("Do not edit\nLicensed under the MIT License with no warranty.", True),
+        ('Licensed under the MIT License (the "License"); you may not use it otherwise.', True),
+    ],
+)
+def test_a_notice_counts_unless_its_own_clause_denies_it(scanner, text, confirmed):
+    assert outcomes(scanner, text) == [("MIT", confirmed)]
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("SPDX-License-Identifier: MIT AND GPL-3.0", ["MIT", "GPL-3.0"]),
+        ("// SPDX-License-Identifier: MIT-0", ["MIT-0"]),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0-or-later"]),
+        ("SPDX-License-Identifier: Zlib", ["Zlib"]),
+        ("SPDX-License-Identifier: Unlicense", ["Unlicense"]),
+        ("# SPDX-License-Identifier: (LGPL-2.1+ WITH x-1) OR X11", ["LGPL-2.1-or-later", "X11"]),
+        ("License: MIT", ["MIT"]),
+        ('{"license": "MIT OR Apache-2.0"}', ["MIT", "Apache-2.0"]),
+        ("License: CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
+        ("License: MIT No Attribution License", ["MIT-0"]),
+        ("Released under the GNU General Public License, version 2 or later", ["GPL-2.0-or-later"]),
+        ("License: pending", []),
+    ],
+)
+def test_identifiers_and_expressions_are_read_whole(scanner, text, names):
+    assert outcomes(scanner, text) == [(name, True) for name in names]
+
+
+def test_an_unknown_identifier_is_reported_as_written_with_its_expression(scanner):
+    known, unknown = scanner.findings("SPDX-License-Identifier: ISC OR MIT-Festival.")
+    assert known[2:4] == ("ISC", True) and unknown[2:4] == ("MIT-Festival", False)
+    assert unknown[-2:] == (["festival"], "ISC OR MIT-Festival")
+
+
+def test_nothing_is_confirmed_without_the_help_of_compression():
+    with mock.patch.object(zstandard, "ZstdCompressor") as constant:
+        constant.return_value.compress.return_value = b"same size"
+        blind = Scanner(TEMPLATES)
+    found = [outcome for _, wording in TEMPLATES[::20] for outcome in outcomes(blind, wording)]
+    assert not any(confirmed for _, confirmed in found)
+
+
+def test_the_winners_confirm_what_comparing_every_template_would(scanner):
+    chance, exhaustive = random.Random(2), Scanner(TEMPLATES, len(TEMPLATES))
+    for _, wording in TEMPLATES[::3]:
+        said = wording.rstrip(".").split()
+        if len(said) > 15:
+            said[chance.randrange(len(said))] = "perhaps"
+        text = f"{prose(chance, chance.randrange(9))} {' '.join(said)}, {prose(chance, 5)}."
+        expected = [name for name, confirmed in outcomes(exhaustive, text) if confirmed]
+        assert [name for name, confirmed in outcomes(scanner, text) if confirmed] == expected, text
+
+
+def test_of_two_equal_templates_the_earlier_wins():
+    twins = [Template(name, "Licensed under our own terms.") for name in "BA"]
+    assert outcomes(Scanner(twins), twins[0].wording) == [("B", True)]
