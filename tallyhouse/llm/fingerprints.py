@@ -4,14 +4,18 @@ A fingerprint is an invertible Bloom lookup table (Goodrich and Mitzenmacher, 20
 of a text's paragraphs. Subtracting two tables cancels what the texts share, however long they are,
 and peeling lists the rest (Eppstein, Goodrich, Uyeda and Varghese, 2011). A paragraph is a line
 that isn't blank, without the white space around it; repeats count and order doesn't.
+
+A change shouldn't cost a whole long paragraph, so each is cut where its own content says: after
+sentences, and in long sentences after the words with certain hashes. The parts count as paragraphs.
 """
 
 from __future__ import annotations
 
 import base64
+import re
 import struct
-from collections import Counter
-from collections.abc import Iterable
+import zlib
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -31,22 +35,39 @@ COMPARISON = """old_fingerprint string, new_fingerprint string, removed array<lo
 _TABLES = 3
 _CELL_BYTES = struct.calcsize("<iQI")
 _MASK = (1 << 32) - 1
+# The multiplier of the PCG64 generator, whose high product bits depend on all of a digest's.
+_SPREAD = 0x2360ED051FC65DA44385DF649FCCF645
+_GROWTH = 4
+
+_SENTENCE_END = re.compile(r"([.!?](?=\s)|[。！？])")
+_LONG_SENTENCE, _WORDS_PER_CUT = 160, 12
+# Chinese and Japanese have no spaces, so each of their characters is a word.
+_WORD = re.compile(r"(?:[^\s\u3000-\u9fff]+|\S)\s*")
+
+
+def _parts(text: str) -> Iterator[str]:
+    for sentence in _SENTENCE_END.sub("\\1\n", text).split("\n"):
+        start = 0
+        for word in _WORD.finditer(sentence) if len(sentence) > _LONG_SENTENCE else ():
+            if zlib.crc32(word[0].encode()) % _WORDS_PER_CUT == 0:
+                yield sentence[start : word.end()]
+                start = word.end()
+        yield sentence[start:]
 
 
 def paragraph_digests(text: str | None) -> list[int]:
     """A 63-bit digest per paragraph, which also depends on how often it has come before."""
-    seen: Counter[str] = Counter()
+    seen: dict[str, int] = {}
     digests = []
-    for line in (text or "").split("\n"):
-        if paragraph := line.strip():
-            seen[paragraph] += 1
-            digests.append(xxhash.xxh3_64_intdigest(paragraph.encode(), seen[paragraph]) >> 1)
+    for paragraph in filter(None, map(str.strip, _parts(text or ""))):
+        seen[paragraph] = repeats = seen.get(paragraph, 0) + 1
+        digests.append(xxhash.xxh3_64_intdigest(paragraph.encode(), repeats) >> 1)
     return digests
 
 
 def _signature(digest: int) -> int:
     """Four 32-bit hashes in one number: a checksum, and a place in each of the three tables."""
-    return xxhash.xxh3_128_intdigest(digest.to_bytes(8, "little"))
+    return digest * _SPREAD >> 48
 
 
 @dataclass
@@ -81,8 +102,9 @@ class Sketch:
     def _add(self, digest: int, sign: int) -> list[int]:
         signature, width = _signature(digest), len(self.counts) // _TABLES
         cells = [
-            table * width + (signature >> 32 * (table + 1) & _MASK) % width
-            for table in range(_TABLES)
+            (signature >> 32 & _MASK) % width,
+            (signature >> 64 & _MASK) % width + width,
+            (signature >> 96 & _MASK) % width + 2 * width,
         ]
         for cell in cells:
             self.counts[cell] += sign
@@ -111,12 +133,12 @@ class Sketch:
 
 
 def _compare(old_text: str | None, new_text: str | None, cells: int) -> tuple:
-    """The fields of ``COMPARISON``. Both tables are doubled until their difference peels."""
+    """The fields of ``COMPARISON``. Both tables are enlarged until their difference peels."""
     versions = paragraph_digests(old_text), paragraph_digests(new_text)
     old, new = (Sketch.of(digests, cells) for digests in versions)
     fingerprints = old.encode(), new.encode()
     while (difference := old.difference(new)) is None:
-        cells *= 2
+        cells *= _GROWTH
         old, new = (Sketch.of(digests, cells) for digests in versions)
     removed, added = difference
     n_old = sum(old.counts) // _TABLES
