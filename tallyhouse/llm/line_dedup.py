@@ -9,13 +9,19 @@ Everything here is a DataFrame expression; no row reaches Python.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import keyed_rows, keyed_texts
-from tallyhouse.llm.expressions import banded_edit_distance, bit_length, let, power_of_two
+from tallyhouse.llm.expressions import (
+    banded_edit_distance,
+    bit_length,
+    let,
+    longest_run,
+    power_of_two,
+)
 from tallyhouse.llm.totals import join_totals
 from tallyhouse.workspace import Store, materialize, working_tables
 
@@ -23,6 +29,9 @@ from tallyhouse.workspace import Store, materialize, working_tables
 CROWDED_LINES = 32
 # No task holds more indexed lines of one bucket than about this many.
 LINES_PER_SALT = 2048
+# What a crowd of lines shares is read from so many of them, so that a few others can't hide it.
+_FRAME_WITNESSES = 5
+_FITTING_SHARE = 0.75
 
 
 @dataclass(frozen=True)
@@ -169,20 +178,101 @@ def _bucket_entries(suspects: DataFrame, rule: LineRule) -> DataFrame:
     )
 
 
+def _in_buckets(entries: DataFrame) -> DataFrame:
+    """The entries that could meet another, with the ``lines`` and the ``salts`` of their key."""
+    sizes = entries.groupBy("key").agg(
+        F.count("*").alias("lines"),
+        F.ceil(F.count_if("indexed") / LINES_PER_SALT).alias("salts"),
+        F.bool_or("probing").alias("is_probed"),
+    )
+    useful = sizes.where("lines > 1 AND salts > 0 AND is_probed").drop("is_probed")
+    return join_totals(entries, useful, "key")
+
+
+def _frames(entries: DataFrame) -> DataFrame:
+    """The ``head`` and ``tail`` of each crowded ``key`` whose lines are mostly a fixed frame."""
+    draws = [F.min_by("line", F.xxhash64("place", F.lit(n))) for n in range(_FRAME_WITNESSES)]
+    lines, first, shortest = F.col("witnesses"), F.col("witnesses")[0], F.col("shortest")
+    head = longest_run(
+        shortest, lambda n: F.forall(lines, lambda line: line.startswith(F.left(first, n)))
+    )
+    tail = longest_run(
+        shortest - F.length("head"),
+        lambda n: F.forall(lines, lambda line: line.endswith(F.right(first, n))),
+    )
+    return (
+        entries.where(F.col("lines") > CROWDED_LINES)
+        .groupBy("key")
+        .agg(F.array(*draws).alias("witnesses"))
+        .withColumn("shortest", F.array_min(F.transform(lines, F.length)))
+        .withColumn("head", F.left(first, head))
+        .withColumn("tail", F.right(first, tail))
+        .where(3 * (F.length("head") + F.length("tail")) >= shortest)
+        .select("key", "head", "tail")
+    )
+
+
+def _segmented_again(framed: DataFrame, rule: LineRule) -> DataFrame:
+    """New entries for the buckets with a frame, from the segments of what the frame encloses.
+
+    Taking the same head and tail off two lines doesn't change their distance. The lines that don't
+    ``fit`` the frame meet all others through two more keys, one in each direction.
+    """
+    inner = replace(rule, min_length=rule.max_edits + 1)
+    fits, indexed, filling = F.col("fits"), F.col("indexed"), F.col("filling")
+
+    def entry(part: Column, is_indexed: Column, is_probing: Column) -> Column:
+        flags = is_indexed.alias("indexed"), is_probing.alias("probing")
+        return F.struct(F.xxhash64("key", part).alias("key"), *flags)
+
+    def segment_entry(part: Column) -> Column:
+        return entry(part, indexed & F.array_contains("segments", part), F.lit(True))
+
+    width = F.col("length") - F.length("head") - F.length("tail")
+    parts = F.when(fits, inner.probe_keys(filling, width)).otherwise(F.array())
+    with_misfits = F.array(
+        entry(F.lit(0), indexed & fits, ~fits), entry(F.lit(1), indexed & ~fits, F.lit(True))
+    )
+    entries = F.concat(F.transform(parts, segment_entry), with_misfits)
+    return (
+        framed.withColumn("filling", F.substring("line", F.length("head") + 1, width))
+        .withColumn("segments", inner.index_keys(filling, width))
+        .select("place", "line", "length", "parities", F.inline(entries))
+    )
+
+
+def _final_entries(suspects: DataFrame, rule: LineRule, store: Store) -> DataFrame:
+    """Each line under the keys at which it is ``indexed`` or ``probing``.
+
+    A bucket that is still crowded is mostly a template with a few characters filled in. If most of
+    its lines fit one frame, it is replaced by buckets for these characters.
+    """
+    entries = suspects.select("place", "line", "length", "parities", F.inline("entries"))
+    entries = store(_in_buckets(entries.withColumn("probing", F.lit(True))), "entries")
+    line = F.col("line")
+    has_room = F.col("length") - F.length("head") - F.length("tail") > rule.max_edits
+    fits = has_room & line.startswith(F.col("head")) & line.endswith(F.col("tail"))
+    frames = (
+        entries.join(store(_frames(entries), "frames"), "key")
+        .groupBy("key", "head", "tail")
+        .agg(F.avg(fits.cast("int")).alias("fitting"))
+    )
+    frames = store(frames.where(F.col("fitting") >= _FITTING_SHARE), "frames")
+    if frames.isEmpty():
+        return entries
+    divided = _segmented_again(entries.join(frames, "key").withColumn("fits", fits), rule)
+    divided = store(_in_buckets(divided), "entries")
+    return entries.join(frames, "key", "left_anti").unionByName(divided)
+
+
 def _near_repeats(suspects: DataFrame, rule: LineRule, store: Store) -> DataFrame:
     """``doc`` and ``line_no`` of the lines that have an earlier line within reach.
 
     This is a semi join: it stops at a line's first partner and never lists pairs.
     """
-    entries = suspects.select("place", "line", "length", "parities", F.inline("entries"))
-    salts = (
-        entries.groupBy("key")
-        .agg(F.count("*").alias("lines"), F.count_if("indexed").alias("indexed_lines"))
-        .where((F.col("lines") > 1) & (F.col("indexed_lines") > 0))
-        .select("key", F.ceil(F.col("indexed_lines") / LINES_PER_SALT).alias("salts"))
-    )
-    entries = store(join_totals(entries, salts, "key"), "entries")
-    probe = entries.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    entries = _final_entries(suspects, rule, store)
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    probe = entries.where("probing").withColumn("salt", every_salt)
     index = entries.where("indexed").withColumn("salt", F.pmod(F.xxhash64("place"), "salts"))
     edits = rule.max_edits
     repeats = (

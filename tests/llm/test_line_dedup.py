@@ -94,3 +94,42 @@ def test_the_lines_of_a_repeated_row_are_compared_once(spark, monkeypatch):
 def test_a_rule_needs_lines_longer_than_its_edits():
     with pytest.raises(ValueError, match="less than min_length"):
         LineRule(max_edits=3, min_length=3)
+
+
+TEMPLATE = "Your order was sent today and will arrive soon under the number {} as agreed."
+
+
+def test_twice_the_templated_lines_take_about_twice_the_comparisons(spark, monkeypatch):
+    pairs, build = [], line_dedup._final_entries
+
+    def counted(*arguments):
+        entries = build(*arguments)
+        per_key = entries.groupBy("key").agg(F.expr("count_if(probing) * count_if(indexed) AS n"))
+        pairs.append(per_key.agg(F.sum("n")).first()[0])
+        return entries
+
+    monkeypatch.setattr(line_dedup, "_final_entries", counted)
+    chance = random.Random(3)
+    for count in (5000, 10_000):
+        lines = [TEMPLATE.format(chance.randrange(10**11, 10**12)) for _ in range(count)]
+        deduplicate_lines(corpus(spark, enumerate([*lines, lines[0].replace("Your", "our")])))
+    assert pairs[1] <= 2.5 * pairs[0] and pairs[1] < 100 * count
+
+
+def test_templated_lines_and_misfits_have_the_repeats_of_comparing_all(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "CROWDED_LINES", 8)
+    chance, lines = random.Random(4), []
+    for _ in range(500):
+        filling = "".join(chance.choices("05az", k=chance.choice([0, 2, 3, *[9, 10, 11] * 20])))
+        lines.append("".join(edited(chance, TEMPLATE.format(filling), chance.random() < 0.05, "x")))
+    expected = list(brute_force(enumerate(lines), LineRule()))
+    assert 50 < sum(row[-1] for row in expected) < 400
+    kinds, cut = set(), line_dedup._segmented_again
+
+    def watched(framed, rule):
+        kinds.update(row.fits for row in framed.select("fits").collect())
+        return cut(framed, rule)
+
+    monkeypatch.setattr(line_dedup, "_segmented_again", watched)
+    assert_rows(deduplicate_lines(corpus(spark, enumerate(lines))), expected)
+    assert kinds == {True, False}
