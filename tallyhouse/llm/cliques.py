@@ -38,18 +38,20 @@ def label_cliques(sets: DataFrame, percent: int, crowd: int, store: Store) -> Da
     """Add ``clique``: sets with the same value are ``percent`` similar or more; null says nothing.
 
     A set has a ``size``, the shingles ``shared`` with any other set, and its ``kin``, one of those
-    on which near copies mostly agree. Cliques are sought where over ``crowd`` sets have one kin.
+    on which near copies mostly agree. Cliques are sought where over ``crowd`` sets have one kin,
+    and the added column ``crowd`` names the centre that a set was measured against.
     """
     kins = store(sets.groupBy("kin").agg(F.count("*").alias("sets")), "kins")
     crowded = kins.where(F.col("sets") > crowd)
     if crowded.isEmpty():
-        return sets.withColumn("clique", F.lit(None).cast("long"))
+        return sets.withColumns(dict.fromkeys(["crowd", "clique"], F.lit(None).cast("long")))
     centres = store(_centres(sets, kins, store(crowded, "crowded")), "centres")
     centre = F.col("centre")
     overlap = F.size(F.array_intersect("shared", centre)).cast("long")
     is_close = 200 * overlap >= (100 + percent) * (F.col("size") + F.size(centre) - overlap)
     return (
         sets.join(centres, "kin", "left")
+        .withColumn("crowd", F.col("clique"))
         .withColumn("clique", F.when(centre.isNotNull() & is_close, F.col("clique")))
         .drop("centre")
     )

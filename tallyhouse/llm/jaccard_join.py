@@ -9,6 +9,8 @@ set similarity join" (Wang, Qin, Lin, Zhang and Chang, 2017):
 3. Sets of one size that differ only in shingles of their own are twins, and one answers for all.
    Other highly similar sets form families, which enter the index as one. In a crowd of near
    copies, those close to its centre form a clique, whose links are counted and never searched for.
+   Unless links are to be counted, a looser crowd is first connected through a few of its links,
+   and what is connected is then skipped like a clique.
 4. Index lists are cut into blocks by set size and sorted by position. A probe skips whole blocks,
    and the rest of a block from the first position that leaves too few shingles.
 5. Candidate families derive their members' overlaps from those of a pivot. Only counts and a
@@ -35,6 +37,7 @@ from tallyhouse.llm.documents import KEY_TYPE, keyed_rows, keyed_texts
 from tallyhouse.llm.expressions import bit_length, longest_run
 from tallyhouse.llm.set_families import FAMILY_TYPE, Family, link_families
 from tallyhouse.llm.totals import join_totals
+from tallyhouse.operators.reshape import union_all
 from tallyhouse.workspace import Store, materialize, working_tables
 
 # Larger families and index lists are split, so that a task's memory is bounded.
@@ -48,6 +51,7 @@ _HASH_BITS = 57
 _SCREEN_MARGIN = 0.05
 # The sizes of the sets in one block of an index list differ by this factor at most.
 _SIZE_BAND = 1.1
+_DEALS = 2
 _SETS = f"doc {KEY_TYPE}, doc_id long, digest binary, size long, shingles array<long>"
 _FAMILIES = f"""family_id long, clique long, members int, family {FAMILY_TYPE},
     postings array<struct<shingle: long, size: long, reach: long>>"""
@@ -216,13 +220,16 @@ def _with_kin(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return sets.withColumn("kin", shared[rarer])
 
 
-def _families(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Families of bounded size, each from one clique or from the rest of one kin."""
+def _families(sets: DataFrame, similarity: Similarity, deal: int = 0) -> DataFrame:
+    """Families of bounded size, each from one clique or from the rest of one kin.
+
+    Every ``deal`` splits the large ones in another way.
+    """
     # No shingle is negative, so a clique's complement is no other set's kin.
     labelled = sets.withColumn("kin", F.coalesce(F.bitwise_not("clique"), "kin"))
     load = F.greatest(F.count("*") / FAMILY_SETS, F.sum("size") / FAMILY_SHINGLES)
     splits = labelled.groupBy("kin").agg(F.ceil(load).alias("splits"))
-    part = F.xxhash64("kin", F.pmod(F.xxhash64("set_id"), "splits"))
+    part = F.xxhash64("kin", F.pmod(F.xxhash64("set_id", F.lit(deal)), "splits"))
 
     def encode(members: pa.RecordBatch) -> batches.Columns:
         set_ids, sizes, copies = (members[name].to_numpy() for name in ("set_id", "size", "copies"))
@@ -267,11 +274,8 @@ def _candidates(families: DataFrame, store: Store) -> DataFrame:
     return across.union(within).distinct()
 
 
-def _links(families: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """What :func:`link_families` finds for all candidates, spread by pair over the tasks."""
-
-    def side(name: str) -> DataFrame:
-        return families.select(F.col("family_id").alias(f"{name}_id"), F.col("family").alias(name))
+def _verify(pairs: DataFrame, similarity: Similarity) -> DataFrame:
+    """What :func:`link_families` finds for each ``left`` and ``right`` family."""
 
     def verify(batch: pa.RecordBatch) -> batches.Columns:
         found = [
@@ -280,9 +284,17 @@ def _links(families: DataFrame, candidates: DataFrame, similarity: Similarity) -
         ]
         return list(np.hstack(found))
 
+    return batches.map_batches(pairs, verify, "set_id long, root long, links long")
+
+
+def _links(families: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links of all candidates, which are spread by pair over the tasks."""
+
+    def side(name: str) -> DataFrame:
+        return families.select(F.col("family_id").alias(f"{name}_id"), F.col("family").alias(name))
+
     pairs = candidates.join(side("left"), "left_id").join(side("right"), "right_id")
-    spread = pairs.repartition("left_id", "right_id")
-    return batches.map_batches(spread, verify, "set_id long, root long, links long")
+    return _verify(pairs.repartition("left_id", "right_id"), similarity)
 
 
 def _clique_members(families: DataFrame) -> DataFrame:
@@ -290,10 +302,38 @@ def _clique_members(families: DataFrame) -> DataFrame:
     return families.where("clique IS NOT NULL").select("clique", members)
 
 
-def _linked_sets(linkable: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """``set_id``, its ``links`` to documents with other sets, and its component's ``root``."""
+def _connect_crowds(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Give one ``clique`` to each large part of a loose crowd that proves to be connected.
+
+    The crowd is dealt into families in several ways, and sets are compared only within these, which
+    takes work in proportion to its size. No further link inside a part can change a component.
+    """
+    loose = sets.where("crowd IS NOT NULL AND clique IS NULL").groupBy("crowd").count()
+    loose = store(loose.where(F.col("count") > FAMILY_SETS), "loose")
+    if loose.isEmpty():
+        return sets
+    members = sets.join(loose, "crowd", "left_semi").withColumn("clique", F.col("crowd"))
+    members = store(members, "members")
+    families = union_all(_families(members, similarity, deal) for deal in range(_DEALS))
+    links = _verify(families.selectExpr("family AS left", "family AS right"), similarity)
+    parts = component_roots(links.select("set_id", "root"), store).toDF("set_id", "part")
+    large = store(parts.groupBy("part").count().where(2 * F.col("count") > FAMILY_SETS), "parts")
+    labels = parts.join(large, "part", "left_semi").union(large.select("part", "part"))
+    labelled = sets.join(labels, "set_id", "left")
+    return store(labelled.withColumn("clique", F.coalesce("part", "clique")).drop("part"), "sets")
+
+
+def _linked_sets(
+    linkable: DataFrame, similarity: Similarity, count_links: bool, store: Store
+) -> DataFrame:
+    """``set_id``, its ``links`` to documents with other sets, and its component's ``root``.
+
+    Without ``count_links``, that number only tells whether there are any.
+    """
     leaders = store(_with_kin(_one_per_twin_group(linkable), similarity), "leaders")
     labelled = label_cliques(leaders, similarity.percent, FAMILY_SETS, store)
+    if not count_links:
+        labelled = _connect_crowds(labelled, similarity, store)
     families = store(_families(labelled, similarity), "families")
     compared = _links(families, _candidates(families, store), similarity)
     links = store(compared.union(clique_links(_clique_members(families))), "links")
@@ -317,14 +357,14 @@ def _linked_sets(linkable: DataFrame, similarity: Similarity, store: Store) -> D
     )
 
 
-def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(docs: DataFrame, similarity: Similarity, count_links: bool = False) -> DataFrame:
     """The result of :func:`jaccard_components` with each ``doc`` and its component's ``first``."""
     texts = keyed_texts(docs)
     with working_tables(docs.sparkSession, "jaccard-join") as store:
         described = store(_describe_sets(texts, similarity), "described")
         sets = store(_distinct_sets(described), "sets")
         linkable = _linkable_sets(texts, sets, similarity, store).withColumn("twin", _twin_key())
-        linked = _linked_sets(store(linkable, "linkable"), similarity, store)
+        linked = _linked_sets(store(linkable, "linkable"), similarity, count_links, store)
         grouped = (
             sets.join(linked, "set_id", "left")
             .withColumn("n_links", F.coalesce("links", F.lit(0)) + F.col("copies") - 1)
@@ -347,7 +387,9 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return materialize(result, "components")
 
 
-def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def jaccard_components(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, count_links: bool = True
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Words are what ASCII white space separates, with A to Z in lower case. A text with fewer words
@@ -355,8 +397,12 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     the threshold links. ``component_id`` is the smallest id reachable by links, null only if all of
     those ids are. ``n_links`` counts the other rows linked directly, repeated rows too. Other
     columns are ignored, and an empty table gives no rows.
+
+    Exact counts take a comparison of all pairs in a crowd of loose copies. Without ``count_links``
+    the column is left out, and the same components take work in proportion to such a crowd.
     """
-    return _components(docs, similarity).drop("doc", "first")
+    found = _components(docs, similarity, count_links).drop("doc", "first")
+    return found if count_links else found.drop("n_links")
 
 
 def remove_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -53,6 +53,11 @@ def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under a Jaccard similarity of 0.8 between five-word shingles."""
+    return jaccard_components(_documents(spark, data_dir), count_links=False)
+
+
+def near_duplicate_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and how many documents it is linked with."""
     return jaccard_components(_documents(spark, data_dir))
 
 

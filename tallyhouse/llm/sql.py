@@ -1,6 +1,6 @@
 """The groups of near duplicates in DuckDB SQL, by brute force, to check them on small tables."""
 
-NEAR_DUPLICATE_GROUPS = r"""
+NEAR_DUPLICATE_LINKS = r"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -29,3 +29,5 @@ FROM (SELECT doc_id, min(other) AS component_id FROM reachable GROUP BY doc_id)
 LEFT JOIN sizes USING (doc_id)
 LEFT JOIN (SELECT doc_id, count(*) AS n_links FROM links GROUP BY doc_id) USING (doc_id)
 """
+
+NEAR_DUPLICATE_GROUPS = f"SELECT * EXCLUDE (n_links) FROM ({NEAR_DUPLICATE_LINKS})"

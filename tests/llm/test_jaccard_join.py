@@ -131,3 +131,28 @@ def test_a_crowd_with_a_fringe_has_the_links_of_all_pairs(spark, monkeypatch):
     expected = list(brute_force(documents, Similarity()))
     assert len({row[3] for row in expected}) > 20
     assert_rows(jaccard_components(corpus(spark, documents)), expected)
+
+
+def test_a_loose_crowd_has_the_components_of_all_pairs_without_its_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "FAMILY_SETS", 16)
+    documents = crowd_of_near_copies(random.Random(5), 300, range(2, 9)) + odd_documents()
+    expected = [row[:3] for row in brute_force(documents, Similarity())]
+    assert 30 < len({row[2] for row in expected}) < 200
+    assert_rows(jaccard_components(corpus(spark, documents), count_links=False), expected)
+
+
+def test_twice_the_loose_crowd_takes_about_twice_the_comparisons(spark, monkeypatch):
+    compared, verify = [], jaccard_join._verify
+
+    def counted(pairs, similarity):
+        work = pairs.selectExpr("sum(size(left.sizes) * size(right.sizes))")
+        compared[-1] += work.first()[0] or 0
+        return verify(pairs, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counted)
+    for copies in (2000, 4000):
+        compared.append(0)
+        docs = corpus(spark, crowd_of_near_copies(random.Random(6), copies, [4]))
+        groups = jaccard_components(docs, count_links=False).groupBy("component_id").count()
+        assert_rows(groups, [(0, copies)])
+    assert compared[1] <= 2.5 * compared[0]

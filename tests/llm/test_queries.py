@@ -32,11 +32,19 @@ def test_empty_tables_give_no_rows(spark, empty_corpus_dir, query):
     assert query(spark, empty_corpus_dir).collect() == []
 
 
-def test_near_duplicate_groups_match_sql(spark, plain_dir):
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.near_duplicate_groups, sql.NEAR_DUPLICATE_GROUPS),
+        (queries.near_duplicate_links, sql.NEAR_DUPLICATE_LINKS),
+    ],
+    ids=["groups", "links"],
+)
+def test_near_duplicates_match_sql(spark, plain_dir, query, statement):
     with duckdb.connect() as connection:
         connection.read_parquet(table_path(plain_dir, "documents")).create_view("documents")
-        expected = connection.sql(sql.NEAR_DUPLICATE_GROUPS).fetchall()
-    assert_rows(queries.near_duplicate_groups(spark, plain_dir), expected)
+        expected = connection.sql(statement).fetchall()
+    assert_rows(query(spark, plain_dir), expected)
 
 
 def test_repeated_substrings_match_brute_force(spark, small_dir):
