@@ -29,13 +29,13 @@ class Training:
     """The bounds of a fit.
 
     Each class is sampled down to about ``sample_bytes`` of text, which also bounds the counts that
-    are fetched. An n-gram can be class-specific if its G statistic reaches ``min_evidence`` and is
-    among the ``max_ngrams`` highest, which bounds the broadcast model at a kilobyte for each.
+    are fetched. Every n-gram whose G statistic reaches ``min_evidence`` can be class-specific. Each
+    takes a kilobyte of the broadcast model, so the fit fails if there are over ``max_ngrams``.
     """
 
     sample_bytes: int = 16 << 20
     min_evidence: float = 15.0
-    max_ngrams: int = 20_000
+    max_ngrams: int = 100_000
 
 
 @dataclass(frozen=True)
@@ -108,7 +108,8 @@ def _candidate_ratios(counted: pa.Table, training: Training) -> list[LikelihoodR
     order = ngrams.view(np.uint64).argsort()
     ngrams, totals = ngrams.view(np.uint64)[order], np.column_stack(totals)[order]
     strength = evidence(totals[:, 2:])
-    strength[np.argsort(-strength, kind="stable")[training.max_ngrams :]] = -np.inf
+    if (telling := (strength >= training.min_evidence).sum()) > training.max_ngrams:
+        raise ValueError(f"{telling} n-grams are class-specific: raise max_ngrams or min_evidence")
     return [
         LikelihoodRatio.fit(ngrams, totals[:, :2], strength >= factor * training.min_evidence)
         for factor in _EVIDENCE_FACTORS
@@ -186,7 +187,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score``, the probability of being toxic, for every row and its whole text.
 
     Only the text counts. Null and blank texts carry no evidence and get the score of a ratio of 0.
-    Null ids and repeated rows pass through, and an empty table gives no rows.
+    Null ids and repeated rows pass through, other columns are ignored, and no rows give no rows.
     """
     return docs.select("doc_id", _score(docs.sparkSession, model).alias("score"))
 

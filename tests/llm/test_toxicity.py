@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallyhouse.llm.kneser_ney import DISCOUNT, class_distributions, shared_backoff, word_ngrams
+from tallyhouse.llm.kneser_ney import (
+    DISCOUNT,
+    LikelihoodRatio,
+    class_distributions,
+    shared_backoff,
+    word_ngrams,
+)
 from tallyhouse.llm.toxicity import Training, fit_toxicity, remove_toxic, score_toxicity
 from tests.llm.corpora import corpus, odd_documents, prose, with_extra_cells, words
 from tests.support import assert_rows, frame, rows_of
@@ -73,3 +81,55 @@ def test_the_shared_model_equals_kneser_ney_by_its_definition():
     per_class = np.column_stack([counts // 3, counts - counts // 3])
     for distribution in class_distributions(ngrams, per_class, counts > 5)[1]:
         assert distribution.min() > 0 and np.allclose(distribution.sum(axis=1), 1)
+
+
+def test_the_ratio_equals_that_of_the_two_class_models_by_their_definition():
+    def grams(text):
+        padded = [bytes(7) + word.encode() + b" " for word in text.split()]
+        return [word[at : at + 8] for word in padded for at in range(len(word) - 7)]
+
+    chance = random.Random(5)
+    classes = [Counter(grams(write(chance, 200))) for write in (prose, abuse)]
+    seen = sorted(classes[0] + classes[1])
+    telling = {gram for gram in seen if abs(classes[0][gram] - classes[1][gram]) > 4}
+    pooled = {gram: 1 if gram in telling else classes[0][gram] + classes[1][gram] for gram in seen}
+
+    def interpolate(own, total, byte, lower):
+        kept = {after: max(count - DISCOUNT, 0) for after, count in own.items()}
+        left = total - sum(kept.values())
+        return (kept.get(byte, 0) + left * lower) / total if total else lower
+
+    def shared(context, byte):
+        lower = shared(context[1:], byte) if context else 1 / 256
+        events = pooled if len(context) == 7 else {gram[-len(context) - 2 :]: 1 for gram in seen}
+        after = Counter()
+        for gram, count in events.items():
+            after[gram[-1]] += count * gram[:-1].endswith(context)
+        return interpolate(after, after.total(), byte, lower)
+
+    def log_probability(counts, gram):
+        after = {other: n for other, n in counts.items() if other[:7] == gram[:7]}
+        own = {other[-1]: n for other, n in after.items() if other in telling}
+        return math.log(interpolate(own, sum(after.values()), gram[7], shared(gram[:7], gram[7])))
+
+    texts = [prose(chance, 20), abuse(chance, 20), "grok grox"]
+    expected = [
+        sum(log_probability(classes[1], g) - log_probability(classes[0], g) for g in grams(text))
+        / len(text.split())
+        for text in texts
+    ]
+    ratio = LikelihoodRatio.fit(
+        np.array([int.from_bytes(gram, "big") for gram in seen], np.uint64),
+        np.array([[counts[gram] for counts in classes] for gram in seen]),
+        np.array([gram in telling for gram in seen]),
+    )
+    assert ratio.per_word(pa.array(texts)) == pytest.approx(expected, abs=1e-4)
+    assert expected[0] < expected[1] < expected[2]
+
+
+def test_a_model_that_outgrows_its_bound_is_refused_and_never_cut(spark):
+    chance = random.Random(6)
+    documents = [(n, (prose if n % 2 else abuse)(chance, 40)) for n in range(80)]
+    labels = frame(spark, LABELS, [(n, 1 - n % 2) for n in range(80)])
+    with pytest.raises(ValueError, match="raise max_ngrams"):
+        fit_toxicity(corpus(spark, documents), labels, Training(max_ngrams=1))
