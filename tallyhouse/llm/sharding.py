@@ -111,7 +111,9 @@ class SlotMap:
         Positions run from 0 without gaps in each shard, by slot, id (null first) and hash of the
         text. They are numbered slot by slot, and a crowded slot slice by slice, so no task sorts a
         shard. Rows equal in id and text get consecutive positions in one shard, however many they
-        are. A null text has size 1, no column can clash, and no rows give no rows.
+        are. A null text has size 1, and a very long one stays whole, even if it outweighs a shard.
+        No column can clash, and no rows give no rows.
+
         If ``carried`` columns are given, ``row`` has those alone and nothing else is shuffled.
         """
         slots = len(self.owners)

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 from collections import Counter
+from struct import pack
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.sharding import SlotMapStore, balance, write_shards
@@ -70,3 +72,22 @@ def test_a_row_repeated_many_times_is_numbered_by_several_tasks(spark, tmp_path)
     assert places == [(shard, n) for shard in range(2) for n in range(counts[shard])]
     tasks = Counter(task for doc_id, _, _, task in found if doc_id is None)
     assert tasks.total() == 10_000 and max(tasks.values()) < 6000
+
+
+def test_places_equal_those_of_sorting_all_rows_in_memory(spark, tmp_path):
+    def spark_hash(data, seed=42):
+        return xxhash.xxh64_intdigest(data, seed)
+
+    texts = {doc_id: "x" * (doc_id * 7 % 50) for doc_id in range(300)}
+    slot_of = {
+        n: spark_hash(pack("<Q", spark_hash(text.encode())), spark_hash(pack("<q", n))) % 64
+        for n, text in texts.items()
+    }
+    sizes = np.bincount(list(slot_of.values()), [len(text) + 1 for text in texts.values()], 64)
+    owners, expected = balance(sizes.astype(np.int64), 5), []
+    for shard in range(5):
+        members = sorted((slot, n) for n, slot in slot_of.items() if owners[slot] == shard)
+        expected += [(n, slot, shard, position) for position, (slot, n) in enumerate(members)]
+    docs = corpus(spark, texts.items())
+    assigned = SlotMapStore(spark, str(tmp_path)).rebalance(docs, 5, slots=64).assign(docs)
+    assert_rows(assigned.select("row.doc_id", "virtual_slot", "shard", "position"), expected)

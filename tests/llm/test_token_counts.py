@@ -51,3 +51,8 @@ def test_counts_equal_those_of_scoring_each_word_alone(spark, model):
         tokens, score = sum(count for count, _ in alone), math.fsum(score for _, score in alone)
         expected.append((doc_id, len(pretokens), tokens, score))
     assert_rows(count_tokens(corpus(spark, odd_documents()), model), expected)
+
+
+def test_among_equal_scores_the_longer_last_piece_wins():
+    tied = UnigramModel.of({"a": -1.0, "b": -2.0, "ab": -3.0})
+    assert list(tied.walk_trie(["ab", "abab"])) == [(1, -3.0), (2, -6.0)]
