@@ -8,8 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import queries
+from tallyhouse.llm.conversations import repair_conversations
 from tallyhouse.llm.documents import load_corpus_table
+from tallyhouse.llm.manifest import Manifest, build_manifest
 from tallyhouse.llm.packing import assemble_sequences, pack_documents
+from tallyhouse.llm.quality import score_quality
 from tallyhouse.llm.sharding import SLOTS, SlotMapStore, write_shards
 from tallyhouse.llm.substring_dedup import remove_repeated_substrings
 from tallyhouse.session import start_session
@@ -25,18 +28,35 @@ def _sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble_sequences(pack_documents(load_corpus_table(spark, data_dir, "documents")))
 
 
+def _quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, ranked by what all labelled documents teach."""
+    docs, labels = (load_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_quality(docs, labels)
+
+
+def _conversation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the edits and cost of its cheapest repair."""
+    return repair_conversations(load_corpus_table(spark, data_dir, "conversations")).report()
+
+
 _JOBS = {
     "dedup-lines": queries.deduplicated_lines,
     "dedup-substrings": _kept_bytes,
     "group-near-duplicates": queries.near_duplicate_groups,
+    "count-near-duplicates": queries.near_duplicate_links,
     "pack": _sequences,
     "fingerprint": queries.paragraph_fingerprints,
     "count-tokens": queries.unigram_token_counts,
     "find-contamination": queries.benchmark_contamination,
     "score-toxicity": queries.toxicity_scores,
     "scan-licenses": queries.license_notices,
+    "score-quality": _quality,
+    "repair-conversations": queries.repaired_conversations,
+    "audit-conversations": _conversation_report,
 }
 _SHARD_HELP = "The documents in shards of near-equal bytes, by the next version of a slot map."
+_MANIFEST_HELP = "The Merkle tree of the documents, with its root in manifest.json."
+_VERIFY_HELP = "Whether each document is as a manifest recorded it, with its proof."
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -51,15 +71,23 @@ def _parser() -> argparse.ArgumentParser:
     shard.add_argument("--map", required=True, help="folder of the slot map's versions")
     shard.add_argument("--shards", type=int, default=queries.SHARDS, help="number of shards")
     shard.add_argument("--slots", type=int, default=SLOTS, help="virtual slots of a new map")
+    commands.add_parser("build-manifest", help=_MANIFEST_HELP, parents=[folders])
+    verify = commands.add_parser("verify", help=_VERIFY_HELP, parents=[folders])
+    verify.add_argument("--manifest", required=True, help="folder that build-manifest wrote")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or start_session()
-    if options.command == "shard":
-        docs = load_corpus_table(spark, options.data, "documents")
+    if options.command in _JOBS:
+        _JOBS[options.command](spark, options.data).write.parquet(options.output)
+        return
+    docs = load_corpus_table(spark, options.data, "documents")
+    if options.command == "build-manifest":
+        build_manifest(docs).save(options.output)
+    elif options.command == "verify":
+        Manifest.load(spark, options.manifest).verify(docs).write.parquet(options.output)
+    else:
         slot_map = SlotMapStore(spark, options.map).rebalance(docs, options.shards, options.slots)
         write_shards(slot_map.assign(docs), options.output)
-    else:
-        _JOBS[options.command](spark, options.data).write.parquet(options.output)

@@ -16,3 +16,11 @@ def test_shards_are_written_to_a_folder_each(spark, small_dir, tmp_path):
     assert len(list(output.glob("shard=*"))) == 3
     docs = load_corpus_table(spark, small_dir, "documents")
     assert spark.read.parquet(str(output)).count() == docs.count()
+
+
+def test_a_corpus_verifies_against_its_own_manifest(spark, small_dir, tmp_path):
+    data, manifest, output = f"--data={small_dir}", tmp_path / "manifest", tmp_path / "out"
+    main(["build-manifest", data, f"--output={manifest}"])
+    main(["verify", data, f"--manifest={manifest}", f"--output={output}"])
+    ((root, verified),) = spark.read.parquet(str(output))["root", "verified"].distinct().collect()
+    assert verified and root in (manifest / "manifest.json").read_text()
