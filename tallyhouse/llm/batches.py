@@ -29,14 +29,17 @@ _STEP, _FIRST_MIX, _SECOND_MIX = np.array(
 Columns = list[pa.Array | np.ndarray | list]
 
 
-def bounded_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
-    """Runs of rows with about ``max_bytes`` of text each. A text is never split."""
-    sizes = pc.binary_length(texts).to_numpy()
+def slices_by_size(sizes: np.ndarray, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     run = (np.cumsum(sizes, dtype=np.int64) - sizes) // max_bytes
-    edges = [*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(texts)]
+    edges = [*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(sizes)]
     return (slice(start, stop) for start, stop in pairwise(edges))
 
 
+def bounded_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> Iterator[slice]:
+    """Runs of rows with about ``max_bytes`` of text each. A text is never split."""
+    return slices_by_size(pc.binary_length(texts).to_numpy(), max_bytes)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 

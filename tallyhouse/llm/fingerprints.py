@@ -6,20 +6,19 @@ and peeling lists the rest (Eppstein, Goodrich, Uyeda and Varghese, 2011). A par
 that isn't blank, without the white space around it; repeats count and order doesn't.
 
 A change shouldn't cost a whole long paragraph, so each is cut where its own content says: after
-sentences, and in long sentences after the words with certain hashes. The parts count as paragraphs.
+sentences, and in long sentences after bytes with certain hashes. The parts count as paragraphs.
 """
 
 from __future__ import annotations
 
 import base64
-import re
-import struct
-import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,118 +32,138 @@ COMPARISON = """old_fingerprint string, new_fingerprint string, removed array<lo
     added array<long>, likeness double, cells int"""
 
 _TABLES = 3
-_CELL_BYTES = struct.calcsize("<iQI")
-_MASK = (1 << 32) - 1
-# The multiplier of the PCG64 generator, whose high product bits depend on all of a digest's.
-_SPREAD = 0x2360ED051FC65DA44385DF649FCCF645
-_GROWTH = 4
+_CELL = np.dtype([("count", "<i4"), ("checksum", "<u4"), ("digest", "<u8")])
+_SENTENCE_ENDS = (". ", "! ", "? ", "。", "！", "？")
+_LONG_SENTENCE_BYTES, _BYTES_PER_CUT, _CUT_CONTEXT_BYTES = 160, 64, 8
 
-_SENTENCE_END = re.compile(r"([.!?](?=\s)|[。！？])")
-_LONG_SENTENCE, _WORDS_PER_CUT = 160, 12
-# Chinese and Japanese have no spaces, so each of their characters is a word.
-_WORD = re.compile(r"(?:[^\s\u3000-\u9fff]+|\S)\s*")
 
+class Digests(NamedTuple):
+    """Digests of paragraphs, each with the number of its text."""
 
-def _parts(text: str) -> Iterator[str]:
-    for sentence in _SENTENCE_END.sub("\\1\n", text).split("\n"):
-        start = 0
-        for word in _WORD.finditer(sentence) if len(sentence) > _LONG_SENTENCE else ():
-            if zlib.crc32(word[0].encode()) % _WORDS_PER_CUT == 0:
-                yield sentence[start : word.end()]
-                start = word.end()
-        yield sentence[start:]
+    rows: np.ndarray
+    values: np.ndarray
 
+    def of_rows(self, chosen: np.ndarray) -> Digests:
+        """Those of some texts, which are numbered anew."""
+        kept = np.isin(self.rows, chosen)
+        return Digests(chosen.searchsorted(self.rows[kept]), self.values[kept])
 
-def paragraph_digests(text: str | None) -> list[int]:
-    """A 63-bit digest per paragraph, which also depends on how often it has come before."""
-    seen: dict[str, int] = {}
-    digests = []
-    for paragraph in filter(None, map(str.strip, _parts(text or ""))):
-        seen[paragraph] = repeats = seen.get(paragraph, 0) + 1
-        digests.append(xxhash.xxh3_64_intdigest(paragraph.encode(), repeats) >> 1)
-    return digests
 
+def _cut_by_content(sentences: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The parts of all sentences, and how many each has. Only long sentences have several."""
+    data, offsets = batches.raw_bytes(sentences)
+    lengths = np.diff(offsets)
+    inside = np.where(lengths > _LONG_SENTENCE_BYTES, lengths - _CUT_CONTEXT_BYTES, 0)
+    at = batches.spans(offsets[:-1], inside)
+    contexts = np.ndarray(max(len(data) - _CUT_CONTEXT_BYTES, 0), "<u8", data, strides=1)[at]
+    cuts = at[batches.scramble(contexts) % _BYTES_PER_CUT == 1] + _CUT_CONTEXT_BYTES
+    edges = np.sort(np.concatenate([offsets, cuts]))
+    buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
+    parts = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+    return parts, np.diff(edges.searchsorted(offsets))
 
-def _signature(digest: int) -> int:
-    """Four 32-bit hashes in one number: a checksum, and a place in each of the three tables."""
-    return digest * _SPREAD >> 48
 
+def digest_paragraphs(texts: pa.Array) -> Digests:
+    """A 63-bit digest per paragraph, which also depends on how often its text had it before."""
+    texts = texts.fill_null("")
+    for ending in _SENTENCE_ENDS:
+        texts = pc.replace_substring(texts, ending, f"{ending}\n")
+    split = pc.split_pattern(texts, "\n")
+    sentences = pc.utf8_trim_whitespace(split.flatten())
+    filled = pc.greater(pc.binary_length(sentences), 0)
+    parts, counts = _cut_by_content(sentences.filter(filled))
+    rows = split.value_parent_indices().filter(filled).to_numpy().repeat(counts)
+    hashes = batches.hash_strings(parts)
 
-@dataclass
-class Sketch:
-    """Per cell: how many digests fall there, their XOR, and the XOR of their checksums."""
+    order, places = hashes.argsort(kind="stable"), np.arange(len(hashes))
+    is_first = np.ones(len(order), bool)
+    is_first[1:] = (np.diff(hashes[order]) != 0) | (np.diff(rows[order]) != 0)
+    hashes[order] += (places - np.maximum.accumulate(places * is_first)).astype(np.uint64)
+    return Digests(rows, batches.scramble(hashes) >> np.uint64(1))
 
-    counts: list[int]
-    digests: list[int]
-    checksums: list[int]
+
+def _checksums(digests: np.ndarray) -> np.ndarray:
+    return batches.scramble(~digests).astype(np.uint32)
+
+
+@dataclass(frozen=True)
+class Sketches:
+    """A row of cells per text, each with the count and the XOR of its digests and checksums."""
+
+    cells: np.ndarray
 
     @classmethod
-    def of(cls, digests: Iterable[int], cells: int = CELLS) -> Sketch:
+    def of(cls, digests: Digests, n_texts: int, cells: int = CELLS) -> Sketches:
         if cells <= 0 or cells % _TABLES:
             raise ValueError(f"the number of cells must be a positive multiple of {_TABLES}")
-        sketch = cls([0] * cells, [0] * cells, [0] * cells)
-        for digest in digests:
-            sketch._add(digest, 1)
-        return sketch
+        sketches = cls(np.zeros((n_texts, cells), _CELL))
+        sketches._add(digests, np.int32(1))
+        return sketches
 
     @classmethod
-    def decode(cls, fingerprint: str) -> Sketch:
-        packed = base64.b64decode(fingerprint)
-        n = len(packed) // _CELL_BYTES
-        values = list(struct.unpack(f"<{n}i{n}Q{n}I", packed))
-        return cls(values[:n], values[n : 2 * n], values[2 * n :])
-
-    def encode(self) -> str:
-        n = len(self.counts)
-        packed = struct.pack(f"<{n}i{n}Q{n}I", *self.counts, *self.digests, *self.checksums)
-        return base64.b64encode(packed).decode()
-
-    def _add(self, digest: int, sign: int) -> list[int]:
-        signature, width = _signature(digest), len(self.counts) // _TABLES
-        cells = [
-            (signature >> 32 & _MASK) % width,
-            (signature >> 64 & _MASK) % width + width,
-            (signature >> 96 & _MASK) % width + 2 * width,
-        ]
-        for cell in cells:
-            self.counts[cell] += sign
-            self.digests[cell] ^= digest
-            self.checksums[cell] ^= signature & _MASK
-        return cells
-
-    def difference(self, other: Sketch) -> tuple[list[int], list[int]] | None:
-        """The digests only here and those only in ``other``, or None if there are too many."""
-        rest = Sketch(
-            [a - b for a, b in zip(self.counts, other.counts, strict=True)],
-            [a ^ b for a, b in zip(self.digests, other.digests)],
-            [a ^ b for a, b in zip(self.checksums, other.checksums)],
-        )
-        found: dict[int, list[int]] = {1: [], -1: []}
-        pending = list(range(len(rest.counts)))
-        while pending:
-            cell = pending.pop()
-            sign, digest = rest.counts[cell], rest.digests[cell]
-            if sign in found and _signature(digest) & _MASK == rest.checksums[cell]:
-                found[sign].append(digest)
-                pending += rest._add(digest, -sign)
-        if any(rest.counts) or any(rest.digests):
-            return None
-        return sorted(found[1]), sorted(found[-1])
-
-
-def _compare(old_text: str | None, new_text: str | None, cells: int) -> tuple:
-    """The fields of ``COMPARISON``. Both tables are enlarged until their difference peels."""
-    versions = paragraph_digests(old_text), paragraph_digests(new_text)
-    old, new = (Sketch.of(digests, cells) for digests in versions)
-    fingerprints = old.encode(), new.encode()
-    while (difference := old.difference(new)) is None:
-        cells *= _GROWTH
-        old, new = (Sketch.of(digests, cells) for digests in versions)
-    removed, added = difference
-    n_old = sum(old.counts) // _TABLES
-    in_either = n_old + len(added)
-    likeness = (n_old - len(removed)) / in_either if in_either else 1.0
-    return *fingerprints, removed, added, likeness, cells
+    def decode(cls, fingerprints: Iterable[str]) -> Sketches:
+        return cls(np.stack([np.frombuffer(base64.b64decode(one), _CELL) for one in fingerprints]))
+
+    def encode(self) -> list[str]:
+        return [base64.b64encode(row.tobytes()).decode() for row in self.cells]
+
+    def _add(self, digests: Digests, signs: np.ndarray) -> None:
+        flat, width = self.cells.reshape(-1), self.cells.shape[1] // _TABLES
+        checksums = _checksums(digests.values)
+        for table in range(_TABLES):
+            place = batches.scramble(digests.values + np.uint64(table)) % np.uint64(width)
+            at = (digests.rows * _TABLES + table) * width + place.view(np.int64)
+            np.add.at(flat["count"], at, signs)
+            np.bitwise_xor.at(flat["digest"], at, digests.values)
+            np.bitwise_xor.at(flat["checksum"], at, checksums)
+
+    def difference(self, other: Sketches) -> tuple[Digests, np.ndarray, np.ndarray]:
+        """Row by row, the digests in which two sets of sketches differ, by peeling all at once.
+
+        Also returns their signs, 1 for those only here and -1 for those only in ``other``, and the
+        rows that have too many to tell. These give no digests.
+        """
+        rest = Sketches(self.cells.copy())
+        rest.cells["count"] -= other.cells["count"]
+        for field in ("digest", "checksum"):
+            rest.cells[field] ^= other.cells[field]
+        peeled = []
+        while not peeled or len(peeled[-1][0]):
+            rows, places = np.nonzero(np.abs(rest.cells["count"]) == 1)
+            alone = rest.cells[rows, places]
+            pure = np.flatnonzero(_checksums(alone["digest"]) == alone["checksum"])
+            # A digest may be alone in several of its cells.
+            identities = alone["digest"][pure] + rows[pure].view(np.uint64)
+            pure = pure[np.unique(identities, return_index=True)[1]]
+            found, signs = Digests(rows[pure], alone["digest"][pure]), alone["count"][pure]
+            rest._add(found, -signs)
+            peeled.append((*found, signs))
+        rows, values, signs = map(np.concatenate, zip(*peeled))
+        failed = rest.cells["count"].any(axis=1) | rest.cells["digest"].any(axis=1)
+        sound = ~failed[rows]
+        return Digests(rows[sound], values[sound]), signs[sound], np.flatnonzero(failed)
+
+
+def _compare(old_texts: pa.Array, new_texts: pa.Array, cells: int) -> batches.Columns:
+    """The fields of ``COMPARISON``. Both tables are doubled until their difference peels."""
+    n_texts, versions = len(old_texts), [*map(digest_paragraphs, (old_texts, new_texts))]
+    fingerprints = [Sketches.of(digests, n_texts, cells).encode() for digests in versions]
+    open_rows, needed, found = np.arange(n_texts), np.zeros(n_texts, np.int32), []
+    while len(open_rows):
+        old, new = (Sketches.of(one.of_rows(open_rows), len(open_rows), cells) for one in versions)
+        changed, signs, failed = old.difference(new)
+        found.append((open_rows[changed.rows], changed.values.view(np.int64), signs))
+        needed[open_rows] = cells
+        open_rows, cells = open_rows[failed], 2 * cells
+    rows, values, signs = map(np.concatenate, zip(*found))
+    order = np.lexsort((values, rows))
+    sides = [order[signs[order] == sign] for sign in (1, -1)]
+    n_removed, n_added = sizes = [np.bincount(rows[side], minlength=n_texts) for side in sides]
+    n_old = np.bincount(versions[0].rows, minlength=n_texts)
+    in_either = n_old + n_added
+    likeness = np.divide(n_old - n_removed, in_either, out=np.ones(n_texts), where=in_either > 0)
+    lists = [batches.as_lists(values[side], lengths) for side, lengths in zip(sides, sizes)]
+    return [*fingerprints, *lists, likeness, needed]
 
 
 def fingerprint_documents(docs: DataFrame, cells: int = CELLS) -> DataFrame:
@@ -155,8 +174,8 @@ def fingerprint_documents(docs: DataFrame, cells: int = CELLS) -> DataFrame:
     """
 
     def fingerprint(batch: pa.RecordBatch) -> batches.Columns:
-        texts = batch["text"].to_pylist()
-        return [batch["doc_id"], [Sketch.of(paragraph_digests(t), cells).encode() for t in texts]]
+        sketches = Sketches.of(digest_paragraphs(batch["text"]), len(batch), cells)
+        return [batch["doc_id"], sketches.encode()]
 
     texts = keyed_texts(docs).drop("doc")
     return batches.map_batches(texts, fingerprint, "doc_id long, fingerprint string")
@@ -173,11 +192,15 @@ def compare_versions(
     column that is already named ``into`` is replaced.
     """
     ship_library(versions.sparkSession)
-    fields = pa.struct(batches.arrow_schema(COMPARISON))
+    schema = batches.arrow_schema(COMPARISON)
 
     @F.arrow_udf(COMPARISON)
     def compare(old_texts: pa.Array, new_texts: pa.Array) -> pa.Array:
-        pairs = zip(old_texts, new_texts)
-        return pa.array([_compare(a.as_py(), b.as_py(), cells) for a, b in pairs], fields)
+        sizes = sum(pc.binary_length(t).fill_null(0).to_numpy() for t in (old_texts, new_texts))
+        parts = [
+            pa.record_batch(_compare(old_texts[rows], new_texts[rows], cells), schema)
+            for rows in batches.slices_by_size(sizes)
+        ]
+        return pa.concat_batches(parts).to_struct_array()
 
     return versions.withColumn(into, compare(as_column(old), as_column(new)))
