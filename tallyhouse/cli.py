@@ -406,11 +406,18 @@ def look_up_achievements(spark: SparkSession, options: Options) -> DataFrame:
     return look_up(VersionedTable(spark, options.table), options.game)
 
 
-@_command(_required("--input", "Parquet file or folder of reviews"), _REVIEWS)
+@_command(
+    _required("--input", "file or folder of reviews"),
+    _REVIEWS,
+    _option("--format", "format of the input", choices=FORMATS, default=FORMATS[0]),
+    *_CSV,
+)
 def load_reviews(spark: SparkSession, options: Options) -> DataFrame:
     """Create or replace the stored reviews table."""
-    rows = read_parquet(spark, options.input, SCHEMAS["game_reviews"])
-    return reviews.store_reviews(VersionedTable(spark, options.table), rows)
+    table = VersionedTable(spark, options.table)
+    if options.format == "csv":
+        return reviews.load_reviews_csv(table, options.input, _dialect(options))
+    return reviews.store_reviews(table, read_parquet(spark, options.input, SCHEMAS["game_reviews"]))
 
 
 @_command(_REVIEWS, _DATA, *_CORRECTIONS)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent
 from tallyhouse.operators.categories import Tiers, attach_segment, frequency_tiers, value_counts
+from tallyhouse.operators.crosstab import Crosstab
 from tallyhouse.operators.ordering import top_k
 from tallyhouse.operators.outliers import attach_upper_fence
 from tallyhouse.plans.startups.cleaning import UNKNOWN_MARKET
 from tallyhouse.sources.tables import FUNDING_COLUMNS
+from tallyhouse.workspace import materialize
 
 # A niche market has at most 35 companies, a mid market at most 120, and a mass market more.
 MARKET_TIERS = Tiers({"niche": 35, "mid": 120}, top="mass")
@@ -79,3 +81,10 @@ def study_table(flagged: DataFrame, min_rounds: int = MIN_YEARLY_ROUNDS) -> Data
         .where(F.col("funding_rounds") >= min_rounds)
     )
     return typical.join(F.broadcast(active_years), "mid_funding_year", "left_semi")
+
+
+def country_crosstab(companies: DataFrame) -> Crosstab:
+    """Companies by country and market. Small markets are many, so this grows very wide."""
+    located = companies.where(F.col("country_code").isNotNull())
+    cells = located.groupBy("country_code", "market").agg(F.count("*").alias("companies"))
+    return Crosstab(materialize(cells, "cells"), "country_code", "market", "companies")

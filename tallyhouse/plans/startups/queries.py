@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.startups import cleaning, funding, jobs, markets, stages
+from tallyhouse.sources.layouts import publish_wide, read_wide_cells
 from tallyhouse.sources.tables import FUNDING_COLUMNS, load_table
+from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.workspace import materialize, scratch_path
 
 
@@ -69,6 +71,15 @@ def startup_market_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.market_tiers(_companies(spark, data_dir))
 
 
+def startup_market_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies by country and market, as stored in a table with a column for every market."""
+    table = VersionedTable(spark, scratch_path(spark, "crosstab"))
+    publish_wide(markets.country_crosstab(_companies(spark, data_dir)), table)
+    cells = read_wide_cells(table, "companies")
+    # A table without any market has no column to take the type from.
+    return cells.withColumn("companies", cells["companies"].cast("bigint"))
+
+
 def startup_market_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies whose total funding is unusually high for their market segment."""
     companies = _stored(spark, data_dir, *stages.OUTLIER_INPUTS)

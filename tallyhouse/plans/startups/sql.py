@@ -108,6 +108,11 @@ SELECT market, count(*) AS companies,
 FROM ({CLEAN_COMPANIES}) WHERE market <> 'unknown' GROUP BY market
 """
 
+COMPANIES_BY_COUNTRY_AND_MARKET = f"""
+SELECT country_code, market, count(*) AS companies
+FROM ({_DISTINCT_COMPANIES}) WHERE country_code IS NOT NULL GROUP BY ALL
+"""
+
 _FENCED_COMPANIES = f"""
 SELECT *, q[2] + 1.5 * (q[2] - q[1]) AS upper_fence, funding_total_usd > upper_fence AS is_outlier
 FROM (SELECT *, quantile_cont(funding_total_usd, [0.25, 0.75]) OVER (PARTITION BY segment) AS q

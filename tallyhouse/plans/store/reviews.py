@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import changes
 from tallyhouse.plans.store.model import REVIEW_COUNTERS
+from tallyhouse.sources.csv_dialect import STANDARD, Dialect
+from tallyhouse.sources.csv_files import convert_strictly, read_text_cells
+from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.workspace import materialize
 
@@ -78,6 +81,12 @@ def store_reviews(table: VersionedTable, reviews: DataFrame) -> DataFrame:
     return table.publish(counted, before_commit=check)
 
 
+def load_reviews_csv(table: VersionedTable, path: str, dialect: Dialect = STANDARD) -> DataFrame:
+    """:func:`store_reviews` from CSV files with headers, such as an earlier export."""
+    cells = read_text_cells(table.spark, path, dialect)
+    return store_reviews(table, convert_strictly(cells, SCHEMAS["game_reviews"]))
+
+
 def correct(table: VersionedTable, games: DataFrame, steps: Sequence[Correction]) -> Corrected:
     """Apply corrections in order, in one rewrite of the table that shuffles none of its rows.
 

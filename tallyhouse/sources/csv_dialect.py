@@ -72,7 +72,9 @@ class Dialect:
                 reader = spark.read.options(**settings, recursiveFileLookup=True)
                 patterns = [path] if paths == list(sizes) else [*map(files.literal_pattern, paths)]
                 columns = parts[0].schema if parts else schema
-                parts.append(reader.csv(patterns, columns, multiLine=multiline, lineSep=line_end))
+                part = reader.csv(patterns, columns, multiLine=multiline, lineSep=line_end)
+                # Files without a single line have no header to take the columns from.
+                parts += [part] if part.columns else []
         return reduce(DataFrame.union, parts or [spark.read.options(**settings).csv(path, schema)])
 
     def _line_end_of(self, spark: SparkSession, path: str) -> str | None:

@@ -94,4 +94,5 @@ def refuse_absent_columns(rows: DataFrame) -> DataFrame:
     checked = rows.where(F.when(is_lacking, F.raise_error(complaint)).otherwise(True))
     # No later filter is moved ahead of an observation, where it could hide a file's first row.
     counted = checked.observe("arrivals", F.count("*").alias("rows"))
+    # A computed column has no default, which would otherwise be stored with the results.
     return counted.select(*(F.coalesce(as_column(name)).alias(name) for name in marks))

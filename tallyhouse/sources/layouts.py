@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from datetime import datetime
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import quoted
 from tallyhouse.functions.dates import wall_clock
 from tallyhouse.operators.crosstab import Crosstab
 from tallyhouse.operators.ordering import slice_in_order
+from tallyhouse.operators.reshape import union_all
 from tallyhouse.sources import files
 from tallyhouse.sources.versioned import VersionedTable
 from tallyhouse.workspace import estimated_bytes
@@ -108,6 +112,20 @@ def read_wide(table: VersionedTable) -> Iterator[DataFrame]:
             yield table.spark.read.parquet(f"{folder}/{name}")
 
 
+def read_wide_cells(table: VersionedTable, value: str) -> DataFrame:
+    """The filled cells of all stored groups in long form, under their original labels."""
+    labels = table.spark.read.parquet(f"{table.current_folder()}/labels")
+
+    def cells(number: int, group: DataFrame) -> DataFrame:
+        row, *columns = map(quoted, group.columns)
+        every_cell = f"posexplode(array({', '.join(columns)})) AS (place, {quoted(value)})"
+        return group.selectExpr(row, f"{number}L AS column_group", every_cell)
+
+    stacked = union_all(starmap(cells, enumerate(read_wide(table)))).dropna(subset=value)
+    labelled = stacked.join(labels, ["column_group", "place"])
+    return labelled.select(stacked.columns[0], labels.columns[0], value)
+
+
 def within_period(
     stored: DataFrame, time: str, year: str, start: datetime, end: datetime
 ) -> DataFrame:

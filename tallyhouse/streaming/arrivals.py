@@ -22,7 +22,7 @@ _COLUMNAR_READER = {"spark.sql.parquet.enableVectorizedReader": "true"}
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A folder in which complete Parquet files appear and then never change.
+    """A folder in which complete Parquet files appear, at any depth, and then never change.
 
     Without ``poll_seconds`` a job takes the files that are there and stops, which suits a
     scheduler. With it, the job keeps running. ``files_per_batch`` limits the size of each step.
@@ -44,7 +44,7 @@ class Arrivals:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # By default a file is ignored if it was last modified a week before the newest one.
-        rows = reader.option("maxFileAge", "36500d").parquet(self.folder)
+        rows = reader.option("maxFileAge", "36500d").parquet(self.folder, recursiveFileLookup=True)
         return nans_to_nulls(refuse_absent_columns(rows))
 
     def start(

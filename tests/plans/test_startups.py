@@ -17,6 +17,7 @@ STATEMENTS = {
     queries.startup_repeated_names: sql.REPEATED_NAMES,
     queries.startup_year_coverage: sql.YEAR_COVERAGE,
     queries.startup_funding_fences: sql.FUNDING_FENCES,
+    queries.startup_market_crosstab: sql.COMPANIES_BY_COUNTRY_AND_MARKET,
 }
 STUDY_STATEMENTS = {
     queries.startup_clean: sql.CLEAN_COMPANIES,

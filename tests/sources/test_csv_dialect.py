@@ -101,6 +101,7 @@ def test_the_line_end_is_found_past_a_long_first_line(spark, tmp_path, name, mul
 
 def test_headed_files_of_all_kinds_give_the_same_types(spark, tmp_path, everything_is_large):
     (tmp_path / "2014").mkdir()
+    (tmp_path / "0 blank.csv").write_bytes(b"\r\r")
     (tmp_path / "2014" / "plain.csv").write_bytes(b"id,x\n" + b"1,a\rb\n" * 300)
     (tmp_path / "windows.csv").write_bytes(b"\r\nid,x\r\n" + b'2,"a\r\nb"\r\n' * 300)
     for prepare in (lambda: None, everything_is_large):

@@ -51,6 +51,9 @@ def test_other_tools_read_the_corrected_reviews_after_a_rerun(spark, data_dir, t
     )
     assert_rows(found.to_arrow_table(), expected)
 
+    main(["load-reviews", table, f"--input={current(output / 'csv')}", "--format=csv"])
+    assert_rows(VersionedTable(spark, str(tmp_path / "reviews")).read(), expected)
+
 
 def test_an_export_can_keep_the_order_of_the_snapshot(spark, table, tmp_path):
     table.publish(spark.range(5))

@@ -155,7 +155,8 @@ def test_a_polling_job_keeps_running_and_picks_up_new_files(spark, small_dir, tm
     stream = taxi.refresh_payment_summary(spark, polled, job.output)
     try:
         pq.write_table(job.rows, job.inbox / "_uploading")
-        (job.inbox / "_uploading").rename(job.inbox / "trips.parquet")
+        (job.inbox / "2026" / "03").mkdir(parents=True)
+        (job.inbox / "_uploading").rename(job.inbox / "2026" / "03" / "trips.parquet")
         stream.processAllAvailable()
         stream.processAllAvailable()
         assert stream.isActive
