@@ -15,7 +15,7 @@ from tallyhouse.llm.line_dedup import deduplicate_lines
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality import score_quality
 from tallyhouse.llm.sharding import SlotMapStore
-from tallyhouse.llm.substring_dedup import remove_repeated_substrings
+from tallyhouse.llm.substring_dedup import MIN_PASSAGE_WORDS, remove_repeated_substrings
 from tallyhouse.llm.token_counts import UnigramModel, count_tokens
 from tallyhouse.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 from tallyhouse.workspace import scratch_path
@@ -38,15 +38,16 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to strings of 400 bytes that occur more than once."""
-    n_removed = F.col("n_bytes") - F.length("kept")
-    return remove_repeated_substrings(_documents(spark, data_dir)).select(
+    """What each document loses to repeats of 400 bytes, and its repeats of over 50 words."""
+    docs, n_removed = _documents(spark, data_dir), F.col("n_bytes") - F.length("kept")
+    return remove_repeated_substrings(docs, passage_words=MIN_PASSAGE_WORDS).select(
         "doc_id",
         "n_bytes",
         n_removed.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
-        (n_removed > 0).alias("has_repeat"),
+        ((n_removed > 0) | (F.col("n_passage_words") > 0)).alias("has_repeat"),
+        "n_passage_words",
         (n_removed / F.greatest("n_bytes", F.lit(1))).alias("removed_share"),
     )
 

@@ -5,6 +5,9 @@ parting equal strings. The *anchor* of a window of text is the smallest hash of
 inside it, and a *fragment* is a run of windows with one anchor. Equal windows have equal anchors,
 so a shard that has all fragments of an anchor finds all their repeats. A fragment whose anchor
 occurs nowhere else is never moved, and copies of a fragment travel as one row with a count.
+
+A passage of many short words may be too few bytes to be removed. The same search finds it in a
+spelling of the texts that has a fixed number of bytes for each word.
 """
 
 from __future__ import annotations
@@ -20,12 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import batches
-from tallyhouse.llm.documents import keyed_texts
+from tallyhouse.llm.documents import KEY_TYPE, keyed_texts
 from tallyhouse.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tallyhouse.llm.totals import join_totals
 from tallyhouse.workspace import Store, materialize, working_tables
 
 MIN_REPEAT_BYTES = 400
+MIN_PASSAGE_WORDS = 51
 SHARD_BYTES = 1 << 20
 # The fragments of an anchor that has more different ones are cut again by longer anchors.
 CROWDED_FRAGMENTS = 2048
@@ -34,7 +38,10 @@ ANCHOR_SHARES = (0.32, 0.8, 0.96, 1.0)
 
 _CUT_BATCH_BYTES = 1 << 17
 _WORD_BYTES = 8
+_WORD_SYMBOL = np.dtype("<u2")
 _FRAGMENT = "start int, length int, anchor long, digest binary, periodic boolean"
+_RESULT = """doc_id long, n_bytes long, removed array<struct<low: long, high: long>>, kept binary,
+    n_passage_words long"""
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -136,19 +143,22 @@ def _repeated_ranges(
     fragments = store(_fetch(texts, join_totals(variants, rivals, "anchor")), "fragments")
 
     crowded = (F.col("rivals") > CROWDED_FRAGMENTS) & F.lit(len(anchor_shares) > 1)
-    n_bytes, n_crowded = fragments.agg(F.sum("length"), F.count_if(crowded)).first()
+    # Copies cover each other, so they need sorting only for the sake of their anchor's rivals.
+    is_settled = (F.col("copies") > 1) & (crowded | (F.col("rivals") == 1))
+    is_sorted = ~crowded & ~is_settled
+    totals = F.sum(F.when(is_sorted, F.col("length"))), F.count_if(crowded)
+    n_bytes, n_crowded = fragments.agg(*totals).first()
     shard = F.pmod("anchor", F.lit((n_bytes or 0) // SHARD_BYTES + 1))
     ranges = batches.map_groups(
-        fragments.where(~crowded).select("digest", "copies", "text", shard.alias("shard")),
+        fragments.where(is_sorted).select("digest", "copies", "text", shard.alias("shard")),
         "shard",
         partial(_search_shard, window=window),
         "digest binary, low int, high int",
-    )
+    ).union(fragments.where(is_settled).select("digest", F.lit(0), "length"))
     if n_crowded:
         crowd = fragments.where(crowded).withColumnRenamed("digest", "owner")
-        copied = crowd.where(F.col("copies") > 1).select("owner", F.lit(0), "length")
         finer = _repeated_ranges(crowd.select("owner", "text"), window, anchor_shares[1:], store)
-        ranges = ranges.union(copied).union(finer)
+        ranges = ranges.union(finer)
     start = F.col("start")
     return shared.join(ranges, "digest").select(
         "owner", (start + F.col("low")).alias("low"), (start + F.col("high")).alias("high")
@@ -172,10 +182,42 @@ def _cut_out(batch: pa.RecordBatch) -> batches.Columns:
         edges = [0, *(edge for span in merged for edge in span), len(text)]
         kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
         removed.append([tuple(span) for span in merged])
-    return [batch["doc_id"], np.diff(offsets), removed, kept]
+    return [batch["doc_id"], np.diff(offsets), removed, kept, batch["n_passage_words"]]
+
+
+def _ranges_per_owner(texts: DataFrame, window: int, store: Store) -> DataFrame:
+    in_order = F.sort_array(F.collect_set(F.struct("low", "high")))
+    ranges = _repeated_ranges(texts, window, ANCHOR_SHARES, store)
+    return ranges.groupBy("owner").agg(in_order.alias("ranges"))
+
+
+def _spell_by_words(batch: pa.RecordBatch) -> batches.Columns:
+    words = batches.Words.of(batch["text"])
+    symbols = batches.hash_strings(words.spellings).astype(_WORD_SYMBOL)[words.codes]
+    offsets = batches.offsets_of(words.counts) * _WORD_SYMBOL.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(symbols)]
+    return [batch["doc"], pa.Array.from_buffers(pa.large_binary(), len(batch), buffers)]
+
 
+def _passage_words(docs: DataFrame, min_words: int) -> DataFrame:
+    """How many words of each ``owner`` lie in a run of ``min_words`` that occurs elsewhere."""
 
-def remove_repeated_substrings(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES) -> DataFrame:
+    def extend(union: Column, more: Column) -> Column:
+        added = F.greatest(more.high - F.greatest(more.low, union.end), F.lit(0))
+        return F.struct(F.greatest(more.high, union.end).alias("end"), (union.n + added).alias("n"))
+
+    nothing = F.struct(F.lit(0).alias("end"), F.lit(0).alias("n"))
+    n_words = F.floor(F.aggregate("ranges", nothing, extend).n / _WORD_SYMBOL.itemsize)
+    with working_tables(docs.sparkSession, "passages") as store:
+        texts = keyed_texts(docs).drop("doc_id")
+        spelled = batches.map_batches(texts, _spell_by_words, f"owner {KEY_TYPE}, text binary")
+        found = _ranges_per_owner(store(spelled, "words"), min_words * _WORD_SYMBOL.itemsize, store)
+        return materialize(found.select("owner", n_words.alias("n_passage_words")), "passages")
+
+
+def remove_repeated_substrings(
+    docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTES, passage_words: int | None = None
+) -> DataFrame:
     """Remove each byte covered by a string of ``min_bytes`` that also starts anywhere else.
 
     One row per input row: ``doc_id``, ``n_bytes``, the maximal ``removed`` spans as byte offsets
@@ -183,18 +225,23 @@ def remove_repeated_substrings(docs: DataFrame, min_bytes: int = MIN_REPEAT_BYTE
     Every occurrence goes, the first too; occurrences may overlap but never cross documents. So
     repeated rows erase each other unless they are shorter than ``min_bytes``. A null text is empty,
     a null id is returned as such, other columns are ignored and an empty table gives no rows.
+
+    With ``passage_words``, the column ``n_passage_words`` counts the words covered by a run of so
+    many that also occurs elsewhere, however few bytes it has and whatever white space parts them.
+    Words are compared as 16-bit hashes, and nothing more is removed.
     """
-    if min_bytes < _WORD_BYTES:
-        raise ValueError(f"min_bytes must be at least {_WORD_BYTES}")
+    if min_bytes < _WORD_BYTES or (passage_words or _WORD_BYTES) < _WORD_BYTES:
+        raise ValueError(f"min_bytes and passage_words must be at least {_WORD_BYTES}")
     texts = keyed_texts(docs).select(
         F.col("doc").alias("owner"), "doc_id", F.col("text").cast("binary").alias("text")
     )
     with working_tables(docs.sparkSession, "substring-dedup") as store:
-        ranges = _repeated_ranges(texts.drop("doc_id"), min_bytes, ANCHOR_SHARES, store)
-        in_order = F.sort_array(F.collect_set(F.struct("low", "high")))
-        found = materialize(ranges.groupBy("owner").agg(in_order.alias("ranges")), "repeats")
-    marked = texts.join(found, "owner", "left").select(
-        "doc_id", "text", F.coalesce("ranges", F.array()).alias("ranges")
-    )
-    schema = "doc_id long, n_bytes long, removed array<struct<low: long, high: long>>, kept binary"
-    return batches.map_batches(marked, _cut_out, schema)
+        found = materialize(_ranges_per_owner(texts.drop("doc_id"), min_bytes, store), "repeats")
+    marked = texts.join(found, "owner", "left")
+    if passage_words:
+        marked = marked.join(_passage_words(docs, passage_words), "owner", "left")
+    counted = F.coalesce("n_passage_words", F.lit(0)) if passage_words else F.lit(0)
+    ranges = F.coalesce("ranges", F.array()).alias("ranges")
+    marked = marked.select("doc_id", "text", ranges, counted.alias("n_passage_words"))
+    cut = batches.map_batches(marked, _cut_out, _RESULT)
+    return cut if passage_words else cut.drop("n_passage_words")

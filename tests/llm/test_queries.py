@@ -48,13 +48,14 @@ def test_near_duplicates_match_sql(spark, plain_dir, query, statement):
 
 
 def test_repeated_substrings_match_brute_force(spark, small_dir):
-    found = brute_force(read(small_dir, "documents", "doc_id", "text"), 400)
+    documents = read(small_dir, "documents", "doc_id", "text")
+    found = zip(brute_force(documents, 400), passage_words(documents, 51))
     assert_rows(
         queries.repeated_substrings(spark, small_dir),
         [
             (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-            + (bool(spans), (size - len(kept)) / max(size, 1))
-            for doc_id, size, spans, kept in found
+            + (bool(spans or words), words, (size - len(kept)) / max(size, 1))
+            for (doc_id, size, spans, kept), words in found
         ],
     )
 

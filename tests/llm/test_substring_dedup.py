@@ -30,6 +30,15 @@ def brute_force(documents, window):
         yield doc_id, len(text), spans, bytes(byte for byte, mark in zip(text, marks) if not mark)
 
 
+def passage_words(documents, width):
+    """For each document, how many words lie in a run of ``width`` that occurs twice."""
+    texts = [(text or "").encode().split() for _, text in documents]
+    runs = [[tuple(run[at : at + width]) for at in range(len(run) - width + 1)] for run in texts]
+    seen = Counter(run for of_text in runs for run in of_text)
+    repeated = [[at for at, run in enumerate(of_text) if seen[run] > 1] for of_text in runs]
+    return [len({at + step for at in starts for step in range(width)}) for starts in repeated]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 3), max_size=40), st.integers(1, 9))
 def test_suffixes_and_common_prefixes_equal_those_of_plain_sorting(period, repeats):
@@ -61,6 +70,23 @@ def test_repeats_of_400_bytes_go_and_shorter_ones_stay(spark):
     assert_rows(remove_repeated_substrings(corpus(spark, documents)), expected)
 
 
+def test_passages_of_over_50_words_are_counted_however_few_bytes_they_have(spark):
+    chance = random.Random(3)
+    passage, shorter = (" ".join(chance.choices("abcdef", k=size)) for size in (51, 50))
+    documents = [
+        (1, f"one {passage} two {shorter} three"),
+        (2, f"four {shorter} five {passage}".replace(" a", "\n a")),
+        (3, "again " * 60),
+        *odd_documents(),
+    ]
+    counts = passage_words(documents, 51)
+    assert counts[:3] == [51, 51, 60]
+    assert_rows(
+        remove_repeated_substrings(corpus(spark, documents), passage_words=51),
+        [(*row, count) for row, count in zip(brute_force(documents, 400), counts)],
+    )
+
+
 def test_crowded_anchors_are_cut_again_without_losing_a_repeat(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "CROWDED_FRAGMENTS", 2)
     monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 2000)
