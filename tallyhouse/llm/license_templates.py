@@ -33,6 +33,13 @@ _GNU_VERSIONS = {
     "AGPL-3.0": ("Affero General", "3"),
 }
 
+# Whether later versions apply too: the identifier's suffix, and how notices say it.
+_GNU_REACH = {
+    "": ("",),
+    "-only": (" only",),
+    "-or-later": (" or later", ", or (at your option) any later version"),
+}
+
 # The names under which licences appear in short notices.
 NAMES = {
     "MIT": ("the MIT License",),
@@ -47,9 +54,9 @@ NAMES = {
     "EPL-2.0": ("the Eclipse Public License 2.0",),
     "BSL-1.0": ("the Boost Software License, Version 1.0",),
     **{
-        f"{spdx}{suffix}": (f"the GNU {kind} Public License, version {version}{reach}",)
+        spdx + suffix: [f"the GNU {kind} Public License, version {version}{end}" for end in endings]
         for spdx, (kind, version) in _GNU_VERSIONS.items()
-        for suffix, reach in {"": "", "-only": " only", "-or-later": " or later"}.items()
+        for suffix, endings in _GNU_REACH.items()
     },
     "CC0-1.0": ("CC0 1.0",),
     **{

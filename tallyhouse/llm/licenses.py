@@ -35,18 +35,19 @@ QUALIFIERS = frozenset("not never later".split())
 DECISIVE_WORDS = NEGATIONS | frozenset(
     "lesser library affero only later nc nd sa noncommercial noderivatives sharealike".split()
 )
-# So many of the templates that save the most bytes are compared with a block.
-WINNERS = 12
+# So many of the templates that save the most bytes are compared with a block. The versions and
+# openings of one licence save nearly the same, and a GNU licence has sixteen of them.
+WINNERS = 24
 # One in so many of a template's words may differ, unless a decisive one does.
 WORDS_PER_DIFFERENCE = 10
 
 _CUE = re.compile(CUE)
 _WORD = re.compile(r"(?i)\w+(?:(?<=n)['’]t\b|(?:\.\d+)*)")
-_IDENTIFIER = r"\w(?:[\w.:-]*\w)?\+?"
-_OPERAND = rf"[( ]*{_IDENTIFIER}(?: *\))*"
+_IDENTIFIER = r"\w(?:[\w.:-]*\w)?(?: \d\.\d)?\+?"
+_OPERAND = rf"(?:\( *)*{_IDENTIFIER}(?: *\))*"
 _TAGGED = re.compile(
     rf"""(?i)(?:(?P<formal>{TAG})|\blicen[cs]e["']? ?[:=])[ \t"']*"""
-    rf"(?P<expression>{_OPERAND}(?: +(?:AND|OR|WITH)\b{_OPERAND})*)"
+    rf"(?P<expression>{_OPERAND}(?: +(?:AND|OR|WITH)\b *{_OPERAND})*)"
 )
 # A stop, a line that starts a sentence, or a conjunction that brings a statement of its own.
 _CLAUSE_BREAK = re.compile(
@@ -100,7 +101,7 @@ def compare_wording(template: list[str], block: list[str]) -> tuple[int, int, li
 
 
 def _denials(before: str, notice: str, after: str) -> list[str]:
-    """The words in a notice's own clause that deny or widen it."""
+    """The words in a notice's own clause that deny or widen it, as in "not" or "License-like"."""
     breaks = _CLAUSE_BREAK.finditer(before + notice)
     opening = before[max((gap.end() for gap in breaks if gap.end() <= len(before)), default=0) :]
     # A single comma before the notice ends the clause, while a pair only encloses an aside.
@@ -108,7 +109,8 @@ def _denials(before: str, notice: str, after: str) -> list[str]:
         opening = ""
     closing = re.split(r"[,:](?!\s*or\b)", _CLAUSE_BREAK.split(after)[0])[0]
     denying = [word for word in _words(opening) if word in NEGATIONS]
-    return denying + [word for word in _words(closing) if word in QUALIFIERS]
+    attached = re.findall(r"\A-(\w+)", after)
+    return denying + attached + [word for word in _words(closing) if word in QUALIFIERS]
 
 
 class _Contest:
@@ -171,8 +173,10 @@ class Scanner:
 
     def _best_notice(self, words: list[str]) -> Notice | None:
         """The confirmed winner that explains most words, else the best one that is half there."""
-        readings = []
+        readings, present = [], set(words)
         for name, wording, saved in self._sentences.winners(words):
+            if 2 * len(present.intersection(wording)) <= len(set(wording)):
+                continue
             start, end, missing, added = compare_wording(wording, words)
             differing = missing + added
             confirmed = len(differing) <= len(wording) // WORDS_PER_DIFFERENCE and all(

@@ -110,6 +110,7 @@ def outcomes(scanner, text):
         ("This work is not, and never was, licensed under the MIT License.", False),
         ("None of the code, data or text is\nlicensed under the MIT License.", False),
         ("Code released under the MIT License cannot be merged.", False),
+        ("Licensed under the MIT License-like terms below.", False),
         ("This isn’t a product, but it is licensed under the MIT License.", True),
         ("This is not part of the game and is licensed under the MIT License.", True),
         ("Do not edit\nLicensed under the MIT License with no warranty.", True),
@@ -134,6 +135,7 @@ def test_a_notice_counts_unless_its_own_clause_denies_it(scanner, text, confirme
         ("License: CC BY-NC 4.0", ["CC-BY-NC-4.0"]),
         ("License: MIT No Attribution License", ["MIT-0"]),
         ("Released under the GNU General Public License, version 2 or later", ["GPL-2.0-or-later"]),
+        ("License: Apache 2.0", ["Apache-2.0"]),
         ("License: pending", []),
     ],
 )
