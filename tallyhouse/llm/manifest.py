@@ -235,6 +235,7 @@ class Manifest:
         ``folded_root`` and whether the row is ``verified``. A row's leaf is the first equal one, or
         else the first with its id. A row with an unknown id has nulls and isn't verified.
         """
+        # Inside this block, joins split an id that many rows claim.
         with working_tables(docs.sparkSession, "claims"):
             claims = materialize(self._locate(docs), "claims")
         proven = self.prove(claims.where(F.col("run").isNotNull()))

@@ -152,7 +152,8 @@ def fit_ranker(measured: DataFrame, preferences: DataFrame, ridge: float = RIDGE
     with working_tables(measured.sparkSession, "ranker") as store:
         differences = store(_differences(measured, preferences), "differences")
         weights = _minimise(lambda trial: _logistic_loss(differences, trial), ridge)
-    return Ranker(tuple(weights.tolist()))
+    # Rounding hides the order in which the tasks' sums happened to be added.
+    return Ranker(tuple(weights.round(6).tolist()))
 
 
 def _quantile(strengths: DataFrame, share: float) -> float:
