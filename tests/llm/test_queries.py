@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm import queries, sql
 from tallyhouse.llm.documents import tokenizer_file
 from tallyhouse.sources.tables import table_path
-from tests.llm.test_substring_dedup import brute_force
+from tests.llm.test_substring_dedup import brute_force, passage_words
 from tests.support import assert_rows, rows_of
 
 QUERIES = [
