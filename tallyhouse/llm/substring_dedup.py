@@ -15,9 +15,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,7 @@ CROWDED_FRAGMENTS = 2048
 # Anchor lengths as shares of the window. Under the last, only equal windows share an anchor.
 ANCHOR_SHARES = (0.32, 0.8, 0.96, 1.0)
 
+_SHARD_ANCHOR_SHARE = 0.8
 _CUT_BATCH_BYTES = 1 << 17
 _WORD_BYTES = 8
 _WORD_SYMBOL = np.dtype("<u2")
@@ -69,10 +72,18 @@ def _anchors(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarr
     return anchors, np.flatnonzero(anchors == hashes[: len(data)])
 
 
-def _cut(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> batches.Columns:
-    """The fragments of each text: owner, start, length, anchor, digest, and whether periodic."""
-    data, offsets = batches.raw_bytes(batch["text"])
-    anchors, leading = _anchors(data, window, anchor_bytes)
+class _Runs(NamedTuple):
+    """Runs of windows with one anchor: the row of each, and its bytes ``[start, end)``."""
+
+    rows: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    anchors: np.ndarray
+    periodic: np.ndarray
+
+
+def _runs(data: np.ndarray, offsets: np.ndarray, window: int, anchor_share: float) -> _Runs:
+    anchors, leading = _anchors(data, window, max(round(window * anchor_share), _WORD_BYTES))
     edges = np.union1d(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, offsets)
     rows = np.searchsorted(offsets, edges[:-1], "right") - 1
     stops = np.minimum(edges[1:], offsets[rows + 1] - window + 1)
@@ -81,22 +92,46 @@ def _cut(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> batches.Colum
     pieces = np.maximum(-((edges[:-1] - stops) // window), 0)
     starts = edges[:-1].repeat(pieces) + window * batches.spans(np.zeros_like(pieces), pieces)
     rows, ends = rows.repeat(pieces), np.minimum(stops.repeat(pieces), starts + window) + window - 1
+    # A run can repeat within itself only if it goes on after an occurrence of its anchor.
+    periodic = np.searchsorted(leading, starts) < np.searchsorted(leading, ends - window)
+    return _Runs(rows, starts, ends, anchors[starts], periodic)
+
+
+def _cut(batch: pa.RecordBatch, window: int, anchor_share: float) -> batches.Columns:
+    """The fragments of each text: owner, start, length, anchor, digest, and whether periodic."""
+    data, offsets = batches.raw_bytes(batch["text"])
+    rows, starts, ends, anchors, periodic = _runs(data, offsets, window, anchor_share)
     view = memoryview(data)
     digests = [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-    # A fragment can repeat within itself only if it goes on after an occurrence of its anchor.
-    periodic = np.searchsorted(leading, starts) < np.searchsorted(leading, ends - window)
-    owners, anchors = batch["owner"].take(rows), batches.scramble(anchors[starts]).view(np.int64)
+    owners, anchors = batch["owner"].take(rows), batches.scramble(anchors).view(np.int64)
     return [owners, starts - offsets[rows], ends - starts, anchors, digests, periodic]
 
 
-def _search_shard(shard: pa.RecordBatch, window: int) -> batches.Columns:
-    """The byte ranges of a shard's fragments that are covered by windows occurring twice in it."""
-    data, offsets = batches.raw_bytes(shard["text"])
+def _contested(shard: pa.RecordBatch, window: int) -> np.ndarray:
+    """Which fragments may have a window in common with a fragment that has no copy.
+
+    Many meet in a shard only for a common line that is much shorter than a window. Equal windows
+    agree in their longer anchors too, and these tell such fragments apart.
+    """
+    parts = []
+    for part in batches.bounded_slices(shard["text"], _CUT_BATCH_BYTES):
+        runs = _runs(*batches.raw_bytes(shard["text"][part]), window, _SHARD_ANCHOR_SHARE)
+        parts.append((runs.rows + part.start, runs.anchors, runs.periodic))
+    rows, anchors, periodic = map(np.concatenate, zip(*parts))
+    _, groups, sizes = np.unique(anchors, return_inverse=True, return_counts=True)
+    is_open = np.bincount(groups, shard["copies"].to_numpy()[rows] == 1) > 0
+    contested = is_open[groups] & ((sizes[groups] > 1) | periodic)
+    return np.bincount(rows, contested, len(shard)) > 0
+
+
+def _covered_ranges(fragments: pa.RecordBatch, window: int) -> batches.Columns:
+    """The byte ranges of the fragments that are covered by windows occurring twice among them."""
+    data, offsets = batches.raw_bytes(fragments["text"])
     # Symbol 1 parts the fragments and symbol 0 ends the shard.
     symbols = np.append(np.insert(data.astype(np.int16) + 2, offsets[1:], 1), np.int16(0))
-    starts, n_windows = offsets[:-1] + np.arange(len(shard)), np.diff(offsets) - window + 1
+    starts, n_windows = offsets[:-1] + np.arange(len(fragments)), np.diff(offsets) - window + 1
     weights = np.zeros(len(symbols), np.int8)
-    copies = np.minimum(shard["copies"].to_numpy(), 2)
+    copies = np.minimum(fragments["copies"].to_numpy(), 2)
     weights[batches.spans(starts, n_windows)] = copies.repeat(n_windows)
 
     order = suffix_array(symbols)
@@ -108,7 +143,20 @@ def _search_shard(shard: pa.RecordBatch, window: int) -> batches.Columns:
 
     first, past = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     rows = np.searchsorted(starts, first, "right") - 1
-    return [shard["digest"].take(rows), first - starts[rows], past - starts[rows] + window - 1]
+    return [rows, first - starts[rows], past - starts[rows] + window - 1]
+
+
+def _search_shard(shard: pa.RecordBatch, window: int) -> batches.Columns:
+    """The repeated byte ranges of a shard's fragments. One with copies repeats as a whole."""
+    contested = _contested(shard, window)
+    copied = np.flatnonzero(~contested & (shard["copies"].to_numpy() > 1))
+    lengths = pc.binary_length(shard["text"]).to_numpy()
+    found = [(copied, np.zeros_like(copied), lengths[copied])]
+    if contested.any():
+        rows, lows, highs = _covered_ranges(shard.filter(contested), window)
+        found.append((np.flatnonzero(contested)[rows], lows, highs))
+    rows, lows, highs = map(np.concatenate, zip(*found))
+    return [shard["digest"].take(rows), lows, highs]
 
 
 def _fetch(texts: DataFrame, variants: DataFrame) -> DataFrame:
@@ -127,8 +175,7 @@ def _repeated_ranges(
     texts: DataFrame, window: int, anchor_shares: Sequence[float], store: Store
 ) -> DataFrame:
     """Byte ranges ``[low, high)`` of each ``owner``'s text whose union is all that repeats."""
-    anchor_bytes = max(round(window * anchor_shares[0]), _WORD_BYTES)
-    cut = partial(_cut, window=window, anchor_bytes=anchor_bytes)
+    cut = partial(_cut, window=window, anchor_share=anchor_shares[0])
     owner_type = dict(texts.dtypes)["owner"]
     schema = f"owner {owner_type}, {_FRAGMENT}"
     cuts = store(batches.map_batches(texts, cut, schema, _CUT_BATCH_BYTES), "cuts")

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -51,6 +52,31 @@ def test_suffixes_and_common_prefixes_equal_those_of_plain_sorting(period, repea
     assert permuted_common_prefixes(symbols, order)[order].tolist() == [0, *shared]
 
 
+def shard_of(texts, copies):
+    return pa.record_batch({"digest": range(len(texts)), "copies": copies, "text": texts})
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.randoms(use_true_random=False))
+def test_a_shard_gives_the_ranges_of_counting_all_its_windows(chance):
+    parts = ["a" * 9, "ab" * 4, *("".join(chance.choices("abc", k=11)) for _ in range(3))]
+    texts = ["".join(chance.choices(parts, k=chance.randint(3, 6))) for _ in range(6)]
+    copies = chance.choices([1, 1, 3], k=len(texts))
+    rows, lows, highs = substring_dedup._search_shard(shard_of(texts, copies), 24)
+    found = {(row, at) for row, *ends in zip(rows.to_pylist(), lows, highs) for at in range(*ends)}
+    documents = [(row, text) for row, text in enumerate(texts) for _ in range(copies[row])]
+    spans = [(row, span) for row, _, removed, _ in brute_force(documents, 24) for span in removed]
+    assert found == {(row, at) for row, span in spans for at in range(span["low"], span["high"])}
+
+
+def test_fragments_that_share_only_a_short_line_are_not_sorted():
+    chance = random.Random(5)
+    line, passage = prose(chance, 60)[:200], prose(chance, 120)[:400]
+    texts = [f"{prose(chance, 40)}{common}{prose(chance, 40)}" for common in [line, passage] * 2]
+    contested = substring_dedup._contested(shard_of(texts, [1] * 4), 400)
+    assert contested.tolist() == [False, True, False, True]
+
+
 def test_repeats_of_400_bytes_go_and_shorter_ones_stay(spark):
     chance = random.Random(1)
     passage, shorter = ("".join(chance.choices("abcdef", k=size)) for size in (400, 399))
