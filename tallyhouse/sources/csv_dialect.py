@@ -10,9 +10,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,15 +21,13 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StructField, Struc
 from tallyhouse.functions.columns import as_column
 from tallyhouse.sources import files
 from tallyhouse.sources.csv_pieces import cut_between_records
+from tallyhouse.sources.line_ends import find_line_ends
 from tallyhouse.workspace import shuffle_partitions
 
 LINE_ENDS = {"lf": "\n", "crlf": "\r\n", "cr": "\r"}
 
 _LARGE_FILE_BYTES = 16 * 2**20
 _COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
-# Spark decodes these by itself, while the file system's own codecs lack them or need native code.
-_ONLY_SPARK_DECODES = (".gzip", ".zst", ".zstd")
-_FIRST_LOOK_BYTES, _LOOKS_AT_ONCE, _MOST_STRAY_RETURNS = 4096, 32, 100
 # Row ids from ``monotonically_increasing_id`` begin anew at a multiple of this in each partition.
 _IDS_PER_PARTITION = 2**33
 
@@ -60,10 +57,11 @@ class Dialect:
     ) -> DataFrame:
         """Read all files at or under ``path``, by position with a ``schema`` and else by header."""
         sizes = files.data_file_sizes(spark, path)
-        by_line_end: dict[str | None, dict[str, int]] = defaultdict(dict)
-        with ThreadPoolExecutor(_LOOKS_AT_ONCE) as pool:
-            for file, line_end in zip(sizes, pool.map(partial(self._line_end_of, spark), sizes)):
-                by_line_end[line_end][file] = sizes[file]
+        unknown = [file for file, size in sizes.items() if size and not self.line_end]
+        found = find_line_ends(spark, unknown, self.separator)
+        by_line_end: dict[str, dict[str, int]] = defaultdict(dict)
+        for file, size in sizes.items():
+            by_line_end[found.get(file, self.line_end or "\n")][file] = size
 
         settings = {"sep": self.separator, "escape": '"', "header": not schema, **options}
         share, parts = sum(sizes.values()) / shuffle_partitions(spark), []
@@ -77,29 +75,11 @@ class Dialect:
                 parts += [part] if part.columns else []
         return reduce(DataFrame.union, parts or [spark.read.options(**settings).csv(path, schema)])
 
-    def _line_end_of(self, spark: SparkSession, path: str) -> str | None:
-        """The declared line end, or what the file's start shows. None leaves it to the parser."""
-        if self.line_end or path.endswith(_ONLY_SPARK_DECODES):
-            return self.line_end
-        cell_start = rf"(?:\A|(?<=[\r\n])|(?<={re.escape(self.separator)}))"
-        length = _FIRST_LOOK_BYTES
-        while length:
-            start = files.read_start(spark, path, length)
-            text = start.decode("utf-8-sig", "replace")
-            text = re.sub(rf'{cell_start}(?:"[^"]*(?:"|\Z))+', "x", text)
-            length = 16 * length if len(start) == length else 0
-            if feed := re.search("\r?\n", text):
-                return feed[0]
-            # A few CR may be text in a long first line, whose end is still to come.
-            if text.count("\r") > (_MOST_STRAY_RETURNS if length else 0):
-                return "\r"
-        return "\n"
-
     def _divide(
         self,
         spark: SparkSession,
         sizes: Mapping[str, int],
-        line_end: str | None,
+        line_end: str,
         share: float,
         header: bool,
     ) -> dict[bool, list[str]]:

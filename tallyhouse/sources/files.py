@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
+from pathlib import PurePosixPath
 from time import monotonic, sleep
 from urllib.parse import quote
 
@@ -16,6 +17,16 @@ log = logging.getLogger(__name__)
 
 COMPLETION_MARKER = "_SUCCESS"
 
+# Spark decodes these by itself, while the file system's own codecs lack them or need native code.
+_JVM_DECODERS = {
+    ".gzip": "java.util.zip.GZIPInputStream",
+    ".zst": "com.github.luben.zstd.ZstdInputStream",
+    ".zstd": "com.github.luben.zstd.ZstdInputStream",
+}
+_ARROW_CODECS = {".bz2": "bz2", ".gz": "gzip", ".gzip": "gzip", ".zst": "zstd", ".zstd": "zstd"}
+# These have Hadoop's own framing, which PyArrow doesn't read.
+_HADOOP_FRAMED = (".deflate", ".lz4", ".snappy")
+
 _temporary_folders: set[str] = set()
 
 
@@ -78,7 +89,10 @@ def read_start(spark: SparkSession, path: str, length: int) -> bytes:
     codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
     stream = system.open(location)
     try:
-        stream = codec.createInputStream(stream) if codec else stream
+        if decoder := _JVM_DECODERS.get(PurePosixPath(path).suffix):
+            stream = getattr(spark._jvm, decoder)(stream)
+        elif codec:
+            stream = codec.createInputStream(stream)
         return bytes(stream.readNBytes(length))
     finally:
         stream.close()
@@ -109,6 +123,17 @@ def open_in_task(path: str) -> pa.NativeFile:
     return system.open_input_file(location)
 
 
+def tasks_can_decompress(path: str) -> bool:
+    return not path.endswith(_HADOOP_FRAMED)
+
+
+def read_start_in_task(path: str, length: int) -> bytes:
+    """:func:`read_start` for a Python task."""
+    codec = _ARROW_CODECS.get(PurePosixPath(path).suffix)
+    with pa.input_stream(open_in_task(path), compression=codec) as stream:
+        return stream.read(length)
+
+
 def create_in_task(path: str) -> pa.NativeFile:
     system, location = _locate_with_arrow(path)
     return system.open_output_stream(location)

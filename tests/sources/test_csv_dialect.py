@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import bz2
 import csv
 import gzip
 import random
+import zlib
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 
-from tallyhouse.sources import csv_dialect, csv_pieces
+from tallyhouse.sources import csv_dialect, csv_pieces, files, line_ends
 from tallyhouse.sources.csv_dialect import LINE_ENDS, Dialect
 from tallyhouse.sources.csv_files import (
     infer_types,
@@ -99,6 +102,59 @@ def test_the_line_end_is_found_past_a_long_first_line(spark, tmp_path, name, mul
     assert_rows(rows, [(1, first, False), (2, "b", False)])
 
 
+def zstandard(content):
+    return pa.compress(content, "zstd", asbytes=True)
+
+
+COMPRESSORS = {
+    "": bytes,
+    ".bz2": bz2.compress,
+    ".deflate": zlib.compress,
+    ".gz": gzip.compress,
+    ".gzip": gzip.compress,
+    ".zst": zstandard,
+    ".zstd": zstandard,
+}
+
+
+def write_in_every_form(folder):
+    """The same lines with each line end and compression, and the rows that they are."""
+    rows = []
+    for name, line_end in LINE_ENDS.items():
+        note = "xy" if name == "cr" else "x\ry"
+        text = line_end.join([f"1,{note}", '2,"a\r\nb"', "  ", ""]).encode()
+        for extension, compress in COMPRESSORS.items():
+            (folder / f"{name} [100%].csv{extension}").write_bytes(compress(text))
+            rows += [(1, note, False), (2, "a\r\nb", False), (None, None, True)]
+    (folder / "empty.csv.gzip").touch()
+    return rows
+
+
+def test_compression_does_not_change_the_rows(spark, tmp_path):
+    expected = write_in_every_form(tmp_path)
+    assert_rows(read_positional_csv(spark, str(tmp_path), SCHEMA), expected)
+
+
+def test_the_line_ends_of_many_files_are_found_by_tasks(spark, tmp_path, monkeypatch):
+    expected, opened, read_start = write_in_every_form(tmp_path), [], files.read_start
+
+    def watched(spark, path, length):
+        opened.append(path.rpartition(".")[2])
+        return read_start(spark, path, length)
+
+    monkeypatch.setattr(line_ends, "_FILES_PER_TASK", 4)
+    monkeypatch.setattr(files, "read_start", watched)
+    assert_rows(read_positional_csv(spark, str(tmp_path), SCHEMA), expected)
+    assert set(opened) == {"deflate"}
+
+
+@pytest.mark.parametrize("count", [150, 5000])
+def test_a_stray_line_feed_after_many_cr_lines_is_text_at_any_offset(spark, tmp_path, count):
+    (tmp_path / "rows.csv").write_bytes(b"1,a\r" * count + b"2,x\ny\r")
+    expected = [(1, "a", False)] * count + [(2, "x\ny", False)]
+    assert_rows(read_positional_csv(spark, str(tmp_path), SCHEMA), expected)
+
+
 def test_headed_files_of_all_kinds_give_the_same_types(spark, tmp_path, everything_is_large):
     (tmp_path / "2014").mkdir()
     (tmp_path / "0 blank.csv").write_bytes(b"\r\r")
