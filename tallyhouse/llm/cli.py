@@ -7,12 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import quality, queries
 from tallyhouse.llm.conversations import repair_conversations
 from tallyhouse.llm.documents import load_corpus_table
 from tallyhouse.llm.manifest import Manifest, build_manifest
 from tallyhouse.llm.packing import assemble_sequences, pack_documents
-from tallyhouse.llm.quality import score_quality
 from tallyhouse.llm.sharding import SLOTS, SlotMapStore, write_shards
 from tallyhouse.llm.substring_dedup import remove_repeated_substrings
 from tallyhouse.session import start_session
@@ -31,7 +30,7 @@ def _sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def _quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, ranked by what all labelled documents teach."""
     docs, labels = (load_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
-    return score_quality(docs, labels)
+    return quality.score_quality(docs, labels)
 
 
 def _conversation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +56,11 @@ _JOBS = {
 _SHARD_HELP = "The documents in shards of near-equal bytes, by the next version of a slot map."
 _MANIFEST_HELP = "The Merkle tree of the documents, with its root in manifest.json."
 _VERIFY_HELP = "Whether each document is as a manifest recorded it, with its proof."
+_MISSING_HELP = "The leaves of a manifest whose documents were removed or changed."
+_CHANGES_HELP = "The ids that were added, removed or changed between two manifests."
+_FIT_HELP = "The weights of a quality ranking in ranker.json, from preference pairs or labels."
+_FILTER_HELP = "The documents without the share that a fitted ranking finds weakest."
+_RANKER_FILE = "ranker.json"
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -72,22 +76,55 @@ def _parser() -> argparse.ArgumentParser:
     shard.add_argument("--shards", type=int, default=queries.SHARDS, help="number of shards")
     shard.add_argument("--slots", type=int, default=SLOTS, help="virtual slots of a new map")
     commands.add_parser("build-manifest", help=_MANIFEST_HELP, parents=[folders])
-    verify = commands.add_parser("verify", help=_VERIFY_HELP, parents=[folders])
-    verify.add_argument("--manifest", required=True, help="folder that build-manifest wrote")
+    for name, purpose in (("verify", _VERIFY_HELP), ("find-missing", _MISSING_HELP)):
+        check = commands.add_parser(name, help=purpose, parents=[folders])
+        check.add_argument("--manifest", required=True, help="folder that build-manifest wrote")
+    changes = commands.add_parser("compare-manifests", help=_CHANGES_HELP)
+    changes.add_argument("--old", required=True, help="manifest of the earlier version")
+    changes.add_argument("--new", required=True, help="manifest of the later version")
+    changes.add_argument("--output", required=True, help="new folder to write Parquet to")
+    fit = commands.add_parser("fit-quality", help=_FIT_HELP, parents=[folders])
+    fit.add_argument("--preferences", help="Parquet of winner_id and loser_id, in place of labels")
+    keep = commands.add_parser("filter-quality", help=_FILTER_HELP, parents=[folders])
+    keep.add_argument("--ranker", required=True, help="folder that fit-quality wrote")
+    keep.add_argument("--reject-share", type=float, required=True, help="from 0 to 1")
     return parser
 
 
+def _fit_quality(docs: DataFrame, options: argparse.Namespace) -> None:
+    spark = docs.sparkSession
+    if options.preferences:
+        pairs = spark.read.parquet(options.preferences)
+    else:
+        pairs = quality.preferences_from_labels(load_corpus_table(spark, options.data, "labels"))
+    measured = quality.measure_documents(docs)
+    ranker = quality.fit_ranker(measured, pairs)
+    ranker.save(spark, f"{options.output}/{_RANKER_FILE}")
+    print(f"agreement with the fitted pairs: {ranker.agreement(measured, pairs)}")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or start_session()
     if options.command in _JOBS:
         _JOBS[options.command](spark, options.data).write.parquet(options.output)
         return
+    if options.command == "compare-manifests":
+        old, new = (Manifest.load(spark, folder) for folder in (options.old, options.new))
+        new.changes_since(old).write.parquet(options.output)
+        return
     docs = load_corpus_table(spark, options.data, "documents")
     if options.command == "build-manifest":
         build_manifest(docs).save(options.output)
     elif options.command == "verify":
         Manifest.load(spark, options.manifest).verify(docs).write.parquet(options.output)
+    elif options.command == "find-missing":
+        Manifest.load(spark, options.manifest).missing_from(docs).write.parquet(options.output)
+    elif options.command == "fit-quality":
+        _fit_quality(docs, options)
+    elif options.command == "filter-quality":
+        ranker = quality.Ranker.load(spark, f"{options.ranker}/{_RANKER_FILE}")
+        quality.remove_weakest(docs, ranker, options.reject_share).write.parquet(options.output)
     else:
         slot_map = SlotMapStore(spark, options.map).rebalance(docs, options.shards, options.slots)
         write_shards(slot_map.assign(docs), options.output)

@@ -252,6 +252,37 @@ class Manifest:
         present = _hashed_rows(docs, self.fields).select("leaf").distinct()
         return join_totals(self.leaves, present, "leaf", "left_anti").select(self.leaves.columns)
 
+    def subroots(self) -> DataFrame:
+        """Each ``source`` with its ``n_documents`` and the ``subroot`` that stands for them."""
+        first = F.min(F.struct("rank", "run", "leaf")).alias("first")
+        sources = self.leaves.groupBy("source").agg(F.count("*").alias("n_documents"), first)
+        first_leaves = materialize(sources.select("source", "n_documents", "first.*"), "sources")
+        return self.prove(first_leaves).select("source", "n_documents", "subroot")
+
+    def changes_since(self, older: Manifest) -> DataFrame:
+        """Each ``doc_id`` whose rows differ between two versions of a corpus, without any text.
+
+        ``n_added`` and ``n_removed`` count its rows, repeats included. Its ``change`` is "added",
+        "removed" or, if both, "changed". Null ids count as one id. The leaves of sources with equal
+        subroots are not compared, and equal or empty corpora give no rows.
+        """
+        if self.fields != older.fields:
+            raise ValueError(f"leaves of {self.fields} and of {older.fields} can't be compared")
+
+        def balance(new: DataFrame, old: DataFrame, *keys: str) -> DataFrame:
+            signed = new.withColumn("sign", F.lit(1)).unionByName(old.withColumn("sign", F.lit(-1)))
+            return signed.groupBy(*keys).agg(F.sum("sign").alias("more")).where("more != 0")
+
+        sources = balance(self.subroots(), older.subroots(), "source", "subroot")
+        sources = materialize(sources.select("source").distinct(), "changed-sources")
+        leaves = (join_summary(version.leaves, sources, ["source"]) for version in (self, older))
+        counts = balance(*leaves, "doc_id", "leaf").groupBy("doc_id").agg(
+            F.expr("sum(greatest(more, 0)) AS n_added"),
+            F.expr("sum(greatest(-more, 0)) AS n_removed"),
+        )
+        change = F.when(F.col("n_removed") == 0, "added").when(F.col("n_added") == 0, "removed")
+        return counts.withColumn("change", change.otherwise("changed"))
+
 
 def build_manifest(docs: DataFrame, fields: Sequence[str] = FIELDS, arity: int = ARITY) -> Manifest:
     """Hash the ``fields`` of every row and build the tree, ``arity`` consecutive nodes at a time.

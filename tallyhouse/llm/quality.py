@@ -8,13 +8,14 @@ about where quality begins, and that threshold is a quantile of the whole corpus
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import batches
@@ -23,6 +24,7 @@ from tallyhouse.llm.text_signals import SIGNALS, measure
 from tallyhouse.llm.totals import join_totals
 from tallyhouse.operators.ordering import running_totals
 from tallyhouse.operators.quantiles import exact_quantiles
+from tallyhouse.sources import files
 from tallyhouse.workspace import materialize, ship_library, working_tables
 
 # The score of a document that is exactly as strong as the threshold.
@@ -48,6 +50,25 @@ class Ranker:
         terms = (F.col("signals")[at] * weight for at, weight in enumerate(self.weights))
         return measured.select("doc", "doc_id", sum(terms).alias("strength"))
 
+    def agreement(self, measured: DataFrame, preferences: DataFrame) -> float | None:
+        """The share of ``preferences`` whose winner is the stronger, a tie counting half.
+
+        Pairs with a null or unknown id are ignored, and without any others the result is None.
+        """
+        lead = sum(F.col("difference")[at] * weight for at, weight in enumerate(self.weights))
+        return _differences(measured, preferences).agg(F.avg((F.signum(lead) + 1) / 2)).first()[0]
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the weights by the names of their signals to a new JSON file."""
+        files.write_text(spark, path, json.dumps(dict(zip(SIGNALS, self.weights)), indent=2))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Ranker:
+        weights = json.loads(files.read_text(spark, path))
+        if unmatched := sorted(set(weights) ^ set(SIGNALS)):
+            raise ValueError(f"{path} was fitted on other signals: {', '.join(unmatched)}")
+        return cls(tuple(weights[name] for name in SIGNALS))
+
 
 def measure_documents(docs: DataFrame) -> DataFrame:
     """A stored table of ``doc``, ``doc_id`` and the ``signals`` of each row's whole text.

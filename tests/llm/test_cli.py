@@ -24,3 +24,26 @@ def test_a_corpus_verifies_against_its_own_manifest(spark, small_dir, tmp_path):
     main(["verify", data, f"--manifest={manifest}", f"--output={output}"])
     ((root, verified),) = spark.read.parquet(str(output))["root", "verified"].distinct().collect()
     assert verified and root in (manifest / "manifest.json").read_text()
+
+
+def test_a_removed_document_shows_against_a_manifest_and_between_two(spark, small_dir, tmp_path):
+    docs = load_corpus_table(spark, small_dir, "documents")
+    (lost,) = docs.select("doc_id").first()
+    docs.where(f"doc_id != {lost}").write.parquet(str(tmp_path / "documents.parquet"))
+    old, new, missing, changes = (tmp_path / name for name in ("old", "new", "missing", "changes"))
+    main(["build-manifest", f"--data={small_dir}", f"--output={old}"])
+    main(["build-manifest", f"--data={tmp_path}", f"--output={new}"])
+    main(["find-missing", f"--data={tmp_path}", f"--manifest={old}", f"--output={missing}"])
+    main(["compare-manifests", f"--old={old}", f"--new={new}", f"--output={changes}"])
+    assert spark.read.parquet(str(missing)).select("doc_id").collect() == [(lost,)]
+    assert spark.read.parquet(str(changes)).collect() == [(lost, 0, 1, "removed")]
+
+
+def test_a_fitted_ranker_filters_the_documents_in_a_later_run(spark, small_dir, tmp_path):
+    data, ranker, output = f"--data={small_dir}", tmp_path / "ranker", tmp_path / "out"
+    main(["fit-quality", data, f"--output={ranker}"])
+    main(["filter-quality", data, f"--ranker={ranker}", "--reject-share=0.5", f"--output={output}"])
+    docs, labels = (load_corpus_table(spark, small_dir, name) for name in ("documents", "labels"))
+    kept = spark.read.parquet(str(output))
+    assert kept.columns == docs.columns and 0.5 <= kept.count() / docs.count() < 0.6
+    assert kept.join(labels, "doc_id").where("quality = 0").isEmpty()

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections import Counter
 from itertools import groupby
 
 import pytest
@@ -140,3 +141,37 @@ def test_an_empty_corpus_has_no_root_and_verifies_nothing(spark):
     assert manifest.root() is None and manifest.prove().collect() == []
     checked = manifest.verify(table(spark, documents({"a": 1})))
     assert rows_of(checked) == [(-40, None, None, None, None, None, False)]
+
+
+def changes_between(old, new):
+    added, removed = (
+        Counter(row[0] for row in (Counter(some) - Counter(others)).elements())
+        for some, others in ((new, old), (old, new))
+    )
+    for doc_id in added | removed:
+        change = "removed" if not added[doc_id] else "changed" if removed[doc_id] else "added"
+        yield doc_id, added[doc_id], removed[doc_id], change
+
+
+def test_two_manifests_differ_as_their_rows_do(spark):
+    same = documents({"same": 20, "lone": 1})
+    odd = [(doc_id, None, None, None, text) for doc_id, text in odd_documents()]
+    old = [*same, *odd, (501, "gone", "en", 1, "x"), (502, "gone", "en", 1, "y")]
+    # Made-up changes: null to empty text, a lost null id and repeat, a move and a new row.
+    new = [*same, (9000, None, None, None, ""), *odd[1:3], *odd[4:6], *odd[7:]]
+    new += [(502, "fresh", "en", 1, "y"), *[(503, "fresh", "en", 1, "z")] * 2]
+    older, newer, empty = (build_manifest(table(spark, rows)) for rows in (old, new, []))
+
+    subroots = Counter((row[1], subroot) for row, _, subroot, *_ in brute_force(new))
+    assert_rows(newer.subroots(), [(source, n, top) for (source, top), n in subroots.items()])
+    expected = list(changes_between(old, new))
+    assert Counter(row[-1] for row in expected) == {"added": 1, "changed": 2, "removed": 3}
+    assert_rows(newer.changes_since(older), expected)
+    assert_rows(empty.changes_since(older), changes_between(old, []))
+    assert older.changes_since(older).collect() == []
+
+
+def test_manifests_of_other_fields_are_not_compared(spark):
+    nothing = frame(spark, "doc_id long", [])
+    with pytest.raises(ValueError, match="can't be compared"):
+        Manifest(nothing, nothing, 0).changes_since(Manifest(nothing, nothing, 0, ("text",)))

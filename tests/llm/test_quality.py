@@ -120,3 +120,21 @@ def test_the_weakest_rows_go_and_the_others_keep_their_columns(spark):
     kept = remove_weakest(corpus(spark, documents), by_length, 1 / 3)
     assert_rows(kept, with_extra_cells([documents[1], *documents[3:]]))
     assert remove_weakest(corpus(spark, []), by_length, 0.5).collect() == []
+
+
+def test_agreement_counts_ties_half_and_ignores_unknown_ids(spark):
+    by_length = Ranker(tuple(float(name == "log_bytes") for name in SIGNALS))
+    measured = measure_documents(corpus(spark, [(1, None), (2, "ab"), (3, "cd"), (4, "abcd")]))
+    unknown = [(None, 1), (4, 99)]
+    pairs = [(4, 1), (2, 1), (2, 3), (3, 4), *unknown]
+    assert by_length.agreement(measured, frame(spark, PAIRS, pairs)) == 2.5 / 4
+    assert by_length.agreement(measured, frame(spark, PAIRS, unknown)) is None
+
+
+def test_a_saved_ranker_comes_back_unless_its_signals_differ(spark, tmp_path):
+    ranker, path = Ranker(tuple(n / 7 - 1 for n in range(len(SIGNALS)))), tmp_path / "ranker.json"
+    ranker.save(spark, str(path))
+    assert Ranker.load(spark, str(path)) == ranker
+    path.write_text(path.read_text().replace('"log_bytes"', '"pages"'))
+    with pytest.raises(ValueError, match="other signals: log_bytes, pages"):
+        Ranker.load(spark, str(path))
