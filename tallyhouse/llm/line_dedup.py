@@ -22,7 +22,9 @@ from tallyhouse.llm.expressions import (
     longest_run,
     power_of_two,
 )
+from tallyhouse.llm.template_cuts import choose_cuts, divide_at_cuts
 from tallyhouse.llm.totals import join_totals
+from tallyhouse.operators.reshape import union_all
 from tallyhouse.workspace import Store, materialize, working_tables
 
 # A segment that more lines share is told apart further before lines are compared.
@@ -32,6 +34,8 @@ LINES_PER_SALT = 2048
 # What a crowd of lines shares is read from so many of them, so that a few others can't hide it.
 _FRAME_WITNESSES = 5
 _FITTING_SHARE = 0.75
+# A bucket is cut through its fields at most so often. What is crowded even then is compared whole.
+_CUTTINGS = 3
 
 
 @dataclass(frozen=True)
@@ -189,6 +193,23 @@ def _in_buckets(entries: DataFrame) -> DataFrame:
     return join_totals(entries, useful, "key")
 
 
+def _cut_through_fields(
+    entries: DataFrame, lines: DataFrame, rule: LineRule, store: Store
+) -> DataFrame:
+    """Divide the crowded buckets whose lines vary in fields that lie apart, and then their parts."""
+    newest, settled = entries, []
+    for _ in range(_CUTTINGS):
+        crowded = newest.where(F.col("lines") > CROWDED_LINES)
+        cuts = store(choose_cuts(crowded.where("indexed"), rule.max_edits), "cuts")
+        if cuts.isEmpty():
+            break
+        parts = store(divide_at_cuts(crowded.join(cuts, "key"), rule.max_edits), "parts")
+        settled.append(newest.join(cuts, "key", "left_anti"))
+        met = _in_buckets(parts.withColumn("probing", F.lit(True)))
+        newest = store(met.join(lines, "place"), "entries")
+    return union_all([*settled, newest])
+
+
 def _frames(entries: DataFrame) -> DataFrame:
     """The ``head`` and ``tail`` of each crowded ``key`` whose lines are mostly a fixed frame."""
     draws = [F.min_by("line", F.xxhash64("place", F.lit(n))) for n in range(_FRAME_WITNESSES)]
@@ -244,11 +265,13 @@ def _segmented_again(framed: DataFrame, rule: LineRule) -> DataFrame:
 def _final_entries(suspects: DataFrame, rule: LineRule, store: Store) -> DataFrame:
     """Each line under the keys at which it is ``indexed`` or ``probing``.
 
-    A bucket that is still crowded is mostly a template with a few characters filled in. If most of
-    its lines fit one frame, it is replaced by buckets for these characters.
+    A bucket that is still crowded is mostly a template with a few characters filled in. If these
+    lie in several fields, or most lines fit one frame around them, it is replaced by their buckets.
     """
-    entries = suspects.select("place", "line", "length", "parities", F.inline("entries"))
+    lines = suspects.select("place", "line", "length", "parities")
+    entries = suspects.select(*lines.columns, F.inline("entries"))
     entries = store(_in_buckets(entries.withColumn("probing", F.lit(True))), "entries")
+    entries = _cut_through_fields(entries, lines, rule, store)
     line = F.col("line")
     has_room = F.col("length") - F.length("head") - F.length("tail") > rule.max_edits
     fits = has_room & line.startswith(F.col("head")) & line.endswith(F.col("tail"))
