@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-import csv
 import io
 import logging
+import re
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-import pyarrow.csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,15 +20,19 @@ from tallyhouse.functions.columns import quoted
 from tallyhouse.operators.reshape import constant_rows
 from tallyhouse.sources import files
 from tallyhouse.sources.csv_files import convert_strictly
+from tallyhouse.sources.csv_streams import read_cells
 from tallyhouse.workspace import ship_library, shuffle_partitions
 
 log = logging.getLogger(__name__)
 
 # Text is decompressed and parsed in blocks of this size, or larger ones if a line needs them.
-_BLOCK_BYTES = 16 * 2**20
+_BLOCK_BYTES, _MAX_BLOCK_BYTES = 16 * 2**20, 2**30
 # A compressed file can't be split. The rows of larger archives are spread, so that later work is.
 _LARGE_ARCHIVE_BYTES = 64 * 2**20
 
+_TABLE = re.compile(r"(?i)\.csv(?:\.(?:bz2|gz|gzip|zst|zstd))?\Z")
+_UNREADABLE_TABLE = re.compile(r"(?i)\.csv\.(?:deflate|lz4|snappy|xz)\Z")
+
 
 def read_zipped_csv(
     spark: SparkSession,
@@ -44,6 +49,9 @@ def read_zipped_csv(
     in text columns under ``keep_empty_text``, and all other text stays as it is. An archive that
     can't be read fails the job with its name.
 
+    A CSV file may itself be compressed by gzip, bzip2 or Zstandard. Its line end is found as that
+    of a plain file is, so a lone CR is text unless lines end in it. Empty lines are skipped.
+
     The files of all archives are spread over the tasks, which stream them from the store, so no
     size is limited. From a store that only Spark can open, a task takes a whole archive instead,
     and Spark refuses one of over 2 GB by name.
@@ -60,6 +68,7 @@ def read_zipped_csv(
             constant_rows(spark, path=sizes)
             .mapInArrow(_list_members, "path string, member array<int>")
             .repartitionByRange(shuffle_partitions(spark), "path", "member")
+            .sortWithinPartitions("path", "member")
         )
     else:
         members = _whole_archives(spark, sizes)
@@ -84,22 +93,25 @@ def _whole_archives(spark: SparkSession, sizes: Mapping[str, int]) -> DataFrame:
 
 
 @contextmanager
-def _opened(path: str, content: bytes | None = None) -> Iterator[zipfile.ZipFile]:
+def _blaming(name: str) -> Iterator[None]:
     try:
+        yield
+    except Exception as error:
+        raise ValueError(f"{name}: {error}") from error
+
+
+@contextmanager
+def _opened(path: str, content: bytes | None = None) -> Iterator[zipfile.ZipFile]:
+    with _blaming(f"cannot read archive {path}"):
         stream = files.open_in_task(path) if content is None else io.BytesIO(content)
         with stream, zipfile.ZipFile(stream) as archive:
             yield archive
-    except Exception as error:
-        raise ValueError(f"cannot read archive {path}: {error}") from error
 
 
 @contextmanager
 def _inner(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[zipfile.ZipFile]:
-    try:
-        with archive.open(entry) as stream, zipfile.ZipFile(stream) as inner:
-            yield inner
-    except Exception as error:
-        raise ValueError(f"{entry.filename}: {error}") from error
+    with _blaming(entry.filename), archive.open(entry) as stream, zipfile.ZipFile(stream) as inner:
+        yield inner
 
 
 def _members(archive: zipfile.ZipFile) -> list[list[int]]:
@@ -108,7 +120,9 @@ def _members(archive: zipfile.ZipFile) -> list[list[int]]:
     for place, entry in enumerate(archive.infolist()):
         if entry.filename.startswith("__MACOSX/"):
             continue
-        if entry.filename.lower().endswith(".csv"):
+        if _UNREADABLE_TABLE.search(entry.filename):
+            raise ValueError(f"{entry.filename}: its compression isn't supported")
+        if _TABLE.search(entry.filename):
             found.append([place])
         elif _is_archive(entry.filename):
             with _inner(archive, entry) as inner:
@@ -135,57 +149,42 @@ class _MemberReader:
     keep_empty_text: bool
 
     def unpack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            with _opened(row["path"], row.get("content")) as archive:
-                for member in [row["member"]] if "member" in row else _members(archive):
-                    for cells in self._read_member(archive, *member):
-                        yield cells.append_column("_archive", pa.repeat(row["path"], len(cells)))
-
-    def _read_member(
-        self, archive: zipfile.ZipFile, place: int, *deeper: int
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (path, content), wanted in groupby(rows, lambda row: (row["path"], row.get("content"))):
+            with _opened(path, content) as archive:
+                members = _members(archive) if content else (row["member"] for row in wanted)
+                for cells in self._read_members(archive, members):
+                    yield cells.append_column("_archive", pa.repeat(path, len(cells)))
+
+    def _read_members(
+        self, archive: zipfile.ZipFile, members: Iterable[list[int]]
     ) -> Iterator[pa.RecordBatch]:
-        entry = archive.infolist()[place]
-        if deeper:
-            with _inner(archive, entry) as inner:
-                yield from self._read_member(inner, *deeper)
-        else:
-            yield from self._read_whole(archive, entry)
+        """Opening an inner archive decompresses all of it, so its members share one opening."""
+        for place, inside in groupby(members, itemgetter(0)):
+            entry = archive.infolist()[place]
+            if _is_archive(entry.filename):
+                with _inner(archive, entry) as inner:
+                    yield from self._read_members(inner, (member[1:] for member in inside))
+            else:
+                with _blaming(entry.filename):
+                    yield from self._read_whole(archive, entry)
 
     def _read_whole(
         self, archive: zipfile.ZipFile, entry: zipfile.ZipInfo
     ) -> Iterator[pa.RecordBatch]:
         """If a line outgrows a block, start over with larger ones and skip the rows handed on."""
+        name, layout = entry.filename.lower(), (self.columns, self.separator, self.keep_empty_text)
         block_bytes, handed_on = _BLOCK_BYTES, 0
         while True:
             try:
-                with archive.open(entry) as member:
+                with files.decompressed(archive.open(entry), name) as member:
                     parsed = 0
-                    for cells in self._parse(member, block_bytes):
+                    for cells in read_cells(member, *layout, block_bytes):
                         yield cells[max(handed_on - parsed, 0) :]
                         parsed += len(cells)
                         handed_on = max(handed_on, parsed)
                 return
-            except pa.ArrowInvalid:
-                if block_bytes >= min(entry.file_size, 2**30):
+            except pa.ArrowInvalid as error:
+                if "block size" not in str(error) or block_bytes >= _MAX_BLOCK_BYTES:
                     raise
                 block_bytes *= 4
-
-    def _parse(self, member: zipfile.ZipExtFile, block_bytes: int) -> Iterator[pa.RecordBatch]:
-        (header,) = csv.reader([member.readline().decode("utf-8-sig")], delimiter=self.separator)
-        names = [name.strip() for name in header]
-        if missing := [name for name in self.columns if name not in names]:
-            raise ValueError(f"the header lacks {', '.join(missing)}")
-        if not member.peek(1):
-            return
-        yield from arrow_csv.open_csv(
-            member,
-            arrow_csv.ReadOptions(column_names=names, block_size=block_bytes, use_threads=False),
-            arrow_csv.ParseOptions(delimiter=self.separator, newlines_in_values=True),
-            arrow_csv.ConvertOptions(
-                column_types=dict.fromkeys(self.columns, pa.string()),
-                include_columns=self.columns,
-                null_values=[""],
-                strings_can_be_null=True,
-                quoted_strings_can_be_null=not self.keep_empty_text,
-            ),
-        )

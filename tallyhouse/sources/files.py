@@ -7,6 +7,7 @@ import re
 import uuid
 from pathlib import PurePosixPath
 from time import monotonic, sleep
+from typing import IO
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -127,10 +128,14 @@ def tasks_can_decompress(path: str) -> bool:
     return not path.endswith(_HADOOP_FRAMED)
 
 
+def decompressed(stream: IO[bytes] | pa.NativeFile, name: str) -> pa.NativeFile:
+    """What a file's stream holds, as the extension of its ``name`` says."""
+    return pa.input_stream(stream, compression=_ARROW_CODECS.get(PurePosixPath(name).suffix))
+
+
 def read_start_in_task(path: str, length: int) -> bytes:
     """:func:`read_start` for a Python task."""
-    codec = _ARROW_CODECS.get(PurePosixPath(path).suffix)
-    with pa.input_stream(open_in_task(path), compression=codec) as stream:
+    with decompressed(open_in_task(path), path) as stream:
         return stream.read(length)
 
 

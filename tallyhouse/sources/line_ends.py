@@ -22,11 +22,12 @@ _FILES_PER_TASK = 512
 _FIRST_LOOK_BYTES, _LOOKS_AT_ONCE, _MOST_STRAY_RETURNS = 4096, 32, 100
 
 
-def _line_end(read_start: Callable[[str, int], bytes], separator: str, path: str) -> str:
+def line_end_of(read_start: Callable[[int], bytes], separator: str) -> str:
+    """The line end of one text, of which ``read_start(n)`` gives the first n bytes."""
     cell_start = rf"(?:\A|(?<=[\r\n])|(?<={re.escape(separator)}))"
     length = _FIRST_LOOK_BYTES
     while length:
-        start = read_start(path, length)
+        start = read_start(length)
         text = start.decode("utf-8-sig", "replace")
         text = re.sub(rf'{cell_start}(?:"[^"]*(?:"|\Z))+', "x", text)
         length = 16 * length if len(start) == length else 0
@@ -38,6 +39,10 @@ def _line_end(read_start: Callable[[str, int], bytes], separator: str, path: str
     return "\n"
 
 
+def _line_end(read_start: Callable[[str, int], bytes], separator: str, path: str) -> str:
+    return line_end_of(partial(read_start, path), separator)
+
+
 def _look_in_tasks(spark: SparkSession, paths: Sequence[str], separator: str) -> dict[str, str]:
     ship_library(spark)
     look = partial(_line_end, files.read_start_in_task, separator)

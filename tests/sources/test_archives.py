@@ -1,11 +1,17 @@
 from __future__ import annotations
 
+import bz2
+import gzip
 import zipfile
+from unittest import mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.archives import read_zipped_csv
+from tallyhouse.sources.archives import _MemberReader, read_zipped_csv
+from tallyhouse.sources.csv_dialect import LINE_ENDS, Dialect
+from tallyhouse.sources.csv_files import convert_strictly, read_text_cells
 from tests.support import NO_COALESCING, assert_rows, only_for_spark, settings
 
 SCHEMA = "id long, name string, x double"
@@ -104,3 +110,39 @@ def test_a_line_may_be_longer_than_any_block(spark, tmp_path):
     write_zip(tmp_path / "a.zip", rows_csv=f"id;name;x\n1;a;\n2;{'b' * length};\n3;c;\n")
     rows = read_zipped_csv(spark, str(tmp_path), SCHEMA)
     assert_rows(rows.select("id", F.length("name")), [(1, 1), (2, length), (3, 1)])
+
+
+def test_a_file_has_the_same_rows_inside_an_archive_as_outside(spark, tmp_path):
+    (tmp_path / "plain").mkdir()
+    expected = []
+    for name, line_end in LINE_ENDS.items():
+        stray = "xy" if line_end == "\r" else "x\ry"
+        text = line_end.join(["id;name;x", f"1;{stray};", "", '2;"a\r\nb\rc\n";3', ""])
+        (tmp_path / "plain" / f"{name}.csv").write_bytes(text.encode())
+        write_zip(tmp_path / f"{name}.zip", rows_csv=text)
+        expected += [(1, stray, None), (2, "a\r\nb\rc\n", 3.0)]
+    plain = read_text_cells(spark, str(tmp_path / "plain"), Dialect(";"))
+    assert_rows(convert_strictly(plain, SCHEMA), expected)
+    assert_rows(read_zipped_csv(spark, str(tmp_path), SCHEMA), expected)
+
+
+@pytest.mark.parametrize("named", [str, only_for_spark])
+def test_compressed_files_in_an_archive_are_read_or_refused_by_name(spark, tmp_path, named):
+    text = b"id;name;x\n1;a;2\n"
+    packed = {"b_CSV_GZ": gzip.compress(text), "c_csv_bz2": bz2.compress(text)}
+    packed["d_csv_zst"] = pa.compress(text, "zstd", asbytes=True)
+    write_zip(tmp_path / "a.zip", a_csv=text, a_csv_md5="not a table", **packed)
+    assert_rows(read_zipped_csv(spark, named(tmp_path), SCHEMA), [(1, "a", 2.0)] * 4)
+    write_zip(tmp_path / "b.zip", a_csv=text, rest_csv_xz=b"")
+    with pytest.raises(Exception, match="b.zip: rest.csv.xz: its compression"):
+        read_zipped_csv(spark, named(tmp_path), SCHEMA).collect()
+
+
+def test_a_task_opens_each_archive_once_for_all_its_files(tmp_path):
+    write_zip(tmp_path / "a.zip", **{f"part{n}_csv": f"id\n{n}\n" for n in range(200)})
+    write_zip(tmp_path / "b.zip", inner_zip=(tmp_path / "a.zip").read_bytes())
+    wanted = [{"path": f"file:{tmp_path}/b.zip", "member": [0, n]} for n in range(200)]
+    with mock.patch("zipfile.ZipFile", wraps=zipfile.ZipFile) as opening:
+        read = list(_MemberReader(["id"], ";", False).unpack([pa.RecordBatch.from_pylist(wanted)]))
+    assert pa.Table.from_batches(read)["id"].to_pylist() == list(map(str, range(200)))
+    assert opening.call_count == 2
