@@ -196,15 +196,16 @@ def _in_buckets(entries: DataFrame) -> DataFrame:
 def _cut_through_fields(
     entries: DataFrame, lines: DataFrame, rule: LineRule, store: Store
 ) -> DataFrame:
-    """Divide the crowded buckets whose lines vary in fields that lie apart, and then their parts."""
-    newest, settled = entries, []
+    """Divide the crowded buckets whose lines vary in several fields, and then their parts."""
+    newest, settled, is_crowded = entries, [], F.col("lines") > CROWDED_LINES
     for _ in range(_CUTTINGS):
-        crowded = newest.where(F.col("lines") > CROWDED_LINES)
+        crowded = newest.where(is_crowded)
         cuts = store(choose_cuts(crowded.where("indexed"), rule.max_edits), "cuts")
         if cuts.isEmpty():
             break
-        parts = store(divide_at_cuts(crowded.join(cuts, "key"), rule.max_edits), "parts")
-        settled.append(newest.join(cuts, "key", "left_anti"))
+        crowded = store(crowded.join(cuts, "key", "left"), "crowded")
+        settled += [newest.where(~is_crowded), crowded.where("cuts IS NULL").drop("cuts")]
+        parts = store(divide_at_cuts(crowded.where("cuts IS NOT NULL"), rule.max_edits), "parts")
         met = _in_buckets(parts.withColumn("probing", F.lit(True)))
         newest = store(met.join(lines, "place"), "entries")
     return union_all([*settled, newest])

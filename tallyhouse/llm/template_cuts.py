@@ -80,7 +80,8 @@ def choose_cuts(entries: DataFrame, max_edits: int) -> DataFrame:
         return F.when(F.forall(F.sequence(zero, F.lit(max_edits)), tells_apart), F.array(cuts))
 
     def through(places: Column) -> Column:
-        inner = (places[(F.size(places) * n / n_segments).cast("int")] for n in range(1, n_segments))
+        shares = (F.size(places) * n / n_segments for n in range(1, n_segments))
+        inner = (places[share.cast("int")] for share in shares)
         stretch = F.array_max(places) - F.array_min(places) + 1
         cuts = F.array(zero, *inner, F.length(witnesses[0]))
         return F.when(F.size(places) < _FIELD_DENSITY * stretch, let(cuts, if_telling))
