@@ -47,14 +47,21 @@ NAMES = {
     "ISC": ("the ISC License",),
     "Zlib": ("the zlib License",),
     "Unlicense": ("the Unlicense",),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
+    "Apache-2.0": (
+        "the Apache License, Version 2.0",
+        "the Apache License 2.0",
+        "the Apache 2.0 License",
+    ),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "MPL-2.0": ("the Mozilla Public License, version 2.0",),
     "EPL-2.0": ("the Eclipse Public License 2.0",),
     "BSL-1.0": ("the Boost Software License, Version 1.0",),
     **{
-        spdx + suffix: [f"the GNU {kind} Public License, version {version}{end}" for end in endings]
+        spdx + suffix: [
+            *(f"the GNU {kind} Public License, version {version}{end}" for end in endings),
+            f"the {spdx.partition('-')[0]}v{version}{endings[0]}",
+        ]
         for spdx, (kind, version) in _GNU_VERSIONS.items()
         for suffix, endings in _GNU_REACH.items()
     },
@@ -129,4 +136,11 @@ TEMPLATES = (
         for name in names
         for opening in NOTICE_OPENINGS
     ),
+    *(
+        Template(spdx, f"{opening} {name.removeprefix('the ')}.")
+        for spdx, names in NAMES.items()
+        for name in names
+        for opening in NOTICE_OPENINGS
+        if "GPLv" in name
+    ),
 )

@@ -4,12 +4,14 @@ Each block of text that speaks of licensing is compressed once with every templa
 Zstandard dictionary. The few templates that save the most bytes are the winners, and only they are
 compared with it word by word, which confirms one or none. The words on either side of a notice are
 searched again, so a block may hold any number of them. Each identifier of an SPDX expression is a
-block of its own, which must match whole. Nothing is shuffled.
+block of its own, which must match whole, and so is each name in a notice that lists several
+licences. Nothing is shuffled.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -23,12 +25,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import batches
 from tallyhouse.llm.documents import keyed_texts
-from tallyhouse.llm.license_templates import TAG, TEMPLATES, Template
+from tallyhouse.llm.license_templates import NOTICE_OPENINGS, TAG, TEMPLATES, Template
 
 # A sentence is a candidate block if it has one of these.
-CUE = r"(?i)licen[cs]e|rights\s+reserved|permission|redistribution|public\s+domain|cc\s+by|cc0"
+CUE = r"(?i)licen[cs]e|rights\s+reserved|permission|redistribution|public\s+domain|cc\s+by|cc0|gplv"
 # Words that deny a notice if they stand before it in its clause.
 NEGATIONS = frozenset("not no never neither nor none nothing".split())
+# Words that put a notice into the past or under a condition if no comma parts them from it.
+HEDGES = frozenset("formerly previously if unless whether would".split())
 # Words that deny a notice, or widen it to other versions, if they follow it in its clause.
 QUALIFIERS = frozenset("not never later".split())
 # Words that change which licence is meant or whether it is granted; so do all words with digits.
@@ -49,6 +53,16 @@ _TAGGED = re.compile(
     rf"""(?i)(?:(?P<formal>{TAG})|\blicen[cs]e["']? ?[:=])[ \t"']*"""
     rf"(?P<expression>{_OPERAND}(?: +(?:AND|OR|WITH)\b *{_OPERAND})*)"
 )
+# How a notice that may list several licences begins, what parts their names, and how it ends.
+_LIST_OPENING = re.compile(
+    r"(?i)\b(?:licen[cs]ed|released|distributed)\s+under\s+"
+    r"(?:(?:the\s+terms\s+of|either(?:\s+of)?|both)\s+)*"
+)
+_NEXT_NAME = re.compile(
+    r"(?i)(?:,?\s+(?:and/or|and|or)\W+(?:at\s+your\s+option\W+)?|,\s+)(?:under\s+)?"
+    r"(?=(?:the|a|cc0?|[al]?gplv\d)\b)"
+)
+_LIST_END = re.compile(r"(?i),(?!\s*(?:v|or\b))|at\s+your\s+option(?!\W+any\b)|\Z")
 # A stop, a line that starts a sentence, or a conjunction that brings a statement of its own.
 _CLAUSE_BREAK = re.compile(
     r"[;!?–—]|\.(?!\d)|\n\W*(?=[A-Z][a-z])"
@@ -101,15 +115,17 @@ def compare_wording(template: list[str], block: list[str]) -> tuple[int, int, li
 
 
 def _denials(before: str, notice: str, after: str) -> list[str]:
-    """The words in a notice's own clause that deny or widen it, as in "not" or "License-like"."""
+    """What denies, doubts or widens a notice in its own clause, as "not", "?" or "-like" do."""
     breaks = _CLAUSE_BREAK.finditer(before + notice)
     opening = before[max((gap.end() for gap in breaks if gap.end() <= len(before)), default=0) :]
     # A single comma before the notice ends the clause, while a pair only encloses an aside.
     if opening.rstrip().endswith(",") and opening.count(",") % 2:
         opening = ""
     closing = re.split(r"[,:](?!\s*or\b)", _CLAUSE_BREAK.split(after)[0])[0]
+    opening = re.sub(r"(?i)\bnot\s+only\b", "", opening)
     denying = [word for word in _words(opening) if word in NEGATIONS]
-    attached = re.findall(r"\A-(\w+)", after)
+    denying += [word for word in _words(opening.rpartition(",")[2]) if word in HEDGES]
+    attached = re.findall(r"\A-(\w+)", after) + re.findall(r"\A\?", after[len(closing) :])
     return denying + attached + [word for word in _words(closing) if word in QUALIFIERS]
 
 
@@ -188,22 +204,47 @@ class Scanner:
                 readings.append((merit, Notice(start, end, verdict)))
         return max(readings, key=lambda reading: reading[0])[1] if readings else None
 
+    def _listed(self, block: str, opening: re.Match) -> Iterator[Notice]:
+        """A notice for each name after an opening, up to the first that no winner confirms."""
+        lead, start = _words(NOTICE_OPENINGS[0]), opening.end()
+        gaps = [gap.span() for gap in _NEXT_NAME.finditer(block, start)]
+        for end, next_start in [*gaps, (len(block), None)] if gaps else []:
+            end = _LIST_END.search(block, start, end).start()
+            places = list(_WORD.finditer(block, start, end))
+            notice = self._best_notice(lead + _words(block[start:end]))
+            if not (notice and notice.verdict.confirmed and notice.start < len(lead) < notice.end):
+                return
+            first = opening.start() if start == opening.end() else start
+            yield Notice(first, places[notice.end - len(lead) - 1].end(), notice.verdict)
+            if notice.end < len(lead) + len(places):
+                return
+            start = next_start
+
     def _notices(self, block: str) -> tuple[Notice, ...]:
-        """All notices of a block, the best first, with their spans in code points."""
+        """All notices of a block, listed ones and then the best first, spanned in code points."""
         words, places = _words(block), [word.span() for word in _WORD.finditer(block)]
-        found, unsearched = [], [(0, len(words))]
+        found, list_starts, unsearched, searched_to = [], {}, [], 0
+        for opening in _LIST_OPENING.finditer(block):
+            if listed := list(self._listed(block, opening)):
+                found += listed
+                list_starts |= {notice.start: opening.start() for notice in listed}
+                unsearched.append((searched_to, bisect_left(places, (opening.start(),))))
+                searched_to = bisect_left(places, (listed[-1].end,))
+        unsearched.append((searched_to, len(words)))
         while unsearched:
             low, high = unsearched.pop()
+            if found and not _CUE.search(" ".join(words[low:high])):
+                continue
             if notice := self._best_notice(words[low:high]):
                 first, last = low + notice.start, low + notice.end
                 found.append(Notice(places[first][0], places[last - 1][1], notice.verdict))
-                sides = (low, first), (last, high)
-                unsearched += [(a, b) for a, b in sides if _CUE.search(" ".join(words[a:b]))]
+                unsearched += [(low, first), (last, high)]
 
         def in_context(start: int, end: int, verdict: Verdict) -> Notice:
-            left = max((other.end for other in found if other.end <= start), default=0)
+            begin = list_starts.get(start, start)
+            left = max((other.end for other in found if other.end <= begin), default=0)
             right = min((other.start for other in found if other.start >= end), default=None)
-            if denials := _denials(block[left:start], block[start:end], block[end:right]):
+            if denials := _denials(block[left:begin], block[begin:end], block[end:right]):
                 added = verdict.added_words + denials
                 verdict = verdict._replace(confirmed=False, added_words=added)
             return Notice(start, end, verdict)
@@ -264,10 +305,11 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) ->
 
     A finding gives the span of a notice's block in code points, its best template, the bytes which
     that saved, the words in which they differ, and the SPDX ``expression`` that it is part of, if
-    any. One that isn't ``confirmed`` is worth a look: its clause denies it, its identifier is
-    unknown, or it only resembles a licence. Among equal matches and savings the earlier
-    template wins. Texts of any length are scanned whole, and null or empty ones have no findings.
-    Null ids and repeated rows pass through, other columns are ignored, and no rows give no rows.
+    any. One that isn't ``confirmed`` is worth a look: its clause denies or doubts it, its
+    identifier is unknown, or it only resembles a licence. Among equal matches and savings the
+    earlier template wins. Texts of any length are scanned whole, and null or empty ones have no
+    findings. Null ids and repeated rows pass through, other columns are ignored, and no rows give
+    no rows.
     """
     templates = tuple(templates)
     if not templates or not all(_CUE.search(template.wording) for template in templates):

@@ -171,3 +171,42 @@ def test_the_winners_confirm_what_comparing_every_template_would(scanner):
 def test_of_two_equal_templates_the_earlier_wins():
     twins = [Template(name, "Licensed under our own terms.") for name in "BA"]
     assert outcomes(Scanner(twins), twins[0].wording) == [("B", True)]
+
+
+@pytest.mark.parametrize(
+    ("names", "expected"),
+    [
+        ("the MIT License and the Apache License, Version 2.0", ["MIT", "Apache-2.0"]),
+        ("either the Apache License 2.0 or the MIT License, at your option", ["Apache-2.0", "MIT"]),
+        ("the ISC License, the zlib License, or CC0 1.0", ["ISC", "Zlib", "CC0-1.0"]),
+        ("the GPLv2 or later or, at your option, the MIT License", ["GPL-2.0-or-later", "MIT"]),
+        ("the MIT License and the authors thank you", ["MIT"]),
+        ("LGPLv3", ["LGPL-3.0"]),
+    ],
+)
+def test_a_notice_grants_or_denies_all_the_licences_that_it_lists(scanner, names, expected):
+    for opening, confirmed in ("This work is", True), ("This work is not", False):
+        found = outcomes(scanner, f"{opening} licensed under {names}.")
+        assert found == [(name, confirmed) for name in expected]
+
+
+def test_any_two_licences_in_one_notice_are_both_confirmed(scanner):
+    chance = random.Random(3)
+    for _ in range(300):
+        pair = chance.sample(list(NAMES), 2)
+        text = "Released under {} or {}.".format(*(chance.choice(NAMES[spdx]) for spdx in pair))
+        assert outcomes(scanner, text) == [(spdx, True) for spdx in pair], text
+
+
+@pytest.mark.parametrize(
+    ("text", "confirmed"),
+    [
+        ("Is this work licensed under the MIT License?", False),
+        ("This work was previously licensed under the MIT License.", False),
+        ("If this work were licensed under the MIT License, we could use it.", False),
+        ("If you wonder, this work is licensed under the MIT License. Any questions?", True),
+        ("This work is not only licensed under the MIT License but also free of charge.", True),
+    ],
+)
+def test_a_question_a_condition_or_a_past_licence_is_no_notice(scanner, text, confirmed):
+    assert outcomes(scanner, text) == [("MIT", confirmed)]
