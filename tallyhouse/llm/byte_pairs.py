@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 
 from tallyhouse.llm import batches
 
-# How the byte-level pre-tokenizer splits a text.
-_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the byte-level pre-tokenizer splits a text. The group is matched without backtracking.
+_PATTERN = r"""(?:'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"""
 # A space and then Latin or Cyrillic text that doesn't end in white space. Regex engines agree on
 # these characters whatever their Unicode version, and such words don't merge when concatenated.
 _PLAIN_WORD = r"^ [\n -~¡-ɏЀ-џ]*[!-~¡-ɏЀ-џ]$"

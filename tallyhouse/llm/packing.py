@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import batches
 from tallyhouse.llm.byte_pairs import cut_at_spaces, encoder_for
 from tallyhouse.llm.documents import keyed_texts, tokenizer_file
-from tallyhouse.workspace import materialize, working_tables
+from tallyhouse.operators.ordering import running_totals
+from tallyhouse.workspace import materialize, ship_library, working_tables
 
 SHARD_BYTES = 8 << 20
 # The usual BM25 constants: how fast repeats of a term saturate, and how much length counts.
@@ -29,14 +30,12 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 # A term that one in so many documents holds also gets a full row of weights, which adds up faster.
 _COMMON_SHARE = 8
-_POSTING = np.dtype([("holder", np.intp), ("weight", np.float64)])
 _ROW_OVERHEAD_BYTES = 256
 # The repeats of one row travel in lots, of which so many would fill a shard.
 _LOTS_PER_SHARD = 16
-# The corpus is dealt into ranges of its order, by quantiles of a sample that is drawn by size. A
-# range is one shard, unless there would be too many. A larger one is cut up as it is read.
+# The corpus is dealt into ranges of its order that hold equal shares of its bytes. A range is one
+# shard, unless there would be too many. A larger one is cut up as it is read.
 MAX_RANGES = 1 << 15
-_DRAWS_PER_RANGE = 64
 _SHARD_SLACK = 1.5
 # The rarities that order the corpus are kept in so many cells, however large the vocabulary is.
 _TERM_CELLS = 1 << 21
@@ -76,20 +75,22 @@ class Bm25Index:
         self._common = list(common)
 
         # As bytes, the lists of a query's terms are joined by plain copying.
-        listed = np.flatnonzero((n_holders > 1) & ~self._is_common)
-        entries = np.rec.fromarrays([holders, weights], _POSTING).tobytes()
-        starts = batches.offsets_of(n_holders) * _POSTING.itemsize
-        bounds = zip(listed.tolist(), starts[listed].tolist(), starts[listed + 1].tolist())
-        self._postings = {term: entries[start:stop] for term, start, stop in bounds}
+        self._posting = np.dtype([("holder", owners.dtype), ("weight", np.float64)])
+        listed = useful[~self._is_common[terms[useful]]]
+        entries = np.rec.fromarrays([holders[listed], weights[listed]], self._posting).tobytes()
+        lengths = np.bincount(terms[listed], minlength=len(n_holders)) * self._posting.itemsize
+        buffers = [None, pa.py_buffer(batches.offsets_of(lengths)), pa.py_buffer(entries)]
+        self._postings = batches.as_bytes(
+            pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+        )
 
     def scores(self, seed: int) -> np.ndarray:
         """The score of every document for all the terms that the seed shares with any."""
         query = self._own_terms[self._own_starts[seed] : self._own_starts[seed + 1]]
         is_common = self._is_common[query]
-        lists = map(self._postings.get, query[~is_common].tolist())
-        postings = np.frombuffer(b"".join(lists), _POSTING)
-        scores = np.zeros(self.size)
-        np.add.at(scores, postings["holder"], postings["weight"])
+        lists = self._postings[query[~is_common]].tolist()
+        postings = np.frombuffer(b"".join(lists), self._posting)
+        scores = np.bincount(postings["holder"], postings["weight"], self.size).astype(np.float64)
         for row in self._common_rows[query[is_common]].tolist():
             scores += self._common[row]
         return scores
@@ -169,17 +170,26 @@ def _term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return pairs >> 32, pairs & 0xFFFFFFFF, repeats
 
 
-def _term_rarities(texts: DataFrame) -> Broadcast:
-    """The inverse document frequency of the terms in each of the ``_TERM_CELLS``."""
+def _count_holders(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's documents hold the terms of each cell. Every copy counts."""
+    holders = np.zeros(_TERM_CELLS, np.int64)
+    for part in parts:
+        for lots in (part[rows] for rows in batches.bounded_slices(part["text"])):
+            rows, terms, _ = _term_counts(lots["text"])
+            np.add.at(holders, terms & (_TERM_CELLS - 1), lots["copies"].to_numpy()[rows])
+    cells = np.flatnonzero(holders).astype(np.int32)
+    yield pa.record_batch({"cell": cells, "holders": holders[cells]})
 
-    def count(batch: pa.RecordBatch) -> batches.Columns:
-        return list(np.unique(_term_counts(batch["text"])[1] % _TERM_CELLS, return_counts=True))
 
-    counts = batches.map_batches(texts.select("text"), count, "cell long, holders long")
-    totals = counts.groupBy("cell").agg(F.sum("holders")).toArrow()
+def _term_rarities(lots: DataFrame, n_documents: int) -> Broadcast:
+    """The inverse document frequency in the corpus of the terms in each of the ``_TERM_CELLS``."""
+    ship_library(lots.sparkSession)
+    counts = lots.select("text", "copies").mapInArrow(_count_holders, "cell int, holders long")
+    # A task names each cell once, so there is nothing to add up before the shuffle.
+    totals = counts.repartition("cell").groupBy("cell").agg(F.sum("holders")).toArrow()
     holders = np.full(_TERM_CELLS, 0.5, np.float32)
     holders[totals[0].to_numpy()] += totals[1].to_numpy()
-    return texts.sparkSession.sparkContext.broadcast(np.log((texts.count() + 1) / holders))
+    return lots.sparkSession.sparkContext.broadcast(np.log((n_documents + 1) / holders))
 
 
 def _places(lots: pa.RecordBatch, rarities: np.ndarray) -> np.ndarray:
@@ -200,29 +210,24 @@ def _places(lots: pa.RecordBatch, rarities: np.ndarray) -> np.ndarray:
     return places
 
 
-def _by_wording(lots: DataFrame, n_bytes: int, n_ranges: int) -> DataFrame:
-    """Give each lot its ``place`` and its ``range`` of places. Ranges are of about equal size."""
-    chance = F.pmod(F.xxhash64("salt"), F.lit(1 << 30)) / (1 << 30)
-    draws = F.floor(F.col("size") * (n_ranges * _DRAWS_PER_RANGE / n_bytes) + chance)
+def _by_wording(lots: DataFrame, n_documents: int, range_bytes: float) -> DataFrame:
+    """Give each lot its ``place`` and its ``range``: how many ``range_bytes`` lie before it."""
+    rarities = _term_rarities(lots, n_documents)
 
-    def draw(batch: pa.RecordBatch) -> batches.Columns:
-        return [_places(batch, rarities.value).repeat(batch["draws"].to_numpy())]
+    def locate(batch: pa.RecordBatch) -> batches.Columns:
+        return [batch["salt"], _places(batch, rarities.value), batch["size"]]
 
+    places = (
+        batches.map_batches(lots, locate, "salt long, place long, size long")
+        .groupBy("salt")
+        .agg(F.min("place").alias("place"), F.sum("size").alias("size"))
+    )
+    size = F.col("size")
     with working_tables(lots.sparkSession, "packing") as store:
-        sample = store(lots.withColumn("draws", draws).where(F.col("draws") > 0), "sample")
-        rarities = _term_rarities(sample)
-        drawn = np.sort(batches.map_batches(sample, draw, "place long").toArrow()[0].to_numpy())
-    edges = np.array([part[0] for part in np.array_split(drawn, n_ranges)[1:] if len(part)])
-
-    @F.arrow_udf("place long, range long")
-    def locate(texts: pa.Array, salts: pa.Array) -> pa.Array:
-        rows = pa.record_batch({"text": texts, "salt": salts})
-        parts = [_places(rows[part], rarities.value) for part in batches.bounded_slices(texts)]
-        places = np.concatenate([np.zeros(0, np.int64), *parts])
-        found = {"place": places, "range": edges.searchsorted(places, "right")}
-        return pa.record_batch(found).to_struct_array()
-
-    return lots.withColumn("found", locate("text", "salt")).select(*lots.columns, "found.*")
+        totals = running_totals(store(places, "places"), [], ["place", "salt"], {"filled": size})
+        number = F.floor((F.col("filled") - size) / range_bytes).alias("range")
+        ranges = materialize(totals.select("salt", "place", number), "ranges")
+    return lots.join(ranges, "salt")
 
 
 def _in_ranges(texts: DataFrame, shard_bytes: int) -> DataFrame:
@@ -239,7 +244,8 @@ def _in_ranges(texts: DataFrame, shard_bytes: int) -> DataFrame:
         .agg(F.count("*").alias("copies"), F.sum("size").alias("size"))
     )
     is_crowd = (copies > 1) & (F.col("size") > lot_bytes)
-    n_bytes, n_crowds = totals.agg(F.sum("size"), F.count_if(is_crowd)).first()
+    overall = totals.agg(F.sum(copies), F.sum("size"), F.count_if(is_crowd))
+    n_documents, n_bytes, n_crowds = overall.first()
 
     lots = texts.selectExpr("*", "1L AS copies", "0L AS dealt")
     if n_crowds:
@@ -258,7 +264,7 @@ def _in_ranges(texts: DataFrame, shard_bytes: int) -> DataFrame:
     lots = lots.select("doc_id", "text", "copies", (size * copies).alias("size"), salt)
     if n_shards == 1:
         return lots.selectExpr("*", "0L AS place", "0L AS range")
-    return _by_wording(lots, n_bytes, min(n_shards, MAX_RANGES))
+    return _by_wording(lots, n_documents, n_bytes / min(n_shards, MAX_RANGES))
 
 
 def pack_documents(

@@ -130,6 +130,29 @@ def test_documents_on_one_topic_share_a_shard(spark):
     assert n_shards > 5 and sum(len(homes) > 1 for homes in shards.values()) < n_shards
 
 
+def test_the_rarer_of_two_rare_terms_picks_the_shard(spark):
+    documents = [(n, f"pair{n // 2} trio{n % 2000}") for n in range(6000)]
+    shards = defaultdict(set)
+    for piece in pack_documents(corpus(spark, documents), shard_bytes=300_000).collect():
+        shards[piece.doc_id // 2].add(piece.sequence_id >> 32)
+    # A pair is parted only by a shard's edge, or where its term shares a cell with another.
+    assert len(set.union(*shards.values())) == 6
+    assert sum(len(homes) > 1 for homes in shards.values()) < len(shards) / 100
+
+
+def test_documents_of_one_size_are_dealt_evenly_to_the_shards(spark):
+    documents = [(n, f"word{n:04d} topic{n % 70:02d}") for n in range(3000)]
+    pieces = pack_documents(corpus(spark, documents), shard_bytes=200_000).where("start = 0")
+    assert list(Counter(row.sequence_id >> 32 for row in pieces.collect()).values()) == [600] * 5
+
+
+def test_rarities_count_every_copy_of_every_document(spark):
+    rows = [("cat dog cat", 40), ("Dog", 1), ("hen", 2), ("", 7)]
+    rarities = packing._term_rarities(frame(spark, "text string, copies long", rows), 50).value
+    expected = [math.log(51 / (holders + 0.5)) for holders in (41, 40, 2, 0)]
+    assert np.sort(rarities)[:4] == pytest.approx(expected)
+
+
 def greedy_fill(texts, lengths, window):
     """Document, start and length of each piece in order, by scoring every unused document."""
     bags = [Counter(text.split()) for text in texts]
