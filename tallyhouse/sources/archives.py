@@ -26,7 +26,8 @@ from tallyhouse.workspace import ship_library, shuffle_partitions
 log = logging.getLogger(__name__)
 
 # Text is decompressed and parsed in blocks of this size, or larger ones if a line needs them.
-_BLOCK_BYTES, _MAX_BLOCK_BYTES = 16 * 2**20, 2**30
+# PyArrow reads up to 32 blocks ahead of the rows that Spark has taken, and a task holds them all.
+_BLOCK_BYTES, _MAX_BLOCK_BYTES = 2**20, 2**30
 # A compressed file can't be split. The rows of larger archives are spread, so that later work is.
 _LARGE_ARCHIVE_BYTES = 64 * 2**20
 

@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import bz2
 import gzip
+import time
+import tracemalloc
 import zipfile
 from unittest import mock
 
@@ -146,3 +148,30 @@ def test_a_task_opens_each_archive_once_for_all_its_files(tmp_path):
         read = list(_MemberReader(["id"], ";", False).unpack([pa.RecordBatch.from_pylist(wanted)]))
     assert pa.Table.from_batches(read)["id"].to_pylist() == list(map(str, range(200)))
     assert opening.call_count == 2
+
+
+def unpack_first_file(path):
+    wanted = pa.RecordBatch.from_pylist([{"path": f"file:{path}", "member": [0]}])
+    return _MemberReader(["id", "name"], ";", False).unpack([wanted])
+
+
+def test_a_task_holds_little_of_a_large_file_however_slowly_its_rows_are_taken(tmp_path):
+    write_zip(tmp_path / "a.zip", rows_csv="id;name\n" + f"1;{'a' * 253}\n" * 2**19)
+    blocks = unpack_first_file(tmp_path / "a.zip")
+    tracemalloc.start()
+    try:
+        n_rows = len(next(blocks))
+        time.sleep(2)
+        n_rows += sum(map(len, blocks))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_rows == 2**19 and peak_bytes < 48 * 2**20
+
+
+def test_ever_longer_lines_neither_repeat_nor_lose_the_rows_between_them(tmp_path):
+    names = [name for mb in (3, 9) for name in ["a"] * 200_000 + ["b\n" * mb * 2**19, "c"]]
+    lines = "".join(f'{number};"{name}"\n' for number, name in enumerate(names))
+    write_zip(tmp_path / "a.zip", rows_csv=f"id;name\n{lines}")
+    read = pa.Table.from_batches(unpack_first_file(tmp_path / "a.zip")).select(["id", "name"])
+    assert read.equals(pa.table({"id": list(map(str, range(len(names)))), "name": names}))
