@@ -52,6 +52,14 @@ def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
 
 
+def test_the_packing_stage_weighs_every_document_for_its_shards(spark, tmp_path):
+    documents = corpus(spark, [(n, f"word{n:04d} " * 450) for n in range(4200)])
+    documents.write.parquet(table_path(str(tmp_path), "documents"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path), ["packing"]).where("start = 0")
+    per_shard = pieces.groupBy(F.shiftright("sequence_id", 32)).count()
+    assert [row["count"] for row in per_shard.collect()] == [1400] * 3
+
+
 def test_judging_whole_documents_first_catches_what_removed_lines_would_hide(spark, tmp_path):
     chance = random.Random(2)
     lines, question = [prose(chance, 60) for _ in range(8)], prose(chance, 20)
